@@ -35,6 +35,11 @@ def normalized_cause(root_cause: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(root_cause), " {2,}", " "))
 
 
+def looked_up(key: Column, texts: Mapping[str, str]) -> Column:
+    """What ``texts`` holds for ``key``, or null."""
+    return F.try_element_at(F.map_from_arrays(F.lit([*texts]), F.lit([*texts.values()])), key)
+
+
 def first_label(conditions: Mapping[str, Column], default: str | None = None) -> Column:
     """The first label whose condition holds, else ``default``."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]

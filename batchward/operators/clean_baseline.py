@@ -8,8 +8,10 @@ second sweep usually confirms the first, and sweeps go on until one does. The re
 """
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,42 +82,46 @@ def _walker(length: int, min_length: int, sigmas: float, persistence: int):
     """The task function. It is a closure, so executors need no copy of this package."""
     reach = sigmas * LIMIT_SLACK
     values_type = pa.list_(pa.float64())
-    verdict_type = pa.struct(
-        {
-            "baseline_mean": pa.float64(),
-            "is_anomaly": pa.bool_(),
-            "new_level": pa.bool_(),
-            "_end": pa.struct({"accepted": values_type, "streak": values_type}),
-        }
-    )
-
-    def compare(value: float, accepted: list[float]) -> tuple[float | None, bool]:
-        count = len(accepted)
-        if count < min_length:
-            return None, False
-        center = min(max(sum(accepted) / count, min(accepted)), max(accepted))
-        spread = math.dist(accepted, [center] * count) / math.sqrt(count)
-        return center, abs(value - center) > reach * spread
+    state_type = pa.struct({"accepted": values_type, "streak": values_type})
+
+    def advance(values: list[float], state: dict, verdicts: list[tuple]) -> dict:
+        """Walk consecutive ``values`` of one series from ``state``, and return the next state."""
+        accepted, streak = deque(state["accepted"], length), state["streak"]
+        for value in values:
+            count, center, is_anomaly = len(accepted), math.nan, False
+            if count >= min_length:
+                is_constant = accepted.count(accepted[0]) == count
+                center = accepted[0] if is_constant else sum(accepted) / count
+                spread = math.dist(accepted, (center,) * count) / math.sqrt(count)
+                is_anomaly = abs(value - center) > reach * spread
+            streak = [*streak, value] if is_anomaly else []
+            new_level = len(streak) == persistence
+            if new_level:
+                accepted, streak = deque(streak, length), []
+            elif not is_anomaly:
+                accepted.append(value)
+            verdicts.append((center, is_anomaly, new_level))
+        return {"accepted": list(accepted), "streak": streak}
 
     def walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        accepted, streak = [], []
+        state = {"accepted": [], "streak": []}
         for chunk in chunks:
+            # The first stretch of a chunk continues the slice that the chunk before left open.
+            opens_slice = chunk["_start"].is_valid().to_numpy(zero_copy_only=False)
+            stretches = np.split(chunk["metric_value"].to_numpy(), np.flatnonzero(opens_slice))
+            starts = [state, *chunk["_start"].drop_null().to_pylist()]
             verdicts = []
-            inputs = (chunk[name].to_pylist() for name in ("metric_value", "_start", "_is_last"))
-            for value, start, is_last in zip(*inputs, strict=True):
-                if start is not None:
-                    accepted, streak = start["accepted"], start["streak"]
-                center, is_anomaly = compare(value, accepted)
-                if is_anomaly:
-                    streak = [*streak, value]
-                else:
-                    accepted, streak = [*accepted, value][-length:], []
-                new_level = len(streak) == persistence
-                if new_level:
-                    accepted, streak = streak[-length:], []
-                end = (accepted, streak) if is_last else None
-                verdicts.append((center, is_anomaly, new_level, end))
-            columns = [*chunk.columns, *pa.array(verdicts, verdict_type).flatten()]
-            yield pa.RecordBatch.from_arrays(columns, [*chunk.schema.names, *verdict_type.names])
+            ends = [advance(v.tolist(), s, verdicts) for v, s in zip(stretches, starts, strict=True)]
+            state = ends[-1]
+
+            center, is_anomaly, new_level = np.array(verdicts).reshape(-1, 3).T
+            is_last = chunk["_is_last"].to_numpy(zero_copy_only=False)
+            added = {
+                "baseline_mean": pa.array(center, from_pandas=True),
+                "is_anomaly": pa.array(is_anomaly > 0),
+                "new_level": pa.array(new_level > 0),
+                "_end": pa.array(ends, state_type).take(pa.array(opens_slice.cumsum(), mask=~is_last)),
+            }
+            yield pa.record_batch([*chunk.columns, *added.values()], [*chunk.schema.names, *added])
 
     return walk

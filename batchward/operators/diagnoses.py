@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchward.functions import documents
 from batchward.functions.documents import as_number, as_string, field
-from batchward.functions.text import PLAIN_DECIMAL, first_label
+from batchward.functions.text import PLAIN_DECIMAL, first_label, looked_up
 from batchward.operators.keys import latest_per_key
 from batchward.operators.summaries import read_summaries
 
@@ -100,7 +100,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def _standard_form(text: Column, spellings: Mapping[str, Sequence[str]]) -> Column:
     forms = {spelling: form for form, options in spellings.items() for spelling in options}
-    return F.try_element_at(F.map_from_arrays(F.lit([*forms]), F.lit([*forms.values()])), text)
+    return looked_up(text, forms)
 
 
 def _keyword_cause(prose: Column) -> Column:

@@ -56,9 +56,11 @@ def reply_waits(
         replies.select("run_id", "response_id", "received_at")
         .join(runs, "run_id")
         .where(F.col("received_at").between(started_at, deadline))
+        # Regrouping by reply also leaves Spark free to split a run with very many in the join.
+        .dropDuplicates(["response_id"])
         .groupBy("run_id")
         .agg(
-            F.count_distinct("response_id").alias("timely_responses"),
+            F.count("*").alias("timely_responses"),
             F.min(F.struct("received_at", "response_id")).alias("first"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.functions.numeric import finite, is_finite, quartile_fences
-from batchward.operators.joins import broadcast_if_small, lookup_table, rows_of_batches
+from batchward.operators.joins import join_batches, lookup_table, rows_of_batches
 from batchward.operators.metrics import Metric, feed_order, measure
 from batchward.operators.rules import ANOMALY, PASSED
 from batchward.operators.series import with_running_totals
@@ -19,7 +19,7 @@ def quartile_report(rows: DataFrame, column: str, ranges: float = 1.5) -> DataFr
     """Each batch's exact quartiles and outlier fences, and how many finite values lie outside."""
     value = F.col(column)
     lower, upper = quartile_fences(F.col("q1"), F.col("q3"), ranges)
-    fences = percentiles(rows, finite(value), QUARTILES, exact=True).withColumns(
+    fences = percentiles(rows, value, QUARTILES, exact=True).withColumns(
         {"lower_fence": lower, "upper_fence": upper}
     )
     return (
@@ -78,8 +78,8 @@ def usual_ranges(rows: DataFrame, batches: DataFrame, column: str) -> DataFrame:
     def lower_median(name: str) -> Column:
         return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")
 
-    value = finite(F.col(column))
-    tails = percentiles(rows_of_batches(rows, batches), value, {"low": 1, "high": 99}, exact=True)
+    delivered = rows_of_batches(rows, batches)
+    tails = percentiles(delivered, F.col(column), {"low": 1, "high": 99}, exact=True)
     return (
         batches.join(tails, "batch_id")
         .groupBy("feed")
@@ -100,6 +100,6 @@ def check_ranges(
         Metric("value_count", F.count(value), if_empty=0),
         Metric("in_range_share", F.try_divide(F.count_if(inside), F.count(inside))),
     ]
-    return measure(rows.join(broadcast_if_small(bounds), "batch_id"), bounds, shares).withColumn(
+    return measure(join_batches(rows, bounds), bounds, shares).withColumn(
         "outcome", F.when(F.col("in_range_share") <= threshold, ANOMALY).otherwise(PASSED)
     )

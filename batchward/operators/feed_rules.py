@@ -34,7 +34,7 @@ def evaluate_feed_rules(rows: DataFrame, batches: DataFrame, rules: DataFrame) -
 
     zero = F.lit(0).cast("bigint")
     nothing = checks.select("batch_id", "rule_id", zero.alias("checked"), zero.alias("violations"))
-    tallies = [nothing.limit(0)]
+    tallies = [nothing.where("false")]
     for kinds, count in _COUNTERS.items():
         columns = sorted({name for kind in kinds for name in columns_by_kind.get(kind, [])})
         if columns:

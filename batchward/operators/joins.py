@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from batchward import settings
-from batchward.workspace import checkpointed
+from batchward.workspace import checkpointed_with_total
 
 _SLOT_BYTES = 8
 
@@ -28,21 +28,26 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
     return _SLOT_BYTES
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, texts included, against the broadcast limit."""
-    size = F.lit(_size_in_bytes(F.struct(*rows.columns), rows.schema))
-    measured = rows.agg(F.sum(size)).first()[0] or 0
-    return measured <= settings.max_broadcast_bytes(rows.sparkSession)
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(F.lit(_size_in_bytes(F.struct(*rows.columns), rows.schema)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark cheaply read ``rows`` for broadcast if they fit; else the join is a shuffle join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    size = rows.agg(_total_bytes(rows)).first()[0] or 0
+    return F.broadcast(rows) if size <= settings.max_broadcast_bytes(rows.sparkSession) else rows
+
+
+def checkpointed_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute ``rows`` once, and tell whether they fit the broadcast limit, texts included."""
+    stored, size = checkpointed_with_total(rows, _total_bytes(rows))
+    return stored, size <= settings.max_broadcast_bytes(rows.sparkSession)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute costly ``rows`` once and mark them for broadcast if they fit."""
-    return broadcast_if_small(checkpointed(rows))
+    stored, is_small = checkpointed_for_join(rows)
+    return F.broadcast(stored) if is_small else stored
 
 
 def with_batch_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -51,17 +56,26 @@ def with_batch_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
     return rows.join(lookup_table(facts), "batch_id", "left").select(*rows.columns, *added)
 
 
+def short_id_list(wanted: DataFrame, column: str) -> str | None:
+    """The integers in ``column`` joined by commas, or None if there are too many to list."""
+    most = settings.max_filter_ids(wanted.sparkSession)
+    ids = [f"{value:d}" for (value,) in wanted.select(column).dropna().take(most + 1)]
+    return ",".join(ids) if len(ids) <= most else None
+
+
 def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """The ``rows`` whose integer ``column`` has a value that it also has in ``wanted``.
 
-    The range of the wanted ids goes into the scan, which then skips the files outside it.
+    A short list of ids becomes a filter, with which the scan skips the partitions and row groups
+    of all others. A long one is joined, and only its range goes into the scan.
     """
+    listed = short_id_list(wanted, column)
+    if listed is not None:
+        return rows.where(f"{column} IN ({listed})" if listed else "false")
     ids = wanted.select(column)
-    count, low, high = ids.agg(F.count("*"), F.min(column), F.max(column)).first()
-    if count * 2 * _SLOT_BYTES <= settings.max_broadcast_bytes(rows.sparkSession):
-        ids = F.broadcast(ids)
+    low, high = ids.agg(F.min(column), F.max(column)).first()
     in_range = rows.where(F.col(column).between(low, high))
-    return in_range.join(ids, column, "left_semi").select(rows.columns)
+    return in_range.join(broadcast_if_small(ids), column, "left_semi").select(rows.columns)
 
 
 def rows_of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -69,6 +83,11 @@ def rows_of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     return rows_with_ids(rows, batches, "batch_id")
 
 
+def join_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The ``rows`` whose batch is in the cheaply read ``batches``, with that batch's columns."""
+    return rows_of_batches(rows, batches).join(broadcast_if_small(batches), "batch_id")
+
+
 def with_group_facts(
     rows: DataFrame, facts: DataFrame, key: str, group_rows: str, spread_by: str
 ) -> DataFrame:
@@ -78,13 +97,13 @@ def with_group_facts(
     the rows of a large group are dealt over several lanes by their ``spread_by`` value, and only
     that group's facts are repeated in each lane.
     """
-    facts = checkpointed(facts)
-    if fits_broadcast(facts):
+    facts, is_small = checkpointed_for_join(facts)
+    if is_small:
         return rows.join(F.broadcast(facts), key, "left")
 
     spark = rows.sparkSession
     lanes = F.least(
-        F.ceil(F.col(group_rows) / settings.max_group_rows(spark)),
+        F.ceil(F.col(group_rows) / settings.hot_group_rows(spark)),
         F.lit(settings.shuffle_partitions(spark)),
     )
     large_groups = lookup_table(facts.where(lanes > 1).select(key, lanes.alias("_lanes")))

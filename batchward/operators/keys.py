@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchward.operators.joins import with_group_facts
+from batchward import settings
+from batchward.operators.joins import broadcast_if_small, checkpointed_for_join, lookup_table
+from batchward.workspace import checkpointed_with_total
+
+# Lanes are assigned to tasks by hash, so several small ones balance better than one large one.
+_LANES_PER_TASK = 4
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,26 +35,56 @@ def mark_copies(
     Adds ``copies``, the number of rows with this key, and ``kept_row_id``, the least ``row_id``
     among them, or the greatest with ``keep_last``. An ``exempt`` row equals no other.
 
-    Only keys are shuffled to find the repeated ones, and only those are joined back, so a table
-    with few repeats keeps its wide rows where they are.
+    Only keys are shuffled to find the repeated ones. If these are few, they are broadcast and the
+    wide rows stay where they are; otherwise the rows are shuffled once, batch by batch.
     """
-    row_id = F.col("row_id")
     parts = [F.col("batch_id"), *keys]
     if exempt is not None:
-        parts.append(F.when(exempt, row_id))
+        parts.append(F.when(exempt, F.col("row_id")))
     keyed = rows.withColumn("_key", F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)]))
 
-    last = F.lit(keep_last)
-    survivor = F.coalesce(F.max(F.when(last, row_id)), F.min(F.when(~last, row_id)))
-    repeated = (
+    repeated, are_few = checkpointed_for_join(
         keyed.groupBy("_key")
-        .agg(F.count("*").alias("copies"), survivor.alias("kept_row_id"))
+        .agg(*[tally.alias(name) for name, tally in _copy_tallies().items()])
         .where(F.col("copies") > 1)
     )
-    return with_group_facts(keyed, repeated, "_key", "copies", spread_by="row_id").select(
+    if are_few:
+        tallied = keyed.join(F.broadcast(repeated), "_key", "left")
+    else:
+        tallied = _tally_in_lanes(keyed, repeated)
+    survivor = F.when(F.lit(keep_last), F.col("_last")).otherwise(F.col("_first"))
+    return tallied.select(
         *rows.columns,
         F.coalesce("copies", F.lit(1)).alias("copies"),
-        F.coalesce("kept_row_id", "row_id").alias("kept_row_id"),
+        F.coalesce(survivor, "row_id").alias("kept_row_id"),
+    )
+
+
+def _copy_tallies() -> dict[str, Column]:
+    return {"copies": F.count("*"), "_first": F.min("row_id"), "_last": F.max("row_id")}
+
+
+def _tally_in_lanes(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Tally each key in a window, after dealing every batch over lanes of bounded size.
+
+    A hot key takes its tallies from ``repeated`` instead, so its rows may go to any lane. A lane
+    holds one batch only, so the result can be written by batch without another shuffle.
+    """
+    spark = keyed.sparkSession
+    sizes, total = checkpointed_with_total(keyed.groupBy("batch_id").count(), F.sum("count"))
+    lane_rows = settings.task_share(spark, total // _LANES_PER_TASK)
+    lanes = sizes.select("batch_id", F.ceil(F.col("count") / lane_rows).alias("_lanes"))
+
+    is_hot = F.col("copies") > lane_rows
+    same_key = Window.partitionBy("batch_id", "_lane", "_key", "_apart")
+    tallies = {name: F.coalesce(name, t.over(same_key)) for name, t in _copy_tallies().items()}
+    return (
+        keyed.join(broadcast_if_small(lanes), "batch_id")
+        .join(lookup_table(repeated.where(is_hot)), "_key", "left")
+        .withColumn("_apart", F.when(is_hot, F.col("row_id")))
+        .withColumn("_lane", F.pmod(F.xxhash64("_key", "_apart"), F.col("_lanes")))
+        .repartition("batch_id", "_lane")
+        .withColumns(tallies)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from batchward.functions.addresses import manifest_address, quarantine_address
 from batchward.functions.temporal import compact_stamp
 from batchward.operators import routing
-from batchward.operators.joins import broadcast_if_small, with_group_facts
+from batchward.operators.joins import join_batches, with_group_facts
 from batchward.operators.keys import is_kept_copy, mark_copies
 from batchward.operators.metrics import Metric, measure, row_count
 from batchward.operators.rules import ORDER_RULES, IsFresh, IsUnique, Rule, first_broken_rule
@@ -65,8 +65,7 @@ def labelled_copy(rows: DataFrame, held: DataFrame) -> DataFrame:
         "failed_rules",
         "anomalies_detected",
     )
-    labelled = rows.join(broadcast_if_small(labels), "batch_id")
-    return labelled.select(*rows.columns, *labels.columns[1:])
+    return join_batches(rows, labels).select(*rows.columns, *labels.columns[1:])
 
 
 class Salvage(NamedTuple):
@@ -110,9 +109,9 @@ def salvage(rows: DataFrame, batches: DataFrame, rules: Sequence[Rule] = ORDER_R
         .drop("arrived_at", "newest")
     )
 
-    decided = marked.join(
-        broadcast_if_small(report.select("batch_id", "released")), "batch_id"
-    ).withColumn("quarantine_reason", F.coalesce(reason, F.when(~released, fresh.name)))
+    decided = join_batches(marked, report.select("batch_id", "released")).withColumn(
+        "quarantine_reason", F.coalesce(reason, F.when(~released, fresh.name))
+    )
     return Salvage(
         decided.where(reason.isNull()).select(rows.columns),
         decided.where(reason.isNotNull()).select(*rows.columns, reason),

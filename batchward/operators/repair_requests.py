@@ -4,7 +4,8 @@ Requests are joined to the rows instead of being turned into code, so the number
 the data does not depend on how many batches or different requests there are.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,13 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from batchward.functions import cells, numeric
 from batchward.functions.addresses import remediated_address
-from batchward.functions.text import first_label
+from batchward.functions.text import first_label, looked_up
 from batchward.operators import statistics
-from batchward.operators.joins import broadcast_if_small, lookup_table
+from batchward.operators.joins import lookup_table, rows_of_batches, with_batch_facts
 from batchward.operators.keys import is_kept_copy, latest_per_key, mark_copies
 from batchward.operators.repairs import OUTLIER_THRESHOLDS, VARIANTS
 from batchward.operators.rules import ORDER_RULES, Rule, assess, blocking
 from batchward.sources.tables import measure_columns
-from batchward.workspace import checkpointed
 
 OK = "ok"
 UNKNOWN_TYPE = "unknown_type"
@@ -33,6 +33,23 @@ _VARIANT_FIELDS = {
     "filter_outliers": "outlier_method",
 }
 
+# How a result describes each type of repair: %1$s is the column and %2$s the variant.
+_DETAILS = {
+    "fill_nulls": "Filled nulls in %1$s using %2$s strategy",
+    "remove_negatives": "Applied %2$s to negative values in %1$s",
+    "deduplicate": "Removed duplicates keeping %2$s occurrence",
+    "filter_outliers": "Filtered outliers in %1$s using %2$s method",
+}
+
+# How a result explains each refusal.
+_ERRORS = {
+    UNKNOWN_TYPE: "Unknown fix type specified",
+    "bad_column": "The columns named do not suit this repair",
+    "bad_option": "An option is unknown or out of range",
+    "unknown_batch": "The batch is not listed",
+    "same_path": "The repair would overwrite its input",
+}
+
 
 def latest_requests(requests: DataFrame) -> DataFrame:
     """Each batch's newest request. An older one never applies, even if the newest is refused."""
@@ -108,7 +125,7 @@ def apply_requests(rows: DataFrame, validated: DataFrame, exact: bool = False) -
     """
     asked = ["fix.fix_type", "fix.column_name", "fix.fill_value", "fix.key_columns"]
     plan = F.struct("request_id", *asked, "variant", "threshold")
-    plans = checkpointed(
+    plans = lookup_table(
         validated.where(F.col("status") == OK).select("batch_id", plan.alias("_plan"))
     )
     by_key = F.col("_plan.fix_type") == "deduplicate"
@@ -119,17 +136,19 @@ def apply_requests(rows: DataFrame, validated: DataFrame, exact: bool = False) -
     return repaired.select(*rows.columns, "_plan.request_id", name.alias("repair"), "value_changed")
 
 
+def _planned_rows(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """The rows that ``plans`` apply to, each with its plan. The scan skips all other batches."""
+    return rows_of_batches(rows, plans).join(plans, "batch_id")
+
+
 def _drop_copies(rows: DataFrame, plans: DataFrame) -> DataFrame:
     key_columns = F.col("_plan.key_columns")
     # Validated names, so at most the table's columns. Only these are read to compare keys.
     in_use = sorted(name for (name,) in plans.select(F.explode(key_columns)).distinct().collect())
-    planned = rows.join(broadcast_if_small(plans), "batch_id")
+    kept = _planned_rows(rows, plans)
     if in_use:
         keys = [F.when(F.array_contains(key_columns, name), F.col(name)) for name in in_use]
-        keep_last = F.col("_plan.variant") == "last"
-        kept = mark_copies(planned, keys, keep_last).where(is_kept_copy())
-    else:
-        kept = planned.limit(0)
+        kept = mark_copies(kept, keys, F.col("_plan.variant") == "last").where(is_kept_copy())
     return kept.select(*rows.columns, "_plan", F.lit(False).alias("value_changed"))
 
 
@@ -138,6 +157,7 @@ def _repair_values(rows: DataFrame, plans: DataFrame, exact: bool) -> DataFrame:
     variant, target = F.col("_plan.variant"), F.col("_plan.column_name")
     choices = [F.when(target == name, F.col(name).cast("double")) for name in amounts]
     value = F.coalesce(*choices, F.lit(None).cast("double"))
+    fill = F.when(variant == "constant", F.col("_plan.fill_value")).otherwise(F.col("_fill"))
 
     def repaired(name: str) -> Column:
         cell, data_type = F.col(name), rows.schema[name].dataType
@@ -145,50 +165,48 @@ def _repair_values(rows: DataFrame, plans: DataFrame, exact: bool) -> DataFrame:
             F.when(target != name, cell)
             .when(variant == "absolute", cells.made_absolute(cell, data_type))
             .when(variant == "zero", cells.made_zero(cell, data_type))
-            .otherwise(cells.filled(cell, data_type, F.col("_fill")))
+            .when(variant.isin(*VARIANTS["fill_nulls"]), cells.filled(cell, data_type, fill))
+            .otherwise(cell)
         )
 
-    within_fences = numeric.finite(value).between(F.col("_fences")[0], F.col("_fences")[1])
+    def within(fences: Callable, first: str, second: str) -> Column:
+        threshold = F.col("_plan.threshold")
+        return numeric.finite(value).between(*fences(F.col(first), F.col(second), threshold))
+
     keep = (
         F.when(variant == "remove", cells.is_not_negative(value))
-        .when(variant.isin(*OUTLIER_THRESHOLDS), within_fences)
+        .when(variant == "iqr", within(numeric.quartile_fences, "_q1", "_q3"))
+        .when(variant == "zscore", within(numeric.sigma_fences, "_fill", "_stddev"))
         .otherwise(True)
     )
     new_values = {name: repaired(name) for name in amounts}
     changes = [cells.differs(F.col(name), new) for name, new in new_values.items()]
-    changed = reduce(lambda a, b: a | b, changes, F.lit(False))
-    parameters = _with_parameters(plans, rows, numeric.finite(value), exact)
+    changed = reduce(operator.or_, changes, F.lit(False))
+    found = _needed_statistics(rows, plans, numeric.finite(value), exact)
     return (
-        rows.join(lookup_table(parameters), "batch_id")
+        with_batch_facts(_planned_rows(rows, plans), found)
         .where(keep)
         .withColumns(new_values | {"value_changed": changed})
         .select(*rows.columns, "_plan", "value_changed")
     )
 
 
-def _with_parameters(plans: DataFrame, rows: DataFrame, value: Column, exact: bool) -> DataFrame:
-    """Add each plan's ``_fill`` value or ``_fences``, from only the statistic that it needs."""
-    variant, threshold = F.col("_plan.variant"), F.col("_plan.threshold")
-    planned = rows.join(broadcast_if_small(plans), "batch_id")
-    for found in (
-        statistics.moments(planned.where(variant.isin("mean", "zscore")), value),
-        statistics.modes(planned.where(variant == "mode"), value),
-        statistics.percentiles(
-            planned.where(variant.isin("median", "iqr")), value, statistics.QUARTILES, exact
-        ),
-    ):
-        plans = plans.join(found, "batch_id", "left")
-
-    fill = (
-        F.when(variant == "mean", F.col("batch_mean"))
-        .when(variant == "median", F.col("median"))
-        .when(variant == "mode", F.col("mode"))
-        .when(variant == "constant", F.col("_plan.fill_value"))
+def _needed_statistics(rows: DataFrame, plans: DataFrame, value: Column, exact: bool) -> DataFrame:
+    """For each batch, only the statistic that its plan needs; ``_fill`` is its central value."""
+
+    def rows_for(*variants: str) -> DataFrame:
+        return _planned_rows(rows, plans.where(F.col("_plan.variant").isin(*variants)))
+
+    moments = statistics.moments(rows_for("mean", "zscore"), value)
+    modes = statistics.modes(rows_for("mode"), value)
+    quartiles = statistics.percentiles(
+        rows_for("median", "iqr"), value, {"_q1": 25, "_fill": 50, "_q3": 75}, exact
+    )
+    return (
+        moments.withColumnsRenamed({"batch_mean": "_fill", "batch_stddev": "_stddev"})
+        .unionByName(modes.withColumnRenamed("mode", "_fill"), allowMissingColumns=True)
+        .unionByName(quartiles.drop("value_count"), allowMissingColumns=True)
     )
-    by_quartiles = numeric.quartile_fences(F.col("q1"), F.col("q3"), threshold)
-    by_sigmas = numeric.sigma_fences(F.col("batch_mean"), F.col("batch_stddev"), threshold)
-    fences = F.when(variant == "iqr", F.array(*by_quartiles)).otherwise(F.array(*by_sigmas))
-    return plans.select("batch_id", "_plan", fill.alias("_fill"), fences.alias("_fences"))
 
 
 def repair_results(validated: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -199,6 +217,7 @@ def repair_results(validated: DataFrame, before: DataFrame, after: DataFrame) ->
     )
     success = F.col("status") == OK
     fix_type = F.when(F.col("status") == UNKNOWN_TYPE, "unknown").otherwise(F.col("fix.fix_type"))
+    details = F.printf(looked_up(fix_type, _DETAILS), "fix.column_name", "variant")
     return (
         validated.join(rows_before, "batch_id", "left")
         .join(rows_after, "batch_id", "left")
@@ -213,6 +232,8 @@ def repair_results(validated: DataFrame, before: DataFrame, after: DataFrame) ->
             "rows_before",
             F.when(success, F.col("rows_after")).alias("rows_after"),
             F.when(success, F.col("values_changed")).alias("values_changed"),
+            F.when(success, details).alias("details"),
+            looked_up(F.col("status"), _ERRORS).alias("error"),
         )
     )
 

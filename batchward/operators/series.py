@@ -6,7 +6,6 @@ other slices contribute. The results equal those of the plain window, which is a
 no series is long. ``order`` must leave no ties within a series.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from batchward import settings
 from batchward.operators.joins import lookup_table
-from batchward.workspace import checkpointed
+from batchward.workspace import checkpointed, checkpointed_with_total
 
 SLICE = "_slice"
 
@@ -56,23 +55,25 @@ def _join_null_safe(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how:
 
 
 def slice_series(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -> SlicedSeries:
-    """Count each series and range-partition those that exceed the group limit."""
+    """Count each series and range-partition those that exceed one task's share of all rows.
+
+    There cannot be more such series than tasks, however large the input is.
+    """
     spark = rows.sparkSession
-    limit = settings.max_group_rows(spark)
-    rows = checkpointed(rows)
-    long_series = (
-        rows.groupBy(*series).agg(F.count("*").alias("_length")).where(F.col("_length") > limit)
-    )
-    long_count = long_series.agg(F.sum("_length")).first()[0]
-    if not long_count:
-        return SlicedSeries(series, order, rows.withColumn(SLICE, F.lit(0)), None)
+    rows, total = checkpointed_with_total(rows, F.count("*"))
+    limit = settings.task_share(spark, total)
+    unsliced = SlicedSeries(series, order, rows.withColumn(SLICE, F.lit(0)), None)
+    if total <= limit:
+        return unsliced
+    lengths = rows.groupBy(*series).agg(F.count("*").alias("_length"))
+    long_series = lookup_table(lengths.where(F.col("_length") > limit))
+    if long_series.isEmpty():
+        return unsliced
 
-    long_series = lookup_table(long_series)
-    slices = min(math.ceil(long_count / limit), settings.shuffle_partitions(spark))
     # Range bounds come from a sample, so the slice numbers are fixed before anything uses them.
     long_rows = checkpointed(
         _join_null_safe(rows, long_series, series, "left_semi")
-        .repartitionByRange(slices, *series, *order)
+        .repartitionByRange(settings.shuffle_partitions(spark), *series, *order)
         .withColumn(SLICE, F.spark_partition_id())
     )
     short_rows = _join_null_safe(rows, long_series, series, "left_anti")

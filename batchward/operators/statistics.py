@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward.functions import numeric
+from batchward.operators.joins import lookup_table
 from batchward.operators.metrics import value_counts
 from batchward.operators.series import with_running_totals
 
@@ -15,6 +16,9 @@ QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 # room for the error that merging many partial sketches adds.
 _SKETCH_ACCURACY = 1000
 
+# Histogram buckets are about 3% wide, so all doubles together fall into fewer than 46,000.
+_BUCKETS_PER_LOG_UNIT = 32
+
 
 def moments(rows: DataFrame, value: Column) -> DataFrame:
     """Each batch's ``batch_mean`` and population ``batch_stddev``."""
@@ -32,24 +36,45 @@ def modes(rows: DataFrame, value: Column) -> DataFrame:
 def percentiles(
     rows: DataFrame, value: Column, percents: Mapping[str, int], exact: bool = False
 ) -> DataFrame:
-    """Each batch's ``value_count`` and a column for each of ``percents``, always one of its values.
+    """Each batch's ``value_count`` of finite values, and one of them for each of ``percents``.
 
-    An exact percentile is the value at rank ceil(n * percent / 100). It is read off running counts
-    of the distinct values, so no task holds a large batch. An estimate needs no large shuffle.
+    An exact percentile is the value at rank ceil(n * percent / 100) and takes two scans; an
+    estimate takes one. Neither sorts or shuffles the rows.
     """
-    if not exact:
-        shares = [percent / 100 for percent in percents.values()]
-        estimates = F.percentile_approx(value, shares, _SKETCH_ACCURACY)
-        named = [estimates[place].alias(name) for place, name in enumerate(percents)]
-        counted = rows.where(value.isNotNull()).groupBy("batch_id")
-        return counted.agg(F.count("*").alias("value_count"), *named)
-
-    def at_rank(percent: int) -> Column:
-        reached = F.col("copies_so_far") * 100 >= F.col("copies_overall") * percent
-        return F.min(F.when(reached, F.col("value")))
-
-    ranked = with_running_totals(value_counts(rows, value), ["batch_id"], ["value"], ["copies"])
-    return ranked.groupBy("batch_id").agg(
-        F.sum("copies").alias("value_count"),
-        *[at_rank(percent).alias(name) for name, percent in percents.items()],
+    values = rows.select("batch_id", value.alias("value")).where(numeric.is_finite(F.col("value")))
+    if exact:
+        return _exact_percentiles(values, percents)
+    shares = [percent / 100 for percent in percents.values()]
+    estimates = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
+    named = [estimates[place].alias(name) for place, name in enumerate(percents)]
+    return values.groupBy("batch_id").agg(F.count("*").alias("value_count"), *named)
+
+
+def _exact_percentiles(values: DataFrame, percents: Mapping[str, int]) -> DataFrame:
+    """A histogram finds the bucket of each wanted rank; only values in these are then ranked."""
+    size = F.log1p(F.abs(F.col("value").cast("double")))
+    bucketed = values.withColumn("bucket", F.floor(F.signum("value") * size * _BUCKETS_PER_LOG_UNIT))
+    ranks = {
+        name: F.greatest(F.ceil(F.col("value_count") * percent / 100), F.lit(1))
+        for name, percent in percents.items()
+    }
+
+    same_batch, below, inside = Window.partitionBy("batch_id"), F.col("below"), F.col("inside")
+    wanted_buckets = (
+        bucketed.groupBy("batch_id", "bucket")
+        .agg(F.count("*").alias("inside"))
+        .withColumn("value_count", F.sum(inside).over(same_batch))
+        .withColumn("below", F.sum(inside).over(same_batch.orderBy("bucket")) - inside)
+        .where(F.exists(F.array(*ranks.values()), lambda rank: (rank - below).between(1, inside)))
+    )
+    candidates = (
+        bucketed.join(lookup_table(wanted_buckets), ["batch_id", "bucket"])
+        .groupBy("batch_id", "bucket", "below", "value_count", "value")
+        .agg(F.count("*").alias("copies"))
     )
+    at_ranks = [
+        F.min(F.when(below + F.col("copies_so_far") >= rank, F.col("value"))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    ranked = with_running_totals(candidates, ["batch_id", "bucket"], ["value"], ["copies"])
+    return ranked.groupBy("batch_id", "value_count").agg(*at_ranks)

@@ -2,7 +2,7 @@
 
 Whatever survives any number of passes is a range of values. So the passes run on each batch's
 distinct values with their counts, and the rows are filtered once, by the final range. A batch
-whose distinct values fit the group limit is settled in one task; larger ones advance together,
+whose distinct values fit the memory limit is settled in one task; larger ones advance together,
 one distributed pass at a time.
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchward import settings
-from batchward.functions.numeric import LIMIT_SLACK, finite, sigma_fences, weighted_mean
-from batchward.operators.joins import broadcast_if_small, with_batch_facts
+from batchward.functions.numeric import LIMIT_SLACK, sigma_fences
+from batchward.operators.joins import broadcast_if_small
+from batchward.operators.metrics import pool, poolable_metrics
 from batchward.workspace import checkpointed
 
 _RESULT = "batch_id bigint, passes int, stable boolean, low double, high double"
@@ -35,7 +36,7 @@ def trimmed_ranges(
     """
     sizes = counts.groupBy("batch_id").agg(F.count("*").alias("distinct_values"))
     budgets = checkpointed(budgets.select("batch_id", "max_passes").join(sizes, "batch_id"))
-    fits = F.col("distinct_values") <= settings.max_group_rows(counts.sparkSession)
+    fits = F.col("distinct_values") <= settings.max_values_in_memory(counts.sparkSession)
     ranges = (
         counts.join(broadcast_if_small(budgets.where(fits)), "batch_id")
         .select("batch_id", "value", "copies", "max_passes")
@@ -70,28 +71,26 @@ def trimmed_ranges(
 
 def _examine(counts: DataFrame, active: DataFrame, sigmas: float) -> DataFrame:
     """Add to each active batch the range that one more pass would leave, and if it is the same."""
-    value, copies, center = F.col("value"), F.col("copies"), F.col("center")
-    kept = counts.join(broadcast_if_small(active), "batch_id").where(
-        value.between(F.col("low"), F.col("high"))
-    )
-    centers = kept.groupBy("batch_id").agg(weighted_mean(finite(value), copies).alias("center"))
-    shapes = (
-        with_batch_facts(kept, centers)
-        .groupBy("batch_id", "center")
+    value = F.col("value")
+    # Spark's moments take no weights, so values that are equally frequent are measured together.
+    equally_frequent = (
+        counts.join(broadcast_if_small(active), "batch_id")
+        .where(value.between(F.col("low"), F.col("high")))
+        .groupBy("batch_id", "copies")
         .agg(
-            F.sqrt(weighted_mean((finite(value) - center) ** 2, copies)).alias("spread"),
+            *[metric.aggregate.alias(metric.name) for metric in poolable_metrics("value")],
             F.min(value).alias("least"),
             F.max(value).alias("greatest"),
-            F.min(finite(value)).alias("least_finite"),
-            F.max(finite(value)).alias("greatest_finite"),
         )
+        .withColumn("finite_count", F.col("finite_count") * F.col("copies"))
     )
-    lower, upper = sigma_fences(center, F.col("spread"), sigmas)
+    extremes = (F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    lower, upper = sigma_fences(F.col("mean"), F.col("stddev"), sigmas)
     keeps_all = (F.col("next_low") <= F.col("least")) & (F.col("greatest") <= F.col("next_high"))
     return (
-        active.join(shapes, "batch_id", "left")
-        .withColumn("next_low", F.coalesce(F.greatest(lower, "least_finite"), F.lit(math.inf)))
-        .withColumn("next_high", F.coalesce(F.least(upper, "greatest_finite"), F.lit(-math.inf)))
+        active.join(pool(equally_frequent, ["batch_id"], *extremes), "batch_id", "left")
+        .withColumn("next_low", F.coalesce(F.greatest(lower, "min"), F.lit(math.inf)))
+        .withColumn("next_high", F.coalesce(F.least(upper, "max"), F.lit(-math.inf)))
         .withColumn("stable", F.coalesce(keeps_all, F.lit(True)))
     )
 

@@ -35,7 +35,7 @@ class QualityJob:
         assessed = checkpointed(assess(rows, batches, self.rules, self.analyzers(), history))
 
         passes = F.col("failed_rules") == 0
-        self.outputs.summaries.replace(assessed.select("batch_id", *SUMMARY_FIELDS), assessed)
+        self.outputs.summaries.put(assessed.select("batch_id", *SUMMARY_FIELDS))
         published = self.outputs.curated.replace(
             rows_of_batches(rows, assessed.where(passes)), assessed
         )

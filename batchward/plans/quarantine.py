@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchward.operators import quarantine
+from batchward.operators.joins import rows_of_batches
 from batchward.operators.metrics import measure, row_count
 from batchward.operators.rules import SUMMARY_FIELDS
 from batchward.plans.outputs import Outputs
@@ -18,7 +19,7 @@ def quarantine_batches(rows: DataFrame, routed: DataFrame, outputs: Outputs) ->
     """
     held = checkpointed(quarantine.manifests(routed, "arrived_at", F.struct(*SUMMARY_FIELDS)))
     copied = outputs.quarantined.replace(quarantine.labelled_copy(rows, held), held)
-    outputs.manifests.replace(held.select("batch_id", *quarantine.MANIFEST_FIELDS), held)
+    outputs.manifests.put(held.select("batch_id", *quarantine.MANIFEST_FIELDS))
     described = held.select(
         "batch_id",
         "quarantine_timestamp",
@@ -35,6 +36,7 @@ def quarantine_batches(rows: DataFrame, routed: DataFrame, outputs: Outputs) ->
 def release_batches(rows: DataFrame, batches: DataFrame, outputs: Outputs) -> DataFrame:
     """Publish the sound rows of failing batches, hold the rest, and return one row per batch."""
     released, held, report = quarantine.salvage(rows, batches)
-    outputs.curated.replace(released, report)
-    outputs.quarantined.replace(held, report)
+    failing = rows_of_batches(rows, report)
+    outputs.curated.replace(released, report, source=failing)
+    outputs.quarantined.replace(held, report, source=failing)
     return report

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from batchward.operators import repair_requests
+from batchward.operators.joins import rows_of_batches
 from batchward.plans.outputs import Outputs
 from batchward.workspace import checkpointed
 
@@ -26,5 +27,6 @@ def remediate(rows: DataFrame, validated: DataFrame, outputs: Outputs) -> Remedi
     """Carry out one ``validated`` request per batch; a refused one only gets its result row."""
     validated = checkpointed(validated)
     accepted = validated.where(validated["status"] == repair_requests.OK)
-    written = outputs.remediated.replace(repair_requests.apply_requests(rows, accepted), accepted)
+    repaired = repair_requests.apply_requests(rows, accepted)
+    written = outputs.remediated.replace(repaired, accepted, source=rows_of_batches(rows, accepted))
     return Remediation(written, repair_requests.repair_results(validated, rows, written))

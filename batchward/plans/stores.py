@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from batchward.operators.anomalies import POINT_KEY
 from batchward.operators.incidents import INCIDENT_KEY
-from batchward.operators.joins import lookup_table, rows_of_batches
+from batchward.operators.joins import join_batches, rows_of_batches
 from batchward.operators.rules import passing_batches
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
+from batchward.workspace import checkpointed
 
 
 def incident_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -22,9 +23,8 @@ def order_store(spark: SparkSession, path: str) -> KeyedTable:
 
 def order_load(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """What ``order_store`` takes from ``batches``: the rows of those that fail no rule."""
-    delivered = rows_of_batches(rows, batches)
-    passing = passing_batches(delivered, batches).select("batch_id", "arrived_at")
-    return delivered.join(lookup_table(passing), "batch_id")
+    passing = passing_batches(rows_of_batches(rows, batches), batches)
+    return join_batches(rows, checkpointed(passing.select("batch_id", "arrived_at")))
 
 
 def metric_store(spark: SparkSession, path: str) -> KeyedTable:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchward.functions.numeric import finite
 from batchward.functions.temporal import instant
 from batchward.operators import distributions, duplicates, metrics, profiling, statistics
 from batchward.operators.anomalies import batch_anomalies
@@ -109,7 +108,7 @@ def total_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     percents = {str(percent): percent for percent in (5, 25, 50, 75, 95)}
     orders = LANDED_ORDERS.read(spark, data_dir)
     return (
-        statistics.percentiles(orders, finite(F.col("order_total")), percents)
+        statistics.percentiles(orders, F.col("order_total"), percents)
         .unpivot(["batch_id", "value_count"], list(percents), "percent", "estimate")
         .select("batch_id", F.col("percent").cast("int"), "value_count", "estimate")
     )

@@ -80,9 +80,10 @@ def quality_summary_documents(
 ) -> DataFrame:
     """Write each batch's JSON summary, and return it as read back, with its breached rules."""
     orders, batches = read_orders_and_batches(spark, data_dir)
-    summaries = checkpointed(rules.assess(orders, batches).select("batch_id", *rules.SUMMARY_FIELDS))
-    stored = Outputs.for_input(spark, data_dir, output).summaries.replace(summaries, batches)
-    return summary_documents(stored)
+    summaries = rules.assess(orders, batches).select("batch_id", *rules.SUMMARY_FIELDS)
+    table = Outputs.for_input(spark, data_dir, output).summaries
+    table.put(summaries)
+    return summary_documents(table.read(rules.SUMMARY_SCHEMA, batches))
 
 
 def curated_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

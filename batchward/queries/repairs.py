@@ -39,7 +39,7 @@ _SURVIVOR = (*_IDS, "order_id", "customer_id", "order_total", "order_date", "cop
 def _carry_out(repair: Repair, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     table = Outputs.for_input(spark, data_dir, output).remediated
     orders = LANDED_ORDERS.read(spark, data_dir)
-    return table.replace(repair.apply(orders, annotate=True), handled=orders)
+    return table.replace(repair.apply(orders, annotate=True), handled=orders, source=orders)
 
 
 def _changed_values(columns: tuple[str, ...]) -> Column:
@@ -163,7 +163,7 @@ def _remediation(spark: SparkSession, data_dir: str, output: str | None) -> Reme
 
 def remediation_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each batch the repair last requested for it, and report the counts that resulted."""
-    return _remediation(spark, data_dir, output).results
+    return _remediation(spark, data_dir, output).results.drop("details", "error")
 
 
 def remediated_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -194,7 +194,8 @@ def repair_chain(spark: SparkSession, data_dir: str, output: str | None = None)
     table = Outputs.for_input(spark, data_dir, output).remediated
     orders = LANDED_ORDERS.read(spark, data_dir)
     cleaned = repair_chains.apply_chain(orders, repair_chains.STANDARD_CHAIN, "order_total")
-    return table.replace(cleaned, orders).select(*_IDS, "order_id", "order_total", "changed_by")
+    written = table.replace(cleaned, handled=orders, source=orders)
+    return written.select(*_IDS, "order_id", "order_total", "changed_by")
 
 
 def repair_change_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -203,7 +204,7 @@ def repair_change_audit(spark: SparkSession, data_dir: str, output: str | None =
     orders = LANDED_ORDERS.read(spark, data_dir)
     entries = repair_chains.audit_chain(orders, repair_chains.STANDARD_CHAIN, "order_total")
     named = entries.withColumnsRenamed({"old_value": "old_total", "new_value": "new_total"})
-    return table.replace(named, orders)
+    return table.replace(checkpointed(named), handled=orders)
 
 
 def repair_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +225,7 @@ def repair_until_clean(spark: SparkSession, data_dir: str, output: str | None =
         F.array_join("repairs", ",").alias("repairs"),
     )
     total = Metric("total_after", F.sum(finite(F.col("order_total"))), if_empty=0)
-    written = table.replace(rows, report)
+    written = table.replace(rows, handled=report, source=orders)
     return metrics.measure(written, described, [metrics.row_count("rows_after"), total])
 
 
@@ -243,4 +244,4 @@ def filter_outliers_until_stable(
         Metric("final_max", F.max("order_total")),
     ]
     described = report.withColumnRenamed("passes", "rounds")
-    return metrics.measure(table.replace(rows, orders), described, kept)
+    return metrics.measure(table.replace(rows, handled=orders, source=orders), described, kept)

@@ -6,7 +6,9 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.batchward.maxBroadcastBytes"
-MAX_GROUP_ROWS = "spark.batchward.maxGroupRows"
+MAX_FILTER_IDS = "spark.batchward.maxFilterIds"
+HOT_GROUP_ROWS = "spark.batchward.hotGroupRows"
+MAX_VALUES_IN_MEMORY = "spark.batchward.maxValuesInMemory"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -14,9 +16,19 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that one task handles; larger groups are split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "500000"))
+def max_filter_ids(spark: SparkSession) -> int:
+    """The most ids that are written into a scan's filter; more are joined instead."""
+    return int(spark.conf.get(MAX_FILTER_IDS, "1000"))
+
+
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which those of one key may be split over several tasks."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, "50000"))
+
+
+def max_values_in_memory(spark: SparkSession) -> int:
+    """The most numbers that a Python task holds at once; more are handled by aggregation."""
+    return int(spark.conf.get(MAX_VALUES_IN_MEMORY, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -24,6 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_share(spark: SparkSession, total_rows: int) -> int:
+    """One task's even share of ``total_rows`` after a shuffle, but no less than a hot group."""
+    return max(hot_group_rows(spark), total_rows // shuffle_partitions(spark))
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Set session options for the length of a ``with`` block."""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from batchward import settings
-from batchward.operators.joins import rows_of_batches
+from batchward.operators.joins import rows_of_batches, short_id_list
 from batchward.sources import files
-from batchward.workspace import checkpointed
+from batchward.workspace import checkpointed, checkpointed_with_total
 
 _MARKER = "_BATCH_TABLE"
 _FILES_PER_TASK = 4
+# Up to here a write takes less time than creating its files does.
+_FEW_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -23,61 +24,88 @@ class BatchTable:
     path: str
     file_format: str = "parquet"
 
-    def replace(self, rows: DataFrame, handled: DataFrame) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, handled: DataFrame, source: DataFrame | None = None
+    ) -> DataFrame:
         """Make ``rows`` the content of the ``handled`` batches, and return these as now stored.
 
         A handled batch without ``rows`` becomes empty. Other batches are left alone.
+        If ``rows`` are costly, name the ``source`` they derive from: its layout is then examined
+        in their place.
         """
-        held_batches_before = self._claim()
-        (
-            _arranged_by_batch(rows)
-            .write.format(self.file_format)
-            .options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-            .partitionBy("batch_id")
-            .save(self.path, mode="overwrite")
-        )
-        if not held_batches_before:
+        arranged = _arranged_by_batch(rows, rows if source is None else source)
+        if not self._claim():
+            self._write(arranged)
             return self.read(rows.schema)
+
         handled = checkpointed(handled.select("batch_id").distinct())
-        self._write_empty_batches(rows, handled)
-        return rows_of_batches(self.read(rows.schema), handled)
-
-    def read(self, schema: StructType | str) -> DataFrame:
-        """The stored rows; none if nothing was written yet."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema).limit(0)
-        with settings.coarse_listing(self.spark):
-            stored = self.spark.read.load(self.path, self.file_format, schema)
-        return stored.select(schema.names)
+        earlier_files, count = checkpointed_with_total(self._files_of(handled), F.count("*"))
+        self._write(arranged)
+        if count:
+            # A partition overwrite only sees batches with rows; the others still have their files.
+            untouched = self._files_of(handled).intersect(earlier_files)
+            self._write_empty_batches(untouched, like=rows)
+        return self.read(rows.schema, handled)
+
+    def put(self, documents: DataFrame) -> None:
+        """Store ``documents``, one row per batch, each in place of its batch's earlier one."""
+        self._claim()
+        self._write(_spread_over_cores(documents))
+
+    def read(self, schema: StructType | str, batches: DataFrame | None = None) -> DataFrame:
+        """The stored rows of ``batches``, or of all; none if nothing was written yet."""
+        if batches is None:
+            return files.read_if_present(self.spark, self.path, self.file_format, schema)
+        return rows_of_batches(self._folders_holding(batches, schema), batches)
+
+    def _folders_holding(self, batches: DataFrame, schema: StructType | str) -> DataFrame:
+        """At least the rows of ``batches``. If these are few, no other folder is even listed."""
+        listed = short_id_list(batches, "batch_id")
+        folders = f"{self.path}/batch_id={{{listed}}}" if listed else self.path
+        return files.read_if_present(
+            self.spark, folders, self.file_format, schema, basePath=self.path
+        )
 
     def _claim(self) -> bool:
         """Mark a new folder as a batch table, refuse a foreign one, and tell if it has batches."""
-        names = files.child_names(self.spark, self.path)
-        if not names:
+        if not files.exists(self.spark, f"{self.path}/{_MARKER}"):
+            if files.match_count(self.spark, f"{self.path}/*"):
+                raise ValueError(f"{self.path} holds other files; refusing to write batches there")
             files.touch(self.spark, f"{self.path}/{_MARKER}")
-        elif _MARKER not in names:
-            raise ValueError(f"{self.path} holds other files; refusing to write batches into it")
-        return any(name.startswith("batch_id=") for name in names)
-
-    def _write_empty_batches(self, rows: DataFrame, handled: DataFrame) -> None:
-        """A partition overwrite only sees batches with rows, so the others are written apart."""
-        stored = self.read(rows.schema).select("batch_id")
-        emptied = rows_of_batches(stored, handled).subtract(rows.select("batch_id").distinct())
-        nothing = rows.drop("batch_id").limit(0)
-        for (batch_id,) in emptied.toLocalIterator():
+        return files.match_count(self.spark, f"{self.path}/batch_id=*") > 0
+
+    def _files_of(self, batches: DataFrame) -> DataFrame:
+        """The ``batch_id`` and ``file`` of every file that holds rows of ``batches``."""
+        stored = self._folders_holding(batches, "batch_id bigint")
+        named = stored.select("batch_id", F.input_file_name().alias("file")).distinct()
+        return named.join(batches, "batch_id", "left_semi")
+
+    def _write(self, rows: DataFrame) -> None:
+        (
+            rows.write.format(self.file_format)
+            .options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+            .partitionBy("batch_id")
+            .save(self.path, mode="overwrite")
+        )
+
+    def _write_empty_batches(self, batches: DataFrame, like: DataFrame) -> None:
+        nothing = like.drop("batch_id").where("false")
+        for (batch_id,) in batches.select("batch_id").distinct().toLocalIterator():
             nothing.write.save(f"{self.path}/batch_id={batch_id:d}", self.file_format, "overwrite")
 
 
-def _arranged_by_batch(rows: DataFrame) -> DataFrame:
+def _spread_over_cores(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "batch_id")
+
+
+def _arranged_by_batch(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Lay rows out for a partitioned write, shuffling a large input only if it needs it.
 
     A task writes one file for each batch it holds. Deliveries usually lie together already; a
-    pass over the batch column shows whether these do.
+    pass over the batch column of ``source`` shows whether these do.
     """
     shape = (
-        rows.groupBy(F.spark_partition_id().alias("task"), "batch_id")
+        source.groupBy(F.spark_partition_id().alias("task"), "batch_id")
         .count()
         .agg(
             F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
@@ -87,10 +115,8 @@ def _arranged_by_batch(rows: DataFrame) -> DataFrame:
         )
         .first()
     )
-    spark = rows.sparkSession
-    if shape.rows <= settings.max_group_rows(spark):
-        # With so few rows the time goes into creating files, so every core gets some batches.
-        return rows.repartition(spark.sparkContext.defaultParallelism, "batch_id")
+    if shape.rows <= _FEW_ROWS:
+        return _spread_over_cores(rows)
     if shape.files <= _FILES_PER_TASK * max(shape.tasks, shape.batches):
         return rows
     # Unlike a repartition, a rebalance spreads a very large batch over many tasks.

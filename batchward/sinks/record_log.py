@@ -41,8 +41,4 @@ class RecordLog:
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The stored records; none if nothing was written yet."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(self.path, self.file_format, schema).select(schema.names)
+        return files.read_if_present(self.spark, self.path, self.file_format, schema)

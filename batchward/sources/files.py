@@ -1,6 +1,9 @@
 """Questions about paths, answered by the file system that Spark itself would use for them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from batchward import settings
 
 
 def _locate(spark: SparkSession, path: str):
@@ -22,6 +25,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def match_count(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob ``pattern``."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or ())
+
+
+def read_if_present(
+    spark: SparkSession, pattern: str, file_format: str, schema: StructType | str, **options: str
+) -> DataFrame:
+    """The rows under a path or glob ``pattern``, in ``schema``; none if nothing matches."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if not match_count(spark, pattern):
+        return spark.createDataFrame([], schema).where("false")
+    with settings.coarse_listing(spark):
+        return spark.read.load(pattern, file_format, schema, **options).select(schema.names)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is there already."""
     system, location = _locate(spark, path)

@@ -1,7 +1,7 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import NumericType, StructType
@@ -50,6 +50,11 @@ class Table:
         """The declared schema as DDL."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    def only(self, *names: str) -> "Table":
+        """The same table, declared with just these columns and its ``arrival_order``."""
+        kept = {n: t for n, t in self.columns.items() if n in (*names, self.arrival_order)}
+        return replace(self, columns=kept)
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in ``data_dir``."""
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"

@@ -43,14 +43,18 @@ class Stream:
         return self.build(*streams, *[table.path(data_dir) for table in self.consulted], outputs)
 
 
+_MEASURED_ORDERS = LANDED_ORDERS.only("batch_id", "customer_id", "order_total", "order_date")
+_MONITORED_ORDERS = LANDED_ORDERS.only("batch_id", "order_id", "order_total", "order_date")
+_REPLY_TIMES = RUN_DIAGNOSES.only("response_id", "run_id")
+
 STREAMS = {
     "quality_gate": Stream(orders.quality_gate, [ORDER_BATCHES], [LANDED_ORDERS]),
-    "batch_metrics": Stream(orders.batch_metrics, [LANDED_ORDERS]),
-    "hourly_quality": Stream(orders.hourly_quality, [LANDED_ORDERS], [ORDER_BATCHES]),
+    "batch_metrics": Stream(orders.batch_metrics, [_MEASURED_ORDERS]),
+    "hourly_quality": Stream(orders.hourly_quality, [_MONITORED_ORDERS], [ORDER_BATCHES]),
     "deduplicate": Stream(orders.deduplicate, [LANDED_ORDERS]),
     "row_quarantine": Stream(orders.row_quarantine, [LANDED_ORDERS]),
     "diagnosis_decisions": Stream(diagnoses.decisions, [RUN_DIAGNOSES], [PAST_RUNS]),
-    "diagnosis_timeouts": Stream(diagnoses.timeouts, [PAST_RUNS, RUN_DIAGNOSES]),
+    "diagnosis_timeouts": Stream(diagnoses.timeouts, [PAST_RUNS, _REPLY_TIMES]),
     "metric_anomalies": Stream(history.metric_anomalies, [METRIC_HISTORY]),
     "incident_episodes": Stream(history.incident_episodes, [INCIDENT_WRITES]),
 }
@@ -65,7 +69,9 @@ def replay(spark: SparkSession, data_dir: str, stream: Stream, pieces: int = 3)
     deliveries = []
     for table in stream.followed:
         files.touch(spark, f"{table.path(landing_dir)}/_LANDING")
-        parts = split_in_order(table.read(spark, data_dir), table.arrival_order, pieces)
+        stored = table.read(spark, data_dir)
+        declared = stored.select([name for name in stored.columns if name in table.columns])
+        parts = split_in_order(declared, table.arrival_order, pieces)
         deliveries.append([(part, table.path(landing_dir)) for part in parts])
 
     job = stream.job(data_dir, landing_dir, Outputs(spark, scratch_folder(spark, "output")))

@@ -12,7 +12,7 @@ from batchward.plans.quality import QualityJob
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
 from batchward.sinks.record_log import RecordLog
 from batchward.streaming.runner import StreamJob, append_once, upserting
-from batchward.streaming.sightings import first_sightings, is_arrival, is_new_key, with_sightings
+from batchward.streaming.sightings import first_sightings, is_new_key, with_sightings
 from batchward.workspace import checkpointed
 
 CURATED = "curated"
@@ -48,17 +48,17 @@ def batch_metrics(orders: DataFrame, outputs: Outputs) -> StreamJob:
     arriving = with_sightings(orders.select(*keys, "order_total", "order_date"), keys)
 
     def measure(piece: DataFrame) -> DataFrame:
-        piece = checkpointed(piece)
-        figures = [m.aggregate.alias(m.name) for m in metrics.poolable_metrics("order_total")]
-        newest = F.max("order_date").alias("newest_order")
-        measured = piece.where(is_arrival()).groupBy("batch_id").agg(*figures, newest)
-        customers = piece.groupBy(*keys).agg(is_new_key().alias("is_new"))
-        new_customers = customers.where(F.col("is_new") & F.col("customer_id").isNotNull())
-        return metrics.measure(new_customers, measured, [metrics.row_count("distinct_customers")])
+        figures = {m.name: m.aggregate for m in metrics.poolable_metrics("order_total")} | {
+            "row_count": F.count_if(~is_new_key()),
+            "distinct_customers": F.count(F.when(is_new_key(), F.col("customer_id"))),
+            "newest_order": F.max("order_date"),
+        }
+        return piece.groupBy("batch_id").agg(*[f.alias(name) for name, f in figures.items()])
 
     def merge(parts: DataFrame) -> DataFrame:
         customers = F.sum("distinct_customers").alias("distinct_customers")
-        return metrics.pool(parts, ["batch_id"], customers, F.max("newest_order").alias("newest_order"))
+        newest = F.max("newest_order").alias("newest_order")
+        return metrics.pool(parts, ["batch_id"], customers, newest)
 
     table = KeyedTable(outputs.spark, outputs.path("batch_metrics"), merge)
 

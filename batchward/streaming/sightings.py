@@ -1,8 +1,8 @@
 """Telling a key's first appearance in a stream from its later ones.
 
 ``dropDuplicates`` on a stream shuffles every row by key, so a placeholder key lands on one task,
-and it keeps an arbitrary row. Here the state is a running count per key, which is aggregated
-before the shuffle. A key is new if all the rows counted so far are in the current micro-batch.
+and it keeps an arbitrary row. Here the state is an aggregate, which is reduced before the shuffle:
+the first and the last micro-batch that held the key. The key is new while these are the same.
 """
 
 from collections.abc import Sequence
@@ -10,32 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TIMES_SEEN = "_times_seen"
+_NEW_KEY = "_new_key"
 
 
 def with_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stream's rows plus one running count for each key among them. Write in update mode."""
-    counts = stream.groupBy(*keys).agg(F.count("*").alias(_TIMES_SEEN))
-    return stream.unionByName(counts, allowMissingColumns=True)
-
-
-def is_arrival() -> Column:
-    """In a micro-batch of ``with_sightings``: true for the stream's own rows."""
-    return F.col(_TIMES_SEEN).isNull()
+    """The stream's rows plus one marker row for each new key among them. Write in update mode."""
+    # In a stream this is the micro-batch's own time, which a replay reads from the checkpoint.
+    first, last = F.min("_micro_batch"), F.max("_micro_batch")
+    markers = (
+        stream.withColumn("_micro_batch", F.current_timestamp())
+        .groupBy(*keys)
+        .agg((first == last).alias(_NEW_KEY))
+        .where(_NEW_KEY)
+    )
+    arrivals = stream.withColumn(_NEW_KEY, F.lit(False))
+    return arrivals.unionByName(markers, allowMissingColumns=True)
 
 
 def is_new_key() -> Column:
-    """Aggregate over one key's rows in such a micro-batch: whether no earlier one had the key."""
-    return F.count_if(is_arrival()) == F.max(_TIMES_SEEN)
+    """In a micro-batch of ``with_sightings``: true for markers, false for the stream's own rows."""
+    return F.col(_NEW_KEY)
 
 
 def first_sightings(piece: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """From such a micro-batch, the row with the least ``order`` of each new key."""
-    others = [name for name in piece.columns if name not in (*keys, _TIMES_SEEN)]
-    first = F.min_by(F.struct(*others), F.when(is_arrival(), F.col(order)))
+    """From such a micro-batch, the row with the least never-null ``order`` of each new key."""
+    others = [name for name in piece.columns if name not in (*keys, _NEW_KEY)]
     return (
         piece.groupBy(*keys)
-        .agg(first.alias("first"), is_new_key().alias("is_new"))
+        .agg(F.min_by(F.struct(*others), order).alias("first"), F.bool_or(_NEW_KEY).alias("is_new"))
         .where("is_new")
         .select(*keys, "first.*")
     )

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,3 +29,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def checkpointed_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``checkpointed`` rows, and a count or sum over them that is taken in the same pass."""
+    observation = Observation()
+    stored = checkpointed(rows.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0

@@ -49,6 +49,11 @@ def stddev(value: Column) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
 
 
+def lower_median(column: str) -> Column:
+    """Aggregate: the value at rank ceil(n / 2). It holds its group in memory, so keep that small."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
+
+
 def array_mean(values: Column) -> Column:
     """The mean of an array of doubles, which for equal values is exactly that value."""
     total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)

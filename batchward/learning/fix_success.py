@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from batchward.functions.numeric import clamp, is_finite
 from batchward.functions.text import distinct_words
-from batchward.operators.diagnoses import AUTO_FIX, MIN_AUTO_FIX_CONFIDENCE
-from batchward.operators.routing import FAILED, SUCCESS
+from batchward.operators.diagnoses import MIN_AUTO_FIX_CONFIDENCE
+from batchward.operators.routing import SUCCESS
 from batchward.workspace import checkpointed
 
 _HASHED_TRAITS = 1 << 15
@@ -18,12 +18,6 @@ _HASHED_TRAITS = 1 << 15
 _PRIOR_STRENGTH = 10.0
 
 
-def finished_attempts(incidents: DataFrame) -> DataFrame:
-    """The incidents in which an automatic repair succeeded or failed."""
-    is_finished = F.col("outcome").isin(SUCCESS, FAILED)
-    return incidents.where((F.col("action_taken") == AUTO_FIX) & is_finished)
-
-
 def predict_success(history: DataFrame, attempts: DataFrame) -> DataFrame:
     """Add to ``attempts`` a ``success_chance`` learned from ``history``; null if that is empty.
 

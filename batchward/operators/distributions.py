@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchward.functions.numeric import finite, is_finite, quartile_fences
+from batchward.functions.numeric import finite, is_finite, lower_median, quartile_fences
 from batchward.operators.joins import join_batches, lookup_table, rows_of_batches
 from batchward.operators.metrics import Metric, feed_order, measure
 from batchward.operators.rules import ANOMALY, PASSED
@@ -74,10 +74,6 @@ def usual_ranges(rows: DataFrame, batches: DataFrame, column: str) -> DataFrame:
 
     Taking medians over batches keeps a few bad deliveries from widening the range.
     """
-
-    def lower_median(name: str) -> Column:
-        return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {name})")
-
     delivered = rows_of_batches(rows, batches)
     tails = percentiles(delivered, F.col(column), {"low": 1, "high": 99}, exact=True)
     return (

@@ -7,7 +7,7 @@ from batchward.functions.temporal import day_of
 from batchward.functions.text import first_label, normalized_cause
 from batchward.operators.diagnoses import AUTO_FIX, CRITICAL
 from batchward.operators.keys import latest_per_key
-from batchward.operators.routing import SUCCESS
+from batchward.operators.routing import FAILED, SUCCESS
 from batchward.operators.series import with_last_known
 
 INCIDENT_KEY = ("incident_id", "incident_at")
@@ -75,6 +75,40 @@ def fix_effectiveness(incidents: DataFrame, relapse_days: int = 7) -> DataFrame:
     )
 
 
+def finished_attempts(incidents: DataFrame) -> DataFrame:
+    """The incidents in which an automatic repair succeeded or failed."""
+    is_finished = F.col("outcome").isin(SUCCESS, FAILED)
+    return incidents.where((F.col("action_taken") == AUTO_FIX) & is_finished)
+
+
+def confidence_calibration(incidents: DataFrame, band_percent: int = 5) -> DataFrame:
+    """Per repair and band of stated confidence, how often the repair really succeeded.
+
+    The ``*_from_here`` columns pool a band with all higher ones, and so show what a confidence
+    guardrail at ``from_percent`` would let through. Scores outside 0 to 1 state no confidence.
+    """
+    score, attempts, successes = F.col("confidence_score"), F.col("attempts"), F.col("successes")
+    # In binary, 0.55 times 100 is not 55.
+    percent = F.least(F.floor(score.cast("decimal(10,9)") * 100), F.lit(99))
+    band = (F.floor(percent / band_percent) * band_percent).cast("int")
+    from_here = Window.partitionBy("fix_type").orderBy(F.desc("from_percent"))
+    return (
+        finished_attempts(incidents)
+        .where(score.between(0, 1) & F.col("fix_type").isNotNull())
+        .groupBy("fix_type", band.alias("from_percent"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("outcome") == SUCCESS).alias("successes"),
+            F.avg(score).alias("mean_confidence"),
+        )
+        .withColumn("success_rate", successes / attempts)
+        .withColumn("attempts_from_here", F.sum(attempts).over(from_here))
+        .withColumn(
+            "success_rate_from_here", F.sum(successes).over(from_here) / F.col("attempts_from_here")
+        )
+    )
+
+
 def known_fixes(questions: DataFrame, incidents: DataFrame) -> DataFrame:
     """For each diagnosis, the newest repair that had succeeded for its cause when it came in.
 

@@ -269,10 +269,15 @@ def passing_batches(
     return assessed.where(F.col("failed_rules") == 0).select(batches.columns)
 
 
+def row_tests(rules: Sequence[Rule] = ORDER_RULES) -> dict[str, Column]:
+    """For each rule that a row can break all by itself, whether it does."""
+    tests = {rule.name: rule.broken_by_row() for rule in rules}
+    return {name: test for name, test in tests.items() if test is not None}
+
+
 def first_broken_rule(rules: Sequence[Rule] = ORDER_RULES) -> Column:
     """The name of the first rule that a row breaks all by itself, or null."""
-    tests = {rule.name: rule.broken_by_row() for rule in rules}
-    return first_label({name: test for name, test in tests.items() if test is not None})
+    return first_label(row_tests(rules))
 
 
 def violating_rows(rows: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:

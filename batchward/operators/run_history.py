@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward import settings
-from batchward.functions.temporal import hours_between, period_start
-from batchward.operators.series import with_running_totals
+from batchward.functions.numeric import lower_median
+from batchward.functions.temporal import day_of, hours_between, period_start
+from batchward.operators.series import with_last_known, with_running_totals
 from batchward.operators.summaries import (
     GATE_DIAGNOSE,
     GATE_SUCCESS,
     read_summaries,
+    runs_to_diagnose,
     with_breaches,
 )
 from batchward.workspace import checkpointed
@@ -101,6 +103,50 @@ def outages(runs: DataFrame) -> DataFrame:
     )
 
 
+def silences(runs: DataFrame) -> DataFrame:
+    """Stretches in which a data set skipped runs that its usual rhythm called for.
+
+    A run that never starts fails no rule and raises no alert. The rhythm is the median gap between
+    days with runs. A silence without a ``next_run_day`` lasts to the end of the log.
+    """
+    days = checkpointed(
+        runs.select("dataset_id", day_of(F.col("started_at")).alias("last_run_day")).distinct()
+    )
+    log_end = F.lit(days.agg(F.max(F.unix_date("last_run_day"))).first()[0]).cast("int")
+    same_dataset = Window.partitionBy("dataset_id")
+    quiet_days = F.coalesce(F.unix_date("next_run_day"), log_end) - F.unix_date("last_run_day")
+    return (
+        days.withColumn(
+            "next_run_day", F.lead("last_run_day").over(same_dataset.orderBy("last_run_day"))
+        )
+        .withColumn("gap", F.datediff("next_run_day", "last_run_day"))
+        .withColumn("usual_gap_days", lower_median("gap").over(same_dataset).cast("int"))
+        .withColumn("missed_runs", F.floor(quiet_days / F.col("usual_gap_days")) - 1)
+        .where(F.col("missed_runs") > 0)
+        .drop("gap")
+    )
+
+
+def warning_signs(runs: DataFrame, anomalies: DataFrame, within_hours: float = 24) -> DataFrame:
+    """Each failing run with the last of its data set's ``anomalies`` in the hours before, if any.
+
+    Runs and anomalies are put on one time line, so a busy data set never multiplies rows.
+    """
+    sign = F.struct("metric", "measured_at", "metric_value", "history_mean").alias("sign")
+    signs = anomalies.select("dataset_id", F.col("measured_at").alias("moment"), "metric", sign)
+    failing = runs_to_diagnose(runs).select("dataset_id", "run_id", "started_at")
+    line = signs.unionByName(failing.withColumn("moment", F.col("started_at")), True)
+    # An anomaly has no run id, so it sorts ahead of a run that starts at the same moment.
+    walked = with_last_known(line, ["dataset_id"], ["moment", "run_id", "metric"], "sign", "last")
+
+    lead_hours = hours_between(F.col("last.measured_at"), F.col("started_at"))
+    return (
+        walked.where(F.col("run_id").isNotNull())
+        .withColumn("last", F.when(lead_hours <= within_hours, F.col("last")))
+        .select("run_id", "dataset_id", "started_at", "last.*", lead_hours.alias("lead_hours"))
+    )
+
+
 def cofailure_sets(runs: DataFrame, min_percent: int = 1) -> DataFrame:
     """Every set of two or more rules that ``min_percent`` of the troubled runs trip together.
 

@@ -18,6 +18,8 @@ PROMPT_PREFIX = "Analyze data quality issues: "
 MESSAGE_ROLE = "user"
 MAX_REPLY_TOKENS = 2048
 
+REQUEST_FIELDS = ("message_role", "max_tokens", "prompt")
+
 
 def gate(has_summary: Column) -> Column:
     """What a run's counts call for. One count above 0 is enough, even if the other is unknown."""
@@ -52,14 +54,23 @@ def runs_to_diagnose(runs: DataFrame) -> DataFrame:
 
 def diagnosis_requests(runs: DataFrame) -> DataFrame:
     """The language-model request for each run that needs a diagnosis."""
-    prompt = F.concat(F.lit(PROMPT_PREFIX), documents.minified(F.col("summary_json")))
-    return runs_to_diagnose(runs).select(
-        "run_id",
-        "dataset_id",
-        F.lit(MESSAGE_ROLE).alias("message_role"),
-        F.lit(MAX_REPLY_TOKENS).alias("max_tokens"),
-        prompt.alias("prompt"),
-    )
+    request = _request(documents.minified(F.col("summary_json")))
+    return runs_to_diagnose(runs).select("run_id", "dataset_id", *request)
+
+
+def batch_requests(summarized: DataFrame) -> DataFrame:
+    """The language-model request for each batch, given with its summary, that needs a diagnosis."""
+    troubled = summarized.where(gate(has_summary=F.lit(True)) == GATE_DIAGNOSE)
+    return troubled.select("batch_id", *_request(_summary_json()))
+
+
+def _request(summary_json: Column) -> list[Column]:
+    parts = (MESSAGE_ROLE, MAX_REPLY_TOKENS, F.concat(F.lit(PROMPT_PREFIX), summary_json))
+    return [F.lit(part).alias(name) for name, part in zip(REQUEST_FIELDS, parts, strict=True)]
+
+
+def _summary_json() -> Column:
+    return F.to_json(F.struct(*SUMMARY_FIELDS), {"ignoreNullFields": "false"})
 
 
 def with_breaches(runs: DataFrame) -> DataFrame:
@@ -89,5 +100,5 @@ def summary_documents(summaries: DataFrame) -> DataFrame:
         "batch_id",
         F.size("anomaly_details").cast("bigint").alias("detail_count"),
         F.array_join(labels, ",").alias("failing_rules"),
-        F.to_json(F.struct(*SUMMARY_FIELDS), {"ignoreNullFields": "false"}).alias("summary_json"),
+        _summary_json().alias("summary_json"),
     )

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchward.operators.keys import split_in_order
+from batchward.operators.summaries import REQUEST_FIELDS
 from batchward.sinks.record_log import RecordLog
-from batchward.workspace import checkpointed
+from batchward.workspace import checkpointed, checkpointed_with_total
 
 # Takes one request as a dict of its columns and returns the reply's text.
 Model = Callable[[dict], str]
 
-REPLY_SCHEMA = "response_id bigint, run_id bigint, received_at timestamp_ntz, diagnosis string"
+_REPLY_COLUMNS = "received_at timestamp_ntz, diagnosis string"
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,7 @@ class CallPolicy:
     attempts: int = 3
     backoff_seconds: float = 1.0
     wave_size: int = 10_000
-    max_waves: int = 100
+    max_waves: int = 20
 
 
 DEFAULT_POLICY = CallPolicy()
@@ -45,33 +46,34 @@ def collect_replies(
     replies: RecordLog,
     policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Ask about every run that has no stored reply, and return each request's reply or ``error``.
+    """Send every request that has no stored reply, and return each one's reply or ``error``.
 
     ``connect`` is called once in each task. A request that keeps failing stops nothing and is
-    asked again by the next start. A stored reply is never asked for again; calls that were in
-    flight when a task or the job died are, so a model should use ``run_id`` as an idempotency key.
+    sent again by the next start. A stored reply is never asked for again; calls that were in
+    flight when a task or the job died are, so a model should treat the log's key, ``run_id`` or
+    ``batch_id``, as an idempotency key.
     """
-    unanswered = checkpointed(replies.missing(requests))
-    waves = min(math.ceil(unanswered.count() / policy.wave_size), policy.max_waves)
-    errors = unanswered.select("run_id", F.lit("").alias("error")).limit(0)
-    for wave in split_in_order(unanswered, "run_id", waves) if waves else []:
+    key, failed = replies.key, F.col("error").isNotNull()
+    call = _caller(connect, key, policy.threads, policy.attempts, policy.backoff_seconds)
+    unanswered, count = checkpointed_with_total(replies.missing(requests), F.count("*"))
+    waves = min(math.ceil(count / policy.wave_size), policy.max_waves)
+
+    errors = unanswered.select(key, F.lit("").alias("error")).where("false")
+    for wave in split_in_order(unanswered, key, waves) if waves else []:
         answered = checkpointed(
-            wave.repartition(policy.tasks, "run_id").mapInPandas(
-                _caller(connect, policy.threads, policy.attempts, policy.backoff_seconds),
-                "run_id bigint, received_at timestamp_ntz, diagnosis string, error string",
+            wave.repartition(policy.tasks, key).mapInPandas(
+                call, f"{key} bigint, {_REPLY_COLUMNS}, error string"
             )
         )
-        failed = F.col("error").isNotNull()
-        replies.append(answered.where(~failed).withColumn("response_id", F.col("run_id")).drop("error"))
-        errors = errors.union(answered.where(failed).select("run_id", "error"))
-    return (
-        requests.select("run_id", "dataset_id")
-        .join(replies.read(REPLY_SCHEMA), "run_id", "left")
-        .join(errors, "run_id", "left")
-    )
+        replies.append(answered.where(~failed).withColumn("response_id", F.col(key)).drop("error"))
+        errors = errors.union(answered.where(failed).select(key, "error"))
+    stored = replies.read(f"{key} bigint, response_id bigint, {_REPLY_COLUMNS}")
+    return requests.drop(*REQUEST_FIELDS).join(stored, key, "left").join(errors, key, "left")
 
 
-def _caller(connect: Callable[[], Model], threads: int, attempts: int, backoff_seconds: float):
+def _caller(
+    connect: Callable[[], Model], key: str, threads: int, attempts: int, backoff_seconds: float
+):
     """The task function. It is a closure, so executors need no copy of this package."""
 
     def ask(model: Model, request: dict) -> tuple:
@@ -83,14 +85,14 @@ def _caller(connect: Callable[[], Model], threads: int, attempts: int, backoff_s
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
             else:
-                return request["run_id"], pd.Timestamp.now("UTC").tz_localize(None), reply, None
-        return request["run_id"], pd.NaT, None, error
+                return request[key], pd.Timestamp.now("UTC").tz_localize(None), reply, None
+        return request[key], pd.NaT, None, error
 
     def call(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = connect()
         with ThreadPoolExecutor(threads) as pool:
             for chunk in chunks:
                 answers = pool.map(lambda request: ask(model, request), chunk.to_dict("records"))
-                yield pd.DataFrame(answers, columns=["run_id", "received_at", "diagnosis", "error"])
+                yield pd.DataFrame(answers, columns=[key, "received_at", "diagnosis", "error"])
 
     return call

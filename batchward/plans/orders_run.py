@@ -5,23 +5,32 @@ skipping the batches that have one; what it writes in between replaces any earli
 job may stop anywhere and simply be started again.
 """
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from batchward.operators import routing
-from batchward.operators.metrics import measure, row_count
+from batchward.operators import routing, summaries
+from batchward.operators.joins import rows_of_batches
 from batchward.operators.rules import SUMMARY_SCHEMA
+from batchward.plans.model_calls import DEFAULT_POLICY, CallPolicy, Model, collect_replies
 from batchward.plans.outputs import Outputs
 from batchward.plans.quality import QualityJob
 from batchward.plans.quarantine import quarantine_batches
 from batchward.plans.remediation import remediate
-from batchward.sources.tables import FIX_TYPE
-from batchward.workspace import checkpointed
+from batchward.sources import deliveries
+from batchward.sources.tables import FIX_TYPE, LANDED_ORDERS
+from batchward.workspace import checkpointed_with_total
 
 STAGES = ("check", "route", "repair", "quarantine", "alert", "log")
 
+# Takes batches with their summaries, and returns replies in the shape of ``batch_diagnoses``.
+Diagnose = Callable[[DataFrame], DataFrame]
+
 # What the later stages read from a stored route.
 _ROUTE_SCHEMA = (
     f"{SUMMARY_SCHEMA}, feed string, arrived_at timestamp_ntz, input_path string, gate string,"
@@ -30,15 +39,52 @@ _ROUTE_SCHEMA = (
     " status string, variant string, threshold double, target_path string"
 )
 
+_logger = logging.getLogger(__name__)
+
+
+def stored_replies(replies: DataFrame) -> Diagnose:
+    """Diagnose from ``replies`` that were collected beforehand."""
+    return lambda _summarized: replies
+
+
+def model_replies(
+    connect: Callable[[], Model], outputs: Outputs, policy: CallPolicy = DEFAULT_POLICY
+) -> Diagnose:
+    """Diagnose by asking a language model. A batch that gets no answer is routed without one."""
+
+    def ask(summarized: DataFrame) -> DataFrame:
+        requests = summaries.batch_requests(summarized)
+        replies = collect_replies(requests, connect, outputs.batch_replies, policy)
+        return replies.where(F.col("response_id").isNotNull())
+
+    return ask
+
 
 @dataclass(frozen=True)
 class OrdersRun:
-    """One start of the flow for ``batches``, given their ``rows`` and the model's ``replies``."""
+    """One start of the flow for ``batches``, given their ``rows``.
+
+    ``unreadable`` lists, with an ``input_error``, the batches whose rows could not be read. These
+    are not checked; they end as failed, with an alert.
+    """
 
     rows: DataFrame
     batches: DataFrame
-    replies: DataFrame
+    diagnose: Diagnose
     quality: QualityJob
+    unreadable: DataFrame | None = None
+
+    @classmethod
+    def on_deliveries(
+        cls, batches: DataFrame, diagnose: Diagnose, quality: QualityJob
+    ) -> "OrdersRun":
+        """The flow for ``batches`` whose rows lie, as delivered, at their ``location``."""
+        schema = StructType.fromDDL(LANDED_ORDERS.schema)
+        rows, report = deliveries.read_deliveries(batches, schema, deliveries.REQUIRED_ORDER_COLUMNS)
+        error = F.concat_ws(": ", "status", F.coalesce("missing_columns", "mistyped_columns"))
+        failed = report.where(F.col("status") != deliveries.OK)
+        unreadable = failed.select("batch_id", error.alias("input_error"))
+        return cls(rows, batches, diagnose, quality, unreadable)
 
     @property
     def outputs(self) -> Outputs:
@@ -47,76 +93,89 @@ class OrdersRun:
 
     def run(self, stop_after: str = STAGES[-1]) -> None:
         """Take every unfinished batch through the ``STAGES`` up to ``stop_after``."""
+        if stop_after not in STAGES:
+            raise ValueError(f"no stage is called {stop_after!r}; choose from {', '.join(STAGES)}")
+        unfinished, count = checkpointed_with_total(self._unfinished(), F.count("*"))
         steps = (self._check, self._route, self._repair, self._quarantine, self._alert, self._log)
-        due_steps = steps[: STAGES.index(stop_after) + 1]
-        unfinished = self.batches
-        if self.outputs.incidents.load_count():
-            logged = self.outputs.incidents.read()
-            unfinished = checkpointed(self.batches.join(logged, "batch_id", "left_anti"))
-            if unfinished.isEmpty():
-                return
-        for step in due_steps:
+        for stage, step in zip(STAGES, steps, strict=True) if count else ():
+            _logger.info("stage %s starts for %d batches", stage, count)
             step(unfinished)
+            if stage == stop_after:
+                break
 
     def report(self) -> DataFrame:
         """One row per batch, from the stored records: its counts, route, outcome and alert."""
-        held = self.outputs.quarantine_results.read("batch_id bigint, quarantined_rows bigint")
-        alerts = self.outputs.alerts.read("batch_id bigint, channel string")
-        return (
-            self._routes(self.batches)
-            .join(self.outputs.checks.read().select("batch_id", "curated_rows"), "batch_id")
-            .join(held, "batch_id", "left")
-            .join(alerts, "batch_id", "left")
-            .select(
-                "batch_id",
-                "failed_rules",
-                "anomalies_detected",
-                "route",
-                "outcome",
-                F.col("channel").alias("alert_channel"),
-                "curated_rows",
-                F.coalesce("quarantined_rows", F.lit(0)).alias("quarantined_rows"),
-            )
+        outputs = self.outputs
+        records = (
+            outputs.checks.read("batch_id bigint, curated_rows bigint"),
+            outputs.quarantine_results.read("batch_id bigint, quarantined_rows bigint"),
+            outputs.alerts.read("batch_id bigint, channel string"),
+        )
+        joined = reduce(lambda a, b: a.join(b, "batch_id", "left"), records, self._routes())
+        return joined.fillna(0, ["curated_rows", "quarantined_rows"]).select(
+            "batch_id",
+            "failed_rules",
+            "anomalies_detected",
+            "route",
+            "outcome",
+            F.col("channel").alias("alert_channel"),
+            "curated_rows",
+            "quarantined_rows",
         )
 
     def inventory(self) -> DataFrame:
         """One row per batch that counts what is really stored for it, to reconcile a restart."""
         outputs = self.outputs
-        stored = {
-            "curated_rows": outputs.curated.read(self.rows.schema),
-            "quarantined_rows": outputs.quarantined.read(self.rows.schema),
-            "summaries": outputs.summaries.read(SUMMARY_SCHEMA),
-            "incidents": outputs.incidents.read(),
-            "manifests": outputs.manifests.read("batch_id bigint, reason string"),
-            "repair_results": outputs.repair_results.read("batch_id bigint"),
-            "alerts": outputs.alerts.read("batch_id bigint"),
+        tables = {
+            "curated_rows": outputs.curated,
+            "quarantined_rows": outputs.quarantined,
+            "summaries": outputs.summaries,
+            "incidents": outputs.incidents,
+            "manifests": outputs.manifests,
+            "repair_results": outputs.repair_results,
+            "alerts": outputs.alerts,
         }
-        counted = self._routes(self.batches).select("batch_id", "outcome")
-        for name, records in stored.items():
-            counted = measure(records, counted, [row_count(name)])
-        return counted
+        stored = [t.read("batch_id bigint").withColumn("kind", F.lit(k)) for k, t in tables.items()]
+        counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in tables]
+        counted = reduce(DataFrame.union, stored).groupBy("batch_id").agg(*counts)
+        outcomes = self._routes().select("batch_id", "outcome")
+        return outcomes.join(counted, "batch_id", "left").fillna(0, list(tables))
+
+    def _unfinished(self) -> DataFrame:
+        logged = self.outputs.incidents.read("batch_id bigint")
+        return self.batches.join(logged, "batch_id", "left_anti")
 
-    def _routes(self, batches: DataFrame) -> DataFrame:
-        return self.outputs.routes.read(_ROUTE_SCHEMA).join(batches, "batch_id", "left_semi")
+    def _routes(self, batches: DataFrame | None = None) -> DataFrame:
+        stored = self.outputs.routes.read(_ROUTE_SCHEMA)
+        return rows_of_batches(stored, self.batches if batches is None else batches)
 
     def _check(self, batches: DataFrame) -> None:
+        if self.unreadable is not None:
+            batches = batches.join(self.unreadable, "batch_id", "left_anti")
         self.quality.check_new(self.rows, batches)
 
     def _route(self, batches: DataFrame) -> None:
         """A route is stored before it is acted on, so a reply that comes later cannot change it."""
-        summarized = batches.join(self.outputs.summaries.read(SUMMARY_SCHEMA), "batch_id", "left")
-        routed = routing.route_batches(summarized, self.replies, self.rows.schema)
+        written = self.outputs.summaries.read(SUMMARY_SCHEMA, batches)
+        summarized = batches.join(written, "batch_id", "left")
+        routed = routing.route_batches(summarized, self.diagnose(summarized), self.rows.schema)
+        if self.unreadable is not None:
+            routed = routed.join(self.unreadable, "batch_id", "left")
+            routed = routed.withColumn("root_cause", F.coalesce("root_cause", "input_error"))
         self.outputs.routes.append(routed)
 
     def _repair(self, batches: DataFrame) -> None:
         routed = self._routes(batches).where(F.col("route") == routing.REPAIR)
         due = self.outputs.repair_results.missing(routed)
-        requests = due.withColumnRenamed("response_id", "request_id")
-        self.outputs.repair_results.append(remediate(self.rows, requests, self.outputs).results)
+        if not due.isEmpty():
+            requests = due.withColumnRenamed("response_id", "request_id")
+            self.outputs.repair_results.append(remediate(self.rows, requests, self.outputs).results)
 
     def _quarantine(self, batches: DataFrame) -> None:
-        due = self.outputs.quarantine_results.missing(self._routes(batches))
-        self.outputs.quarantine_results.append(quarantine_batches(self.rows, due, self.outputs))
+        routed = self._routes(batches).where(F.col("route") == routing.QUARANTINE)
+        due = self.outputs.quarantine_results.missing(routed)
+        if not due.isEmpty():
+            self.outputs.quarantine_results.append(quarantine_batches(self.rows, due, self.outputs))
 
     def _alert(self, batches: DataFrame) -> None:
         raised = routing.alerts(self._routes(batches), ["batch_id", "feed"], "arrived_at")

@@ -25,6 +25,7 @@ class Outputs:
         self.manifests = BatchTable(spark, self.path("quarantine_manifests"), "json")
 
         self.checks = KeyedTable(spark, self.path("checked_batches"), latest_wins(["batch_id"]))
+        self.batch_replies = RecordLog(spark, self.path("batch_replies"), "batch_id")
         self.routes = RecordLog(spark, self.path("routes"), "batch_id")
         self.repair_results = RecordLog(spark, self.path("repair_results"), "batch_id")
         self.quarantine_results = RecordLog(spark, self.path("quarantine_results"), "batch_id")

@@ -1,5 +1,6 @@
 """The quality job: check each batch, write its summary, and publish it if no rule failed."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,14 @@ from batchward.operators.joins import rows_of_batches
 from batchward.operators.metrics import Metric, measure, order_analyzers, row_count
 from batchward.operators.rules import ORDER_RULES, SUMMARY_FIELDS, Rule, assess
 from batchward.plans.outputs import Outputs
-from batchward.workspace import checkpointed
+from batchward.workspace import checkpointed, checkpointed_with_total
+
+_RESULT_SCHEMA = (
+    "batch_id bigint, start_no int, row_count bigint, total_rules bigint, passed_rules bigint,"
+    " failed_rules bigint, anomalies_detected bigint, curated_rows bigint"
+)
+
+_logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -48,13 +56,15 @@ class QualityJob:
 
     def check_new(self, rows: DataFrame, batches: DataFrame) -> None:
         """Check those of ``batches`` that no earlier start completed, reading only their rows."""
-        checks = self.outputs.checks
-        if checks.load_count():
-            batches = checkpointed(batches.join(checks.read(), "batch_id", "left_anti"))
-            if batches.isEmpty():
-                return
-        self.check(rows_of_batches(rows, batches), batches)
-
-    def results(self, batches: DataFrame) -> DataFrame:
-        """The stored records of ``batches``."""
-        return self.outputs.checks.read().join(batches, "batch_id", "left_semi")
+        completed = self.outputs.checks.read("batch_id bigint")
+        new, count = checkpointed_with_total(
+            batches.join(completed, "batch_id", "left_anti"), F.count("*")
+        )
+        _logger.info("%d batches are new to %s", count, self.outputs.root)
+        if count:
+            self.check(rows_of_batches(rows, new), new)
+
+    def results(self, batches: DataFrame | None = None) -> DataFrame:
+        """The stored counts of ``batches``, or of every batch checked so far."""
+        records = self.outputs.checks.read(_RESULT_SCHEMA)
+        return records if batches is None else records.join(batches, "batch_id", "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchward.operators import anomalies, diagnoses, incidents, routing
+from batchward.operators import anomalies, diagnoses, incidents, routing, run_history
 from batchward.operators.anomalies import POINT_KEY, SERIES
 from batchward.operators.clean_baseline import clean_baseline_anomalies
 from batchward.operators.incidents import INCIDENT_KEY
@@ -50,6 +50,11 @@ def fix_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.fix_effectiveness(_incidents(spark, data_dir))
 
 
+def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often repairs really succeed at each stated confidence, to tune that guardrail."""
+    return incidents.confidence_calibration(_incidents(spark, data_dir))
+
+
 def known_fix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reply, the last repair that cured the same cause, on the same data set if any did."""
     replies = RUN_DIAGNOSES.read(spark, data_dir)
@@ -88,3 +93,9 @@ def metric_history_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_anomalies_clean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag points against a baseline free of anomalies, which adopts a new level that persists."""
     return clean_baseline_anomalies(_points(spark, data_dir), SERIES, ["measured_at"])
+
+
+def failure_warning_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each failing run with its data set's last metric anomaly of the day before, as a lead."""
+    flagged = metric_history_anomalies(spark, data_dir).where("is_anomaly")
+    return run_history.warning_signs(PAST_RUNS.read(spark, data_dir), flagged)

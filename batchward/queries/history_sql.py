@@ -1,6 +1,6 @@
 """The results of ``history`` stated in DuckDB SQL."""
 
-from batchward.queries.runs_sql import REPLIES, ROUTED_RUNS
+from batchward.queries.runs_sql import GATED_RUNS, REPLIES, ROUTED_RUNS
 
 _CAUSE = "trim(regexp_replace(lower(root_cause), ' +', ' ', 'g'), ' ')"
 
@@ -115,3 +115,32 @@ SELECT dataset_id, metric, measured_at, metric_value, history_count, history_mea
        is_anomaly
 FROM ({rolling_verdicts("points", "dataset_id, metric", "measured_at")})
 """
+
+CONFIDENCE_CALIBRATION = f"""
+WITH attempts AS (
+    SELECT *, least(floor(confidence_score * 20 + 1e-8), 19)::INTEGER * 5 AS band
+    FROM ({INCIDENT_STORE_UPSERT})
+    WHERE action_taken = 'AUTO_FIX' AND outcome IN ('SUCCESS', 'FAILED')
+      AND confidence_score BETWEEN 0 AND 1
+), bands AS (
+    SELECT fix_type, band AS from_percent, count(*) AS attempts,
+           count(*) FILTER (outcome = 'SUCCESS') AS successes,
+           avg(confidence_score) AS mean_confidence, successes / count(*) AS success_rate
+    FROM attempts GROUP BY 1, 2
+)
+SELECT b.*, count(*) AS attempts_from_here,
+       count(*) FILTER (outcome = 'SUCCESS') / count(*) AS success_rate_from_here
+FROM bands b JOIN attempts a ON a.fix_type = b.fix_type AND band >= from_percent
+GROUP BY ALL
+"""
+
+FAILURE_WARNING_SIGNS = f"""
+SELECT run_id, r.dataset_id, started_at, metric, measured_at, metric_value, history_mean,
+       (epoch_us(started_at) - epoch_us(measured_at)) / 3.6e9 AS lead_hours
+FROM ({GATED_RUNS}) r
+LEFT JOIN (SELECT * FROM ({METRIC_HISTORY_ANOMALIES}) WHERE is_anomaly) a
+    ON a.dataset_id = r.dataset_id
+   AND measured_at BETWEEN started_at - INTERVAL 24 HOUR AND started_at
+WHERE gate = 'diagnose'
+QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY measured_at DESC, metric DESC) = 1
+"""

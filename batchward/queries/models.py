@@ -8,11 +8,13 @@ from batchward.learning import batch_anomalies, fix_success
 from batchward.learning.cause_clusters import cluster_causes
 from batchward.learning.metric_bounds import flag_outside_bounds
 from batchward.learning.root_cause import predict_causes
+from batchward.learning.rule_suggestions import suggest_rules
 from batchward.operators.anomalies import POINT_KEY, current_points
-from batchward.operators.incidents import INCIDENT_KEY, current_incidents
+from batchward.operators.incidents import INCIDENT_KEY, current_incidents, finished_attempts
 from batchward.sources.tables import (
     INCIDENT_WRITES,
     METRIC_HISTORY,
+    QUALITY_RULES,
     RUN_DIAGNOSES,
     read_orders_and_batches,
 )
@@ -42,7 +44,7 @@ def learned_fix_success(
     spark: SparkSession, data_dir: str, learn_before: str = "2025-04-01"
 ) -> DataFrame:
     """Learn how likely a repair is to succeed, which gates better than the stated confidence."""
-    attempts = fix_success.finished_attempts(current_incidents(INCIDENT_WRITES.read(spark, data_dir)))
+    attempts = finished_attempts(current_incidents(INCIDENT_WRITES.read(spark, data_dir)))
     is_earlier = F.col("incident_at") < instant(learn_before)
     scored = fix_success.predict_success(attempts.where(is_earlier), attempts.where(~is_earlier))
     return scored.select(*INCIDENT_KEY, "fix_type", "success_chance")
@@ -61,3 +63,12 @@ def learned_batch_anomalies(
     """Learn each feed's joint pattern of volume, gaps and totals, and score every later batch."""
     profiles = batch_anomalies.profile_batches(*read_orders_and_batches(spark, data_dir))
     return batch_anomalies.score_batches(profiles, instant(learn_before))
+
+
+def suggested_rules(
+    spark: SparkSession, data_dir: str, learn_before: str = "2025-06-16"
+) -> DataFrame:
+    """Propose the rules that a feed's earlier batches kept, and try them on its later batches."""
+    orders, batches = read_orders_and_batches(spark, data_dir)
+    configured = QUALITY_RULES.read(spark, data_dir)
+    return suggest_rules(orders, batches, configured, instant(learn_before))

@@ -1,14 +1,21 @@
 """Measurements and explanations of what was delivered."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchward.functions.temporal import instant
-from batchward.operators import distributions, duplicates, metrics, profiling, statistics
+from batchward.operators import distributions, duplicates, integrity, metrics, profiling, statistics
 from batchward.operators.anomalies import batch_anomalies
 from batchward.plans.outputs import Outputs
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
-from batchward.sources.tables import LANDED_ORDERS, TEXT_COLUMN_TYPES, read_orders_and_batches
+from batchward.sources.tables import (
+    LANDED_ORDERS,
+    REFERENCES,
+    TEXT_COLUMN_TYPES,
+    read_orders_and_batches,
+)
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +105,17 @@ def cross_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the rows that name an unknown batch, feed or run, and so escape every check."""
+    reports = [
+        integrity.dangling_references(
+            child.read(spark, data_dir), parent.read(spark, data_dir), key
+        ).select(F.lit(child.name).alias("table_name"), F.lit(key).alias("column_name"), "*")
+        for child, key, parent in REFERENCES
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def total_quantiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's exact quartiles of totals, its outlier fences, and the rows outside them."""
     return distributions.quartile_report(LANDED_ORDERS.read(spark, data_dir), "order_total")

@@ -158,3 +158,19 @@ FROM order_batches b LEFT JOIN bounds USING (feed) LEFT JOIN landed_orders USING
 WHERE arrived_at >= '2025-06-16'
 GROUP BY 1, 2, 3
 """
+
+DANGLING_REFERENCES = " UNION ALL ".join(
+    f"""
+    SELECT '{child}' AS table_name, '{key}' AS column_name, count(*) AS row_count,
+           count(lost) AS dangling_rows, count(DISTINCT lost) AS dangling_keys,
+           min(lost)::VARCHAR AS first_dangling_key
+    FROM (SELECT if({key} IN (SELECT {key} FROM {parent}), NULL, {key}) AS lost FROM {child})
+    """
+    for child, key, parent in (
+        ("landed_orders", "batch_id", "order_batches"),
+        ("fix_requests", "batch_id", "order_batches"),
+        ("batch_diagnoses", "batch_id", "order_batches"),
+        ("quality_rules", "feed", "order_batches"),
+        ("run_diagnoses", "run_id", "past_runs"),
+    )
+)

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchward.functions.temporal import instant
-from batchward.operators import routing, rules
+from batchward.operators import integrity, routing, rules, segments
 from batchward.operators.feed_rules import evaluate_feed_rules
 from batchward.operators.joins import rows_of_batches
 from batchward.operators.keys import split_in_order
 from batchward.operators.summaries import summary_documents
 from batchward.plans import stores
-from batchward.plans.orders_run import OrdersRun
+from batchward.plans.orders_run import OrdersRun, stored_replies
 from batchward.plans.outputs import Outputs
 from batchward.plans.quality import QualityJob
 from batchward.plans.quarantine import quarantine_batches, release_batches
@@ -94,6 +94,19 @@ def curated_orders(spark: SparkSession, data_dir: str, output: str | None = None
     return curated.replace(rows_of_batches(orders, passing), batches)
 
 
+def publication_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Verify by checksum that the curated table holds the passing batches, unchanged, and no more.
+
+    Batches that are new to ``output`` are checked and published first.
+    """
+    orders, batches = read_orders_and_batches(spark, data_dir)
+    job = QualityJob(Outputs.for_input(spark, data_dir, output))
+    job.check_new(orders, batches)
+    checked = job.results(batches).select("batch_id", (F.col("failed_rules") == 0).alias("passed"))
+    due = rows_of_batches(orders, checked.where("passed"))
+    return integrity.compare_copies(due, job.outputs.curated.read(orders.schema), checked)
+
+
 def curated_orders_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2
 ) -> DataFrame:
@@ -115,6 +128,13 @@ def violating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def violation_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, payment methods, basket sizes and hours in which a batch's bad rows gather."""
+    dimensions = {name: F.col(name) for name in ("customer_id", "payment_method", "item_count")}
+    dimensions["order_hour"] = F.hour("order_date")
+    return segments.violation_segments(LANDED_ORDERS.read(spark, data_dir), dimensions)
+
+
 def quarantine_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the batches that must not be used to quarantine, each with a JSON manifest."""
     orders, batches = read_orders_and_batches(spark, data_dir)
@@ -132,7 +152,8 @@ def quarantine_release(spark: SparkSession, data_dir: str, output: str | None =
 def _orders_run(spark: SparkSession, data_dir: str, output: str | None) -> OrdersRun:
     orders, batches = read_orders_and_batches(spark, data_dir)
     quality = QualityJob(Outputs.for_input(spark, data_dir, output))
-    return OrdersRun(orders, batches, BATCH_DIAGNOSES.read(spark, data_dir), quality)
+    replies = BATCH_DIAGNOSES.read(spark, data_dir)
+    return OrdersRun(orders, batches, stored_replies(replies), quality)
 
 
 def orders_run_end_to_end(

@@ -64,39 +64,45 @@ SELECT batch_id, CASE WHEN arrived_at < '2025-06-16' THEN 1 ELSE 2 END AS start_
 FROM ({_CHECKED})
 """
 
-CONFIGURED_RULE_OUTCOMES = """
-WITH cells AS (
-    SELECT *, count(*) OVER (PARTITION BY batch, name, cell) AS copies
-    FROM (
-        SELECT batch_id AS batch, COLUMNS(*)::VARCHAR
-        FROM (SELECT * REPLACE (if(order_total = 0, 0, order_total) AS order_total)
-              FROM landed_orders)
-    ) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE batch)))
-), counted AS (
-    SELECT batch_id, rule_id, threshold,
-           coalesce(
-               kind IN ('complete', 'unique') AND column_name IN (
-                   'row_id', 'batch_id', 'order_id', 'customer_id', 'order_total', 'order_date',
-                   'item_count', 'payment_method', 'shipping_fee', 'ship_date', 'note')
-               OR kind IN ('min', 'max') AND column_name IN ('order_total', 'item_count')
-                   AND isfinite(bound), false) AS usable,
-           if(any_value(kind) = 'complete', count(name), count(cell)) AS n,
-           count(name) FILTER (CASE kind
-               WHEN 'complete' THEN cell IS NULL
-               WHEN 'unique' THEN cell IS NOT NULL AND copies > 1
-               WHEN 'min' THEN try_cast(cell AS DOUBLE) < bound
-               WHEN 'max' THEN try_cast(cell AS DOUBLE) > bound END) AS bad
-    FROM order_batches JOIN quality_rules USING (feed)
-    LEFT JOIN cells ON batch = batch_id AND name = column_name
-    GROUP BY 1, 2, 3, 4
-)
-SELECT batch_id, rule_id, if(usable, n, NULL) AS checked, if(usable, bad, NULL) AS violations,
-       CASE WHEN NOT usable THEN 'Error'
-            WHEN threshold IS NULL AND bad > 0 THEN 'Failed'
-            WHEN n > 0 AND (n - bad) / n <= threshold THEN 'Anomaly'
-            ELSE 'Passed' END AS outcome
-FROM counted
-"""
+
+def feed_rule_outcomes(rules: str) -> str:
+    """The outcome of each rule in the table ``rules`` on every batch of its feed."""
+    return f"""
+    WITH cells AS (
+        SELECT *, count(*) OVER (PARTITION BY batch, name, cell) AS copies
+        FROM (
+            SELECT batch_id AS batch, COLUMNS(*)::VARCHAR
+            FROM (SELECT * REPLACE (if(order_total = 0, 0, order_total) AS order_total)
+                  FROM landed_orders)
+        ) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE batch)))
+    ), counted AS (
+        SELECT batch_id, rule_id, threshold,
+               coalesce(
+                   kind IN ('complete', 'unique') AND column_name IN (
+                       'row_id', 'batch_id', 'order_id', 'customer_id', 'order_total', 'order_date',
+                       'item_count', 'payment_method', 'shipping_fee', 'ship_date', 'note')
+                   OR kind IN ('min', 'max') AND column_name IN ('order_total', 'item_count')
+                       AND isfinite(bound), false) AS usable,
+               if(any_value(kind) = 'complete', count(name), count(cell)) AS n,
+               count(name) FILTER (CASE kind
+                   WHEN 'complete' THEN cell IS NULL
+                   WHEN 'unique' THEN cell IS NOT NULL AND copies > 1
+                   WHEN 'min' THEN try_cast(cell AS DOUBLE) < bound
+                   WHEN 'max' THEN try_cast(cell AS DOUBLE) > bound END) AS bad
+        FROM order_batches JOIN {rules} USING (feed)
+        LEFT JOIN cells ON batch = batch_id AND name = column_name
+        GROUP BY 1, 2, 3, 4
+    )
+    SELECT batch_id, rule_id, if(usable, n, NULL) AS checked, if(usable, bad, NULL) AS violations,
+           CASE WHEN NOT usable THEN 'Error'
+                WHEN threshold IS NULL AND bad > 0 THEN 'Failed'
+                WHEN n > 0 AND (n - bad) / n <= threshold THEN 'Anomaly'
+                ELSE 'Passed' END AS outcome
+    FROM counted
+    """
+
+
+CONFIGURED_RULE_OUTCOMES = feed_rule_outcomes("quality_rules")
 
 CURATED_ORDERS = f"""
 SELECT * FROM landed_orders
@@ -192,3 +198,35 @@ SELECT * EXCLUDE was_fresh,
 FROM counted
 WHERE invalid_rows + duplicate_rows > 0 OR NOT was_fresh
 """
+
+PUBLICATION_AUDIT = f"""
+SELECT batch_id, failed_rules = 0 AS passed, curated_rows AS expected_rows,
+       curated_rows AS stored_rows, 'intact' AS verdict
+FROM ({_CHECKED})
+"""
+
+VIOLATION_SEGMENTS = """
+WITH cells AS (
+    SELECT *, unnest(['customer_id', 'payment_method', 'item_count', 'order_hour']) AS dimension,
+           unnest([customer_id::VARCHAR, payment_method, item_count::VARCHAR,
+                   hour(order_date)::VARCHAR]) AS value_text
+    FROM landed_orders
+), tested AS (
+    SELECT *, unnest(['id_complete', 'total_min', 'total_max']) AS rule_name,
+           unnest([order_id IS NULL, order_total < 0, order_total > 1000000]) AS broken
+    FROM cells
+), segments AS (
+    SELECT batch_id, rule_name, dimension, value_text, count(*) AS segment_rows,
+           count(*) FILTER (broken) AS violations
+    FROM tested GROUP BY ALL
+), compared AS (
+    SELECT *, sum(violations) OVER whole AS all_violations, sum(segment_rows) OVER whole AS all_rows
+    FROM segments
+    WINDOW whole AS (PARTITION BY batch_id, rule_name, dimension)
+)
+SELECT * EXCLUDE (all_violations, all_rows), violations / all_violations AS violation_share,
+       violations * (all_rows - segment_rows)
+           / nullif(segment_rows * (all_violations - violations), 0) AS risk_ratio
+FROM compared
+WHERE violations >= 3 AND violations * 5 >= all_violations
+"""

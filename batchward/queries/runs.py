@@ -150,3 +150,8 @@ def dataset_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data set's unbroken stretches of bad runs, and how long recovery took."""
     return run_history.outages(PAST_RUNS.read(spark, data_dir))
+
+
+def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a data set fell silent and skipped runs, which no rule can see."""
+    return run_history.silences(PAST_RUNS.read(spark, data_dir))

@@ -288,3 +288,19 @@ SELECT dataset_id, arg_min(run_id, place) AS first_run_id, min(started_at) AS be
 FROM bad
 GROUP BY dataset_id, stretch
 """
+
+MISSED_RUNS = """
+WITH days AS (SELECT DISTINCT dataset_id, started_at::DATE AS day FROM past_runs), gaps AS (
+    SELECT d.dataset_id, d.day AS last_run_day, min(later.day) AS next_run_day
+    FROM days d LEFT JOIN days later ON later.dataset_id = d.dataset_id AND later.day > d.day
+    GROUP BY 1, 2
+), rhythms AS (
+    SELECT dataset_id, quantile_disc(next_run_day - last_run_day, 0.5)::INTEGER AS usual_gap_days
+    FROM gaps GROUP BY 1
+)
+SELECT *,
+       (coalesce(next_run_day, max(last_run_day) OVER ()) - last_run_day) // usual_gap_days - 1
+           AS missed_runs
+FROM gaps JOIN rhythms USING (dataset_id)
+QUALIFY missed_runs > 0
+"""

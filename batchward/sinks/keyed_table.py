@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchward.operators.keys import latest_per_key
 from batchward.sources import files
@@ -61,12 +62,18 @@ class KeyedTable:
             .parquet(f"{self.path}/loads-{first}-{last}-{uuid.uuid4().hex[:8]}")
         )
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The current row of every key.
+
+        With a ``schema``, only its columns are returned, and a table without loads is empty.
+        """
         parts = [self.spark.read.parquet(folder.path) for folder in self._current_folders()]
         if not parts:
-            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        return parts[0] if len(parts) == 1 else self._merged(parts)
+            if schema is None:
+                raise FileNotFoundError(f"nothing has been loaded into {self.path}")
+            return files.no_rows(self.spark, schema)
+        current = parts[0] if len(parts) == 1 else self._merged(parts)
+        return current if schema is None else current.select(StructType.fromDDL(schema).names)
 
     def load_count(self) -> int:
         """How many loads have been completed."""

@@ -1,9 +1,10 @@
-"""Reading many delivered Parquet folders in one job, when any of them may be missing or broken.
+"""Reading many Parquet deliveries in one job, when any of them may be missing or broken.
 
-Tasks list the folders and open every file's footer. So each file is checked against the expected
-schema on its own, and a bad one is reported before Spark's reader could trip over it.
+Tasks list the deliveries and open every file's footer. So each file is checked against the
+expected schema on its own, and a bad one is reported before Spark's reader could trip over it.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -14,14 +15,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.errors import PySparkTypeError
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from batchward import settings
 from batchward.functions.text import all_labels, first_label
-from batchward.operators.joins import broadcast_if_small
+from batchward.operators.joins import lookup_table
+from batchward.sources import files
 from batchward.workspace import checkpointed
 
 OK = "ok"
@@ -32,62 +34,89 @@ UNREADABLE = "unreadable"
 # The columns that the standard rules and analyzers read.
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_total", "order_date")
 
+_ROW_IDS_PER_FILE = 1 << 36
+_GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
+
 
 class Deliveries(NamedTuple):
-    """The ``rows`` of the sound folders, each with its ``batch_id``, and a ``report`` on all."""
+    """The ``rows`` of the sound deliveries, each with its ``batch_id``, and a ``report`` on all."""
 
     rows: DataFrame
     report: DataFrame
 
 
-def read_deliveries(folders: DataFrame, schema: StructType, required: Sequence[str]) -> Deliveries:
-    """Read one absolute ``folder`` per ``batch_id``.
+def read_deliveries(listed: DataFrame, schema: StructType, required: Sequence[str]) -> Deliveries:
+    """Read the absolute ``location``, a folder or a single file, of each ``batch_id`` listed.
 
-    The report's ``status`` is ``missing_path`` for a folder without data files, ``unreadable`` if
-    one is not Parquet, ``bad_schema`` if one lacks a ``required`` column (``missing_columns``) or
-    has a column of ``schema`` in another type (``mistyped_columns``), and else ``ok``.
+    The report's ``status`` is ``missing_path`` where there is no data file, ``unreadable`` if one
+    is not Parquet, ``bad_schema`` if one lacks a ``required`` column (``missing_columns``) or has
+    a column of ``schema`` in another type (``mistyped_columns``), and else ``ok``.
+    A delivery that comes without ``row_id`` is numbered by file name and place in the file.
     """
-    spark = folders.sparkSession
+    spark = listed.sparkSession
+    listed = listed.select("batch_id", "location")
     schema = StructType([column for column in schema if column.name != "batch_id"])
-    report = checkpointed(_inspect(folders.select("batch_id", "folder"), schema, required))
+    footers = checkpointed(_footers(listed))
+    report = checkpointed(_findings(listed, footers, schema, required))
 
     sound = report.where(F.col("status") == OK)
     # Spark's reader takes its paths as arguments: one short text per delivery.
-    paths = [folder for (folder,) in sound.select("folder").distinct().toLocalIterator()]
+    locations = sound.select("location").distinct().toLocalIterator()
+    paths = [_GLOB_CHARACTER.sub(r"\\\1", location) for (location,) in locations]
     if not paths:
-        nothing = spark.createDataFrame([], f"batch_id bigint, {schema.toDDL()}")
-        return Deliveries(nothing, report)
+        return Deliveries(files.no_rows(spark, f"batch_id bigint, {schema.toDDL()}"), report)
     with settings.coarse_listing(spark):
         delivered = spark.read.schema(schema).parquet(*paths)
 
-    file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    parent = _comparable(F.regexp_replace(file_path, "/[^/]*$", ""))
-    owners = sound.select("batch_id", _comparable(F.col("folder")).alias("_folder"))
-    rows = delivered.withColumn("_folder", parent).join(broadcast_if_small(owners), "_folder")
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    rows = (
+        delivered.withColumns({"_file": _comparable(file), "_place": F.col("_metadata.row_index")})
+        .join(lookup_table(_file_owners(footers.join(sound, "batch_id", "left_semi"))), "_file")
+        .withColumn("row_id", F.coalesce(F.col("_first_row_id") + F.col("_place"), "row_id"))
+    )
     return Deliveries(rows.select("batch_id", *schema.names), report)
 
 
 def scan_report(deliveries: Deliveries, date_column: str) -> DataFrame:
-    """The report, with the ``rows_read`` from each folder and the ``newest`` date among them."""
+    """The report, with the ``rows_read`` from each delivery and the ``newest`` date among them."""
     contents = deliveries.rows.groupBy("batch_id").agg(
         F.count("*").alias("rows_read"), F.max(date_column).alias("newest")
     )
     return deliveries.report.join(contents, "batch_id", "left").fillna({"rows_read": 0})
 
 
-def _comparable(folder: Column) -> Column:
-    return F.regexp_replace(folder, r"^([a-zA-Z0-9]+:)?/+|/+$", "")
+def _comparable(address: Column) -> Column:
+    """An address without its scheme, which Spark spells out and a list of paths may not."""
+    return F.btrim(F.substring_index(address, ":/", -1), F.lit("/"))
+
+
+def _file_owners(footers: DataFrame) -> DataFrame:
+    """Each file's batch and, if the batch must be numbered, the id of the file's first row."""
+    same_batch = Window.partitionBy("batch_id")
+    is_numbered = F.bool_and(F.map_contains_key("types", "row_id")).over(same_batch)
+    earlier_files = F.row_number().over(same_batch.orderBy("file")) - 1
+    return footers.select(
+        "batch_id",
+        _comparable(F.col("file")).alias("_file"),
+        F.when(~is_numbered, earlier_files * _ROW_IDS_PER_FILE).alias("_first_row_id"),
+    )
 
 
-def _inspect(folders: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
-    tasks = folders.sparkSession.sparkContext.defaultParallelism
+def _footers(listed: DataFrame) -> DataFrame:
+    """Every data ``file`` of each batch with its column ``types``, or null if it is damaged."""
+    tasks = listed.sparkSession.sparkContext.defaultParallelism
     list_files, read_footers = _file_system_tasks()
-    footers = (
-        folders.repartition(tasks, "batch_id")
+    return (
+        listed.repartition(tasks, "batch_id")
         .mapInPandas(list_files, "batch_id bigint, file string")
         .repartition(tasks, "file")
-        .mapInPandas(read_footers, "batch_id bigint, types map<string,string>")
+        .mapInPandas(read_footers, "batch_id bigint, file string, types map<string,string>")
     )
+
+
+def _findings(
+    listed: DataFrame, footers: DataFrame, schema: StructType, required: Sequence[str]
+) -> DataFrame:
     types = F.col("types")
     lacking = {name: F.bool_or(~F.map_contains_key(types, name)) for name in required}
     mistyped = {c.name: F.bool_or(types[c.name] != c.dataType.simpleString()) for c in schema}
@@ -101,9 +130,9 @@ def _inspect(folders: DataFrame, schema: StructType, required: Sequence[str]) ->
         UNREADABLE: F.col("is_damaged"),
         BAD_SCHEMA: F.coalesce("missing_columns", "mistyped_columns").isNotNull(),
     }
-    return folders.join(findings, "batch_id", "left").select(
+    return listed.join(findings, "batch_id", "left").select(
         "batch_id",
-        "folder",
+        "location",
         first_label(statuses, OK).alias("status"),
         "missing_columns",
         "mistyped_columns",
@@ -118,18 +147,23 @@ def _file_system_tasks():
         uri = f"file://{address}" if address.startswith("/") else address
         return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
 
-    def data_files(folder: str) -> list[str]:
-        system, path = locate(folder)
+    def data_files(location: str) -> list[str]:
+        scheme, separator, rest = location.rpartition("://")
+        location = scheme + separator + posixpath.normpath(rest)
         try:
+            system, path = locate(location)
+            if system.get_file_info(path).is_file:
+                return [location]
             entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        except (NotADirectoryError, PermissionError):
-            return []
+        except (OSError, pa.ArrowException):
+            # Opening it as a file fails in the same way, and so reports it as unreadable.
+            return [location]
         names = [entry.base_name for entry in entries if entry.is_file]
-        return [f"{folder.rstrip('/')}/{name}" for name in names if name[0] not in "_."]
+        return [f"{location}/{name}" for name in names if name[0] not in "_."]
 
     def column_types(file: str) -> dict[str, str] | None:
-        system, path = locate(file)
         try:
+            system, path = locate(file)
             footer = pq.read_metadata(path, filesystem=system).schema.to_arrow_schema()
             return {c.name: from_arrow_type(c.type, True).simpleString() for c in footer}
         except (OSError, pa.ArrowException, PySparkTypeError):
@@ -137,11 +171,11 @@ def _file_system_tasks():
 
     def list_files(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            listed = chunk[["batch_id"]].assign(file=chunk["folder"].map(data_files))
+            listed = chunk[["batch_id"]].assign(file=chunk["location"].map(data_files))
             yield listed.explode("file").dropna()
 
     def read_footers(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            yield chunk[["batch_id"]].assign(types=chunk["file"].map(column_types))
+            yield chunk.assign(types=chunk["file"].map(column_types))
 
     return list_files, read_footers

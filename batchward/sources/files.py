@@ -31,6 +31,11 @@ def match_count(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimiser knows to be empty, so that joins with it cost nothing."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def read_if_present(
     spark: SparkSession, pattern: str, file_format: str, schema: StructType | str, **options: str
 ) -> DataFrame:
@@ -38,7 +43,7 @@ def read_if_present(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not match_count(spark, pattern):
-        return spark.createDataFrame([], schema).where("false")
+        return no_rows(spark, schema)
     with settings.coarse_listing(spark):
         return spark.read.load(pattern, file_format, schema, **options).select(schema.names)
 

@@ -193,6 +193,15 @@ METRIC_HISTORY = Table(
     optional=("reviewed_anomaly",),
 )
 
+# A table, its column, and the table that should list every value of that column.
+REFERENCES = (
+    (LANDED_ORDERS, "batch_id", ORDER_BATCHES),
+    (FIX_REQUESTS, "batch_id", ORDER_BATCHES),
+    (BATCH_DIAGNOSES, "batch_id", ORDER_BATCHES),
+    (QUALITY_RULES, "feed", ORDER_BATCHES),
+    (RUN_DIAGNOSES, "run_id", PAST_RUNS),
+)
+
 
 def read_orders_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The delivered order rows and the list of deliveries."""

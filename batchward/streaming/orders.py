@@ -13,7 +13,6 @@ from batchward.sinks.keyed_table import KeyedTable, latest_wins
 from batchward.sinks.record_log import RecordLog
 from batchward.streaming.runner import StreamJob, append_once, upserting
 from batchward.streaming.sightings import first_sightings, is_new_key, with_sightings
-from batchward.workspace import checkpointed
 
 CURATED = "curated"
 QUARANTINE = "quarantine"
@@ -27,13 +26,13 @@ def quality_gate(arrivals: DataFrame, orders_path: str, outputs: Outputs) -> Str
     job = QualityJob(outputs, hold_failed=True)
 
     def check(piece: DataFrame, _epoch: int) -> None:
-        announced = checkpointed(piece.dropDuplicates(["batch_id"]))
+        announced = piece.dropDuplicates(["batch_id"])
         job.check_new(piece.sparkSession.read.parquet(orders_path), announced)
 
     def result() -> DataFrame:
         destination = F.when(F.col("failed_rules") == 0, CURATED).otherwise(QUARANTINE)
         counts = ["row_count", "failed_rules", "anomalies_detected"]
-        return outputs.checks.read().select("batch_id", *counts, destination.alias("destination"))
+        return job.results().select("batch_id", *counts, destination.alias("destination"))
 
     return StreamJob("quality_gate", outputs, arrivals.writeStream.foreachBatch(check), result)
 

@@ -76,6 +76,8 @@ def slice_series(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -
         .repartitionByRange(settings.shuffle_partitions(spark), *series, *order)
         .withColumn(SLICE, F.spark_partition_id())
     )
+    # Spark can fail to plan a union straight over a checkpoint that the query reads twice.
+    long_rows = long_rows.withColumn(SLICE, F.col(SLICE) + 1)
     short_rows = _join_null_safe(rows, long_series, series, "left_anti")
     return SlicedSeries(series, order, short_rows.withColumn(SLICE, F.lit(0)), long_rows)
 

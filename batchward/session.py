@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job or micro-batch runs many small plans, whose generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

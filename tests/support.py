@@ -1,8 +1,10 @@
 """Helpers shared by the tests: DuckDB views, row comparison, and small tables."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -12,12 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from batchward.sources.tables import Table
+from batchward import settings
+from batchward.sources.tables import LANDED_ORDERS, ORDER_BATCHES, Table
 
 NAN = math.nan
 INF = math.inf
 NOON = datetime(2025, 6, 10, 12)
 
+# Limits so low that a few rows take the plans that are meant for very large inputs.
+LARGE_INPUT_LIMITS = {
+    settings.MAX_BROADCAST_BYTES: 0,
+    settings.MAX_FILTER_IDS: 0,
+    settings.HOT_GROUP_ROWS: 5,
+    settings.MAX_VALUES_IN_MEMORY: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 def hours(count: float) -> datetime:
     """The time ``count`` hours after ``NOON``."""
@@ -31,8 +43,63 @@ def as_arrow(table: Table, records: Iterable[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, table: Table, records: Iterable[dict]) -> DataFrame:
     """``records`` as a DataFrame in the schema of ``table``."""
-    rows = [tuple(record.get(name) for name in table.columns) for record in records]
-    return spark.createDataFrame(as_arrow(table, records) if rows else [], table.schema)
+    return spark.createDataFrame(as_arrow(table, records), StructType.fromDDL(table.schema))
+
+
+def rows_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """``rows`` as a DataFrame. Going through Arrow spares the start of Python workers."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def orders(batch_id: int, **columns: list) -> list[dict]:
+    """One batch of sound orders, except for the values given for some ``columns``."""
+    return [
+        {
+            "row_id": batch_id * 1000 + place,
+            "batch_id": batch_id,
+            "order_id": place,
+            "customer_id": place,
+            "order_total": 10.0,
+            "order_date": NOON,
+            **dict(zip(columns, values, strict=True)),
+        }
+        for place, values in enumerate(zip(*columns.values(), strict=True))
+    ]
+
+
+def batch(batch_id: int, **columns) -> dict:
+    """A delivery that arrived ``batch_id`` hours after ``NOON``."""
+    usual = (batch_id, "web", hours(batch_id), "s3://lake.example/raw/orders", "s3://lake.example")
+    return dict(zip(ORDER_BATCHES.columns, usual, strict=True)) | columns
+
+
+def stored(table: Table, data_dir: str) -> list[dict]:
+    """The rows of ``table``, read without Spark."""
+    return pq.read_table(table.path(data_dir)).to_pylist()
+
+
+def grouped(rows: Iterable[dict], *keys: str) -> dict:
+    """``rows`` by their value of one key, or by their tuple of several."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*keys)(row)].append(row)
+    return groups
+
+
+def is_finite(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def column(result, name: str, order: str = "row_id") -> list:
+    """One column of a result, sorted by another; NaN becomes text so that lists compare equal."""
+    values = [row[name] for row in sorted(records(result), key=itemgetter(order))]
+    return ["NaN" if isinstance(value, float) and math.isnan(value) else value for value in values]
+
+
+def files_under(folder: Path) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def write_table(folder: Path, table: Table, records: Iterable[dict]) -> None:

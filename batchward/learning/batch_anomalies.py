@@ -87,7 +87,7 @@ def score_batches(
             "batch_id",
             "feed",
             "score",
-            F.element_at(F.lit([*FEATURE_FLOORS]), furthest).alias("top_feature"),
+            F.try_element_at(F.lit([*FEATURE_FLOORS]), furthest).alias("top_feature"),
             (F.col("score") > max_score).eqNullSafe(True).alias("is_anomaly"),
         )
     )

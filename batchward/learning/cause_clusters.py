@@ -1,10 +1,10 @@
 """Groups of root causes that are worded differently but mean the same fault.
 
 Two wordings of one fault often share no word, while different faults share the name of a system.
-So a word is described by the company it keeps: the repairs tried and their outcomes, the data
-sets hit and the days on which it appears, each as a departure from incidents at large. A system's
-name departs from nothing and so weighs nothing. A wording is the sum of its words, and k-means
-groups the distinct wordings by direction. No two wordings are ever compared with each other.
+So a word is described by the company it keeps: the treatment that its incidents got, the data sets
+hit and the days on which it appears, each as a departure from incidents at large. It weighs as
+much as its treatment departs, so a system's name weighs next to nothing. A wording is the sum of
+its words, and k-means groups the distinct wordings by direction, never comparing two of them.
 """
 
 from pyspark.ml.clustering import KMeans
@@ -19,6 +19,7 @@ from batchward.workspace import checkpointed
 
 # Circumstances are hashed into this many dimensions, however many data sets and days there are.
 _DIMENSIONS = 512
+_TREATMENT_DIMENSIONS = 64
 # A word counts half when it has been seen in this many circumstances; rare words are mostly noise.
 _HALF_WEIGHT_SIGHTINGS = 30
 _RESTARTS = 3
@@ -31,7 +32,8 @@ def cluster_causes(incidents: DataFrame, clusters: int) -> DataFrame:
     """
     caused = checkpointed(incidents.where(F.col("cause").isNotNull()))
     wordings = checkpointed(_embed_wordings(caused))
-    if wordings.limit(2).count() < 2:
+    clusters = min(clusters, wordings.select("features").distinct().count())
+    if clusters < 2:
         assigned = wordings.withColumn("prediction", F.lit(0))
     else:
         fits = [
@@ -53,13 +55,23 @@ def cluster_causes(incidents: DataFrame, clusters: int) -> DataFrame:
 
 
 def _circumstances() -> Column:
-    repair = F.concat("fix_type", F.lit("/"), "outcome")
-    known = [repair, F.col("dataset_id"), day_of(F.col("incident_at"))]
-    slots = [
-        F.when(value.isNotNull(), F.pmod(F.hash(F.lit(kind), value), _DIMENSIONS))
-        for kind, value in enumerate(known)
+    """The dimensions that an incident counts in: its treatment first, then its data set and day."""
+    treatment = F.pmod(F.hash("action_taken", "fix_type", "outcome"), _TREATMENT_DIMENSIONS)
+    others = _DIMENSIONS - _TREATMENT_DIMENSIONS
+    setting = [
+        F.when(value.isNotNull(), _TREATMENT_DIMENSIONS + F.pmod(F.hash(value), others))
+        for value in (F.col("dataset_id"), day_of(F.col("incident_at")))
     ]
-    return F.array_compact(F.array(*slots))
+    return F.array_compact(F.array(treatment, *setting))
+
+
+def _length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, x: so_far + x * x))
+
+
+def _scaled(vector: Column, factor: Column) -> Column:
+    """Repeating the factor computes it once; inside a lambda it would be computed per element."""
+    return F.zip_with(vector, F.array_repeat(factor, _DIMENSIONS), lambda x, y: x * y)
 
 
 def _embed_wordings(caused: DataFrame) -> DataFrame:
@@ -79,13 +91,11 @@ def _embed_wordings(caused: DataFrame) -> DataFrame:
     summed = F.aggregate(
         F.collect_list("profile"), nothing, lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
     )
-    length = F.sqrt(F.aggregate("summed", F.lit(0.0), lambda so_far, x: so_far + x * x))
-    direction = F.transform("summed", lambda x: x / F.greatest("length", F.lit(1e-12)))
+    direction = _scaled(F.col("summed"), 1 / F.greatest(_length(F.col("summed")), F.lit(1e-12)))
     return (
         with_group_facts(uses, words, "word", "wordings", spread_by="cause")
         .groupBy("cause", "incidents")
         .agg(summed.alias("summed"))
-        .withColumn("length", F.explode(F.array(length)))
         .select("cause", "incidents", array_to_vector(direction).alias("features"))
     )
 
@@ -104,6 +114,7 @@ def _word_profiles(sightings: DataFrame) -> DataFrame:
         scale = F.sqrt(share) * (F.col("seen") + _HALF_WEIGHT_SIGHTINGS)
         return F.when(share > 0, surplus / scale).otherwise(0.0)
 
+    weight = _length(F.slice("departures", 1, _TREATMENT_DIMENSIONS))
     return (
         sightings.select("slot", "seen", F.explode(distinct_words(F.col("cause"))).alias("word"))
         .groupBy("word", "slot")
@@ -113,5 +124,6 @@ def _word_profiles(sightings: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("slot", "seen"))).alias("by_slot"),
             F.sum("seen").alias("seen"),
         )
-        .select("word", F.transform(usual, departure).alias("profile"))
+        .select("word", F.transform(usual, departure).alias("departures"))
+        .select("word", _scaled(F.col("departures"), weight).alias("profile"))
     )

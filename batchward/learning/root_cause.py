@@ -1,41 +1,50 @@
 """A text classifier that files the model's replies under the cause categories used in labelling.
 
-It is naive Bayes on hashed words: training is one aggregation over the labelled replies, and the
-model's size depends on neither their number nor their vocabulary.
+It is naive Bayes on the words that a reply holds, so training is a matter of counting and needs no
+iteration, and the model's size does not depend on the number of replies.
 """
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.functions.text import distinct_words
-
-_HASHED_WORDS = 1 << 16
+from batchward.workspace import checkpointed
 
 
 def predict_causes(labelled: DataFrame, replies: DataFrame) -> DataFrame:
     """Learn ``reviewed_cause`` from the whole ``diagnosis`` text, and apply that to ``replies``.
 
-    Adds ``predicted_cause`` and its probability as ``score``; both are null without any label.
+    Adds ``predicted_cause`` and the confidence in it as ``score``; both are null without any label.
     """
-    words = distinct_words(F.col("diagnosis")).alias("_words")
-    examples = labelled.where(F.col("reviewed_cause").isNotNull())
+    # Every text also holds the empty word, so that blank replies alone still make a vocabulary.
+    words = F.array_append(distinct_words(F.col("diagnosis")), "").alias("_words")
+    examples = checkpointed(labelled.dropna(subset="reviewed_cause").select("reviewed_cause", words))
     if examples.isEmpty():
         return replies.withColumns(
             {"predicted_cause": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
         )
 
-    indexer = StringIndexer(
-        inputCol="reviewed_cause", outputCol="label", stringOrderType="alphabetAsc"
-    ).fit(examples)
-    hashing = HashingTF(inputCol="_words", outputCol="features", numFeatures=_HASHED_WORDS)
-    training = indexer.transform(examples.select("reviewed_cause", words))
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.1)]).fit(training)
-    return model.transform(replies.select("*", words)).select(
+    stages = [
+        StringIndexer(inputCol="reviewed_cause", outputCol="label", stringOrderType="alphabetAsc"),
+        CountVectorizer(inputCol="_words", outputCol="features"),
+        NaiveBayes(),
+    ]
+    indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages
+    scored = classifier.transform(vectorizer.transform(replies.select("*", words)))
+    return scored.withColumn("_evidence", vector_to_array("rawPrediction")).select(
         *replies.columns,
         F.lit(list(indexer.labels))[F.col("prediction").cast("int")].alias("predicted_cause"),
-        F.array_max(vector_to_array("probability")).alias("score"),
+        _confidence(F.col("_evidence"), F.size("_words")).alias("score"),
+    )
+
+
+def _confidence(log_likelihoods: Column, word_count: Column) -> Column:
+    """The best class's probability, damped because a text's words are not independent evidence."""
+    best, damping = F.array_max(log_likelihoods), F.sqrt(word_count)
+    return 1 / F.aggregate(
+        log_likelihoods, F.lit(0.0), lambda odds, own: odds + F.exp((own - best) / damping)
     )

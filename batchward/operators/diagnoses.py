@@ -176,3 +176,8 @@ def decide(diagnoses: DataFrame, runs: DataFrame) -> DataFrame:
     # Runs without a failed rule cannot trip a guardrail, so they stay out of the join.
     with_failures = counts.where(F.col("failed_rules") > 0)
     return apply_guardrails(diagnoses.join(with_failures, "run_id", "left"))
+
+
+def as_decisions(guarded: DataFrame) -> DataFrame:
+    """For those who act on them: diagnoses whose ``recommended_action`` is the final action."""
+    return guarded.withColumn("recommended_action", F.col("final_action")).drop("final_action")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from batchward import settings
-from batchward.workspace import checkpointed_with_total
+from batchward.workspace import checkpointed
 
 _SLOT_BYTES = 8
 
@@ -28,26 +28,21 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
     return _SLOT_BYTES
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    return F.sum(F.lit(_size_in_bytes(F.struct(*rows.columns), rows.schema)))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure cheaply read ``rows``, texts included, against the broadcast limit."""
+    size = F.lit(_size_in_bytes(F.struct(*rows.columns), rows.schema))
+    measured = rows.agg(F.sum(size)).first()[0] or 0
+    return measured <= settings.max_broadcast_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark cheaply read ``rows`` for broadcast if they fit; else the join is a shuffle join."""
-    size = rows.agg(_total_bytes(rows)).first()[0] or 0
-    return F.broadcast(rows) if size <= settings.max_broadcast_bytes(rows.sparkSession) else rows
-
-
-def checkpointed_for_join(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Compute ``rows`` once, and tell whether they fit the broadcast limit, texts included."""
-    stored, size = checkpointed_with_total(rows, _total_bytes(rows))
-    return stored, size <= settings.max_broadcast_bytes(rows.sparkSession)
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute costly ``rows`` once and mark them for broadcast if they fit."""
-    stored, is_small = checkpointed_for_join(rows)
-    return F.broadcast(stored) if is_small else stored
+    return broadcast_if_small(checkpointed(rows))
 
 
 def with_batch_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
@@ -97,8 +92,8 @@ def with_group_facts(
     the rows of a large group are dealt over several lanes by their ``spread_by`` value, and only
     that group's facts are repeated in each lane.
     """
-    facts, is_small = checkpointed_for_join(facts)
-    if is_small:
+    facts = checkpointed(facts)
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, "left")
 
     spark = rows.sparkSession

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward import settings
-from batchward.operators.joins import broadcast_if_small, checkpointed_for_join, lookup_table
-from batchward.workspace import checkpointed_with_total
+from batchward.operators.joins import broadcast_if_small, fits_broadcast, lookup_table
+from batchward.workspace import checkpointed, checkpointed_with_total
 
 # Lanes are assigned to tasks by hash, so several small ones balance better than one large one.
 _LANES_PER_TASK = 4
@@ -43,12 +43,12 @@ def mark_copies(
         parts.append(F.when(exempt, F.col("row_id")))
     keyed = rows.withColumn("_key", F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)]))
 
-    repeated, are_few = checkpointed_for_join(
+    repeated = checkpointed(
         keyed.groupBy("_key")
         .agg(*[tally.alias(name) for name, tally in _copy_tallies().items()])
         .where(F.col("copies") > 1)
     )
-    if are_few:
+    if fits_broadcast(repeated):
         tallied = keyed.join(F.broadcast(repeated), "_key", "left")
     else:
         tallied = _tally_in_lanes(keyed, repeated)

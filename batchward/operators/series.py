@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from batchward import settings
 from batchward.operators.joins import lookup_table
-from batchward.workspace import checkpointed, checkpointed_with_total
+from batchward.workspace import checkpointed
 
 SLICE = "_slice"
 
@@ -60,16 +60,14 @@ def slice_series(rows: DataFrame, series: Sequence[str], order: Sequence[str]) -
     There cannot be more such series than tasks, however large the input is.
     """
     spark = rows.sparkSession
-    rows, total = checkpointed_with_total(rows, F.count("*"))
-    limit = settings.task_share(spark, total)
-    unsliced = SlicedSeries(series, order, rows.withColumn(SLICE, F.lit(0)), None)
-    if total <= limit:
-        return unsliced
+    rows = checkpointed(rows)
     lengths = rows.groupBy(*series).agg(F.count("*").alias("_length"))
-    long_series = lookup_table(lengths.where(F.col("_length") > limit))
-    if long_series.isEmpty():
-        return unsliced
+    total, longest = lengths.agg(F.sum("_length"), F.max("_length")).first()
+    limit = settings.task_share(spark, total or 0)
+    if not total or longest <= limit:
+        return SlicedSeries(series, order, rows.withColumn(SLICE, F.lit(0)), None)
 
+    long_series = lookup_table(lengths.where(F.col("_length") > limit))
     # Range bounds come from a sample, so the slice numbers are fixed before anything uses them.
     long_rows = checkpointed(
         _join_null_safe(rows, long_series, series, "left_semi")

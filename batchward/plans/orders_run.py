@@ -6,7 +6,7 @@ job may stop anywhere and simply be started again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,7 +24,7 @@ from batchward.plans.quarantine import quarantine_batches
 from batchward.plans.remediation import remediate
 from batchward.sources import deliveries
 from batchward.sources.tables import FIX_TYPE, LANDED_ORDERS
-from batchward.workspace import checkpointed_with_total
+from batchward.workspace import checkpointed
 
 STAGES = ("check", "route", "repair", "quarantine", "alert", "log")
 
@@ -39,6 +39,9 @@ _ROUTE_SCHEMA = (
     " status string, variant string, threshold double, target_path string"
 )
 
+# What alerts and incidents say about their batch.
+_SUBJECT = ["batch_id", "feed"]
+
 _logger = logging.getLogger(__name__)
 
 
@@ -95,11 +98,12 @@ class OrdersRun:
         """Take every unfinished batch through the ``STAGES`` up to ``stop_after``."""
         if stop_after not in STAGES:
             raise ValueError(f"no stage is called {stop_after!r}; choose from {', '.join(STAGES)}")
-        unfinished, count = checkpointed_with_total(self._unfinished(), F.count("*"))
-        steps = (self._check, self._route, self._repair, self._quarantine, self._alert, self._log)
-        for stage, step in zip(STAGES, steps, strict=True) if count else ():
-            _logger.info("stage %s starts for %d batches", stage, count)
-            step(unfinished)
+        unfinished = checkpointed(self._unfinished())
+        if unfinished.isEmpty():
+            _logger.info("every batch is finished already")
+            return
+        for stage in self._stages(unfinished):
+            _logger.info("stage %s is done", stage)
             if stage == stop_after:
                 break
 
@@ -111,7 +115,7 @@ class OrdersRun:
             outputs.quarantine_results.read("batch_id bigint, quarantined_rows bigint"),
             outputs.alerts.read("batch_id bigint, channel string"),
         )
-        joined = reduce(lambda a, b: a.join(b, "batch_id", "left"), records, self._routes())
+        joined = reduce(lambda a, b: a.join(b, "batch_id", "left"), records, self._routes(self.batches))
         return joined.fillna(0, ["curated_rows", "quarantined_rows"]).select(
             "batch_id",
             "failed_rules",
@@ -138,16 +142,32 @@ class OrdersRun:
         stored = [t.read("batch_id bigint").withColumn("kind", F.lit(k)) for k, t in tables.items()]
         counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in tables]
         counted = reduce(DataFrame.union, stored).groupBy("batch_id").agg(*counts)
-        outcomes = self._routes().select("batch_id", "outcome")
+        outcomes = self._routes(self.batches).select("batch_id", "outcome")
         return outcomes.join(counted, "batch_id", "left").fillna(0, list(tables))
 
     def _unfinished(self) -> DataFrame:
         logged = self.outputs.incidents.read("batch_id bigint")
         return self.batches.join(logged, "batch_id", "left_anti")
 
-    def _routes(self, batches: DataFrame | None = None) -> DataFrame:
-        stored = self.outputs.routes.read(_ROUTE_SCHEMA)
-        return rows_of_batches(stored, self.batches if batches is None else batches)
+    def _routes(self, batches: DataFrame) -> DataFrame:
+        return rows_of_batches(self.outputs.routes.read(_ROUTE_SCHEMA), batches)
+
+    def _stages(self, batches: DataFrame) -> Iterator[str]:
+        """Carry out the stages one by one, naming each when it is done."""
+        self._check(batches)
+        yield "check"
+        self._route(batches)
+        yield "route"
+        routes = self._routes(batches)
+        self._repair(routes.where(F.col("route") == routing.REPAIR))
+        yield "repair"
+        self._quarantine(routes.where(F.col("route") == routing.QUARANTINE))
+        yield "quarantine"
+        self.outputs.alerts.append(routing.alerts(routes, _SUBJECT, "arrived_at"))
+        yield "alert"
+        items = routing.incident_items(routes, "batch", "batch_id", "arrived_at", _SUBJECT)
+        self.outputs.incidents.upsert(items)
+        yield "log"
 
     def _check(self, batches: DataFrame) -> None:
         if self.unreadable is not None:
@@ -164,25 +184,13 @@ class OrdersRun:
             routed = routed.withColumn("root_cause", F.coalesce("root_cause", "input_error"))
         self.outputs.routes.append(routed)
 
-    def _repair(self, batches: DataFrame) -> None:
-        routed = self._routes(batches).where(F.col("route") == routing.REPAIR)
+    def _repair(self, routed: DataFrame) -> None:
         due = self.outputs.repair_results.missing(routed)
         if not due.isEmpty():
             requests = due.withColumnRenamed("response_id", "request_id")
             self.outputs.repair_results.append(remediate(self.rows, requests, self.outputs).results)
 
-    def _quarantine(self, batches: DataFrame) -> None:
-        routed = self._routes(batches).where(F.col("route") == routing.QUARANTINE)
+    def _quarantine(self, routed: DataFrame) -> None:
         due = self.outputs.quarantine_results.missing(routed)
         if not due.isEmpty():
             self.outputs.quarantine_results.append(quarantine_batches(self.rows, due, self.outputs))
-
-    def _alert(self, batches: DataFrame) -> None:
-        raised = routing.alerts(self._routes(batches), ["batch_id", "feed"], "arrived_at")
-        self.outputs.alerts.append(raised)
-
-    def _log(self, batches: DataFrame) -> None:
-        items = routing.incident_items(
-            self._routes(batches), "batch", "batch_id", "arrived_at", ["batch_id", "feed"]
-        )
-        self.outputs.incidents.upsert(items)

@@ -11,7 +11,7 @@ from batchward.operators.joins import rows_of_batches
 from batchward.operators.metrics import Metric, measure, order_analyzers, row_count
 from batchward.operators.rules import ORDER_RULES, SUMMARY_FIELDS, Rule, assess
 from batchward.plans.outputs import Outputs
-from batchward.workspace import checkpointed, checkpointed_with_total
+from batchward.workspace import checkpointed
 
 _RESULT_SCHEMA = (
     "batch_id bigint, start_no int, row_count bigint, total_rules bigint, passed_rules bigint,"
@@ -57,11 +57,10 @@ class QualityJob:
     def check_new(self, rows: DataFrame, batches: DataFrame) -> None:
         """Check those of ``batches`` that no earlier start completed, reading only their rows."""
         completed = self.outputs.checks.read("batch_id bigint")
-        new, count = checkpointed_with_total(
-            batches.join(completed, "batch_id", "left_anti"), F.count("*")
-        )
-        _logger.info("%d batches are new to %s", count, self.outputs.root)
-        if count:
+        new = checkpointed(batches.join(completed, "batch_id", "left_anti"))
+        if new.isEmpty():
+            _logger.info("no batch is new to %s", self.outputs.root)
+        else:
             self.check(rows_of_batches(rows, new), new)
 
     def results(self, batches: DataFrame | None = None) -> DataFrame:

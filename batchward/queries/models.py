@@ -34,10 +34,11 @@ def learned_root_cause(
     spark: SparkSession, data_dir: str, learn_before: str = "2025-06-01"
 ) -> DataFrame:
     """Learn cause categories from hand-labelled replies and assign one to each later reply."""
-    replies = RUN_DIAGNOSES.read(spark, data_dir).dropDuplicates(["response_id", "received_at"])
+    replies = RUN_DIAGNOSES.read(spark, data_dir)
     is_earlier = F.col("received_at") < instant(learn_before)
+    labelled = replies.where(is_earlier & F.col("reviewed_cause").isNotNull()).distinct()
     later = replies.where(~is_earlier).select("response_id", "run_id", "diagnosis")
-    return predict_causes(replies.where(is_earlier), later).drop("diagnosis")
+    return predict_causes(labelled, later).drop("diagnosis").distinct()
 
 
 def learned_fix_success(
@@ -53,8 +54,8 @@ def learned_fix_success(
 def incident_cause_clusters(spark: SparkSession, data_dir: str, clusters: int = 7) -> DataFrame:
     """Group incidents whose differently worded root causes mean the same fault."""
     incidents = current_incidents(INCIDENT_WRITES.read(spark, data_dir))
-    needed = incidents.select(*INCIDENT_KEY, "write_id", "dataset_id", "cause", "fix_type", "outcome")
-    return cluster_causes(needed, clusters).drop("write_id", "fix_type", "outcome")
+    clustered = cluster_causes(incidents.drop("root_cause"), clusters)
+    return clustered.select(*INCIDENT_KEY, "dataset_id", "cause", "cluster_id", "cluster_label")
 
 
 def learned_batch_anomalies(

@@ -70,15 +70,8 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnosis_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on each reply, after the safety guardrails have seen its run's summary."""
-    return _decisions(spark, data_dir).select(
-        "response_id",
-        "run_id",
-        "root_cause",
-        "severity",
-        F.col("final_action").alias("recommended_action"),
-        "confidence_score",
-        "guardrail_applied",
-    )
+    decisions = diagnoses.as_decisions(_decisions(spark, data_dir))
+    return decisions.select("response_id", "run_id", *DIAGNOSIS_FIELDS, "guardrail_applied")
 
 
 def guardrail_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ Each job is started anew from its checkpoint for every piece, as a scheduler wou
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchward.streaming.catalog import STREAMS, replay
 
@@ -40,9 +39,8 @@ def stream_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_diagnosis_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide on replies as they arrive, keeping the current guarded decision for each run."""
-    action = F.col("final_action").alias("recommended_action")
     return replay(spark, data_dir, STREAMS["diagnosis_decisions"]).select(
-        "run_id", "response_id", "root_cause", "severity", action, "guardrail_applied"
+        "run_id", "response_id", "root_cause", "severity", "recommended_action", "guardrail_applied"
     )
 
 

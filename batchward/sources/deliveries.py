@@ -34,6 +34,7 @@ UNREADABLE = "unreadable"
 # The columns that the standard rules and analyzers read.
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_total", "order_date")
 
+_LISTING = "batch_id bigint, location string, file string"
 _ROW_IDS_PER_FILE = 1 << 36
 _GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 
@@ -59,10 +60,8 @@ def read_deliveries(listed: DataFrame, schema: StructType, required: Sequence[st
     footers = checkpointed(_footers(listed))
     report = checkpointed(_findings(listed, footers, schema, required))
 
-    sound = report.where(F.col("status") == OK)
-    # Spark's reader takes its paths as arguments: one short text per delivery.
-    locations = sound.select("location").distinct().toLocalIterator()
-    paths = [_GLOB_CHARACTER.sub(r"\\\1", location) for (location,) in locations]
+    sound_files = footers.join(report.where(F.col("status") == OK), "batch_id", "left_semi")
+    paths = _reader_paths(sound_files)
     if not paths:
         return Deliveries(files.no_rows(spark, f"batch_id bigint, {schema.toDDL()}"), report)
     with settings.coarse_listing(spark):
@@ -71,7 +70,7 @@ def read_deliveries(listed: DataFrame, schema: StructType, required: Sequence[st
     file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     rows = (
         delivered.withColumns({"_file": _comparable(file), "_place": F.col("_metadata.row_index")})
-        .join(lookup_table(_file_owners(footers.join(sound, "batch_id", "left_semi"))), "_file")
+        .join(lookup_table(_file_owners(sound_files)), "_file")
         .withColumn("row_id", F.coalesce(F.col("_first_row_id") + F.col("_place"), "row_id"))
     )
     return Deliveries(rows.select("batch_id", *schema.names), report)
@@ -85,6 +84,13 @@ def scan_report(deliveries: Deliveries, date_column: str) -> DataFrame:
     return deliveries.report.join(contents, "batch_id", "left").fillna({"rows_read": 0})
 
 
+def _reader_paths(footers: DataFrame) -> list[str]:
+    """The arguments for Spark's reader: one short text per delivery, naming no file twice."""
+    # A file that is listed both by itself and through its folder is read through the folder.
+    locations = footers.groupBy("file").agg(F.min("location").alias("path")).select("path").distinct()
+    return [_GLOB_CHARACTER.sub(r"\\\1", path) for (path,) in locations.toLocalIterator()]
+
+
 def _comparable(address: Column) -> Column:
     """An address without its scheme, which Spark spells out and a list of paths may not."""
     return F.btrim(F.substring_index(address, ":/", -1), F.lit("/"))
@@ -108,9 +114,9 @@ def _footers(listed: DataFrame) -> DataFrame:
     list_files, read_footers = _file_system_tasks()
     return (
         listed.repartition(tasks, "batch_id")
-        .mapInPandas(list_files, "batch_id bigint, file string")
+        .mapInPandas(list_files, _LISTING)
         .repartition(tasks, "file")
-        .mapInPandas(read_footers, "batch_id bigint, file string, types map<string,string>")
+        .mapInPandas(read_footers, f"{_LISTING}, types map<string,string>")
     )
 
 
@@ -147,9 +153,11 @@ def _file_system_tasks():
         uri = f"file://{address}" if address.startswith("/") else address
         return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
 
+    def normalized(location: str) -> str:
+        scheme, separator, rest = re.sub(r"^file:/+", "/", location).rpartition("://")
+        return scheme + separator + posixpath.normpath(rest)
+
     def data_files(location: str) -> list[str]:
-        scheme, separator, rest = location.rpartition("://")
-        location = scheme + separator + posixpath.normpath(rest)
         try:
             system, path = locate(location)
             if system.get_file_info(path).is_file:
@@ -171,7 +179,8 @@ def _file_system_tasks():
 
     def list_files(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            listed = chunk[["batch_id"]].assign(file=chunk["location"].map(data_files))
+            locations = chunk["location"].map(normalized)
+            listed = chunk.assign(location=locations, file=locations.map(data_files))
             yield listed.explode("file").dropna()
 
     def read_footers(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchward.operators import diagnoses
+from batchward.operators.diagnoses import DIAGNOSIS_FIELDS, as_decisions, decide, latest_diagnoses
 from batchward.operators.diagnosis_reports import RUN_TIME_LIMIT_HOURS, reply_waits
 from batchward.operators.joins import rows_with_ids
 from batchward.operators.summaries import runs_to_diagnose
@@ -22,12 +22,12 @@ def decisions(replies: DataFrame, runs_path: str, outputs: Outputs) -> StreamJob
     merge = latest_wins(["run_id"], ["received_at", "response_id"])
     table = KeyedTable(outputs.spark, outputs.path("decisions"), merge)
 
-    def decide(piece: DataFrame) -> DataFrame:
-        latest = checkpointed(diagnoses.latest_diagnoses(piece, "run_id", diagnoses.DIAGNOSIS_FIELDS))
+    def decided(piece: DataFrame) -> DataFrame:
+        latest = checkpointed(latest_diagnoses(piece, "run_id", DIAGNOSIS_FIELDS))
         runs = rows_with_ids(piece.sparkSession.read.parquet(runs_path), latest, "run_id")
-        return diagnoses.decide(latest, runs)
+        return as_decisions(decide(latest, runs))
 
-    writer = replies.writeStream.foreachBatch(upserting(table, decide))
+    writer = replies.writeStream.foreachBatch(upserting(table, decided))
     return StreamJob("decisions", outputs, writer, table.read)
 
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +32,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
-    """``checkpointed`` rows, and a count or sum over them that is taken in the same pass."""
-    observation = Observation()
-    stored = checkpointed(rows.observe(observation, total.alias("total")))
-    return stored, observation.get["total"] or 0
+    """``checkpointed`` rows, and a count or sum over them.
+
+    An ``Observation`` would save the second read, but in Spark 4.1 it leaves the session
+    unserialisable, which breaks every MLlib model that keeps a training summary.
+    """
+    stored = checkpointed(rows)
+    return stored, stored.agg(total).first()[0] or 0

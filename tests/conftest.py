@@ -29,19 +29,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    """The folder that holds the sample tables in their three sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
+def larger_sample_dir(samples) -> str:
     """Sample tables with enough rows to learn from and to strain an estimate."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(spark, tmp_path_factory) -> str:
     """A few hundred rows full of nulls, ties, copies and values that sit on a limit."""
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write_all(folder)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from batchward import settings
-from batchward.sources.tables import LANDED_ORDERS, ORDER_BATCHES, Table
+from batchward.sources.tables import ORDER_BATCHES, Table
 
 NAN = math.nan
 INF = math.inf
@@ -108,6 +108,13 @@ def write_table(folder: Path, table: Table, records: Iterable[dict]) -> None:
     pq.write_table(as_arrow(table, records), table.path(str(folder)))
 
 
+def land(landing_dir: Path, table: Table, records: Iterable[dict]) -> None:
+    """Add a file with ``records`` to the folder of ``table`` that a stream follows."""
+    folder = Path(table.path(str(landing_dir)))
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(table, records), folder / f"{len(files_under(folder))}.parquet")
+
+
 def duckdb_over(data_dir: str):
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()

@@ -54,20 +54,6 @@ def lower_median(column: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
 
 
-def array_mean(values: Column) -> Column:
-    """The mean of an array of doubles, which for equal values is exactly that value."""
-    total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-    return clamp(F.try_divide(total, F.size(values)), F.array_min(values), F.array_max(values))
-
-
-def array_stddev(values: Column, center: Column) -> Column:
-    """The population standard deviation of an array whose mean is ``center``."""
-    squares = F.aggregate(
-        values, F.lit(0.0), lambda so_far, value: so_far + (value - center) * (value - center)
-    )
-    return F.sqrt(F.try_divide(squares, F.size(values)))
-
-
 def beyond_sigmas(value: Column, center: Column, spread: Column, sigmas: Column | float) -> Column:
     """Whether ``value`` lies more than ``sigmas`` times ``spread`` from ``center``."""
     return F.abs(value - center) > spread * sigmas * LIMIT_SLACK

@@ -44,7 +44,7 @@ def predict_causes(labelled: DataFrame, replies: DataFrame) -> DataFrame:
 
 def _confidence(log_likelihoods: Column, word_count: Column) -> Column:
     """The best class's probability, damped because a text's words are not independent evidence."""
-    best, damping = F.array_max(log_likelihoods), F.sqrt(word_count)
+    best, damping = F.array_max(log_likelihoods), F.log1p(word_count)
     return 1 / F.aggregate(
         log_likelihoods, F.lit(0.0), lambda odds, own: odds + F.exp((own - best) / damping)
     )

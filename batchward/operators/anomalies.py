@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchward.functions.numeric import array_mean, array_stddev, beyond_sigmas, is_finite
-from batchward.operators.series import with_preceding_values
+from batchward.functions.numeric import beyond_sigmas, is_finite
+from batchward.operators.series import with_lookback
 
 SERIES = ("dataset_id", "metric")
 POINT_KEY = (*SERIES, "measured_at")
@@ -48,16 +48,26 @@ def rolling_anomalies(
 
     Adds ``history_count``, ``history_mean``, ``history_stddev`` and ``is_anomaly``.
     """
-    history, center = F.col("_history"), F.col("history_mean")
-    is_enough = F.col("history_count") >= baseline.min_length
-    departs = beyond_sigmas(F.col("metric_value"), center, F.col("history_stddev"), baseline.sigmas)
+    value = F.col("metric_value")
+    history = {
+        "history_count": F.count(value),
+        "history_mean": F.avg(value),
+        "history_stddev": F.stddev_pop(value),
+        "_previous": F.last(value),
+    }
+    count, center, spread, previous = map(F.col, history)
+    is_enough = count >= baseline.min_length
+    # The deviation of equal values comes out as exactly 0, but their mean may be a rounding off.
+    reported = {
+        "history_count": count.cast("int"),
+        "history_mean": F.when(is_enough, F.when(spread == 0, previous).otherwise(center)),
+        "history_stddev": F.when(is_enough, spread),
+    }
     return (
-        with_preceding_values(points, series, order, "metric_value", baseline.length, "_history")
-        .withColumn("history_count", F.size(history))
-        .withColumn("history_mean", F.when(is_enough, array_mean(history)))
-        .withColumn("history_stddev", array_stddev(history, center))
-        .withColumn("is_anomaly", is_enough & departs)
-        .drop("_history")
+        with_lookback(points, series, order, baseline.length, history)
+        .withColumns(reported)
+        .withColumn("is_anomaly", is_enough & beyond_sigmas(value, center, spread, baseline.sigmas))
+        .drop("_previous")
     )
 
 

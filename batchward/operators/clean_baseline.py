@@ -46,11 +46,13 @@ def clean_baseline_anomalies(
         else:
             rows = sliced.with_slice_facts(rows, starts)
         in_order = sliced.within_slice()
+        # Never null, because Arrow takes quadratic time to write a long run of null arrays.
         blank = F.struct(F.array(), F.array()).cast(_STATE)
         is_first = F.lag(F.lit(False), 1, True).over(in_order)
         marked = rows.withColumns(
             {
-                "_start": F.when(is_first, F.coalesce("_start", blank)),
+                "_start": F.coalesce(F.when(is_first, F.col("_start")), blank),
+                "_is_first": is_first,
                 "_is_last": F.lead(F.lit(False), 1, True).over(in_order),
             }
         ).sortWithinPartitions(*series, SLICE, *order)
@@ -106,21 +108,22 @@ def _walker(length: int, min_length: int, sigmas: float, persistence: int):
     def walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = {"accepted": [], "streak": []}
         for chunk in chunks:
+            is_first, is_last = (np.asarray(chunk[name]) for name in ("_is_first", "_is_last"))
             # The first stretch of a chunk continues the slice that the chunk before left open.
-            opens_slice = chunk["_start"].is_valid().to_numpy(zero_copy_only=False)
-            stretches = np.split(chunk["metric_value"].to_numpy(), np.flatnonzero(opens_slice))
-            starts = [state, *chunk["_start"].drop_null().to_pylist()]
-            verdicts = []
-            ends = [advance(v.tolist(), s, verdicts) for v, s in zip(stretches, starts, strict=True)]
-            state = ends[-1]
+            stretches = np.split(chunk["metric_value"].to_numpy(), np.flatnonzero(is_first))
+            starts = [state, *chunk["_start"].filter(is_first).to_pylist()]
+            verdicts, ends = [], []
+            for stretch, start in zip(stretches, starts, strict=True):
+                state = advance(stretch.tolist(), start, verdicts)
+                ends.append(state)
 
             center, is_anomaly, new_level = np.array(verdicts).reshape(-1, 3).T
-            is_last = chunk["_is_last"].to_numpy(zero_copy_only=False)
+            own_stretch = pa.array(is_first.cumsum(), mask=~is_last)
             added = {
                 "baseline_mean": pa.array(center, from_pandas=True),
                 "is_anomaly": pa.array(is_anomaly > 0),
                 "new_level": pa.array(new_level > 0),
-                "_end": pa.array(ends, state_type).take(pa.array(opens_slice.cumsum(), mask=~is_last)),
+                "_end": pa.array(ends, state_type).take(own_stretch),
             }
             yield pa.record_batch([*chunk.columns, *added.values()], [*chunk.schema.names, *added])
 

@@ -6,10 +6,10 @@ other slices contribute. The results equal those of the plain window, which is a
 no series is long. ``order`` must leave no ties within a series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from batchward import settings
@@ -135,28 +135,34 @@ def with_last_known(
     )
 
 
-def with_preceding_values(
+def with_lookback(
     rows: DataFrame,
     series: Sequence[str],
     order: Sequence[str],
-    value: str,
     count: int,
-    output: str,
+    aggregates: Mapping[str, Column],
 ) -> DataFrame:
-    """Add as ``output`` the never-null ``value`` of up to ``count`` earlier rows, oldest first."""
+    """Add ``aggregates``, each taken over the up to ``count`` rows just before this one."""
     sliced = slice_series(rows, series, order)
-    preceding = F.collect_list(value).over(sliced.within_slice().rowsBetween(-count, -1))
-    listed = sliced.rows.withColumn(output, preceding)
+    preceding = sliced.within_slice().rowsBetween(-count, -1)
+    windowed = {name: aggregate.over(preceding) for name, aggregate in aggregates.items()}
     if sliced.long_rows is None:
-        return listed.drop(SLICE)
-
-    earlier = sliced.across_slices().rowsBetween(-count, -1)
-    carried = last_rows(sliced.long_rows, [*series, SLICE], order, [value], count).select(
-        *series, SLICE, F.flatten(F.collect_list(f"last_rows.{value}").over(earlier)).alias("_tail")
+        return sliced.rows.withColumns(windowed).drop(SLICE)
+
+    # Each slice borrows the last rows of the slices before it for the length of the window.
+    values = [name for name in rows.columns if name not in (*series, *order)]
+    earlier_tails = F.collect_list("last_rows").over(sliced.across_slices().rowsBetween(-count, -1))
+    borrowed = (
+        last_rows(sliced.long_rows, [*series, SLICE], order, values, count)
+        .withColumn("last_rows", F.flatten(earlier_tails))
+        .select(*series, SLICE, F.inline("last_rows"), F.lit(True).alias("_borrowed"))
+    )
+    return (
+        sliced.rows.unionByName(borrowed, allowMissingColumns=True)
+        .withColumns(windowed)
+        .where(F.col("_borrowed").isNull())
+        .drop(SLICE, "_borrowed")
     )
-    together = F.concat(F.coalesce("_tail", F.array()), output)
-    latest = F.when(F.size(together) > count, F.slice(together, -count, count)).otherwise(together)
-    return sliced.with_slice_facts(listed, carried).withColumn(output, latest).drop(SLICE, "_tail")
 
 
 def last_rows(

@@ -55,7 +55,8 @@ class KeyedTable:
         parts = [load]
         while folders and folders[-1].last_load - folders[-1].first_load <= last - first:
             first, _, path = folders.pop()
-            parts.insert(0, self.spark.read.parquet(path))
+            # A micro-batch has a session of its own, whose options must govern the merge.
+            parts.insert(0, load.sparkSession.read.parquet(path))
         (
             self._merged(parts)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

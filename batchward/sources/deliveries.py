@@ -66,12 +66,15 @@ def read_deliveries(listed: DataFrame, schema: StructType, required: Sequence[st
         return Deliveries(files.no_rows(spark, f"batch_id bigint, {schema.toDDL()}"), report)
     with settings.coarse_listing(spark):
         delivered = spark.read.schema(schema).parquet(*paths)
+        found = spark.read.format("binaryFile").load(paths).select("_metadata.file_path")
 
-    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # Addresses are decoded and matched once per file, so that a row only looks its file up.
+    address = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    owners = found.withColumn("file", _comparable(address)).join(_file_owners(sound_files), "file")
     rows = (
-        delivered.withColumns({"_file": _comparable(file), "_place": F.col("_metadata.row_index")})
-        .join(lookup_table(_file_owners(sound_files)), "_file")
-        .withColumn("row_id", F.coalesce(F.col("_first_row_id") + F.col("_place"), "row_id"))
+        delivered.select("*", "_metadata.file_path", "_metadata.row_index")
+        .join(lookup_table(owners.drop("file")), "file_path")
+        .withColumn("row_id", F.coalesce(F.col("first_row_id") + F.col("row_index"), "row_id"))
     )
     return Deliveries(rows.select("batch_id", *schema.names), report)
 
@@ -103,8 +106,8 @@ def _file_owners(footers: DataFrame) -> DataFrame:
     earlier_files = F.row_number().over(same_batch.orderBy("file")) - 1
     return footers.select(
         "batch_id",
-        _comparable(F.col("file")).alias("_file"),
-        F.when(~is_numbered, earlier_files * _ROW_IDS_PER_FILE).alias("_first_row_id"),
+        _comparable(F.col("file")).alias("file"),
+        F.when(~is_numbered, earlier_files * _ROW_IDS_PER_FILE).alias("first_row_id"),
     )
 
 

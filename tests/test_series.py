@@ -44,8 +44,9 @@ def test_last_known_value_carries_across_slices_without_one(steps):
     assert column(known["short"], "last", "place") == [None, None, 2, 2]
 
 
-def test_preceding_values_reach_back_over_several_slices(steps):
-    listed = records(series.with_preceding_values(steps, ["name"], ["place"], "amount", 30, "past"))
+def test_a_lookback_reaches_over_several_slices(steps):
+    past = {"past": F.collect_list("amount")}
+    listed = records(series.with_lookback(steps, ["name"], ["place"], 30, past))
     assert len(listed) == sum(LENGTHS.values())
     for row in listed:
         assert row["past"] == [place * place for place in range(row["place"])][-30:]

@@ -64,6 +64,8 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
 
     def run(name: str, tables: str, plans: str) -> list[dict]:
         session = spark.newSession()
+        # Timestamps have no zone, so one with half hours and daylight saving must change nothing.
+        session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
         limits = LARGE_INPUT_LIMITS if plans == "large_input_plans" else {}
         with settings.overridden(session, limits):
             return records(JOBS[name](session, data_dirs[tables]))

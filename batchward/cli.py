@@ -60,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = command("follow", _follow)
     follow.add_argument("stream", choices=STREAMS)
-    follow.add_argument("--landing", required=True, help="folder with the tables that files land in")
+    follow.add_argument("--landing", required=True, help="folder of the tables that files land in")
     follow.add_argument("--data", help="folder with the tables to look things up in")
     follow.add_argument("--output", required=True, help="folder for the results and the checkpoint")
     follow.add_argument("--every", help="keep running, and look for files this often: '1 minute'")
@@ -93,7 +93,7 @@ def _own_parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
     options.set_defaults(job=job)
     options.add_argument("--data", required=True, help="folder with the input tables")
-    options.add_argument("--result", help="new folder to store the result in, instead of showing it")
+    options.add_argument("--result", help="new folder for the result, instead of showing it")
     for parameter in _own_parameters(job):
         flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if parameter.name == "output":

@@ -50,7 +50,7 @@ def stddev(value: Column) -> Column:
 
 
 def lower_median(column: str) -> Column:
-    """Aggregate: the value at rank ceil(n / 2). It holds its group in memory, so keep that small."""
+    """Aggregate: the value at rank ceil(n / 2). Only for groups that fit in memory."""
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")
 
 

@@ -64,15 +64,17 @@ def score_batches(
     """
     profiles = checkpointed(profiles)
     is_earlier = F.col("arrived_at") < cutoff
+    history = profiles.where(is_earlier)
     models = (
-        last_rows(profiles.where(is_earlier), ["feed"], ["arrived_at", "batch_id"], ["features"], memory)
+        last_rows(history, ["feed"], ["arrived_at", "batch_id"], ["features"], memory)
         .select("feed", "last_rows.features")
         .where(F.size("features") >= MIN_TRAINING_BATCHES)
         .mapInPandas(_fitter(np.array([*FEATURE_FLOORS.values()])), _MODEL)
     )
 
     def dot(left: Column, right: Column) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+        products = F.zip_with(left, right, lambda x, y: x * y)
+        return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
     offsets = F.zip_with("features", "center", lambda value, center: value - center)
     z = F.col("z")

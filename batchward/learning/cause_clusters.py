@@ -47,7 +47,7 @@ def cluster_causes(incidents: DataFrame, clusters: int) -> DataFrame:
     named = (
         assigned.groupBy("prediction")
         .agg(F.sum("incidents").alias("size"), commonest.alias("cluster_label"))
-        .select("prediction", F.row_number().over(largest_first).alias("cluster_id"), "cluster_label")
+        .withColumn("cluster_id", F.row_number().over(largest_first))
     )
     facts = assigned.drop("features").join(lookup_table(named), "prediction")
     labelled = with_group_facts(caused, facts, "cause", "incidents", spread_by="write_id")

@@ -30,7 +30,8 @@ def predict_success(history: DataFrame, attempts: DataFrame) -> DataFrame:
     examples = checkpointed(
         history.withColumns(inputs).groupBy(*inputs, label).agg(F.count("*").alias("weight"))
     )
-    count, successes = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
+    weight = F.col("weight")
+    count, successes = examples.agg(F.sum(weight), F.sum(weight * F.col("label"))).first()
     if not count or successes in (0, count):
         certain = successes / count if count else None
         return attempts.withColumn("success_chance", F.lit(certain).cast("double"))

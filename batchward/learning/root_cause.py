@@ -22,7 +22,7 @@ def predict_causes(labelled: DataFrame, replies: DataFrame) -> DataFrame:
     """
     # Every text also holds the empty word, so that blank replies alone still make a vocabulary.
     words = F.array_append(distinct_words(F.col("diagnosis")), "").alias("_words")
-    examples = checkpointed(labelled.dropna(subset="reviewed_cause").select("reviewed_cause", words))
+    examples = checkpointed(labelled.select("reviewed_cause", words).dropna())
     if examples.isEmpty():
         return replies.withColumns(
             {"predicted_cause": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchward.functions.numeric import weighted_mean
 from batchward.functions.temporal import day_of, seconds_between
-from batchward.operators.diagnoses import distinct_diagnoses
+from batchward.operators.diagnoses import decide, distinct_diagnoses
 
 RUN_TIME_LIMIT_HOURS = 2
 
@@ -27,19 +28,25 @@ def parse_health(replies: DataFrame) -> DataFrame:
     )
 
 
-def guardrail_impact(decisions: DataFrame) -> DataFrame:
-    """How the replies that proposed each action ended up, and through which guardrail."""
+def guardrail_impact(replies: DataFrame, runs: DataFrame) -> DataFrame:
+    """How the replies that proposed each action ended up, and through which guardrail.
+
+    A run's replies that say the same are counted before they are joined to its summary.
+    """
+    said = ["run_id", "recommended_action", "severity", "confidence_score"]
+    alike = distinct_diagnoses(replies, said).groupBy(said).count()
     same_proposal = Window.partitionBy("proposed_action")
     return (
-        decisions.groupBy(
+        decide(alike, runs)
+        .groupBy(
             F.col("recommended_action").alias("proposed_action"),
             "final_action",
             F.coalesce("guardrail_applied", F.lit("none")).alias("guardrail"),
         )
         .agg(
-            F.count("*").alias("responses"),
+            F.sum("count").alias("responses"),
             F.count_distinct("run_id").alias("runs"),
-            F.avg("confidence_score").alias("mean_confidence"),
+            weighted_mean(F.col("confidence_score"), F.col("count")).alias("mean_confidence"),
         )
         .withColumn("share", F.col("responses") / F.sum("responses").over(same_proposal))
     )

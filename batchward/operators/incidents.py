@@ -25,7 +25,10 @@ def _is_attempt() -> Column:
 
 
 def patterns(incidents: DataFrame) -> DataFrame:
-    """Incidents by cause, severity and action; ``repeat_rate`` is the share that hit a data set again."""
+    """Incidents by cause, severity and action.
+
+    ``repeat_rate`` is the share of them that hit a data set that had been hit before.
+    """
     keys = [F.coalesce(n, F.lit(UNKNOWN)).alias(n) for n in ("cause", "severity", "action_taken")]
     attributed, datasets = F.count("dataset_id"), F.count_distinct("dataset_id")
     return incidents.groupBy(*keys).agg(
@@ -157,9 +160,8 @@ def spikes(
     incidents: DataFrame, usual_days: int = 14, factor: int = 3, min_datasets: int = 3
 ) -> DataFrame:
     """Per cause and day, whether it hit over ``factor`` times as many data sets as usual."""
-    days_before = (
-        Window.partitionBy("cause").orderBy(F.unix_date("incident_day")).rangeBetween(-usual_days, -1)
-    )
+    by_day = Window.partitionBy("cause").orderBy(F.unix_date("incident_day"))
+    days_before = by_day.rangeBetween(-usual_days, -1)
     datasets = F.col("datasets")
     recent = F.coalesce(F.sum(datasets).over(days_before), F.lit(0))
     return (

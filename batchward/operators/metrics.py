@@ -120,7 +120,7 @@ def poolable_metrics(column: str) -> list[Metric]:
 
 
 def pool(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """Combine ``poolable_metrics`` per key as if computed from all rows, beside ``more`` aggregates.
+    """Combine ``poolable_metrics`` per key as if taken over all rows; add ``more`` aggregates.
 
     The pooled variance is the variance within the parts plus that between their means, which
     stays accurate where a difference of sums of squares would not.

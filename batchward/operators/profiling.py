@@ -1,4 +1,4 @@
-"""What the columns of a delivery look like: gaps, repeats, misfits, dominant values and lateness."""
+"""What delivered columns look like: gaps, repeats, misfits, dominant values and lateness."""
 
 import math
 from collections.abc import Mapping, Sequence

@@ -73,7 +73,7 @@ def repair_until_clean(
 
     is_outlier = ~absolute.between(F.col("low"), F.col("high"))
     repaired = (
-        unique.join(broadcast_if_small(courses.select("batch_id", "low", "high", "fill")), "batch_id")
+        unique.join(broadcast_if_small(courses.drop("status", "repairs")), "batch_id")
         .where(cells.is_gap(absolute, data_type) | ~is_outlier)
         .withColumn(column, cells.filled(absolute, data_type, F.col("fill")))
         .select(rows.columns)

@@ -84,9 +84,8 @@ def outages(runs: DataFrame) -> DataFrame:
     the same label, so one aggregation finds both ends.
     """
     is_good = F.col("good") == 1
-    marked = read_summaries(runs).select(
-        "dataset_id", "started_at", "run_id", (F.col("gate") == GATE_SUCCESS).cast("int").alias("good")
-    )
+    good = (F.col("gate") == GATE_SUCCESS).cast("int").alias("good")
+    marked = read_summaries(runs).select("dataset_id", "started_at", "run_id", good)
     first = F.min(F.struct("started_at", "run_id"))
     return (
         with_running_totals(marked, ["dataset_id"], ["started_at", "run_id"], ["good"])
@@ -153,7 +152,8 @@ def cofailure_sets(runs: DataFrame, min_percent: int = 1) -> DataFrame:
     FP-growth finds sets of any size without listing each run's subsets. ``lift`` tells how much
     more often a set occurs than it would if its rules tripped independently.
     """
-    baskets = checkpointed(_with_tripped_rules(runs).where(F.size("breaches") > 0).select("tripped"))
+    troubled = _with_tripped_rules(runs).where(F.size("breaches") > 0)
+    baskets = checkpointed(troubled.select("tripped"))
     troubled_runs = baskets.count()
     # The miner's floating-point threshold is set a little low; whole numbers make the exact cut.
     miner = FPGrowth(

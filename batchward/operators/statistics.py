@@ -52,8 +52,8 @@ def percentiles(
 
 def _exact_percentiles(values: DataFrame, percents: Mapping[str, int]) -> DataFrame:
     """A histogram finds the bucket of each wanted rank; only values in these are then ranked."""
-    size = F.log1p(F.abs(F.col("value").cast("double")))
-    bucketed = values.withColumn("bucket", F.floor(F.signum("value") * size * _BUCKETS_PER_LOG_UNIT))
+    signed_log = F.signum("value") * F.log1p(F.abs(F.col("value").cast("double")))
+    bucketed = values.withColumn("bucket", F.floor(signed_log * _BUCKETS_PER_LOG_UNIT))
     ranks = {
         name: F.greatest(F.ceil(F.col("value_count") * percent / 100), F.lit(1))
         for name, percent in percents.items()

@@ -22,7 +22,7 @@ from batchward.plans.outputs import Outputs
 from batchward.plans.quality import QualityJob
 from batchward.plans.quarantine import quarantine_batches
 from batchward.plans.remediation import remediate
-from batchward.sources import deliveries
+from batchward.sources.deliveries import OK, REQUIRED_ORDER_COLUMNS, read_deliveries
 from batchward.sources.tables import FIX_TYPE, LANDED_ORDERS
 from batchward.workspace import checkpointed
 
@@ -83,9 +83,9 @@ class OrdersRun:
     ) -> "OrdersRun":
         """The flow for ``batches`` whose rows lie, as delivered, at their ``location``."""
         schema = StructType.fromDDL(LANDED_ORDERS.schema)
-        rows, report = deliveries.read_deliveries(batches, schema, deliveries.REQUIRED_ORDER_COLUMNS)
+        rows, report = read_deliveries(batches, schema, REQUIRED_ORDER_COLUMNS)
         error = F.concat_ws(": ", "status", F.coalesce("missing_columns", "mistyped_columns"))
-        failed = report.where(F.col("status") != deliveries.OK)
+        failed = report.where(F.col("status") != OK)
         unreadable = failed.select("batch_id", error.alias("input_error"))
         return cls(rows, batches, diagnose, quality, unreadable)
 
@@ -115,7 +115,8 @@ class OrdersRun:
             outputs.quarantine_results.read("batch_id bigint, quarantined_rows bigint"),
             outputs.alerts.read("batch_id bigint, channel string"),
         )
-        joined = reduce(lambda a, b: a.join(b, "batch_id", "left"), records, self._routes(self.batches))
+        routes = self._routes(self.batches)
+        joined = reduce(lambda a, b: a.join(b, "batch_id", "left"), records, routes)
         return joined.fillna(0, ["curated_rows", "quarantined_rows"]).select(
             "batch_id",
             "failed_rules",

@@ -10,7 +10,13 @@ from batchward.operators.incidents import INCIDENT_KEY
 from batchward.operators.keys import latest_per_key, split_in_order
 from batchward.plans import stores
 from batchward.plans.outputs import Outputs
-from batchward.sources.tables import INCIDENT_WRITES, METRIC_HISTORY, PAST_RUNS, RUN_DIAGNOSES
+from batchward.sources.tables import (
+    INCIDENT_WRITES,
+    METRIC_HISTORY,
+    PAST_RUNS,
+    read_replies,
+    read_runs,
+)
 
 
 def incident_store_upsert(
@@ -25,11 +31,12 @@ def incident_store_upsert(
 
 
 def incident_log_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Log every run's action and outcome for audit, in a table that starts from the older writes."""
+    """Log every run's action and outcome for audit, after the incidents of the older writes."""
     log = Outputs.for_input(spark, data_dir, output).incident_log
     if not log.load_count():
-        log.upsert(latest_per_key(INCIDENT_WRITES.read(spark, data_dir), INCIDENT_KEY, ["write_id"]))
-    routed = routing.route_runs(PAST_RUNS.read(spark, data_dir), RUN_DIAGNOSES.read(spark, data_dir))
+        older_writes = INCIDENT_WRITES.read(spark, data_dir)
+        log.upsert(latest_per_key(older_writes, INCIDENT_KEY, ["write_id"]))
+    routed = routing.route_runs(read_runs(spark, data_dir), read_replies(spark, data_dir))
     log.upsert(routing.incident_items(routed, "run", "run_id", "started_at", ["dataset_id"]))
     return log.read().select(
         *INCIDENT_KEY, "dataset_id", "outcome", "action_taken", "root_cause", "severity"
@@ -56,11 +63,12 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def known_fix_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each reply, the last repair that cured the same cause, on the same data set if any did."""
-    replies = RUN_DIAGNOSES.read(spark, data_dir)
+    """For each reply, the last repair that cured its cause, on the same data set if any did."""
+    replies = read_replies(spark, data_dir)
     parsed = diagnoses.distinct_diagnoses(replies, ["run_id", "received_at", "root_cause"])
     datasets = PAST_RUNS.read(spark, data_dir).select("run_id", "dataset_id")
-    return incidents.known_fixes(parsed.join(datasets, "run_id", "left"), _incidents(spark, data_dir))
+    questions = parsed.join(datasets, "run_id", "left")
+    return incidents.known_fixes(questions, _incidents(spark, data_dir))
 
 
 def incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +106,4 @@ def metric_anomalies_clean_baseline(spark: SparkSession, data_dir: str) -> DataF
 def failure_warning_signs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each failing run with its data set's last metric anomaly of the day before, as a lead."""
     flagged = metric_history_anomalies(spark, data_dir).where("is_anomaly")
-    return run_history.warning_signs(PAST_RUNS.read(spark, data_dir), flagged)
+    return run_history.warning_signs(read_runs(spark, data_dir), flagged)

@@ -15,15 +15,15 @@ from batchward.sources.tables import (
     INCIDENT_WRITES,
     METRIC_HISTORY,
     QUALITY_RULES,
-    RUN_DIAGNOSES,
     read_orders_and_batches,
+    read_replies,
 )
 
 
 def learned_metric_bounds(
     spark: SparkSession, data_dir: str, learn_before: str = "2025-06-01"
 ) -> DataFrame:
-    """Learn each series' normal range, weekly pattern included, and flag later points outside it."""
+    """Learn each series' normal range and weekly pattern, and flag later points outside it."""
     points = current_points(METRIC_HISTORY.read(spark, data_dir))
     return flag_outside_bounds(points, instant(learn_before)).select(
         *POINT_KEY, "metric_value", "lower_bound", "expected", "upper_bound", "is_anomaly"
@@ -34,7 +34,7 @@ def learned_root_cause(
     spark: SparkSession, data_dir: str, learn_before: str = "2025-06-01"
 ) -> DataFrame:
     """Learn cause categories from hand-labelled replies and assign one to each later reply."""
-    replies = RUN_DIAGNOSES.read(spark, data_dir)
+    replies = read_replies(spark, data_dir)
     is_earlier = F.col("received_at") < instant(learn_before)
     labelled = replies.where(is_earlier & F.col("reviewed_cause").isNotNull()).distinct()
     later = replies.where(~is_earlier).select("response_id", "run_id", "diagnosis")

@@ -45,7 +45,8 @@ def _stored_metrics(
 def feed_metrics_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Weekly and monthly metrics of each feed, pooled from stored per-batch figures alone."""
     wanted = metrics.poolable_metrics("order_total")
-    return metrics.roll_up(_stored_metrics(spark, data_dir, output, "total_moments", wanted)).select(
+    per_batch = _stored_metrics(spark, data_dir, output, "total_moments", wanted)
+    return metrics.roll_up(per_batch).select(
         "feed",
         "period_kind",
         "period_start",
@@ -133,7 +134,7 @@ def total_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches whose totals are distributed unlike the previous one's, as after a switch to cents."""
+    """Batches whose totals are distributed unlike the last one's, as after a switch to cents."""
     return distributions.drift(*read_orders_and_batches(spark, data_dir), "order_total")
 
 

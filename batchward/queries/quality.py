@@ -139,7 +139,8 @@ def quarantine_job(spark: SparkSession, data_dir: str, output: str | None = None
     """Copy the batches that must not be used to quarantine, each with a JSON manifest."""
     orders, batches = read_orders_and_batches(spark, data_dir)
     replies = BATCH_DIAGNOSES.read(spark, data_dir)
-    routed = routing.route_batches(checkpointed(rules.assess(orders, batches)), replies, orders.schema)
+    assessed = checkpointed(rules.assess(orders, batches))
+    routed = routing.route_batches(assessed, replies, orders.schema)
     return quarantine_batches(orders, routed, Outputs.for_input(spark, data_dir, output))
 
 

@@ -217,7 +217,9 @@ def repair_until_clean(spark: SparkSession, data_dir: str, output: str | None =
     """Repair each batch's first fault, again and again, until it is clean or nothing helps."""
     table = Outputs.for_input(spark, data_dir, output).remediated
     orders = LANDED_ORDERS.read(spark, data_dir)
-    rows, report = repair_loops.repair_until_clean(orders, "order_id", "order_total", MAX_ORDER_TOTAL)
+    rows, report = repair_loops.repair_until_clean(
+        orders, key="order_id", column="order_total", ceiling=MAX_ORDER_TOTAL
+    )
     described = report.select(
         "batch_id",
         "status",

@@ -18,12 +18,12 @@ from batchward.operators.rules import SUMMARY_COUNTS
 from batchward.plans.model_calls import Model, collect_replies
 from batchward.plans.outputs import Outputs
 from batchward.sinks.record_log import RecordLog
-from batchward.sources.tables import PAST_RUNS, RUN_DIAGNOSES
+from batchward.sources.tables import PAST_RUNS, read_replies, read_runs
 
 
 def summary_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each run's JSON summary and tell whether it succeeded, needs a diagnosis or broke."""
-    gated = summaries.read_summaries(PAST_RUNS.read(spark, data_dir))
+    gated = summaries.read_summaries(read_runs(spark, data_dir))
     return gated.select("run_id", "dataset_id", *SUMMARY_COUNTS, "gate", "consistent")
 
 
@@ -31,7 +31,7 @@ def diagnosis_requests(spark: SparkSession, data_dir: str, output: str | None =
     """Write, as JSON lines, the language-model request for each run that needs a diagnosis."""
     path = Outputs.for_input(spark, data_dir, output).path("diagnosis_requests")
     log = RecordLog(spark, path, "run_id", file_format="json")
-    requests = summaries.diagnosis_requests(PAST_RUNS.read(spark, data_dir))
+    requests = summaries.diagnosis_requests(read_runs(spark, data_dir))
     log.append(requests)
     return log.read(requests.schema)
 
@@ -39,48 +39,45 @@ def diagnosis_requests(spark: SparkSession, data_dir: str, output: str | None =
 def diagnosis_model_replies(
     spark: SparkSession, data_dir: str, connect: Callable[[], Model], output: str | None = None
 ) -> DataFrame:
-    """Ask a language model about each failing run that has no stored reply, and store the replies."""
+    """Ask a language model about each failing run that has no reply yet, and store the replies."""
     path = Outputs.for_input(spark, data_dir, output).path("model_replies")
-    requests = summaries.diagnosis_requests(PAST_RUNS.read(spark, data_dir))
+    requests = summaries.diagnosis_requests(read_runs(spark, data_dir))
     return collect_replies(requests, connect, RecordLog(spark, path, "run_id"))
 
 
 def diagnosis_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised diagnosis in each reply; one without valid JSON is read by its keywords."""
-    replies = RUN_DIAGNOSES.read(spark, data_dir)
+    replies = read_replies(spark, data_dir)
     return diagnoses.distinct_diagnoses(replies, ["run_id", "parsed", *DIAGNOSIS_FIELDS])
 
 
 def diagnosis_fix_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fix instructions in each reply that has some, as a typed repair request."""
-    fixes = diagnoses.distinct_diagnoses(RUN_DIAGNOSES.read(spark, data_dir), ["run_id", "fix"])
+    fixes = diagnoses.distinct_diagnoses(read_replies(spark, data_dir), ["run_id", "fix"])
     return fixes.where(F.col("fix").isNotNull()).select("response_id", "run_id", "fix.*")
 
 
 def diagnosis_parse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many replies held valid JSON and how many silently fell back on defaults."""
-    return diagnosis_reports.parse_health(RUN_DIAGNOSES.read(spark, data_dir))
-
-
-def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    replies = RUN_DIAGNOSES.read(spark, data_dir)
-    parsed = diagnoses.distinct_diagnoses(replies, ["run_id", *DIAGNOSIS_FIELDS])
-    return diagnoses.decide(parsed, PAST_RUNS.read(spark, data_dir))
+    return diagnosis_reports.parse_health(read_replies(spark, data_dir))
 
 
 def diagnosis_decision_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision on each reply, after the safety guardrails have seen its run's summary."""
-    decisions = diagnoses.as_decisions(_decisions(spark, data_dir))
+    replies = read_replies(spark, data_dir)
+    parsed = diagnoses.distinct_diagnoses(replies, ["run_id", *DIAGNOSIS_FIELDS])
+    decisions = diagnoses.as_decisions(diagnoses.decide(parsed, read_runs(spark, data_dir)))
     return decisions.select("response_id", "run_id", *DIAGNOSIS_FIELDS, "guardrail_applied")
 
 
 def guardrail_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each guardrail overrides what the model proposed."""
-    return diagnosis_reports.guardrail_impact(_decisions(spark, data_dir))
+    replies = read_replies(spark, data_dir)
+    return diagnosis_reports.guardrail_impact(replies, read_runs(spark, data_dir))
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routing.route_runs(PAST_RUNS.read(spark, data_dir), RUN_DIAGNOSES.read(spark, data_dir))
+    return routing.route_runs(read_runs(spark, data_dir), read_replies(spark, data_dir))
 
 
 def run_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,27 +119,27 @@ def quarantine_manifests(
 
 def failing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each failed or anomalous rule in the stored summaries."""
-    return run_history.failing_rules(PAST_RUNS.read(spark, data_dir))
+    return run_history.failing_rules(read_runs(spark, data_dir))
 
 
 def rule_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rules that trip most often for each data set."""
-    return run_history.most_tripped_rules(PAST_RUNS.read(spark, data_dir))
+    return run_history.most_tripped_rules(read_runs(spark, data_dir))
 
 
 def rule_cofailure_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of rules that often trip together, which are the signatures of recurring faults."""
-    return run_history.cofailure_sets(PAST_RUNS.read(spark, data_dir))
+    return run_history.cofailure_sets(read_runs(spark, data_dir))
 
 
 def dataset_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data set's weekly share of clean runs, beside that of the week before."""
-    return run_history.weekly_scorecard(PAST_RUNS.read(spark, data_dir))
+    return run_history.weekly_scorecard(read_runs(spark, data_dir))
 
 
 def outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each data set's unbroken stretches of bad runs, and how long recovery took."""
-    return run_history.outages(PAST_RUNS.read(spark, data_dir))
+    return run_history.outages(read_runs(spark, data_dir))
 
 
 def missed_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ def _member(document: str, key: str) -> str:
 
 def _typed(document: str, key: str, json_types: str, sql_type: str) -> str:
     member = _member(document, key)
-    return f"if(json_type({member}) IN ({json_types}), try_cast({member} ->> '$' AS {sql_type}), NULL)"
+    converted = f"try_cast({member} ->> '$' AS {sql_type})"
+    return f"if(json_type({member}) IN ({json_types}), {converted}, NULL)"
 
 
 def _string(document: str, key: str) -> str:

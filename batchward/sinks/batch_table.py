@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from batchward.operators.joins import rows_of_batches, short_id_list
 from batchward.sources import files
-from batchward.workspace import checkpointed, checkpointed_with_total
+from batchward.workspace import checkpointed
 
 _MARKER = "_BATCH_TABLE"
 _FILES_PER_TASK = 4
@@ -39,12 +39,15 @@ class BatchTable:
             return self.read(rows.schema)
 
         handled = checkpointed(handled.select("batch_id").distinct())
-        earlier_files, count = checkpointed_with_total(self._files_of(handled), F.count("*"))
-        self._write(arranged)
-        if count:
+        folders = self._folder_pattern(handled) or self.path
+        if files.match_count(self.spark, folders):
+            earlier_files = checkpointed(self._files_of(handled, folders))
+            self._write(arranged)
             # A partition overwrite only sees batches with rows; the others still have their files.
-            untouched = self._files_of(handled).intersect(earlier_files)
+            untouched = self._files_of(handled, folders).intersect(earlier_files)
             self._write_empty_batches(untouched, like=rows)
+        else:
+            self._write(arranged)
         return self.read(rows.schema, handled)
 
     def put(self, documents: DataFrame) -> None:
@@ -54,14 +57,16 @@ class BatchTable:
 
     def read(self, schema: StructType | str, batches: DataFrame | None = None) -> DataFrame:
         """The stored rows of ``batches``, or of all; none if nothing was written yet."""
-        if batches is None:
-            return files.read_if_present(self.spark, self.path, self.file_format, schema)
-        return rows_of_batches(self._folders_holding(batches, schema), batches)
+        folders = None if batches is None else self._folder_pattern(batches)
+        stored = self._load(folders or self.path, schema)
+        return stored if folders or batches is None else rows_of_batches(stored, batches)
 
-    def _folders_holding(self, batches: DataFrame, schema: StructType | str) -> DataFrame:
-        """At least the rows of ``batches``. If these are few, no other folder is even listed."""
+    def _folder_pattern(self, batches: DataFrame) -> str | None:
+        """A glob for the folders of a few ``batches``, which spares listing all the others."""
         listed = short_id_list(batches, "batch_id")
-        folders = f"{self.path}/batch_id={{{listed}}}" if listed else self.path
+        return f"{self.path}/batch_id={{{listed}}}" if listed else None
+
+    def _load(self, folders: str, schema: StructType | str) -> DataFrame:
         return files.read_if_present(
             self.spark, folders, self.file_format, schema, basePath=self.path
         )
@@ -74,9 +79,9 @@ class BatchTable:
             files.touch(self.spark, f"{self.path}/{_MARKER}")
         return files.match_count(self.spark, f"{self.path}/batch_id=*") > 0
 
-    def _files_of(self, batches: DataFrame) -> DataFrame:
+    def _files_of(self, batches: DataFrame, folders: str) -> DataFrame:
         """The ``batch_id`` and ``file`` of every file that holds rows of ``batches``."""
-        stored = self._folders_holding(batches, "batch_id bigint")
+        stored = self._load(folders, "batch_id bigint")
         named = stored.select("batch_id", F.input_file_name().alias("file")).distinct()
         return named.join(batches, "batch_id", "left_semi")
 

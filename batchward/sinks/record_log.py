@@ -1,5 +1,6 @@
 """An append-only table that stores each key once, however often a job runs."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ class RecordLog:
             self.missing(records)
             .write.format(self.file_format)
             .options(ignoreNullFields=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            # Under the default attempt id, Hadoop would also commit what a killed writer left.
+            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
             .partitionBy(*self.partition_by)
             .save(self.path, mode="append")
         )

@@ -90,7 +90,8 @@ def scan_report(deliveries: Deliveries, date_column: str) -> DataFrame:
 def _reader_paths(footers: DataFrame) -> list[str]:
     """The arguments for Spark's reader: one short text per delivery, naming no file twice."""
     # A file that is listed both by itself and through its folder is read through the folder.
-    locations = footers.groupBy("file").agg(F.min("location").alias("path")).select("path").distinct()
+    outermost = footers.groupBy("file").agg(F.min("location").alias("path"))
+    locations = outermost.select("path").distinct()
     return [_GLOB_CHARACTER.sub(r"\\\1", path) for (path,) in locations.toLocalIterator()]
 
 

@@ -206,3 +206,23 @@ REFERENCES = (
 def read_orders_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The delivered order rows and the list of deliveries."""
     return LANDED_ORDERS.read(spark, data_dir), ORDER_BATCHES.read(spark, data_dir)
+
+
+def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The past runs, laid out for parsing their summaries."""
+    return _on_every_core(PAST_RUNS.read(spark, data_dir), "run_id")
+
+
+def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies about past runs, laid out for parsing their texts."""
+    return _on_every_core(RUN_DIAGNOSES.read(spark, data_dir), "response_id")
+
+
+def _on_every_core(scanned: DataFrame, key: str) -> DataFrame:
+    """Spread a table whose files would leave most cores idle; a larger one is not shuffled.
+
+    JSON compresses so well that a few small files can hold a great deal of parsing.
+    """
+    tasks = scanned.rdd.getNumPartitions()
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, key) if 2 * tasks < cores else scanned

@@ -43,7 +43,8 @@ def metric_anomalies(
 
         assessed = rolling_anomalies(known, SERIES, ["point_id"], baseline)
         append_once(assessed.where("is_new").drop("is_new"), verdicts, epoch)
-        tails.upsert(last_rows(known, SERIES, ["point_id"], ["metric_value"], baseline.length), epoch)
+        latest = last_rows(known, SERIES, ["point_id"], ["metric_value"], baseline.length)
+        tails.upsert(latest, epoch)
 
     usable = points.where(is_finite(F.col("metric_value")))
     writer = usable.select(*SERIES, "point_id", "metric_value").writeStream.foreachBatch(assess)
@@ -61,7 +62,6 @@ def incident_episodes(writes: DataFrame, outputs: Outputs) -> StreamJob:
         return as_episodes(first_sightings(piece, ["write_id"], "incident_at"))
 
     needed = writes.select("write_id", "dataset_id", "incident_at", "severity")
-    writer = with_sightings(needed, ["write_id"]).writeStream.outputMode("update")
-    return StreamJob(
-        "incident_episodes", outputs, writer.foreachBatch(upserting(table, new_episodes)), table.read
-    )
+    arriving = with_sightings(needed, ["write_id"])
+    writer = arriving.writeStream.outputMode("update").foreachBatch(upserting(table, new_episodes))
+    return StreamJob("incident_episodes", outputs, writer, table.read)

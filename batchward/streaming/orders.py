@@ -122,7 +122,8 @@ def row_quarantine(orders: DataFrame, outputs: Outputs) -> StreamJob:
     """
     path = outputs.path("sorted_orders")
     destination = F.when(F.col("reason").isNull(), CURATED).otherwise(QUARANTINE)
-    labelled = orders.withColumn("reason", first_broken_rule()).withColumn("destination", destination)
+    explained = orders.withColumn("reason", first_broken_rule())
+    labelled = explained.withColumn("destination", destination)
     writer = labelled.writeStream.format("parquet").partitionBy("destination").option("path", path)
 
     def result() -> DataFrame:

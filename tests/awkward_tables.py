@@ -32,6 +32,9 @@ ODD_VALUES = {
     "note": [None, None, None, "", "two\nlines", "\U0001f4e6 parcel", "long " * 4000],
 }
 
+# The second does not exist on North American clocks.
+ODD_ORDER_DATES = [None, datetime(2026, 3, 8, 2, 30), datetime(1899, 12, 31)]
+
 # For each batch, in order of id: the kind of rows it holds, and how many.
 BATCH_SHAPES = [
     *[("sound", 20), ("sound", 20), ("messy", 25), ("sound", 18), ("constant", 7), ("empty", 0)],
@@ -61,7 +64,11 @@ FIXES = {
     11: {"fix_type": "remove_negatives", "column_name": "order_total"},
     12: {"fix_type": "filter_outliers", "column_name": "item_count", "threshold": NAN},
     13: {"fix_type": "fill_nulls", "column_name": "item_count", "strategy": "constant"},
-    14: {"fix_type": "remove_negatives", "column_name": "item_count", "negative_action": "absolute"},
+    14: {
+        "fix_type": "remove_negatives",
+        "column_name": "item_count",
+        "negative_action": "absolute",
+    },
     15: {"fix_type": "filter_outliers", "column_name": "order_total"},
     16: {"fix_type": "fill_nulls", "column_name": "note"},
     17: {"fix_type": "fill_nulls", "column_name": "order_total", "strategy": "Mean"},
@@ -107,9 +114,10 @@ def summary(total=20, failed=0, anomalies=0, rules=()) -> str:
 
 REPLIES = [
     reply(type="fill_nulls", column="order_total", strategy="constant", value=0),
-    reply("auto fix", "MED", "0.85", " blank totals ", type="deduplicate", key_columns=["a", 1, None]),
+    reply("auto fix", "MED", "0.85", " blank totals", type="deduplicate", key_columns=["a", 1]),
     reply("Fix", "hi", 0.8, "Sign flipped", type="type_cast", threshold="3", key_columns="a"),
     reply("autofix", "Lo", 0.7999, "sign FLIPPED", type=7, value=True, key_columns=[]),
+    reply("alert only", key_columns=[None, ["a"]], threshold=2),
     reply("auto-fix", " high ", "high", ""),
     reply("isolate", "CRIT", 85, None),
     reply("Revert", None, True, ["a", "list"]),
@@ -144,7 +152,8 @@ SUMMARIES = [
     '{"failed_rules": "1", "anomalies_detected": 0}',
     '{"failed_rules": 1.0, "anomalies_detected": true, "anomaly_details": {"rule": "x"}}',
     '{"failed_rules": -1, "anomalies_detected": 0, "anomaly_details": [7, null, {"rule": 1},'
-    ' {"rule": "Zeta", "outcome": "Anomaly", "actual_value": 3}, {"rule": "b", "outcome": "failed"}]}',
+    ' {"rule": "Zeta", "outcome": "Anomaly", "actual_value": 3},'
+    ' {"rule": "b", "outcome": "failed"}]}',
     summary(7, 1, rules=["min(a)"])[:-9],
     summary(7, 1) + " trailing",
     f"[{summary(7, 1)}]",
@@ -202,7 +211,7 @@ def _faults(kind: str, place: int, odd: dict, random: Random) -> dict:
         faults = {
             "order_id": PLACEHOLDER_ID if kind == "hot" else random.choice(order_ids),
             "order_total": odd["order_total"],
-            "order_date": random.choice([None, datetime(2026, 3, 8, 2, 30), datetime(1899, 12, 31)]),
+            "order_date": random.choice(ODD_ORDER_DATES),
         }
         return {name: value for name, value in faults.items() if random.random() < 0.4}
     return {
@@ -215,8 +224,8 @@ def _faults(kind: str, place: int, odd: dict, random: Random) -> dict:
 
 def quality_rules() -> list[dict]:
     rules = [
-        *[("complete", name, None, None) for name in ("order_id", "note", "batch_id", "absent", None)],
-        *[("unique", name, None, None) for name in ("order_id", "order_total", "note", "batch_id")],
+        *[("complete", c, None, None) for c in ("order_id", "note", "batch_id", "absent", None)],
+        *[("unique", c, None, None) for c in ("order_id", "order_total", "note", "batch_id")],
         *[("min", "order_total", bound, None) for bound in (0.0, None, NAN, -INF)],
         *[("max", "order_total", 1e6, threshold) for threshold in (None, 0.8, 1.0, -1.0)],
         ("unique", "payment_method", None, 0.1),

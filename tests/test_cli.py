@@ -16,7 +16,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def connect():
-    """A model, made up for the test, that prescribes a repair when it is told of a low row count."""
+    """A model, made up for the test, that prescribes a repair for a low row count."""
     answer = reply(type="fill_nulls", column="order_total")
 
     def model(request: dict) -> str:
@@ -46,7 +46,8 @@ def test_follow_resumes_where_it_stopped(tmp_path):
     for batch_id, totals in enumerate([[1.0, -1.0], [None, 2e6]]):
         land(landing, LANDED_ORDERS, orders(batch_id, order_total=totals))
         assert cli.main(f"follow row_quarantine --landing {landing} --output {output}".split()) == 0
-    assert column(pq.read_table(output / "sorted_orders"), "destination") == 2 * ["curated", "quarantine"]
+    sorted_orders = pq.read_table(output / "sorted_orders")
+    assert column(sorted_orders, "destination") == 2 * ["curated", "quarantine"]
 
 
 def test_deliveries_are_published_repaired_or_reported(tmp_path):
@@ -57,12 +58,14 @@ def test_deliveries_are_published_repaired_or_reported(tmp_path):
         pq.write_table(rows.select(REQUIRED_ORDER_COLUMNS), raw / f"{batch_id}.parquet")
 
     def deliver(batch_id: int, *more: str) -> int:
-        command = f"delivery --input {raw}/{batch_id}.parquet --output {output} --batch-id {batch_id}"
-        return cli.main([*command.split(), "--arrived-at", f"{NOON}+00:00", *more])
+        command = f"delivery --input {raw}/{batch_id}.parquet --batch-id {batch_id}"
+        options = ["--output", str(output), "--arrived-at", f"{NOON}+00:00", *more]
+        return cli.main(command.split() + options)
 
     assert deliver(2) == 1
     assert deliver(0) == 0
     assert deliver(1, "--connect", f"{__name__}:connect") == 0
     assert column(pq.read_table(output / "remediated"), "order_total") == [1.0, 2.0, 3.0]
     (alert,) = pq.read_table(output / "alerts").to_pylist()
-    assert (alert["batch_id"], alert["alert_kind"], alert["reason"]) == (2, "job_failure", "missing_path")
+    assert alert["batch_id"] == 2
+    assert (alert["alert_kind"], alert["reason"]) == ("job_failure", "missing_path")

@@ -70,10 +70,12 @@ def test_quartile_filter(spark, data_dir, ranked):
 def test_distinct_customers(spark, data_dir, database):
     exact = database.sql(
         """WITH placed AS (
-               SELECT *, row_number() OVER (PARTITION BY feed ORDER BY arrived_at, batch_id) AS place
+               SELECT *,
+                      row_number() OVER (PARTITION BY feed ORDER BY arrived_at, batch_id) AS place
                FROM order_batches)
            SELECT b.batch_id, count(DISTINCT p.batch_id),
-                  count(DISTINCT customer_id) FILTER (p.place = b.place), count(DISTINCT customer_id)
+                  count(DISTINCT customer_id) FILTER (p.place = b.place),
+                  count(DISTINCT customer_id)
            FROM placed b JOIN placed p ON p.feed = b.feed AND b.place - p.place BETWEEN 0 AND 6
            LEFT JOIN landed_orders o ON o.batch_id = p.batch_id
            GROUP BY 1 ORDER BY 1"""

@@ -45,9 +45,9 @@ def battered_output(spark, awkward_dir, tmp_path_factory) -> Path:
 
         return write_then_crash
 
-    writes = [(BatchTable, "replace"), (BatchTable, "put"), (RecordLog, "append"), (KeyedTable, "upsert")]
+    writes = {"replace": BatchTable, "put": BatchTable, "append": RecordLog, "upsert": KeyedTable}
     with pytest.MonkeyPatch.context() as patch:
-        for owner, name in writes:
+        for name, owner in writes.items():
             patch.setattr(owner, name, crashing(getattr(owner, name)))
         while str(output / "incidents") not in crashed_at:
             with pytest.raises(Crash):
@@ -109,7 +109,8 @@ def test_the_audit_notices_tampering(spark, tmp_path):
     tampered = frame(spark, LANDED_ORDERS, [swapped, *rows[3:5], *rows[6:], rows[7]])
     outputs.curated.replace(tampered, handled=tampered)
     audit = quality.publication_audit(spark, str(tmp_path), outputs.root)
-    assert column(audit, "verdict", "batch_id") == ["intact", "altered", "rows_missing", "rows_added"]
+    verdicts = column(audit, "verdict", "batch_id")
+    assert verdicts == ["intact", "altered", "rows_missing", "rows_added"]
 
 
 def test_a_release_stores_every_row_once_however_often_it_runs(spark, awkward_dir, tmp_path):
@@ -134,7 +135,7 @@ def test_a_rerun_logs_nothing_twice(spark, awkward_dir, tmp_path, job, sql):
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)), duckdb_over(awkward_dir).sql(sql))
 
 
-@pytest.mark.parametrize("output", ["", "landed_orders.parquet", "landed_orders.parquet/x/../fixed"])
+@pytest.mark.parametrize("output", ["", "landed_orders.parquet", "landed_orders.parquet/x/../y"])
 def test_an_output_that_overlaps_the_input_is_refused(spark, awkward_dir, output):
     before = files_under(awkward_dir)
     with pytest.raises(ValueError, match="overlaps"):

@@ -60,15 +60,16 @@ def test_metric_bounds_follow_the_week_and_ignore_later_values(spark, tmp_path):
         "huge": {-3: 1e300, -2: -1e300, -1: 1e300, 0: 0.0},
     }
     points = [
-        {"dataset_id": 1, "metric": name, "measured_at": JUNE + timedelta(day), "metric_value": value}
+        {"dataset_id": 1, "metric": name, "measured_at": JUNE + timedelta(day), "metric_value": x}
         for name, values in series.items()
-        for day, value in values.items()
+        for day, x in values.items()
     ]
     write_table(tmp_path, METRIC_HISTORY, [p | {"point_id": n} for n, p in enumerate(points)])
     found = grouped(records(models.learned_metric_bounds(spark, str(tmp_path))), "metric")
 
     for name in ("regular", "broken later"):
-        assert column(found[name], "expected", "measured_at") == pytest.approx([*map(usual, range(7))])
+        expected = column(found[name], "expected", "measured_at")
+        assert expected == pytest.approx([usual(day) for day in range(7)])
     flagged = {name for name, rows in found.items() if any(row["is_anomaly"] for row in rows)}
     assert flagged == {"broken later"}
     assert found["too short"][0]["lower_bound"] is None
@@ -80,15 +81,16 @@ def test_root_causes_match_the_later_labels(spark, samples, size):
     sql = """SELECT avg((predicted_cause = reviewed_cause)::INTEGER), avg(score)
              FROM result JOIN (SELECT DISTINCT * FROM run_diagnoses) USING (response_id)"""
     data_dir = str(samples / size)
-    ((accuracy, confidence),) = beside_labels(models.learned_root_cause(spark, data_dir), data_dir, sql)
+    result = models.learned_root_cause(spark, data_dir)
+    ((accuracy, confidence),) = beside_labels(result, data_dir, sql)
     assert accuracy >= 0.7
     assert confidence == pytest.approx(accuracy, abs=0.1)
 
 
 def test_root_causes_ignore_case_and_need_labels(spark):
     # Made-up replies.
-    examples = [("sent twice", "duplicates"), ("blank cells", "missing_values"), (None, "duplicates")]
-    labelled = rows_of(spark, "diagnosis string, reviewed_cause string", examples)
+    examples = {"sent twice": "duplicates", "blank cells": "missing_values", None: "duplicates"}
+    labelled = rows_of(spark, "diagnosis string, reviewed_cause string", examples.items())
     texts = ["Blank CELLS", "blank cells", "filler " * 9000 + "twice", None]
     replies = rows_of(spark, "row_id int, diagnosis string", enumerate(texts))
 
@@ -100,8 +102,8 @@ def test_root_causes_ignore_case_and_need_labels(spark):
 
 def test_success_chances_rank_and_match_the_later_outcomes(spark, larger_sample_dir):
     sql = f"""SELECT outcome, list(success_chance ORDER BY success_chance)
-              FROM result JOIN ({history_sql.INCIDENT_STORE_UPSERT}) USING (incident_id, incident_at)
-              GROUP BY 1"""
+              FROM result JOIN ({history_sql.INCIDENT_STORE_UPSERT})
+              USING (incident_id, incident_at) GROUP BY 1"""
     result = models.learned_fix_success(spark, larger_sample_dir)
     chances = dict(beside_labels(result, larger_sample_dir, sql))
     won, lost = chances["SUCCESS"], chances["FAILED"]
@@ -110,7 +112,7 @@ def test_success_chances_rank_and_match_the_later_outcomes(spark, larger_sample_
     assert mean(won + lost) == pytest.approx(len(won) / len(won + lost), abs=0.05)
 
 
-@pytest.mark.parametrize(("outcomes", "chance"), [([], None), (["FAILED"], 0.0), (["SUCCESS"], 1.0)])
+@pytest.mark.parametrize(("outcomes", "chance"), [([], None), (["FAILED"], 0), (["SUCCESS"], 1)])
 def test_success_chances_from_a_one_sided_history(spark, outcomes, chance):
     history = frame(spark, INCIDENT_WRITES, [{"outcome": outcome} for outcome in outcomes])
     attempt = frame(spark, INCIDENT_WRITES, [{"write_id": 1, "confidence_score": NAN}])
@@ -129,7 +131,7 @@ def test_wordings_of_one_fault_cluster_together_without_sharing_a_word(spark):
             "incident_id": fix_type,
             "incident_at": hours(random.uniform(0, 500)),
             "outcome": "SUCCESS",
-            "root_cause": f"{random.choice(wordings)} at the {random.choice(['kiosk', 'web shop'])}",
+            "root_cause": f"{random.choice(wordings)} at the {random.choice(['kiosk', 'depot'])}",
             "fix_type": random.choice([fix_type, None]),
             "write_id": place,
         }
@@ -149,7 +151,8 @@ def test_unusual_batches_score_high_and_name_their_oddest_feature(spark, tmp_pat
         return [scale * random.lognormvariate(3, 0.5) for _ in range(count + random.randrange(9))]
 
     later = [totals(), totals(scale=100), totals(40), totals(100) + [None] * 100, totals()]
-    rows = [orders(n, order_total=own) for n, own in enumerate([totals() for _ in range(14)] + later)]
+    earlier = [totals() for _ in range(14)]
+    rows = [orders(n, order_total=own) for n, own in enumerate(earlier + later)]
     listed = [batch(n, arrived_at=JUNE + timedelta(n + 1)) for n in range(19)]
     listed[-1]["feed"] = "without history"
     write_table(tmp_path, LANDED_ORDERS, [row for own in rows for row in own])

@@ -84,7 +84,8 @@ def test_summary_documents_list_the_breaches_in_rule_order(spark, awkward_dir):
         own = [by_rule[row["batch_id"], rule.name][0] for rule in rules.ORDER_RULES]
         breached = [outcome for outcome in own if outcome["outcome"] != "Passed"]
         document = json.loads(row["summary_json"])
-        assert row["failing_rules"] == ",".join(f"{o['rule_name']}:{o['outcome']}" for o in breached)
+        labels = [f"{outcome['rule_name']}:{outcome['outcome']}" for outcome in breached]
+        assert row["failing_rules"] == ",".join(labels)
         assert row["detail_count"] == 7 - document["passed_rules"] == len(breached)
         for detail, outcome in zip(document["anomaly_details"], breached, strict=True):
             written = detail["actual_value"] and float(detail["actual_value"])

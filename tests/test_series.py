@@ -31,7 +31,8 @@ def steps(spark):
 
 
 def test_running_totals(steps):
-    totals = grouped(records(series.with_running_totals(steps, ["name"], ["place"], ["amount"])), "name")
+    result = series.with_running_totals(steps, ["name"], ["place"], ["amount"])
+    totals = grouped(records(result), "name")
     for name, length in LENGTHS.items():
         expected = list(accumulate(place * place for place in range(length)))
         assert column(totals[name], "amount_so_far", "place") == expected
@@ -39,7 +40,8 @@ def test_running_totals(steps):
 
 
 def test_last_known_value_carries_across_slices_without_one(steps):
-    known = grouped(records(series.with_last_known(steps, ["name"], ["place"], "rare", "last")), "name")
+    result = series.with_last_known(steps, ["name"], ["place"], "rare", "last")
+    known = grouped(records(result), "name")
     assert column(known[None], "last", "place") == [None] * 2 + [2] * 38 + [40] * 50
     assert column(known["short"], "last", "place") == [None, None, 2, 2]
 
@@ -79,8 +81,9 @@ def walked(values: list[float]) -> list[dict]:
         center = mean(baseline) if len(baseline) >= 3 else None
         is_anomaly = center is not None and abs(value - center) > 3 * pstdev(baseline) * (1 + 1e-9)
         in_a_row = in_a_row + 1 if is_anomaly else 0
-        verdicts.append({"baseline_mean": center, "is_anomaly": is_anomaly, "new_level": in_a_row == 3})
-        if in_a_row == 3:
+        new_level = in_a_row == 3
+        verdicts.append({"baseline_mean": center, "is_anomaly": is_anomaly, "new_level": new_level})
+        if new_level:
             baseline, in_a_row = values[place - 2 : place + 1], 0
         elif not is_anomaly:
             baseline = [*baseline, value][-7:]

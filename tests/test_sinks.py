@@ -54,6 +54,13 @@ def test_a_log_keeps_the_first_record_of_each_key(spark, tmp_path):
     assert cells(log.read(CELLS)) == [(1, "a"), (2, "b")]
 
 
+def test_what_a_killed_writer_left_behind_never_reaches_a_log(spark, tmp_path):
+    rows, log = rows_of(spark, CELLS, [(1, "a")]), RecordLog(spark, str(tmp_path), "batch_id")
+    rows.write.parquet(str(tmp_path / "_temporary" / "0" / "task_202506100000_0001_m_000000"))
+    log.append(rows)
+    assert cells(log.read(CELLS)) == [(1, "a")]
+
+
 def test_upserts_replace_whole_rows_and_leave_few_folders_to_read(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), latest_wins(["batch_id"]))
     for load in ([(1, "a"), (2, "b")], [(3, "c")], [(2, "d")], [], [(3, None)]):

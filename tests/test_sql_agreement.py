@@ -19,11 +19,11 @@ from batchward.queries import (
 from tests.support import LARGE_INPUT_LIMITS, assert_same_rows, duckdb_over, records
 
 JOBS = jobs()
-SQL_MODULES = (quality_sql, repairs_sql, profiles_sql, runs_sql, history_sql, models_sql, streams_sql)
+MODULES = (quality_sql, repairs_sql, profiles_sql, runs_sql, history_sql, models_sql, streams_sql)
 STATEMENTS = {
     name: getattr(module, name.upper())
     for name in JOBS
-    for module in SQL_MODULES
+    for module in MODULES
     if hasattr(module, name.upper())
 }
 
@@ -71,8 +71,9 @@ def results(request, spark, data_dirs) -> Iterator[dict[tuple, Future]]:
             return records(JOBS[name](session, data_dirs[tables]))
 
     tests = [test for test in request.session.items if test.module is request.module]
+    selected = [test.callspec.params["case"] for test in tests]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in (test.callspec.params["case"] for test in tests)}
+    yield {case: pool.submit(run, *case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 

@@ -26,13 +26,14 @@ CRASHES = [
 
 
 @pytest.mark.parametrize(("name", "owner", "write"), CRASHES, ids=[name for name, *_ in CRASHES])
-def test_a_crash_in_the_middle_piece_changes_nothing(spark, awkward_dir, tmp_path, name, owner, write):
+def test_a_crash_midway_changes_nothing(spark, awkward_dir, tmp_path, name, owner, write):
     stream, landing = STREAMS[name], tmp_path / "landing"
+    backward = name not in NEED_ARRIVAL_ORDER
 
     def start_after_landing(piece: int):
         for table in stream.followed:
             rows = stored(table, awkward_dir)
-            rows.sort(key=lambda row: row[table.arrival_order], reverse=name not in NEED_ARRIVAL_ORDER)
+            rows.sort(key=lambda row: row[table.arrival_order], reverse=backward)
             land(landing, table, rows[len(rows) * piece // 3 : len(rows) * (piece + 1) // 3])
         job = stream.job(awkward_dir, str(landing), Outputs(spark, tmp_path / "output"))
         job.drain()

@@ -101,7 +101,8 @@ def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.name == "connect":
             options.add_argument(flag, required=True, type=pkgutil.resolve_name, help=_MODEL_HELP)
         else:
-            options.add_argument(flag, type=type(default), default=default, help=f"({default})")
+            kind = int if parameter.annotation in (int, int | None) else str
+            options.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:

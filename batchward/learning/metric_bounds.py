@@ -92,6 +92,7 @@ def _fit(training: DataFrame, is_used: Column, is_seasonal: Column) -> DataFrame
     seasons = (
         training.select(
             "_series",
+            "metric_value",
             "reviewed_anomaly",
             F.when(is_seasonal, F.col("_weekday")).otherwise(_EVERY_DAY).alias("season"),
             F.when(is_used, F.col("metric_value")).alias("value"),
@@ -104,8 +105,8 @@ def _fit(training: DataFrame, is_used: Column, is_seasonal: Column) -> DataFrame
             count.alias("fitted"),
             numeric.mean(value).alias("mean"),
             F.avg(day).alias("mean_day"),
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
+            F.min("metric_value").alias("least"),
+            F.max("metric_value").alias("greatest"),
             (F.var_pop(day) * count).alias("day_squares"),
             (F.covar_pop(day, value) * count).alias("products"),
             (F.var_pop(value) * count).alias("squares"),

@@ -28,12 +28,14 @@ class QualityJob:
     A batch's record in ``outputs.checks`` holds its metrics and is written last. It is therefore
     the proof that the batch's output is complete, and the row-count history of later batches.
     With ``hold_failed``, a batch that is not published is copied to quarantine at once.
+    ``start_no`` is stored with each record; by default it counts the starts that had work to do.
     """
 
     outputs: Outputs
     rules: Sequence[Rule] = ORDER_RULES
     analyzers: Callable[[], Iterable[Metric]] = order_analyzers
     hold_failed: bool = False
+    start_no: int | None = None
 
     def check(self, rows: DataFrame, batches: DataFrame) -> None:
         """Check ``batches``, replacing whatever an earlier start wrote for them."""
@@ -52,7 +54,7 @@ class QualityJob:
             self.outputs.quarantined.replace(failing, assessed)
 
         records = measure(published, assessed, [row_count("curated_rows")])
-        checks.upsert(records.withColumn("start_no", F.lit(starts + 1)))
+        checks.upsert(records.withColumn("start_no", F.lit(self.start_no or starts + 1)))
 
     def check_new(self, rows: DataFrame, batches: DataFrame) -> None:
         """Check those of ``batches`` that no earlier start completed, reading only their rows."""

@@ -35,16 +35,21 @@ def orders_quality_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def orders_quality_update(
-    spark: SparkSession, data_dir: str, output: str | None = None, before: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    before: str | None = None,
+    start_no: int | None = None,
 ) -> DataFrame:
     """One scheduled start of the quality job: check only the batches that are new to ``output``.
 
     With ``before``, batches that arrived at or after that time are left for a later start.
+    ``start_no`` is the scheduler's number for this start, which is stored with each batch.
     """
     orders, batches = read_orders_and_batches(spark, data_dir)
     if before is not None:
         batches = batches.where(F.col("arrived_at") < instant(before))
-    job = QualityJob(Outputs.for_input(spark, data_dir, output))
+    job = QualityJob(Outputs.for_input(spark, data_dir, output), start_no=start_no)
     job.check_new(orders, batches)
     return job.results(batches).select(
         "batch_id", "start_no", "row_count", "failed_rules", "anomalies_detected", "curated_rows"
@@ -59,9 +64,9 @@ def orders_quality_incremental(
     The result shows which start handled each batch; the outcomes are those of a single run.
     """
     output = Outputs.for_input(spark, data_dir, output).root
-    orders_quality_update(spark, data_dir, output, before=first_start)
-    orders_quality_update(spark, data_dir, output)
-    return orders_quality_update(spark, data_dir, output)
+    orders_quality_update(spark, data_dir, output, before=first_start, start_no=1)
+    orders_quality_update(spark, data_dir, output, start_no=2)
+    return orders_quality_update(spark, data_dir, output, start_no=3)
 
 
 def rule_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

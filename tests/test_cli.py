@@ -41,6 +41,12 @@ def test_run_passes_options_and_stores_the_result(awkward_dir, tmp_path):
     assert any(pq.read_table(result)["corrected"].to_pylist())
 
 
+def test_a_scheduled_start_with_nothing_due_writes_nothing(awkward_dir, tmp_path):
+    command = f"run orders_quality_update --data {awkward_dir} --output {tmp_path}"
+    assert cli.main([*command.split(), "--before", "2025-01-01", "--start-no", "4"]) == 0
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_follow_resumes_where_it_stopped(tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "output"
     for batch_id, totals in enumerate([[1.0, -1.0], [None, 2e6]]):

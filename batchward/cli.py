@@ -73,6 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--feed", default="orders", help="the sender, for the row-count history")
     delivery.add_argument("--arrived-at", type=_utc_time, help="ISO time; by default, now")
     delivery.add_argument("--connect", type=pkgutil.resolve_name, help=_MODEL_HELP)
+    delivery.add_argument("--read-through", action="store_true", help="look for damaged pages too")
     return parser
 
 
@@ -138,7 +139,7 @@ def _delivery(spark: SparkSession, arguments: argparse.Namespace) -> int:
         diagnose = stored_replies(files.no_rows(spark, BATCH_DIAGNOSES.schema))
 
     batches = spark.createDataFrame([batch], _DELIVERY_SCHEMA)
-    flow = OrdersRun.on_deliveries(batches, diagnose, QualityJob(outputs))
+    flow = OrdersRun.on_deliveries(batches, diagnose, QualityJob(outputs), arguments.read_through)
     flow.run()
     report = flow.report().first()
     print("\n".join(f"{name}: {value}" for name, value in report.asDict().items()))

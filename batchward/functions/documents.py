@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OPENS_AS_OBJECT = r"\A[ \t\r\n]*\{"
 _FIRST_TO_LAST_BRACE = r"(?s)\A[^{]*+(\{.*\})"
 _STRING_OR_SPACE = r'("(?:[^"\\]++|\\.)*+")|[ \t\r\n]+'
 
@@ -18,8 +17,13 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` as a variant column that is null unless the text is exactly one JSON object.
+def members(*keys: str) -> str:
+    """The shape of a JSON object of which ``keys`` are wanted, each keeping its JSON type."""
+    return f"struct<{', '.join(f'{key}: variant' for key in keys)}>"
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, shape: str) -> DataFrame:
+    """Add ``text`` as a struct of this ``shape``; it is null unless the text is one JSON object.
 
     The last of a repeated key wins; Spark has only a session option for that, which this sets.
 
@@ -31,15 +35,13 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    document = F.when(
-        is_whole & text.rlike(_OPENS_AS_OBJECT), F.try_variant_get(name, "$[0]", "variant")
-    )
+    document = F.when(is_whole, F.try_variant_get(name, "$[0]", shape))
     return with_computed_once(with_computed_once(rows, name, sealed), name, document)
 
 
-def field(document: Column, key: str) -> Column:
-    """A top-level field as a variant; null if it is absent or ``document`` is no object."""
-    return F.try_variant_get(document, f"$.{key}", "variant")
+def field(value: Column, key: str) -> Column:
+    """A member of a JSON object; null if it is absent or ``value`` is no object."""
+    return F.try_variant_get(value, f"$.{key}", "variant")
 
 
 def as_string(value: Column) -> Column:

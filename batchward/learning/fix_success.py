@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from batchward.operators.diagnoses import MIN_AUTO_FIX_CONFIDENCE
 from batchward.operators.routing import SUCCESS
 from batchward.workspace import checkpointed
 
-_HASHED_TRAITS = 1 << 15
+# Bounds the model's size; rarer traits than these get no weight of their own.
+_MAX_TRAITS = 1 << 15
 # The penalty on the weights is worth this many attempts, so it fades as the history grows.
 _PRIOR_STRENGTH = 10.0
 
@@ -37,8 +38,8 @@ def predict_success(history: DataFrame, attempts: DataFrame) -> DataFrame:
         return attempts.withColumn("success_chance", F.lit(certain).cast("double"))
 
     stages = [
-        HashingTF(inputCol="_traits", outputCol="_hashed", numFeatures=_HASHED_TRAITS),
-        VectorAssembler(inputCols=["_hashed", "_confidence"], outputCol="features"),
+        CountVectorizer(inputCol="_traits", outputCol="_flags", vocabSize=_MAX_TRAITS),
+        VectorAssembler(inputCols=["_flags", "_confidence"], outputCol="features"),
         LogisticRegression(
             weightCol="weight",
             regParam=_PRIOR_STRENGTH / count,

@@ -71,17 +71,18 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     text, reply = F.col("diagnosis"), F.col("_reply")
     parsed = reply.isNotNull()
 
-    severity = _standard_form(F.lower(as_string(field(reply, "severity"))), SEVERITY_SPELLINGS)
-    action_text = F.translate(F.lower(as_string(field(reply, "recommended_action"))), " ", "_")
+    severity = _standard_form(F.lower(as_string(reply.severity)), SEVERITY_SPELLINGS)
+    action_text = F.translate(F.lower(as_string(reply.recommended_action)), " ", "_")
     action = _standard_form(action_text, ACTION_SPELLINGS)
-    score = field(reply, "confidence_score")
+    score = reply.confidence_score
     score_in_text = F.when(as_string(score).rlike(PLAIN_DECIMAL), score.try_cast("double"))
     confidence = F.coalesce(as_number(score), score_in_text, F.lit(DEFAULT_CONFIDENCE))
-    cause = F.coalesce(as_string(field(reply, "root_cause")), F.lit(DEFAULT_CAUSE))
+    cause = F.coalesce(as_string(reply.root_cause), F.lit(DEFAULT_CAUSE))
 
+    shape = documents.members(*DIAGNOSIS_FIELDS, "fix_instructions")
     spanned = replies.withColumn("_span", documents.brace_span(text))
     return (
-        documents.with_json_object(spanned, "_reply", F.col("_span"))
+        documents.with_json_object(spanned, "_reply", F.col("_span"), shape)
         .withColumn("_prose", F.when(~parsed, F.lower(text)))
         .select(
             *[name for name in replies.columns if name != "diagnosis"],
@@ -91,7 +92,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
             F.coalesce(severity, F.lit(DEFAULT_SEVERITY)).alias("severity"),
             F.coalesce(action, F.lit(DEFAULT_ACTION)).alias("recommended_action"),
             F.when(parsed, confidence).otherwise(UNPARSED_CONFIDENCE).alias("confidence_score"),
-            _typed_fix(field(reply, "fix_instructions")).alias("fix"),
+            _typed_fix(reply.fix_instructions).alias("fix"),
             severity.isNotNull().alias("severity_stated"),
             action.isNotNull().alias("action_stated"),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.functions import documents
-from batchward.functions.documents import as_integer, as_string, field
+from batchward.functions.documents import as_integer, as_string, members
 from batchward.functions.text import first_label
 from batchward.operators.rules import ANOMALY, FAILED, SUMMARY_COUNTS, SUMMARY_FIELDS
 
@@ -33,15 +33,16 @@ def gate(has_summary: Column) -> Column:
 
 
 def read_summaries(runs: DataFrame) -> DataFrame:
-    """Add each run's parsed ``summary``, its four counts, its ``gate`` and ``consistent``.
+    """Add the four counts of each run's summary, its ``gate`` and whether it is ``consistent``.
 
     A count is null unless ``summary_json`` is one valid object that has it as an integer, so a
     damaged document is marked and never stops the job.
     """
     total, *parts = (F.col(name).cast("decimal(20,0)") for name in SUMMARY_COUNTS)
     return (
-        documents.with_json_object(runs, "summary", F.col("summary_json"))
-        .withColumns({name: as_integer(field(F.col("summary"), name)) for name in SUMMARY_COUNTS})
+        documents.with_json_object(runs, "_counts", F.col("summary_json"), members(*SUMMARY_COUNTS))
+        .withColumns({name: as_integer(F.col("_counts")[name]) for name in SUMMARY_COUNTS})
+        .drop("_counts")
         .withColumn("gate", gate(F.col("summary_json").isNotNull()))
         .withColumn("consistent", (sum(parts) == total).eqNullSafe(True))
     )
@@ -79,16 +80,17 @@ def with_breaches(runs: DataFrame) -> DataFrame:
     def entry(element: Column, place: Column) -> Column:
         return F.struct(
             (place + 1).alias("entry_no"),
-            as_string(field(element, "rule")).alias("rule_name"),
-            as_string(field(element, "outcome")).alias("outcome"),
-            as_string(field(element, "actual_value")).alias("actual_value"),
+            as_string(element.rule).alias("rule_name"),
+            as_string(element.outcome).alias("outcome"),
+            as_string(element.actual_value).alias("actual_value"),
         )
 
     def is_breach(entry: Column) -> Column:
         return entry.rule_name.isNotNull() & entry.outcome.isin(FAILED, ANOMALY)
 
-    details = documents.as_array(field(F.col("_summary"), "anomaly_details"))
-    parsed = documents.with_json_object(runs, "_summary", F.col("summary_json"))
+    shape = f"struct<anomaly_details: array<{members('rule', 'outcome', 'actual_value')}>>"
+    parsed = documents.with_json_object(runs, "_summary", F.col("summary_json"), shape)
+    details = F.col("_summary.anomaly_details")
     breaches = F.coalesce(F.filter(F.transform(details, entry), is_breach), F.array())
     return documents.with_computed_once(parsed, "breaches", breaches).drop("_summary")
 

@@ -79,11 +79,11 @@ class OrdersRun:
 
     @classmethod
     def on_deliveries(
-        cls, batches: DataFrame, diagnose: Diagnose, quality: QualityJob
+        cls, batches: DataFrame, diagnose: Diagnose, quality: QualityJob, read_through: bool = False
     ) -> "OrdersRun":
         """The flow for ``batches`` whose rows lie, as delivered, at their ``location``."""
         schema = StructType.fromDDL(LANDED_ORDERS.schema)
-        rows, report = read_deliveries(batches, schema, REQUIRED_ORDER_COLUMNS)
+        rows, report = read_deliveries(batches, schema, REQUIRED_ORDER_COLUMNS, read_through)
         error = F.concat_ws(": ", "status", F.coalesce("missing_columns", "mistyped_columns"))
         failed = report.where(F.col("status") != OK)
         unreadable = failed.select("batch_id", error.alias("input_error"))
@@ -155,7 +155,7 @@ class OrdersRun:
 
     def _stages(self, batches: DataFrame) -> Iterator[str]:
         """Carry out the stages one by one, naming each when it is done."""
-        self._check(batches)
+        self.quality.check_new(self.rows, self._readable(batches))
         yield "check"
         self._route(batches)
         yield "route"
@@ -170,14 +170,14 @@ class OrdersRun:
         self.outputs.incidents.upsert(items)
         yield "log"
 
-    def _check(self, batches: DataFrame) -> None:
-        if self.unreadable is not None:
-            batches = batches.join(self.unreadable, "batch_id", "left_anti")
-        self.quality.check_new(self.rows, batches)
+    def _readable(self, batches: DataFrame) -> DataFrame:
+        if self.unreadable is None:
+            return batches
+        return batches.join(self.unreadable, "batch_id", "left_anti")
 
     def _route(self, batches: DataFrame) -> None:
         """A route is stored before it is acted on, so a reply that comes later cannot change it."""
-        written = self.outputs.summaries.read(SUMMARY_SCHEMA, batches)
+        written = self.outputs.summaries.read(SUMMARY_SCHEMA, self._readable(batches))
         summarized = batches.join(written, "batch_id", "left")
         routed = routing.route_batches(summarized, self.diagnose(summarized), self.rows.schema)
         if self.unreadable is not None:

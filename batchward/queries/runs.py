@@ -101,7 +101,8 @@ def quarantine_manifests(
     """Write a JSON manifest for each quarantined run, and count the runs that share its address."""
     path = Outputs.for_input(spark, data_dir, output).path("run_manifests")
     log = RecordLog(spark, path, "run_id", file_format="json")
-    held = quarantine.manifests(_routed(spark, data_dir), "started_at", F.col("summary"))
+    summary = F.try_parse_json("summary_json")
+    held = quarantine.manifests(_routed(spark, data_dir), "started_at", summary)
     manifests = held.select("run_id", "manifest_path", *quarantine.MANIFEST_FIELDS)
     log.append(manifests)
     return quarantine.with_sharing_runs(log.read(manifests.schema)).select(

@@ -13,7 +13,7 @@ MAX_VALUES_IN_MEMORY = "spark.batchward.maxValuesInMemory"
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which the library broadcasts a join side."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
 def max_filter_ids(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from batchward import settings
 from batchward.operators.joins import rows_of_batches, short_id_list
 from batchward.sources import files
 from batchward.workspace import checkpointed
@@ -14,6 +15,8 @@ _MARKER = "_BATCH_TABLE"
 _FILES_PER_TASK = 4
 # Up to here a write takes less time than creating its files does.
 _FEW_ROWS = 500_000
+# Spark sorts a task's rows by batch only once it would have to keep more files open than this.
+_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 
 
 @dataclass(frozen=True)
@@ -86,12 +89,9 @@ class BatchTable:
         return named.join(batches, "batch_id", "left_semi")
 
     def _write(self, rows: DataFrame) -> None:
-        (
-            rows.write.format(self.file_format)
-            .options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-            .partitionBy("batch_id")
-            .save(self.path, mode="overwrite")
-        )
+        writer = rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+        with settings.overridden(rows.sparkSession, _WRITE_WITHOUT_SORTING):
+            writer.save(self.path, self.file_format, "overwrite", partitionBy="batch_id")
 
     def _write_empty_batches(self, batches: DataFrame, like: DataFrame) -> None:
         nothing = like.drop("batch_id").where("false")

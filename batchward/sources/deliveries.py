@@ -46,18 +46,23 @@ class Deliveries(NamedTuple):
     report: DataFrame
 
 
-def read_deliveries(listed: DataFrame, schema: StructType, required: Sequence[str]) -> Deliveries:
+def read_deliveries(
+    listed: DataFrame, schema: StructType, required: Sequence[str], read_through: bool = False
+) -> Deliveries:
     """Read the absolute ``location``, a folder or a single file, of each ``batch_id`` listed.
 
     The report's ``status`` is ``missing_path`` where there is no data file, ``unreadable`` if one
     is not Parquet, ``bad_schema`` if one lacks a ``required`` column (``missing_columns``) or has
     a column of ``schema`` in another type (``mistyped_columns``), and else ``ok``.
     A delivery that comes without ``row_id`` is numbered by file name and place in the file.
+
+    Damage behind a sound footer fails the job that meets it, unless ``read_through`` is set: then
+    every file is decoded once beforehand, and such a delivery is ``unreadable`` too.
     """
     spark = listed.sparkSession
     listed = listed.select("batch_id", "location")
     schema = StructType([column for column in schema if column.name != "batch_id"])
-    footers = checkpointed(_footers(listed))
+    footers = checkpointed(_footers(listed, read_through))
     report = checkpointed(_findings(listed, footers, schema, required))
 
     sound_files = footers.join(report.where(F.col("status") == OK), "batch_id", "left_semi")
@@ -112,10 +117,10 @@ def _file_owners(footers: DataFrame) -> DataFrame:
     )
 
 
-def _footers(listed: DataFrame) -> DataFrame:
+def _footers(listed: DataFrame, read_through: bool) -> DataFrame:
     """Every data ``file`` of each batch with its column ``types``, or null if it is damaged."""
     tasks = listed.sparkSession.sparkContext.defaultParallelism
-    list_files, read_footers = _file_system_tasks()
+    list_files, read_footers = _file_system_tasks(read_through)
     return (
         listed.repartition(tasks, "batch_id")
         .mapInPandas(list_files, _LISTING)
@@ -149,7 +154,7 @@ def _findings(
     )
 
 
-def _file_system_tasks():
+def _file_system_tasks(read_through: bool):
     """The two task functions. They are closures, so executors need no copy of this package."""
 
     def locate(address: str) -> tuple[fs.FileSystem, str]:
@@ -176,7 +181,10 @@ def _file_system_tasks():
     def column_types(file: str) -> dict[str, str] | None:
         try:
             system, path = locate(file)
-            footer = pq.read_metadata(path, filesystem=system).schema.to_arrow_schema()
+            with pq.ParquetFile(path, filesystem=system) as parquet:
+                if read_through:
+                    parquet.scan_contents()
+                footer = parquet.schema.to_arrow_schema()
             return {c.name: from_arrow_type(c.type, True).simpleString() for c in footer}
         except (OSError, pa.ArrowException, PySparkTypeError):
             return None

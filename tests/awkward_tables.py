@@ -133,6 +133,7 @@ REPLIES = [
     '{"confidence_score": NaN}',
     "} backwards {",
     "{}",
+    '{"Severity": "high", "ROOT_CAUSE": "keys in another case"}',
     "   ",
     None,
 ]
@@ -156,6 +157,8 @@ SUMMARIES = [
     ' {"rule": "b", "outcome": "failed"}]}',
     summary(7, 1, rules=["min(a)"])[:-9],
     summary(7, 1) + " trailing",
+    summary(7, 1).upper(),
+    "null",
     f"[{summary(7, 1)}]",
     "",
     None,

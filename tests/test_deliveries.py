@@ -13,6 +13,13 @@ SOUND = pa.Table.from_pylist(orders(5, order_id=[1, 2, 3])).drop_columns("batch_
 BARE = SOUND.select(REQUIRED_ORDER_COLUMNS)
 AS_TEXT = BARE.set_column(2, "order_total", BARE["order_total"].cast(pa.string()))
 
+
+def with_damaged_pages(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    pq.write_table(table, sink)
+    return b"PAR1" + b"\xff" * 100 + sink.getvalue().to_pybytes()[104:]
+
+
 # The bytes stand for damaged files and are made up for the test.
 FILES = {
     "plain/a.parquet": SOUND,
@@ -26,6 +33,7 @@ FILES = {
     "mistyped/a.parquet": AS_TEXT,
     "damaged/a.parquet": SOUND,
     "damaged/b.parquet": b"PAR1 cut off",
+    "sound footer.parquet": with_damaged_pages(SOUND),
     "only markers/_SUCCESS": b"",
 }
 
@@ -38,9 +46,11 @@ EXPECTED = {
     "one file lacks": ("bad_schema", "order_id,order_date", None, 0),
     "mistyped": ("bad_schema", None, "order_total", 0),
     "damaged": ("unreadable", None, None, 0),
+    "sound footer.parquet": ("unreadable", None, None, 0),
     "only markers": ("missing_path", None, None, 0),
     "absent": ("missing_path", None, None, 0),
     "./plain": ("ok", None, None, 3),
+    "plain/a.parquet": ("ok", None, None, 3),
 }
 
 
@@ -55,7 +65,8 @@ def deliveries(spark, tmp_path_factory):
             pq.write_table(content, root / name)
     locations = enumerate(f"{root}/{name}" for name in EXPECTED)
     listed = rows_of(spark, "batch_id bigint, location string", locations)
-    return read_deliveries(listed, StructType.fromDDL(LANDED_ORDERS.schema), REQUIRED_ORDER_COLUMNS)
+    schema = StructType.fromDDL(LANDED_ORDERS.schema)
+    return read_deliveries(listed, schema, REQUIRED_ORDER_COLUMNS, read_through=True)
 
 
 def test_a_bad_delivery_is_reported_and_stops_no_other(deliveries):

@@ -119,8 +119,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a streaming job on the files that have landed since its last start."""
-    data_dir = arguments.data or arguments.landing
-    outputs = Outputs.for_input(spark, data_dir, arguments.output)
+    data_dir, outputs = arguments.data or arguments.landing, Outputs(spark, arguments.output)
     job = STREAMS[arguments.stream].job(data_dir, arguments.landing, outputs, arguments.max_bytes)
     job.start(arguments.every).awaitTermination()
     return 0

@@ -1,4 +1,4 @@
-"""Rows that share a key. All grouping is by partial aggregation, so a hot key stays spread out."""
+"""Rows that share a key. However many they are, they are never gathered in one task."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward import settings
-from batchward.operators.joins import broadcast_if_small, fits_broadcast, lookup_table
+from batchward.operators.joins import fits_broadcast, join_batches, lookup_table, rows_of_batches
 from batchward.workspace import checkpointed, checkpointed_with_total
 
 # Lanes are assigned to tasks by hash, so several small ones balance better than one large one.
@@ -36,12 +36,12 @@ def mark_copies(
     among them, or the greatest with ``keep_last``. An ``exempt`` row equals no other.
 
     Only keys are shuffled to find the repeated ones. If these are few, they are broadcast and the
-    wide rows stay where they are; otherwise the rows are shuffled once, batch by batch.
+    wide rows stay where they are; otherwise the batches that have repeats are shuffled once.
     """
-    parts = [F.col("batch_id"), *keys]
+    parts = [key.alias(f"part_{place}") for place, key in enumerate(keys)]
     if exempt is not None:
-        parts.append(F.when(exempt, F.col("row_id")))
-    keyed = rows.withColumn("_key", F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)]))
+        parts.append(F.when(exempt, F.col("row_id")).alias("exempt_row_id"))
+    keyed = rows.withColumn("_key", F.struct("batch_id", *parts))
 
     repeated = checkpointed(
         keyed.groupBy("_key")
@@ -65,27 +65,30 @@ def _copy_tallies() -> dict[str, Column]:
 
 
 def _tally_in_lanes(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Tally each key in a window, after dealing every batch over lanes of bounded size.
+    """Tally each key in a window, after dealing its batch over lanes of bounded size.
 
-    A hot key takes its tallies from ``repeated`` instead, so its rows may go to any lane. A lane
-    holds one batch only, so the result can be written by batch without another shuffle.
+    A hot key takes its tallies from ``repeated`` instead, so its rows may go to any lane, and a
+    batch without other repeats is not shuffled at all. A lane holds one batch only, so the result
+    can be written by batch without another shuffle.
     """
-    spark = keyed.sparkSession
     sizes, total = checkpointed_with_total(keyed.groupBy("batch_id").count(), F.sum("count"))
-    lane_rows = settings.task_share(spark, total // _LANES_PER_TASK)
-    lanes = sizes.select("batch_id", F.ceil(F.col("count") / lane_rows).alias("_lanes"))
-
+    lane_rows = settings.task_share(keyed.sparkSession, total // _LANES_PER_TASK)
     is_hot = F.col("copies") > lane_rows
+    with_repeats = repeated.where(~is_hot).select("_key.batch_id").distinct()
+    lane_count = F.ceil(F.col("count") / lane_rows).alias("_lanes")
+    lanes = checkpointed(sizes.join(with_repeats, "batch_id").select("batch_id", lane_count))
+
+    rows = keyed.join(lookup_table(repeated.where(is_hot)), "_key", "left")
     same_key = Window.partitionBy("batch_id", "_lane", "_key", "_apart")
-    tallies = {name: F.coalesce(name, t.over(same_key)) for name, t in _copy_tallies().items()}
-    return (
-        keyed.join(broadcast_if_small(lanes), "batch_id")
-        .join(lookup_table(repeated.where(is_hot)), "_key", "left")
+    shuffled = (
+        join_batches(rows, lanes)
         .withColumn("_apart", F.when(is_hot, F.col("row_id")))
         .withColumn("_lane", F.pmod(F.xxhash64("_key", "_apart"), F.col("_lanes")))
         .repartition("batch_id", "_lane")
-        .withColumns(tallies)
+        .withColumns({n: F.coalesce(n, t.over(same_key)) for n, t in _copy_tallies().items()})
     )
+    in_place = rows_of_batches(rows, sizes.join(lanes, "batch_id", "left_anti"))
+    return in_place.unionByName(shuffled.select(rows.columns))
 
 
 def is_kept_copy() -> Column:

@@ -1,6 +1,7 @@
 """Several repairs on the same rows: one after another, or side by side as a preview."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from batchward.operators.repairs import (
     RemoveNegatives,
     Repair,
 )
+from batchward.workspace import checkpointed
 
 # Copies go first so that they do not weigh on the mean; signs are put right before it is taken.
 STANDARD_CHAIN = {
@@ -46,13 +48,16 @@ def apply_chain(rows: DataFrame, steps: Mapping[str, Repair], column: str) -> Da
 def audit_chain(rows: DataFrame, steps: Mapping[str, Repair], column: str) -> DataFrame:
     """One row for each time that a step drops a row or changes its ``column``.
 
-    A dropped duplicate names the row that was kept in its place.
+    A dropped duplicate names the row that was kept in its place. Pass only the columns that the
+    steps need, since the rows are stored after a deduplication for all later steps to read.
     """
     entries = []
     for name, repair in steps.items():
-        effect = repair.effect(rows)
+        effect, kept_instead = repair.effect(rows), F.lit(None)
+        if isinstance(repair, Deduplicate):
+            effect = replace(effect, rows=checkpointed(effect.rows))
+            kept_instead = F.col("kept_row_id")
         dropped = effect.drops()
-        kept_instead = F.col("kept_row_id") if isinstance(repair, Deduplicate) else F.lit(None)
         entries.append(
             effect.rows.where(dropped | effect.changes(column)).select(
                 "row_id",

@@ -201,7 +201,7 @@ def repair_chain(spark: SparkSession, data_dir: str, output: str | None = None)
 def repair_change_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record each row that the four-step cleaning drops or alters, so that it can be undone."""
     table = BatchTable(spark, Outputs.for_input(spark, data_dir, output).path("repair_audit"))
-    orders = LANDED_ORDERS.read(spark, data_dir)
+    orders = LANDED_ORDERS.read(spark, data_dir).select(*_IDS, "order_id", "order_total")
     entries = repair_chains.audit_chain(orders, repair_chains.STANDARD_CHAIN, "order_total")
     named = entries.withColumnsRenamed({"old_value": "old_total", "new_value": "new_total"})
     return table.replace(checkpointed(named), handled=orders)
@@ -246,4 +246,5 @@ def filter_outliers_until_stable(
         Metric("final_max", F.max("order_total")),
     ]
     described = report.withColumnRenamed("passes", "rounds")
-    return metrics.measure(table.replace(rows, handled=orders, source=orders), described, kept)
+    written = table.replace(rows, handled=orders, source=orders)
+    return metrics.measure(written, described, kept)

@@ -8,52 +8,66 @@ from pyspark.sql import DataFrame, SparkSession
 from batchward.streaming.catalog import STREAMS, replay
 
 
-def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check each batch as its arrival is announced, and publish or hold it at once."""
-    return replay(spark, data_dir, STREAMS["quality_gate"])
+    return replay(spark, data_dir, STREAMS["quality_gate"], output)
 
 
-def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_batch_metrics(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each batch's analyzers up to date while its rows are still arriving."""
-    return replay(spark, data_dir, STREAMS["batch_metrics"])
+    return replay(spark, data_dir, STREAMS["batch_metrics"], output)
 
 
-def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_quality(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count rule violations per feed in hourly windows of order time, late rows included."""
-    return replay(spark, data_dir, STREAMS["hourly_quality"])
+    return replay(spark, data_dir, STREAMS["hourly_quality"], output)
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pass on only the first occurrence of each order, across all retries and resends."""
-    return replay(spark, data_dir, STREAMS["deduplicate"]).select(
+    return replay(spark, data_dir, STREAMS["deduplicate"], output).select(
         "order_id", "row_id", "batch_id", "customer_id", "order_total", "order_date"
     )
 
 
-def stream_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_row_quarantine(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Split orders row by row into curated and quarantined, so bad rows hold up no good ones."""
-    return replay(spark, data_dir, STREAMS["row_quarantine"]).select(
+    return replay(spark, data_dir, STREAMS["row_quarantine"], output).select(
         "row_id", "batch_id", "order_id", "order_total", "destination", "reason"
     )
 
 
-def stream_diagnosis_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_diagnosis_decisions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Decide on replies as they arrive, keeping the current guarded decision for each run."""
-    return replay(spark, data_dir, STREAMS["diagnosis_decisions"]).select(
+    return replay(spark, data_dir, STREAMS["diagnosis_decisions"], output).select(
         "run_id", "response_id", "root_cause", "severity", "recommended_action", "guardrail_applied"
     )
 
 
-def stream_diagnosis_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_diagnosis_timeouts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Match failing runs with their replies, and expose those unanswered after two hours."""
-    return replay(spark, data_dir, STREAMS["diagnosis_timeouts"])
+    return replay(spark, data_dir, STREAMS["diagnosis_timeouts"], output)
 
 
-def stream_metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_metric_anomalies(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Compare each published metric, on arrival, with its series' recent values."""
-    return replay(spark, data_dir, STREAMS["metric_anomalies"])
+    return replay(spark, data_dir, STREAMS["metric_anomalies"], output)
 
 
-def stream_incident_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_episodes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group each data set's incidents into episodes, so that a burst raises one notification."""
-    return replay(spark, data_dir, STREAMS["incident_episodes"])
+    return replay(spark, data_dir, STREAMS["incident_episodes"], output)

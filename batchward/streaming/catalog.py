@@ -20,13 +20,15 @@ from batchward.sources.tables import (
 )
 from batchward.streaming import diagnoses, history, orders
 from batchward.streaming.runner import StreamJob, read_landing
-from batchward.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
 class Stream:
-    """``build`` takes a stream of each ``followed`` table, the path of each ``consulted`` one,
-    and the outputs."""
+    """A streaming job and its inputs.
+
+    ``build`` takes a stream of each ``followed`` table, the path of each ``consulted`` one, and
+    the outputs.
+    """
 
     build: Callable[..., StreamJob]
     followed: Sequence[Table]
@@ -60,12 +62,18 @@ STREAMS = {
 }
 
 
-def replay(spark: SparkSession, data_dir: str, stream: Stream, pieces: int = 3) -> DataFrame:
-    """Land the stored tables in ``pieces``, in order of arrival, and return the job's result.
+def replay(
+    spark: SparkSession, data_dir: str, stream: Stream, output: str | None = None, pieces: int = 3
+) -> DataFrame:
+    """Backfill a new ``output`` from the stored tables, and return the job's result.
 
-    The job is started from its checkpoint after each piece has landed.
+    The tables are landed in ``pieces``, in order of arrival, and the job is started from its
+    checkpoint after each. It can then go on with live files that land in ``<output>/landing``.
     """
-    landing_dir = scratch_folder(spark, "landing")
+    outputs = Outputs.for_input(spark, data_dir, output)
+    landing_dir = outputs.path("landing")
+    if files.exists(spark, landing_dir):
+        raise ValueError(f"{outputs.root} was backfilled before; a second time would double it")
     deliveries = []
     for table in stream.followed:
         files.touch(spark, f"{table.path(landing_dir)}/_LANDING")
@@ -74,7 +82,7 @@ def replay(spark: SparkSession, data_dir: str, stream: Stream, pieces: int = 3)
         parts = split_in_order(declared, table.arrival_order, pieces)
         deliveries.append([(part, table.path(landing_dir)) for part in parts])
 
-    job = stream.job(data_dir, landing_dir, Outputs(spark, scratch_folder(spark, "output")))
+    job = stream.job(data_dir, landing_dir, outputs)
     for due in zip_longest(*deliveries):
         for part, folder in filter(None, due):
             part.write.parquet(folder, mode="append")

@@ -10,7 +10,7 @@ from batchward import cli
 from batchward.sources.deliveries import REQUIRED_ORDER_COLUMNS
 from batchward.sources.tables import LANDED_ORDERS
 from tests.awkward_tables import reply
-from tests.support import NOON, as_arrow, column, land, orders
+from tests.support import NOON, as_arrow, column, land, orders, write_table
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,11 +47,17 @@ def test_a_scheduled_start_with_nothing_due_writes_nothing(awkward_dir, tmp_path
     assert list(tmp_path.iterdir()) == []
 
 
-def test_follow_resumes_where_it_stopped(tmp_path):
-    landing, output = tmp_path / "landing", tmp_path / "output"
-    for batch_id, totals in enumerate([[1.0, -1.0], [None, 2e6]]):
-        land(landing, LANDED_ORDERS, orders(batch_id, order_total=totals))
-        assert cli.main(f"follow row_quarantine --landing {landing} --output {output}".split()) == 0
+def test_follow_goes_on_from_a_backfill(tmp_path):
+    output = tmp_path / "output"
+    backfill = f"run stream_row_quarantine --data {tmp_path} --output {output}".split()
+    write_table(tmp_path, LANDED_ORDERS, orders(1, order_total=[1.0, -1.0]))
+    assert cli.main(backfill) == 0
+    with pytest.raises(ValueError, match="backfilled before"):
+        cli.main(backfill)
+
+    land(output / "landing", LANDED_ORDERS, orders(2, order_total=[None, 2e6]))
+    follow = f"follow row_quarantine --landing {output}/landing --output {output}".split()
+    assert cli.main(follow) == 0
     sorted_orders = pq.read_table(output / "sorted_orders")
     assert column(sorted_orders, "destination") == 2 * ["curated", "quarantine"]
 

@@ -30,9 +30,9 @@ def plan_of(capsys):
 
 @pytest.fixture
 def skewed(spark):
-    """Rows of one batch, half of them with one key, under the plans for large inputs."""
+    """Rows of one batch, half with one key and the rest in pairs, under the large-input plans."""
     fixed_tasks = {settings.HOT_GROUP_ROWS: 100, "spark.sql.adaptive.enabled": "false"}
-    key = F.greatest("id", F.lit(ROWS // 2 - 1))
+    key = F.floor(F.greatest("id", F.lit(ROWS // 2 - 1)) / 2)
     with settings.overridden(spark, LARGE_INPUT_LIMITS | fixed_tasks):
         yield spark.range(ROWS).withColumns(
             {"row_id": F.col("id"), "batch_id": F.lit(1), "key": key}
@@ -51,6 +51,16 @@ def test_a_hot_key_is_deduplicated_in_many_tasks(skewed):
     assert marked.where(F.col("copies") == ROWS // 2).count() == ROWS // 2
 
 
+def test_a_batch_without_repeats_is_not_shuffled(skewed):
+    sound = skewed.withColumns({"batch_id": F.lit(2), "key": F.col("id")}).coalesce(1)
+    rows = workspace.checkpointed(skewed.coalesce(1).union(sound))
+    # Room for the hot key, but not for the thousands of pairs.
+    with settings.overridden(rows.sparkSession, {settings.MAX_BROADCAST_BYTES: 1000}):
+        marked = workspace.checkpointed(mark_copies(rows, [F.col("key")]))
+    assert largest_task_share(marked.where(F.col("batch_id") == 1)) < 1 / 3
+    assert largest_task_share(marked.where(F.col("batch_id") == 2)) == 1
+
+
 def test_a_hot_key_is_joined_in_many_tasks(skewed):
     joined = joins.with_group_facts(skewed, skewed.groupBy("key").count(), "key", "count", "row_id")
     assert largest_task_share(workspace.checkpointed(joined)) < 1 / 3

@@ -1,6 +1,7 @@
 """A table with one folder per batch, in which a batch is replaced as a whole."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,14 @@ _MARKER = "_BATCH_TABLE"
 _FILES_PER_TASK = 4
 # Up to here a write takes less time than creating its files does.
 _FEW_ROWS = 500_000
-# Spark sorts a task's rows by batch only once it would have to keep more files open than this.
-_WRITE_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+_MAX_OPEN_FILES = 16
+
+
+class _Layout(NamedTuple):
+    """Rows that are ready to write, and how many files a task may open before it sorts them."""
+
+    rows: DataFrame
+    open_files: int = 0
 
 
 @dataclass(frozen=True)
@@ -88,9 +95,10 @@ class BatchTable:
         named = stored.select("batch_id", F.input_file_name().alias("file")).distinct()
         return named.join(batches, "batch_id", "left_semi")
 
-    def _write(self, rows: DataFrame) -> None:
-        writer = rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-        with settings.overridden(rows.sparkSession, _WRITE_WITHOUT_SORTING):
+    def _write(self, layout: _Layout) -> None:
+        writer = layout.rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": layout.open_files}
+        with settings.overridden(layout.rows.sparkSession, open_files):
             writer.save(self.path, self.file_format, "overwrite", partitionBy="batch_id")
 
     def _write_empty_batches(self, batches: DataFrame, like: DataFrame) -> None:
@@ -99,11 +107,11 @@ class BatchTable:
             nothing.write.save(f"{self.path}/batch_id={batch_id:d}", self.file_format, "overwrite")
 
 
-def _spread_over_cores(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "batch_id")
+def _spread_over_cores(rows: DataFrame) -> _Layout:
+    return _Layout(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "batch_id"))
 
 
-def _arranged_by_batch(rows: DataFrame, source: DataFrame) -> DataFrame:
+def _arranged_by_batch(rows: DataFrame, source: DataFrame) -> _Layout:
     """Lay rows out for a partitioned write, shuffling a large input only if it needs it.
 
     A task writes one file for each batch it holds. Deliveries usually lie together already; a
@@ -123,6 +131,6 @@ def _arranged_by_batch(rows: DataFrame, source: DataFrame) -> DataFrame:
     if shape.rows <= _FEW_ROWS:
         return _spread_over_cores(rows)
     if shape.files <= _FILES_PER_TASK * max(shape.tasks, shape.batches):
-        return rows
+        return _Layout(rows, _MAX_OPEN_FILES)
     # Unlike a repartition, a rebalance spreads a very large batch over many tasks.
-    return rows.hint("rebalance", "batch_id")
+    return _Layout(rows.hint("rebalance", "batch_id"))

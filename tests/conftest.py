@@ -17,8 +17,6 @@ from tests.support import LARGE_INPUT_LIMITS
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     conf = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, so quick start-up counts and peak speed does not.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.log.level": "ERROR",

@@ -1,6 +1,7 @@
 """Arithmetic that behaves on nulls, NaN, infinities and constant columns."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,11 @@ from pyspark.sql import functions as F
 # A value that sits on a limit mathematically must not cross it through floating-point noise.
 LIMIT_SLACK = 1 + 1e-9
 
+# Sums of squares can overflow beyond HUGE, as with a placeholder of 1e308. Such values are measured
+# in a unit that is a power of two, which costs no precision.
+HUGE = 1e140
+HUGE_UNIT = 2.0**600
+
 
 def is_finite(value: Column) -> Column:
     """True for ordinary numbers, false for NaN and infinities, null for null."""
@@ -33,9 +39,14 @@ def clamp(value: Column, low: Column, high: Column) -> Column:
     return F.least(F.greatest(value, low), high)
 
 
+def _without_overflow(aggregate: Callable[[Column], Column], value: Column) -> Column:
+    in_huge_units = aggregate(value * (1 / HUGE_UNIT)) * HUGE_UNIT
+    return F.coalesce(finite(aggregate(value)), in_huge_units)
+
+
 def mean(value: Column) -> Column:
     """Aggregate: the mean, which for equal values is exactly that value."""
-    return clamp(F.avg(value), F.min(value), F.max(value))
+    return clamp(_without_overflow(F.avg, value), F.min(value), F.max(value))
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:
@@ -46,7 +57,8 @@ def weighted_mean(value: Column, weight: Column) -> Column:
 
 def stddev(value: Column) -> Column:
     """Aggregate: the population standard deviation, which for equal values is exactly 0."""
-    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.stddev_pop(value))
+    spread = _without_overflow(F.stddev_pop, value)
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(spread)
 
 
 def lower_median(column: str) -> Column:

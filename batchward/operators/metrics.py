@@ -126,19 +126,20 @@ def pool(parts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     stays accurate where a difference of sums of squares would not.
     """
     same_key, weight = Window.partitionBy(*keys), F.col("finite_count")
-    pooled_mean = numeric.clamp(
-        F.try_divide(F.sum(F.col("mean") * weight).over(same_key), F.sum(weight).over(same_key)),
-        F.min("min").over(same_key),
-        F.max("max").over(same_key),
-    )
-    squares = F.col("stddev") ** 2 + (F.col("mean") - F.col("pooled_mean")) ** 2
+    least, greatest = F.min("min").over(same_key), F.max("max").over(same_key)
+    is_huge, unit = F.greatest(-least, greatest) > numeric.HUGE, F.col("unit")
+    own_mean, own_stddev = F.col("mean") / unit, F.col("stddev") / unit
+    center = F.try_divide(F.sum(own_mean * weight).over(same_key), F.sum(weight).over(same_key))
+    squares = own_stddev**2 + (own_mean - F.col("pooled_mean") / unit) ** 2
+    spread = F.sqrt(F.try_divide(F.sum(squares * weight), F.sum(weight)))
     return (
-        parts.withColumn("pooled_mean", pooled_mean)
+        parts.withColumn("unit", F.when(is_huge, numeric.HUGE_UNIT).otherwise(1.0))
+        .withColumn("pooled_mean", numeric.clamp(center * unit, least, greatest))
         .groupBy(*keys)
         .agg(
             *[F.sum(name).alias(name) for name in ("row_count", "present_count", "finite_count")],
             F.min("pooled_mean").alias("mean"),
-            F.sqrt(F.try_divide(F.sum(squares * weight), F.sum(weight))).alias("stddev"),
+            (spread * F.max(unit)).alias("stddev"),
             F.min("min").alias("min"),
             F.max("max").alias("max"),
             *more,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchward import settings
-from batchward.functions.numeric import LIMIT_SLACK, sigma_fences
+from batchward.functions.numeric import HUGE, HUGE_UNIT, LIMIT_SLACK, sigma_fences
 from batchward.operators.joins import broadcast_if_small
 from batchward.operators.metrics import pool, poolable_metrics
 from batchward.workspace import checkpointed
@@ -103,6 +103,8 @@ def _trim_in_one_task(sigmas: float, ceiling: float):
         usable = np.isfinite(values)
         if usable.sum() < 2:
             return usable
+        if np.abs(values[usable]).max() > HUGE:
+            values = values / HUGE_UNIT
         center = np.average(values[usable], weights=copies[usable])
         spread = math.sqrt(np.average((values[usable] - center) ** 2, weights=copies[usable]))
         return usable & (np.abs(values - center) <= reach * spread)

@@ -19,7 +19,8 @@ def quarantine_batches(rows: DataFrame, routed: DataFrame, outputs: Outputs) ->
     """
     held = checkpointed(quarantine.manifests(routed, "arrived_at", F.struct(*SUMMARY_FIELDS)))
     copied = outputs.quarantined.replace(quarantine.labelled_copy(rows, held), held)
-    outputs.manifests.put(held.select("batch_id", *quarantine.MANIFEST_FIELDS))
+    stored_path = outputs.quarantined.folder_of_batch().alias("stored_path")
+    outputs.manifests.put(held.select("batch_id", *quarantine.MANIFEST_FIELDS, stored_path))
     described = held.select(
         "batch_id",
         "quarantine_timestamp",

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +71,10 @@ class BatchTable:
         stored = self._load(folders or self.path, schema)
         return stored if folders or batches is None else rows_of_batches(stored, batches)
 
+    def folder_of_batch(self) -> Column:
+        """Where the rows of a ``batch_id`` lie."""
+        return F.concat(F.lit(f"{self.path}/batch_id="), F.col("batch_id").cast("string"))
+
     def _folder_pattern(self, batches: DataFrame) -> str | None:
         """A glob for the folders of a few ``batches``, which spares listing all the others."""
         listed = short_id_list(batches, "batch_id")

@@ -11,6 +11,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, pattern: str):
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or ()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
     system, location = _locate(spark, path)
@@ -27,8 +32,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def match_count(spark: SparkSession, pattern: str) -> int:
     """How many files and folders match a glob ``pattern``."""
-    system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or ())
+    return len(_glob(spark, pattern))
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -42,10 +46,11 @@ def read_if_present(
     """The rows under a path or glob ``pattern``, in ``schema``; none if nothing matches."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    if not match_count(spark, pattern):
+    paths = [status.getPath().toString() for status in _glob(spark, pattern)]
+    if not paths:
         return no_rows(spark, schema)
     with settings.coarse_listing(spark):
-        return spark.read.load(pattern, file_format, schema, **options).select(schema.names)
+        return spark.read.load(paths, file_format, schema, **options).select(schema.names)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -78,6 +78,7 @@ def test_a_quarantined_batch_has_a_labelled_copy_and_a_json_manifest(battered_ou
         "reason": reason,
         "severity": "medium",
         "quality_results": summary,
+        "stored_path": str(battered_output / "quarantine" / "batch_id=7"),
     }
     copy = pq.read_table(battered_output / "quarantine" / "batch_id=7").to_pylist()
     labels = [(row["quarantine_reason"], row["failed_rules"]) for row in copy]

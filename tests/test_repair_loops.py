@@ -19,6 +19,7 @@ BATCHES = [
     {"order_total": [-1.0, -9e9, 3.0, NAN, 4.0], "order_id": [1, 1, None, None, 2]},
     {"order_total": [float(n % 9) for n in range(40)] + [-90.0, 3e6, 9e15, None, INF]},
     {"order_total": [1e9 + n / 8 for n in range(30)] + [1e9 + 40]},
+    {"order_total": [1.0, 2.0] * 20 + [1.7e308, 1.6e308, 1e200]},
     # Each pass uncovers just one more outlier, until the passes run out.
     {"order_total": [1.0] * 30 + [1e7 * 10.0**n for n in range(9)] + [None]},
     {"order_total": [-1.0] * 30 + [1e7 * 10.0**n for n in range(9)] + [None]},

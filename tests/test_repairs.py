@@ -65,8 +65,9 @@ def test_repair_gives_the_expected_totals_and_repeating_it_changes_nothing(spark
         (FilterOutliers("order_total", "zscore"), [0.1] * 7 + [None], [0.1] * 7),
         (FilterOutliers("order_total", "zscore"), [0.3] * 9 + [0.7], [0.3] * 9 + [0.7]),
         (FilterOutliers("order_total", "zscore"), [0.3] * 10 + [0.7], [0.3] * 10),
+        (FilterOutliers("order_total", "zscore"), [0.3] * 40 + [1.7e308] * 2, [0.3] * 40),
     ],
-    ids=["iqr", "on the fences", "zscore", "constant", "exactly 3 sigma", "beyond 3 sigma"],
+    ids=["iqr", "on the fences", "zscore", "constant", "exactly 3 sigma", "beyond 3 sigma", "huge"],
 )
 def test_outlier_fences_are_inclusive(spark, repair, totals, kept):
     rows = frame(spark, LANDED_ORDERS, orders(1, order_total=totals))

@@ -9,9 +9,6 @@ from batchward import settings
 from batchward.operators.joins import fits_broadcast, join_batches, lookup_table, rows_of_batches
 from batchward.workspace import checkpointed, checkpointed_with_total
 
-# Lanes are assigned to tasks by hash, so several small ones balance better than one large one.
-_LANES_PER_TASK = 4
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest by ``order`` for each key; values are never mixed."""
@@ -72,7 +69,7 @@ def _tally_in_lanes(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
     can be written by batch without another shuffle.
     """
     sizes, total = checkpointed_with_total(keyed.groupBy("batch_id").count(), F.sum("count"))
-    lane_rows = settings.task_share(keyed.sparkSession, total // _LANES_PER_TASK)
+    lane_rows = settings.lane_rows(keyed.sparkSession, total)
     is_hot = F.col("copies") > lane_rows
     with_repeats = repeated.where(~is_hot).select("_key.batch_id").distinct()
     lane_count = F.ceil(F.col("count") / lane_rows).alias("_lanes")

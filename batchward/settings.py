@@ -10,6 +10,8 @@ MAX_FILTER_IDS = "spark.batchward.maxFilterIds"
 HOT_GROUP_ROWS = "spark.batchward.hotGroupRows"
 MAX_VALUES_IN_MEMORY = "spark.batchward.maxValuesInMemory"
 
+_LANES_PER_TASK = 4
+
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which the library broadcasts a join side."""
@@ -41,6 +43,14 @@ def task_share(spark: SparkSession, total_rows: int) -> int:
     return max(hot_group_rows(spark), total_rows // shuffle_partitions(spark))
 
 
+def lane_rows(spark: SparkSession, total_rows: int) -> int:
+    """The size of the lanes that a large batch is dealt into.
+
+    Lanes are assigned to tasks by hash, so a few small ones per task balance better than one.
+    """
+    return task_share(spark, total_rows // _LANES_PER_TASK)
+
+
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Set session options for the length of a ``with`` block."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchward import settings
-from batchward.operators.joins import rows_of_batches, short_id_list
+from batchward.operators.joins import rows_of_batches, short_id_list, with_batch_facts
 from batchward.sources import files
 from batchward.workspace import checkpointed
 
@@ -136,5 +136,16 @@ def _arranged_by_batch(rows: DataFrame, source: DataFrame) -> _Layout:
         return _spread_over_cores(rows)
     if shape.files <= _FILES_PER_TASK * max(shape.tasks, shape.batches):
         return _Layout(rows, _MAX_OPEN_FILES)
-    # Unlike a repartition, a rebalance spreads a very large batch over many tasks.
-    return _Layout(rows.hint("rebalance", "batch_id"))
+    return _Layout(_gathered(rows, source, shape.rows))
+
+
+def _gathered(rows: DataFrame, source: DataFrame, total: int) -> DataFrame:
+    """Bring each batch's rows together, a large batch's in several lanes."""
+    lane_count = F.ceil(F.count("*") / settings.lane_rows(rows.sparkSession, total))
+    lanes = source.groupBy("batch_id").agg(lane_count.alias("_lanes"))
+    return (
+        with_batch_facts(rows, lanes)
+        .withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")))
+        .hint("rebalance", "batch_id", "_lane")
+        .select(rows.columns)
+    )

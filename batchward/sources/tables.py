@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 FIX_TYPE = (
@@ -210,15 +211,16 @@ def read_orders_and_batches(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past runs, laid out for parsing their summaries."""
-    return _on_every_core(PAST_RUNS.read(spark, data_dir), "run_id")
+    # A join would reuse a shuffle by the id itself, and could then not split a hot run's replies.
+    return _on_every_core(PAST_RUNS.read(spark, data_dir), F.xxhash64("run_id"))
 
 
 def read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies about past runs, laid out for parsing their texts."""
-    return _on_every_core(RUN_DIAGNOSES.read(spark, data_dir), "response_id")
+    return _on_every_core(RUN_DIAGNOSES.read(spark, data_dir), F.col("response_id"))
 
 
-def _on_every_core(scanned: DataFrame, key: str) -> DataFrame:
+def _on_every_core(scanned: DataFrame, key: Column) -> DataFrame:
     """Spread a table whose files would leave most cores idle; a larger one is not shuffled.
 
     JSON compresses so well that a few small files can hold a great deal of parsing.

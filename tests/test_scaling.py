@@ -1,5 +1,6 @@
 """What keeps the jobs fast on a cluster: narrow scans, spread-out hot keys, shared checkpoints."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,12 +10,14 @@ from pyspark.sql import functions as F
 
 from batchward import settings, workspace
 from batchward.operators import joins, series
+from batchward.operators.diagnosis_reports import reply_waits
 from batchward.operators.keys import mark_copies
 from batchward.operators.repairs import Deduplicate, FillNulls, FilterOutliers
 from batchward.queries import quality, runs
 from batchward.sinks.batch_table import BatchTable
-from batchward.sources.tables import LANDED_ORDERS
-from tests.support import LARGE_INPUT_LIMITS, files_under, rows_of
+from batchward.sources.tables import LANDED_ORDERS, PAST_RUNS, RUN_DIAGNOSES
+from tests.awkward_tables import summary
+from tests.support import LARGE_INPUT_LIMITS, NOON, files_under, land, rows_of, write_table
 
 ROWS = 24_000
 
@@ -71,6 +74,28 @@ def test_a_long_series_is_walked_in_many_tasks(skewed):
     assert largest_task_share(workspace.checkpointed(totals)) < 1 / 3
 
 
+@pytest.mark.parametrize("job", ["decisions", "waits"])
+def test_spark_can_split_a_run_with_very_many_replies(spark, tmp_path, plan_of, job):
+    run = {"started_at": NOON, "summary_json": summary(failed=1)}
+    replies = [{"response_id": n, "run_id": min(n, 99), "received_at": NOON} for n in range(ROWS)]
+    write_table(tmp_path, PAST_RUNS, [run | {"run_id": run_id} for run_id in range(100)])
+    for piece in range(8):
+        land(tmp_path, RUN_DIAGNOSES, replies[piece::8])
+
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings.overridden(spark, LARGE_INPUT_LIMITS | small_tasks):
+        if job == "decisions":
+            result = runs.diagnosis_decision_job(spark, str(tmp_path))
+        else:
+            result = reply_waits(*(t.read(spark, tmp_path) for t in (PAST_RUNS, RUN_DIAGNOSES)))
+        result.toArrow()
+    assert "skew=true" in plan_of(result)
+
+
 def test_a_broadcast_counts_the_length_of_texts(spark, plan_of):
     def plan_with(text: str) -> str:
         facts = joins.lookup_table(rows_of(spark, "id bigint, reason string", [(1, text)]))
@@ -107,10 +132,13 @@ def test_each_document_is_parsed_once_and_without_python(spark, awkward_dir, pla
     assert plan.count("parseJson") == 2 and "Python" not in plan
 
 
-def test_scattered_batches_are_gathered_before_a_large_write(spark, tmp_path):
-    rows = spark.range(600_000, numPartitions=16).withColumn("batch_id", F.col("id") % 20)
-    BatchTable(spark, str(tmp_path)).replace(rows, handled=rows)
-    assert len(list(tmp_path.rglob("*.parquet"))) <= 40
+def test_a_large_write_gathers_scattered_batches_but_splits_a_hot_one(spark, tmp_path):
+    batch_id = F.least(F.col("id") % 40, F.lit(20))
+    rows = spark.range(600_000, numPartitions=16).withColumn("batch_id", batch_id)
+    assert BatchTable(spark, str(tmp_path)).replace(rows, handled=rows).count() == 600_000
+    files = Counter(file.parent.name for file in tmp_path.rglob("*.parquet"))
+    assert files.pop("batch_id=20") > 1
+    assert set(files.values()) == {1}
 
 
 def test_checkpoints_go_to_the_shared_folder(spark):

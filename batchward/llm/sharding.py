@@ -1,6 +1,6 @@
 """Sharding by vector bin packing, which balances bytes, tokens and rows at once.
 
-Equal texts form a group and share a shard. Groups are placed largest first, each on the shard
+Equal texts form a group and share a shard. Large groups are placed first, each on the shard
 whose residual capacity has the highest dot product with its demand (Panigrahy et al., "Heuristics
 for Vector Bin Packing", 2011). Bytes are the hard limit: a shard that lacks the bytes for a group
 is passed over. The few heavy groups are placed first. The others are hashed into lanes, and each
@@ -24,6 +24,8 @@ _DIMENSIONS = ("bytes", "tokens", "rows")
 _PLACEMENT = "digest binary, shard int"
 # A group is heavy above this fraction of a shard, so a shard has at most 3 * 32 heavy groups.
 _HEAVY_FRACTION = 1 / 32
+# For each shard, this many of the last groups serve to level the bytes.
+_LEVELLING_GROUPS = 4
 
 
 def assign_shards(docs: DataFrame, shards: int, lane_groups: int = 4096) -> DataFrame:
@@ -52,7 +54,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, lane_groups: int = 4
 def place_by_dot_product(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     """The shard of each row of ``demands``, which is taken out of that shard's row of ``room``."""
     chosen = np.empty(len(demands), np.int32)
-    for group in np.argsort(-demands.sum(axis=1), kind="stable"):
+    for group in _placing_order(demands, _LEVELLING_GROUPS * len(room)):
         demand = demands[group]
         fits = room[:, 0] >= demand[0]
         appeal = np.where(fits, room @ demand, -np.inf) if fits.any() else room[:, 0]
@@ -61,6 +63,18 @@ def place_by_dot_product(demands: np.ndarray, room: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def _placing_order(demands: np.ndarray, last_few: int) -> np.ndarray:
+    """Largest first, but only to within a factor of two, and the ``last_few`` strictly by bytes.
+
+    Strictly sorted groups would all point one way, and could mend no imbalance across it.
+    """
+    sizes = demands.max(axis=1)
+    order = np.argsort(-np.floor(np.log2(sizes / sizes.min(initial=np.inf))), kind="stable")
+    tail = order[-last_few:]
+    order[-last_few:] = tail[np.argsort(-demands[tail, 0], kind="stable")]
+    return order
+
+
 def _digest() -> Column:
     return F.unhex(F.md5(whole_text())).alias("digest")
 

@@ -45,7 +45,7 @@ _LICENSE_TEXTS = _rules(
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
-    ("isc", "hereby", f"{_USE_COPY} and (?:or )?distribute this software for any purpose with or"),
+    ("isc", "modify", f"{_USE_COPY} and (?:or )?distribute this software for any purpose with or"),
     ("hpnd", "supporting", "and this permission notice appear in supporting documentation"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),

@@ -39,9 +39,18 @@ def clamp(value: Column, low: Column, high: Column) -> Column:
     return F.least(F.greatest(value, low), high)
 
 
+def in_huge_units(value: Column) -> Column:
+    """``value`` scaled down so far that no sum of squares can overflow."""
+    return value * (1 / HUGE_UNIT)
+
+
+def unless_overflowed(plain: Column, of_huge_units: Column) -> Column:
+    """A ``plain`` mean or deviation if it is finite, else the same taken ``in_huge_units``."""
+    return F.coalesce(finite(plain), of_huge_units * HUGE_UNIT)
+
+
 def _without_overflow(aggregate: Callable[[Column], Column], value: Column) -> Column:
-    in_huge_units = aggregate(value * (1 / HUGE_UNIT)) * HUGE_UNIT
-    return F.coalesce(finite(aggregate(value)), in_huge_units)
+    return unless_overflowed(aggregate(value), aggregate(in_huge_units(value)))
 
 
 def mean(value: Column) -> Column:

@@ -13,6 +13,11 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def utc_time(moment: Column) -> Column:
+    """The time in UTC of an instant, whatever the session's zone."""
+    return instant("1970-01-01") + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(moment)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Fractional seconds from ``start`` to ``end``."""
     return (end - start).cast("decimal(20,6)").cast("double")

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from batchward.functions.numeric import finite
+
 PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
 PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -27,7 +29,8 @@ def strict_cast(text: Column, to_type: str) -> Column:
     if family not in _SPELLINGS:
         raise ValueError(f"cannot cast to {to_type!r}; choose from {', '.join(_SPELLINGS)}")
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(_SPELLINGS[family]), trimmed.try_cast(to_type))
+    value = F.when(trimmed.rlike(_SPELLINGS[family]), trimmed.try_cast(to_type))
+    return finite(value) if family == "double" else value
 
 
 def normalized_cause(root_cause: Column) -> Column:

@@ -5,6 +5,7 @@ join with per-batch statistics, and on a key where one batch may hold most of th
 """
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from batchward import settings
-from batchward.workspace import checkpointed
+from batchward.functions.types import columns_of
+from batchward.workspace import checkpointed, checkpointed_with_total
 
 _SLOT_BYTES = 8
 
@@ -30,7 +32,7 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure cheaply read ``rows``, texts included, against the broadcast limit."""
-    size = F.lit(_size_in_bytes(F.struct(*rows.columns), rows.schema))
+    size = F.lit(_size_in_bytes(F.struct(*columns_of(rows)), rows.schema))
     measured = rows.agg(F.sum(size)).first()[0] or 0
     return measured <= settings.max_broadcast_bytes(rows.sparkSession)
 
@@ -45,17 +47,47 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpointed(rows))
 
 
-def with_batch_facts(rows: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add to every row the columns that ``facts`` has for its batch, or nulls."""
-    added = [name for name in facts.columns if name != "batch_id"]
-    return rows.join(lookup_table(facts), "batch_id", "left").select(*rows.columns, *added)
+def join_per_batch(
+    rows: DataFrame, facts: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Join ``rows`` with cheaply read ``facts``, of which each batch has a few.
+
+    If the facts are too large to broadcast, every batch with more than a lane's share of the rows
+    is split several ways, and its facts are repeated for each.
+    """
+    keys = ["batch_id", *also_on]
+    if fits_broadcast(facts):
+        return rows.join(F.broadcast(facts), keys, how)
+
+    sizes, total = checkpointed_with_total(rows.groupBy("batch_id").count(), F.sum("count"))
+    way_count = F.ceil(F.col("count") / settings.lane_rows(rows.sparkSession, total))
+    # A lane is a fixed fraction of all rows, so there are at most a few such batches per task.
+    large = F.broadcast(sizes.where(way_count > 1).select("batch_id", way_count.alias("_ways")))
+    ways = F.coalesce("_ways", F.lit(1))
+    spread = F.xxhash64(*["row_id"] if "row_id" in rows.columns else columns_of(rows))
+
+    def dealt(side: DataFrame, way: Column) -> DataFrame:
+        return side.join(large, "batch_id", "left").withColumn("_way", way).drop("_ways")
+
+    dealt_facts = dealt(facts, F.explode(F.sequence(F.lit(0), ways - 1)))
+    return dealt(rows, F.pmod(spread, ways)).join(dealt_facts, [*keys, "_way"], how).drop("_way")
+
+
+def with_batch_facts(
+    rows: DataFrame, facts: DataFrame, how: str = "left", also_on: Sequence[str] = ()
+) -> DataFrame:
+    """Compute costly ``facts`` once, and add to every row the columns they have for its batch."""
+    added = [name for name in facts.columns if name not in ("batch_id", *also_on)]
+    return join_per_batch(rows, checkpointed(facts), how, also_on).select(*columns_of(rows), *added)
 
 
 def short_id_list(wanted: DataFrame, column: str) -> str | None:
     """The integers in ``column`` joined by commas, or None if there are too many to list."""
     most = settings.max_filter_ids(wanted.sparkSession)
-    ids = [f"{value:d}" for (value,) in wanted.select(column).dropna().take(most + 1)]
-    return ",".join(ids) if len(ids) <= most else None
+    # One task that stops early spares the series of ever wider jobs that ``take`` would start.
+    first_few = wanted.select(column).dropna().coalesce(1).take(most + 1)
+    ids = [f"{value:d}" for (value,) in first_few]
+    return ",".join(dict.fromkeys(ids)) if len(ids) <= most else None
 
 
 def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
@@ -70,7 +102,7 @@ def rows_with_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     ids = wanted.select(column)
     low, high = ids.agg(F.min(column), F.max(column)).first()
     in_range = rows.where(F.col(column).between(low, high))
-    return in_range.join(broadcast_if_small(ids), column, "left_semi").select(rows.columns)
+    return in_range.join(broadcast_if_small(ids), column, "left_semi").select(columns_of(rows))
 
 
 def rows_of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -80,7 +112,7 @@ def rows_of_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
 
 def join_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The ``rows`` whose batch is in the cheaply read ``batches``, with that batch's columns."""
-    return rows_of_batches(rows, batches).join(broadcast_if_small(batches), "batch_id")
+    return join_per_batch(rows_of_batches(rows, batches), batches)
 
 
 def with_group_facts(

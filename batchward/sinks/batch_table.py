@@ -1,5 +1,7 @@
 """A table with one folder per batch, in which a batch is replaced as a whole."""
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -8,11 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchward import settings
+from batchward.functions.types import columns_of, common_schema, conformed
 from batchward.operators.joins import rows_of_batches, short_id_list, with_batch_facts
 from batchward.sources import files
+from batchward.sources.parquet_files import ORIGIN, read_as_stored, read_footers
 from batchward.workspace import checkpointed
 
 _MARKER = "_BATCH_TABLE"
+_SCHEMAS = "_schemas"
+_CONCURRENT_WRITES = 16
 _FILES_PER_TASK = 4
 # Up to here a write takes less time than creating its files does.
 _FEW_ROWS = 500_000
@@ -28,87 +34,163 @@ class _Layout(NamedTuple):
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Plain Parquet or JSON partitioned by ``batch_id``, which any engine can read."""
+    """Plain Parquet or JSON partitioned by ``batch_id``, which any engine can read.
+
+    A column has one type in all files. Later batches may bring new columns, which the files of
+    earlier ones lack; ``_schemas`` records how the table has grown.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
 
-    def replace(
-        self, rows: DataFrame, handled: DataFrame, source: DataFrame | None = None
-    ) -> DataFrame:
-        """Make ``rows`` the content of the ``handled`` batches, and return these as now stored.
+    def write(self, rows: DataFrame, handled: DataFrame, source: DataFrame | None = None) -> None:
+        """Make ``rows`` the content of the ``handled`` batches.
 
-        A handled batch without ``rows`` becomes empty. Other batches are left alone.
+        A handled batch without ``rows`` becomes empty. Other batches are left alone, unless a
+        column must get a wider type to hold the new values: those that have it are then converted.
         If ``rows`` are costly, name the ``source`` they derive from: its layout is then examined
         in their place.
         """
-        arranged = _arranged_by_batch(rows, rows if source is None else source)
-        if not self._claim():
-            self._write(arranged)
-            return self.read(rows.schema)
+        is_new = self.claim()
+        fitted = conformed(rows, self._make_room_for(rows.schema))
+        arranged = _arranged_by_batch(fitted, rows if source is None else source)
+        earlier_files = None if is_new else self._files_of(handled)
+        self._write(arranged)
+        if earlier_files is not None:
+            # A partition overwrite only sees batches with rows; the others still have their files.
+            self._write_nothing(self._files_of(earlier_files).intersect(earlier_files))
 
+    def replace(
+        self, rows: DataFrame, handled: DataFrame, source: DataFrame | None = None
+    ) -> DataFrame:
+        """``write`` the ``rows``, and return the ``handled`` batches as they are now stored."""
+        if self.schema() is None:
+            self.write(rows, handled, source)
+            return self.read(rows.schema)
         handled = checkpointed(handled.select("batch_id").distinct())
-        folders = self._folder_pattern(handled) or self.path
-        if files.match_count(self.spark, folders):
-            earlier_files = checkpointed(self._files_of(handled, folders))
-            self._write(arranged)
-            # A partition overwrite only sees batches with rows; the others still have their files.
-            untouched = self._files_of(handled, folders).intersect(earlier_files)
-            self._write_empty_batches(untouched, like=rows)
-        else:
-            self._write(arranged)
+        self.write(rows, handled, source)
         return self.read(rows.schema, handled)
 
+    def empty(self, batches: DataFrame) -> None:
+        """Leave no rows in ``batches``."""
+        if self.schema() is not None and (filled := self._files_of(batches)) is not None:
+            self._write_nothing(filled)
+
     def put(self, documents: DataFrame) -> None:
         """Store ``documents``, one row per batch, each in place of its batch's earlier one."""
-        self._claim()
+        self.claim()
         self._write(_spread_over_cores(documents))
 
-    def read(self, schema: StructType | str, batches: DataFrame | None = None) -> DataFrame:
-        """The stored rows of ``batches``, or of all; none if nothing was written yet."""
-        folders = None if batches is None else self._folder_pattern(batches)
-        stored = self._load(folders or self.path, schema)
+    def read(
+        self, schema: StructType | str | None = None, batches: DataFrame | None = None
+    ) -> DataFrame:
+        """The stored rows of ``batches``, or of all; none if nothing was written yet.
+
+        They have the columns of ``schema``, or all, each in the type in which it is stored.
+        """
+        recorded = self.schema() or StructType.fromDDL("batch_id bigint")
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema or recorded
+        typed = StructType([recorded[c.name] if c.name in recorded.names else c for c in wanted])
+        folders = None if batches is None else batch_folders(self.path, batches)
+        stored = self._load(folders or self.path, typed)
         return stored if folders or batches is None else rows_of_batches(stored, batches)
 
+    def schema(self) -> StructType | None:
+        """All columns that were ever written, or None before the first ``write``."""
+        for name in sorted(files.child_names(self.spark, f"{self.path}/{_SCHEMAS}"), reverse=True):
+            # A file is empty if its writer was stopped.
+            if content := files.read_bytes(self.spark, f"{self.path}/{_SCHEMAS}/{name}"):
+                return StructType.fromJson(json.loads(content))
+        return None
+
     def folder_of_batch(self) -> Column:
         """Where the rows of a ``batch_id`` lie."""
         return F.concat(F.lit(f"{self.path}/batch_id="), F.col("batch_id").cast("string"))
 
-    def _folder_pattern(self, batches: DataFrame) -> str | None:
-        """A glob for the folders of a few ``batches``, which spares listing all the others."""
-        listed = short_id_list(batches, "batch_id")
-        return f"{self.path}/batch_id={{{listed}}}" if listed else None
+    def claim(self) -> bool:
+        """Mark a new folder as a batch table, refuse a foreign one, and tell if it was new."""
+        if files.exists(self.spark, f"{self.path}/{_MARKER}"):
+            return False
+        if files.match_count(self.spark, f"{self.path}/*"):
+            raise ValueError(f"{self.path} holds other files; refusing to write batches there")
+        files.touch(self.spark, f"{self.path}/{_MARKER}")
+        return True
 
     def _load(self, folders: str, schema: StructType | str) -> DataFrame:
         return files.read_if_present(
             self.spark, folders, self.file_format, schema, basePath=self.path
         )
 
-    def _claim(self) -> bool:
-        """Mark a new folder as a batch table, refuse a foreign one, and tell if it has batches."""
-        if not files.exists(self.spark, f"{self.path}/{_MARKER}"):
-            if files.match_count(self.spark, f"{self.path}/*"):
-                raise ValueError(f"{self.path} holds other files; refusing to write batches there")
-            files.touch(self.spark, f"{self.path}/{_MARKER}")
-        return files.match_count(self.spark, f"{self.path}/batch_id=*") > 0
-
-    def _files_of(self, batches: DataFrame, folders: str) -> DataFrame:
-        """The ``batch_id`` and ``file`` of every file that holds rows of ``batches``."""
+    def _make_room_for(self, incoming: StructType) -> StructType:
+        """Extend the table's schema so that it holds ``incoming`` rows, and return it."""
+        recorded = self.schema() or StructType()
+        wanted = common_schema([recorded, incoming])
+        if wanted != recorded:
+            if self.file_format == "parquet" and wanted.fields[: len(recorded)] != recorded.fields:
+                self._convert(wanted)
+            folder = f"{self.path}/{_SCHEMAS}"
+            number = len(files.child_names(self.spark, folder))
+            files.write_bytes(self.spark, f"{folder}/{number:06d}", wanted.json().encode())
+        return wanted
+
+    def _convert(self, wanted: StructType) -> None:
+        """Rewrite the batches that have a column in another type, going by their files' footers."""
+        stored = self.read("batch_id bigint").distinct()
+        footers = read_footers(stored.withColumn("location", self.folder_of_batch()))
+        types = {column.name.lower(): column.dataType.simpleString() for column in wanted}
+        outdated = [
+            schema
+            for (schema,) in footers.select("schema").distinct().collect()
+            if any(
+                column.dataType.simpleString() != types.get(column.name.lower())
+                for column in StructType.fromJson(json.loads(schema))
+            )
+        ]
+        for part in read_as_stored(footers.where(F.col("schema").isin(outdated))):
+            rows = conformed(part.withColumn("batch_id", F.col(ORIGIN)["batch_id"]), wanted)
+            self._write(_Layout(rows, _MAX_OPEN_FILES))
+
+    def _files_of(self, batches: DataFrame) -> DataFrame | None:
+        """The ``batch_id`` and ``file`` of every file with rows of ``batches``, if there is any."""
+        batches = checkpointed(batches.select("batch_id").distinct())
+        folders = batch_folders(self.path, batches) or self.path
+        if not files.match_count(self.spark, folders):
+            return None
         stored = self._load(folders, "batch_id bigint")
         named = stored.select("batch_id", F.input_file_name().alias("file")).distinct()
-        return named.join(batches, "batch_id", "left_semi")
+        found = checkpointed(named.join(batches, "batch_id", "left_semi"))
+        return None if found.isEmpty() else found
 
     def _write(self, layout: _Layout) -> None:
         writer = layout.rows.write.options(partitionOverwriteMode="dynamic", ignoreNullFields=False)
-        open_files = {"spark.sql.maxConcurrentOutputFileWriters": layout.open_files}
-        with settings.overridden(layout.rows.sparkSession, open_files):
+        options = {
+            "spark.sql.maxConcurrentOutputFileWriters": layout.open_files,
+            # The default would store instants in a form that does not say they are in UTC.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        }
+        with settings.overridden(layout.rows.sparkSession, options):
             writer.save(self.path, self.file_format, "overwrite", partitionBy="batch_id")
 
-    def _write_empty_batches(self, batches: DataFrame, like: DataFrame) -> None:
-        nothing = like.drop("batch_id").where("false")
-        for (batch_id,) in batches.select("batch_id").distinct().toLocalIterator():
-            nothing.write.save(f"{self.path}/batch_id={batch_id:d}", self.file_format, "overwrite")
+    def _write_nothing(self, batches: DataFrame) -> None:
+        """Overwrite the folders of ``batches``, many at a time. Partitioned, that makes no file."""
+        nothing = files.no_rows(self.spark, "part int, cell int")
+
+        def overwrite(batch_id: int) -> None:
+            writer = nothing.write.partitionBy("part").option("partitionOverwriteMode", "static")
+            writer.save(f"{self.path}/batch_id={batch_id:d}", self.file_format, "overwrite")
+
+        ids = (batch_id for (batch_id,) in batches.select("batch_id").distinct().toLocalIterator())
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            list(pool.map(overwrite, ids))
+
+
+def batch_folders(table_path: str, batches: DataFrame) -> str | None:
+    """A glob for the folders of a few ``batches``, which spares listing all the others."""
+    listed = short_id_list(batches, "batch_id")
+    if listed is None:
+        return None
+    return files.any_of(table_path, [f"batch_id={batch_id}" for batch_id in listed.split(",")])
 
 
 def _spread_over_cores(rows: DataFrame) -> _Layout:
@@ -145,7 +227,7 @@ def _gathered(rows: DataFrame, source: DataFrame, total: int) -> DataFrame:
     lanes = source.groupBy("batch_id").agg(lane_count.alias("_lanes"))
     return (
         with_batch_facts(rows, lanes)
-        .withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), F.col("_lanes")))
+        .withColumn("_lane", F.pmod(F.xxhash64(*columns_of(rows)), F.col("_lanes")))
         .hint("rebalance", "batch_id", "_lane")
-        .select(rows.columns)
+        .select(columns_of(rows))
     )

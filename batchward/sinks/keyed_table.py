@@ -1,10 +1,11 @@
 """Upserts on plain Parquet.
 
-A load is merged with the most recent stored loads and written to a new folder, which counts only
-once Spark has marked it complete. Stored files are never changed, so a load that stops midway
-leaves the table as it was. A folder is merged again only when as many newer loads have gathered
-as it holds, so after n loads a row has been rewritten, and a reader opens folders, about log n
-times: a small load does not cost a rewrite of the whole table.
+Every load makes a new version in a folder of its own, which counts only once Spark has marked it
+complete. Stored files are never changed, so a load that stops midway leaves the table as it was.
+
+Versions absorb their predecessors as the digits of a binary counter do: version 6 takes in 5, and
+version 8 takes in 4, 6 and 7. After n loads a row has thus been rewritten about log n times, and a
+reader opens about log n folders, which it finds by their numbers without listing the others.
 """
 
 import re
@@ -24,11 +25,12 @@ from batchward.sources import files
 # Seen by merge functions: greater for rows that were stored later.
 RECENCY = "_recency"
 
-_FOLDER_NAME = re.compile(r"loads-(\d+)-(\d+)-[0-9a-f]+")
+_COMPLETE_FOLDER = re.compile(r"(.*/version-(\d+)/load-(\d+)-[0-9a-f]+)/_SUCCESS")
+_VERSION_BITS = 32
 
 
 class _Folder(NamedTuple):
-    first_load: int
+    version: int
     last_load: int
     path: str
 
@@ -38,37 +40,39 @@ class KeyedTable:
     """A table kept by upserts. One job at a time may write.
 
     ``merge`` reduces rows to one per key, in the same columns. It must give the same result
-    whether it sees all rows at once or its own results for parts of them.
+    whether it sees all rows at once or its own results for parts of them. Files are sorted by the
+    ``clustered_by`` columns, so that a filter on these skips most of them.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame]
+    clustered_by: tuple[str, ...] = ()
 
     def upsert(self, load: DataFrame, number: int | None = None) -> None:
         """Merge ``load`` in. A stream passes its epoch as ``number``, and a replay is skipped."""
         folders = self._current_folders()
-        first = folders[-1].last_load + 1 if folders else 0
-        last = first if number is None else number
-        if last < first:
+        newest = folders[-1] if folders else _Folder(0, -1, "")
+        version, number = newest.version + 1, newest.last_load + 1 if number is None else number
+        if number <= newest.last_load:
             return
-        parts = [load]
-        while folders and folders[-1].last_load - folders[-1].first_load <= last - first:
-            first, _, path = folders.pop()
-            # A micro-batch has a session of its own, whose options must govern the merge.
-            parts.insert(0, load.sparkSession.read.parquet(path))
-        (
-            self._merged(parts)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/loads-{first}-{last}-{uuid.uuid4().hex[:8]}")
-        )
-
-    def read(self, schema: str | None = None) -> DataFrame:
+        absorbed = [folder.path for folder in folders if folder.version > version & (version - 1)]
+        # A micro-batch has a session of its own, whose options must govern the merge.
+        merged = self._merged([*map(load.sparkSession.read.parquet, absorbed), load])
+        if order := self.clustered_by:
+            merged = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/version-{version}/load-{number}-{uuid.uuid4().hex[:8]}")
+
+    def read(
+        self, schema: str | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """The current row of every key.
 
         With a ``schema``, only its columns are returned, and a table without loads is empty.
+        ``only`` filters the stored rows before they are merged.
         """
-        parts = [self.spark.read.parquet(folder.path) for folder in self._current_folders()]
+        parts = [only(self.spark.read.parquet(folder.path)) for folder in self._current_folders()]
         if not parts:
             if schema is None:
                 raise FileNotFoundError(f"nothing has been loaded into {self.path}")
@@ -76,6 +80,14 @@ class KeyedTable:
         current = parts[0] if len(parts) == 1 else self._merged(parts)
         return current if schema is None else current.select(StructType.fromDDL(schema).names)
 
+    def missing(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of ``rows`` whose ``key`` no stored row has. That takes no merge."""
+        paths = [folder.path for folder in self._current_folders()]
+        if not paths:
+            return rows
+        stored_keys = self.spark.read.schema(StructType([rows.schema[key]])).parquet(*paths)
+        return rows.join(stored_keys, key, "left_anti").select(rows.columns)
+
     def load_count(self) -> int:
         """How many loads have been completed."""
         folders = self._current_folders()
@@ -83,29 +95,27 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention policy to expire."""
-        current = self._current_folders()
-        return [
-            folder.path
-            for folder in self._folders()
-            if current and folder not in current and folder.last_load <= current[-1].last_load
-        ]
+        current = {folder.version for folder in self._current_folders()}
+        older = {f"version-{n}" for n in range(max(current, default=0)) if n not in current}
+        return [f"{self.path}/{n}" for n in files.child_names(self.spark, self.path) if n in older]
 
     def _merged(self, parts: Sequence[DataFrame]) -> DataFrame:
         stamped = [part.withColumn(RECENCY, F.lit(place)) for place, part in enumerate(parts)]
         together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), stamped)
         return self.merge(together).drop(RECENCY)
 
-    def _folders(self) -> list[_Folder]:
-        matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
-        return [_Folder(int(m[1]), int(m[2]), f"{self.path}/{m[0]}") for m in matches if m]
-
     def _current_folders(self) -> list[_Folder]:
-        """The complete folders that no later one has absorbed, oldest first."""
-        current: list[_Folder] = []
-        for folder in sorted(self._folders(), key=lambda folder: -folder.last_load):
-            absorbed = current and folder.last_load >= current[0].first_load
-            if not absorbed and files.exists(self.spark, f"{folder.path}/_SUCCESS"):
-                current.insert(0, folder)
+        """The complete folders that no later one has absorbed: one per bit of the last version."""
+        current, known, open_bits = [], 0, _VERSION_BITS
+        while open_bits:
+            tails = [f"version-{known + 2**bit}/load-*/_SUCCESS" for bit in range(open_bits)]
+            marks = files.matches(self.spark, files.any_of(self.path, tails))
+            found = filter(None, map(_COMPLETE_FOLDER.fullmatch, marks))
+            newest = max((_Folder(int(m[2]), int(m[3]), m[1]) for m in found), default=None)
+            if newest is None:
+                break
+            current.append(newest)
+            known, open_bits = newest.version, (newest.version - known).bit_length() - 1
         return current
 
 

@@ -1,42 +1,41 @@
-"""Reading many Parquet deliveries in one job, when any of them may be missing or broken.
+"""Reading many Parquet deliveries in one job, as they are, when any may be missing or broken.
 
-Tasks list the deliveries and open every file's footer. So each file is checked against the
-expected schema on its own, and a bad one is reported before Spark's reader could trip over it.
+Every file is read in its own schema, subfolders included. Names match ignoring case and come out
+in lower case. Columns that nobody foresaw are kept, each in a type that holds all its values.
 """
 
-import posixpath
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, LongType, StructField, StructType
 
-from batchward import settings
 from batchward.functions.text import all_labels, first_label
-from batchward.operators.joins import lookup_table
+from batchward.functions.types import common_schema, conformed, converted, quoted
+from batchward.isolation import isolate, with_errors
+from batchward.operators.joins import rows_of_batches
 from batchward.sources import files
+from batchward.sources.parquet_files import (
+    MISSING_PATH,
+    ORIGIN,
+    UNAVAILABLE,
+    UNREADABLE,
+    has_column,
+    read_as_stored,
+    read_footers,
+)
 from batchward.workspace import checkpointed
 
 OK = "ok"
-MISSING_PATH = "missing_path"
 BAD_SCHEMA = "bad_schema"
-UNREADABLE = "unreadable"
 
 # The columns that the standard rules and analyzers read.
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_total", "order_date")
 
-_LISTING = "batch_id bigint, location string, file string"
 _ROW_IDS_PER_FILE = 1 << 36
-_GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
+_CONTENTS = "batch_id bigint, rows_read bigint, misfits array<string>, decoded bigint"
 
 
 class Deliveries(NamedTuple):
@@ -46,157 +45,171 @@ class Deliveries(NamedTuple):
     report: DataFrame
 
 
-def read_deliveries(
-    listed: DataFrame, schema: StructType, required: Sequence[str], read_through: bool = False
-) -> Deliveries:
-    """Read the absolute ``location``, a folder or a single file, of each ``batch_id`` listed.
+def read_deliveries(listed: DataFrame, declared: StructType, required: Sequence[str]) -> Deliveries:
+    """Read the ``location``, a folder or a single file, of each ``batch_id`` listed.
 
-    The report's ``status`` is ``missing_path`` where there is no data file, ``unreadable`` if one
-    is not Parquet, ``bad_schema`` if one lacks a ``required`` column (``missing_columns``) or has
-    a column of ``schema`` in another type (``mistyped_columns``), and else ``ok``.
-    A delivery that comes without ``row_id`` is numbered by file name and place in the file.
+    Every file is decoded once here, so that damage cannot stop a later job. The report has the
+    ``rows_read`` and a ``status``:
 
-    Damage behind a sound footer fails the job that meets it, unless ``read_through`` is set: then
-    every file is decoded once beforehand, and such a delivery is ``unreadable`` too.
+    - ``missing_path`` if there is no data file, ``unreadable`` if one is damaged or not Parquet;
+    - ``unavailable`` if one could not be fetched, which may pass;
+    - ``bad_schema`` if a file lacks a ``required`` column (``missing_columns``) or has a value in
+      one that its ``declared`` type cannot hold (``mistyped_columns``);
+    - else ``ok``.
+
+    Other declared columns get a wider type if they need one. A delivered ``batch_id`` is kept as
+    ``delivered_batch_id``. A delivery without ``row_id`` is numbered by file name and place.
     """
-    spark = listed.sparkSession
     listed = listed.select("batch_id", "location")
-    schema = StructType([column for column in schema if column.name != "batch_id"])
-    footers = checkpointed(_footers(listed, read_through))
-    report = checkpointed(_findings(listed, footers, schema, required))
-
-    sound_files = footers.join(report.where(F.col("status") == OK), "batch_id", "left_semi")
-    paths = _reader_paths(sound_files)
-    if not paths:
-        return Deliveries(files.no_rows(spark, f"batch_id bigint, {schema.toDDL()}"), report)
-    with settings.coarse_listing(spark):
-        delivered = spark.read.schema(schema).parquet(*paths)
-        found = spark.read.format("binaryFile").load(paths).select("_metadata.file_path")
-
-    # Addresses are decoded and matched once per file, so that a row only looks its file up.
-    address = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    owners = found.withColumn("file", _comparable(address)).join(_file_owners(sound_files), "file")
-    rows = (
-        delivered.select("*", "_metadata.file_path", "_metadata.row_index")
-        .join(lookup_table(owners.drop("file")), "file_path")
-        .withColumn("row_id", F.coalesce(F.col("first_row_id") + F.col("row_index"), "row_id"))
-    )
-    return Deliveries(rows.select("batch_id", *schema.names), report)
+    footers = read_footers(listed)
+    findings = checkpointed(_footer_findings(footers, required))
+    sound = findings.where(F.coalesce("fault", "missing_columns").isNull()).select("batch_id")
+    declared = StructType([column for column in declared if column.name != "batch_id"])
+
+    parts: list[DataFrame] = []
+    contents = [files.no_rows(listed.sparkSession, _CONTENTS)]
+
+    def decode(batches: DataFrame) -> None:
+        parts[:] = _parts(rows_of_batches(footers, batches))
+        if parts:
+            contents.append(checkpointed(_contents(parts, _widened(declared, parts))))
+
+    errors = isolate(sound, decode)
+    findings = findings.join(reduce(DataFrame.union, contents), "batch_id", "left")
+    report = checkpointed(_report(listed.join(findings, "batch_id"), footers, errors, required))
+    accepted = report.where(F.col("status") == OK)
+    if errors or not report.where(F.isnotnull("mistyped_columns")).isEmpty():
+        parts = _parts(rows_of_batches(footers, accepted))
+    return Deliveries(_united(parts, declared, accepted), report.drop("misfits"))
 
 
 def scan_report(deliveries: Deliveries, date_column: str) -> DataFrame:
-    """The report, with the ``rows_read`` from each delivery and the ``newest`` date among them."""
-    contents = deliveries.rows.groupBy("batch_id").agg(
-        F.count("*").alias("rows_read"), F.max(date_column).alias("newest")
-    )
-    return deliveries.report.join(contents, "batch_id", "left").fillna({"rows_read": 0})
+    """The report, with the ``newest`` date among the rows read from each delivery."""
+    newest = deliveries.rows.groupBy("batch_id").agg(F.max(date_column).alias("newest"))
+    return deliveries.report.join(newest, "batch_id", "left")
 
 
-def _reader_paths(footers: DataFrame) -> list[str]:
-    """The arguments for Spark's reader: one short text per delivery, naming no file twice."""
-    # A file that is listed both by itself and through its folder is read through the folder.
-    outermost = footers.groupBy("file").agg(F.min("location").alias("path"))
-    locations = outermost.select("path").distinct()
-    return [_GLOB_CHARACTER.sub(r"\\\1", path) for (path,) in locations.toLocalIterator()]
+def refusal() -> Column:
+    """For a row of the report, why its delivery was not read; null if it was."""
+    detail = F.coalesce("missing_columns", "mistyped_columns", "error")
+    return F.when(F.col("status") != OK, F.concat_ws(": ", "status", detail))
 
 
-def _comparable(address: Column) -> Column:
-    """An address without its scheme, which Spark spells out and a list of paths may not."""
-    return F.btrim(F.substring_index(address, ":/", -1), F.lit("/"))
+def _footer_findings(footers: DataFrame, required: Sequence[str]) -> DataFrame:
+    lacking = {name: F.bool_or(~has_column(name)) for name in required}
+    faults = {f: F.bool_or(F.col("fault") == f) for f in (MISSING_PATH, UNREADABLE, UNAVAILABLE)}
+    return footers.groupBy("batch_id").agg(
+        first_label(faults).alias("fault"),
+        F.nullif(all_labels(lacking), F.lit("")).alias("missing_columns"),
+    )
 
 
-def _file_owners(footers: DataFrame) -> DataFrame:
-    """Each file's batch and, if the batch must be numbered, the id of the file's first row."""
+def _parts(footers: DataFrame) -> list[DataFrame]:
+    """The rows of sound files as stored, but with their names in lower case."""
     same_batch = Window.partitionBy("batch_id")
-    is_numbered = F.bool_and(F.map_contains_key("types", "row_id")).over(same_batch)
+    is_numbered = F.bool_and(has_column("row_id")).over(same_batch)
     earlier_files = F.row_number().over(same_batch.orderBy("file")) - 1
-    return footers.select(
-        "batch_id",
-        _comparable(F.col("file")).alias("file"),
-        F.when(~is_numbered, earlier_files * _ROW_IDS_PER_FILE).alias("first_row_id"),
-    )
+    first_row_id = F.when(~is_numbered, earlier_files * _ROW_IDS_PER_FILE)
+    return [
+        part.toDF(*map(str.lower, part.columns)).withColumnRenamed("batch_id", "delivered_batch_id")
+        for part in read_as_stored(footers.withColumn("first_row_id", first_row_id))
+    ]
+
+
+def _delivered_schema(declared: StructType, parts: Sequence[DataFrame]) -> StructType:
+    return common_schema([declared, *(part.drop(ORIGIN).schema for part in parts)])
+
+
+def _widened(declared: StructType, parts: Sequence[DataFrame]) -> StructType:
+    """``declared``, with 64 bits for the whole numbers that some file holds in a larger type."""
+    delivered = _delivered_schema(declared, parts)
 
+    def outgrown(column: StructField) -> bool:
+        kind = column.dataType
+        return isinstance(kind, IntegralType) and delivered[column.name].dataType != kind
 
-def _footers(listed: DataFrame, read_through: bool) -> DataFrame:
-    """Every data ``file`` of each batch with its column ``types``, or null if it is damaged."""
-    tasks = listed.sparkSession.sparkContext.defaultParallelism
-    list_files, read_footers = _file_system_tasks(read_through)
+    return StructType([StructField(c.name, LongType()) if outgrown(c) else c for c in declared])
+
+
+def _contents(parts: Sequence[DataFrame], wanted: StructType) -> DataFrame:
+    """Decode every column, count each batch's rows, and name the columns that do not convert."""
+
+    def misfit(part: DataFrame, column: StructField) -> Column:
+        if column.name not in part.columns:
+            return F.lit(False)
+        value, source = F.col(quoted(column.name)), part.schema[column.name].dataType
+        return value.isNotNull() & converted(value, source, column.dataType).isNull()
+
+    def inspected(part: DataFrame) -> DataFrame:
+        return part.select(
+            f"{ORIGIN}.batch_id",
+            F.xxhash64(*(F.isnull(quoted(name)) for name in part.columns)).alias("decoded"),
+            F.struct(*(misfit(part, column).alias(column.name) for column in wanted)).alias("bad"),
+        )
+
+    names = [F.when(F.bool_or(F.col("bad")[name]), name) for name in wanted.names]
     return (
-        listed.repartition(tasks, "batch_id")
-        .mapInPandas(list_files, _LISTING)
-        .repartition(tasks, "file")
-        .mapInPandas(read_footers, f"{_LISTING}, types map<string,string>")
+        reduce(DataFrame.union, map(inspected, parts))
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("rows_read"),
+            F.array_compact(F.array(*names)).alias("misfits"),
+            F.max("decoded").alias("decoded"),
+        )
     )
 
 
-def _findings(
-    listed: DataFrame, footers: DataFrame, schema: StructType, required: Sequence[str]
+def _report(
+    findings: DataFrame, footers: DataFrame, errors: Mapping[int, str], required: Sequence[str]
 ) -> DataFrame:
-    types = F.col("types")
-    lacking = {name: F.bool_or(~F.map_contains_key(types, name)) for name in required}
-    mistyped = {c.name: F.bool_or(types[c.name] != c.dataType.simpleString()) for c in schema}
-    findings = footers.groupBy("batch_id").agg(
-        F.bool_or(types.isNull()).alias("is_damaged"),
-        F.nullif(all_labels(lacking), F.lit("")).alias("missing_columns"),
-        F.nullif(all_labels(mistyped), F.lit("")).alias("mistyped_columns"),
-    )
+    findings = with_errors(findings, errors)
+    broken = findings.where(F.isnotnull("error"))
+    unfetched = isolate(broken, lambda b: _fetch(rows_of_batches(footers, b))) if errors else {}
+    mistyped = all_labels({name: F.array_contains("misfits", name) for name in required})
     statuses = {
-        MISSING_PATH: F.col("is_damaged").isNull(),
-        UNREADABLE: F.col("is_damaged"),
+        UNAVAILABLE: F.isnotnull("fetch_error"),
+        UNREADABLE: F.isnotnull("error"),
         BAD_SCHEMA: F.coalesce("missing_columns", "mistyped_columns").isNotNull(),
     }
-    return listed.join(findings, "batch_id", "left").select(
-        "batch_id",
-        "location",
-        first_label(statuses, OK).alias("status"),
-        "missing_columns",
-        "mistyped_columns",
+    status = F.coalesce("fault", first_label(statuses, OK))
+    return (
+        with_errors(findings, unfetched, "fetch_error")
+        .withColumn("mistyped_columns", F.nullif(mistyped, F.lit("")))
+        .select(
+            "batch_id",
+            "location",
+            status.alias("status"),
+            "missing_columns",
+            "mistyped_columns",
+            "error",
+            F.zeroifnull(F.when(status == OK, F.col("rows_read"))).alias("rows_read"),
+            "misfits",
+        )
     )
 
 
-def _file_system_tasks(read_through: bool):
-    """The two task functions. They are closures, so executors need no copy of this package."""
-
-    def locate(address: str) -> tuple[fs.FileSystem, str]:
-        address = re.sub(r"^s3[an]:", "s3:", address)
-        uri = f"file://{address}" if address.startswith("/") else address
-        return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
-
-    def normalized(location: str) -> str:
-        scheme, separator, rest = re.sub(r"^file:/+", "/", location).rpartition("://")
-        return scheme + separator + posixpath.normpath(rest)
-
-    def data_files(location: str) -> list[str]:
-        try:
-            system, path = locate(location)
-            if system.get_file_info(path).is_file:
-                return [location]
-            entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-        except (OSError, pa.ArrowException):
-            # Opening it as a file fails in the same way, and so reports it as unreadable.
-            return [location]
-        names = [entry.base_name for entry in entries if entry.is_file]
-        return [f"{location}/{name}" for name in names if name[0] not in "_."]
-
-    def column_types(file: str) -> dict[str, str] | None:
-        try:
-            system, path = locate(file)
-            with pq.ParquetFile(path, filesystem=system) as parquet:
-                if read_through:
-                    parquet.scan_contents()
-                footer = parquet.schema.to_arrow_schema()
-            return {c.name: from_arrow_type(c.type, True).simpleString() for c in footer}
-        except (OSError, pa.ArrowException, PySparkTypeError):
-            return None
-
-    def list_files(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            locations = chunk["location"].map(normalized)
-            listed = chunk.assign(location=locations, file=locations.map(data_files))
-            yield listed.explode("file").dropna()
-
-    def read_footers(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            yield chunk.assign(types=chunk["file"].map(column_types))
-
-    return list_files, read_footers
+def _fetch(footers: DataFrame) -> None:
+    """Read the files' bytes without decoding them. If even that fails, they need not be damaged."""
+    paths = [files.without_globs(file) for (file,) in footers.select("file").collect()]
+    try:
+        footers.sparkSession.read.text(paths).count()
+    except Exception as error:
+        if "ChecksumException" not in str(error):
+            raise
+
+
+def _united(parts: Sequence[DataFrame], declared: StructType, accepted: DataFrame) -> DataFrame:
+    # At most the declared names.
+    misfits = {name for (name,) in accepted.select(F.explode("misfits")).distinct().collect()}
+    fitting = {c.name: c for c in _widened(declared, parts) if c.name not in misfits}
+    delivered = [fitting.get(c.name, c) for c in _delivered_schema(declared, parts)]
+    schema = StructType([StructField("batch_id", LongType()), *delivered])
+
+    def placed(part: DataFrame) -> DataFrame:
+        origin = F.col(ORIGIN)
+        typed = conformed(part, StructType([*schema, part.schema[ORIGIN]]))
+        number = (origin["first_row_id"] + origin["row_index"]).cast(schema["row_id"].dataType)
+        given = {"batch_id": origin["batch_id"], "row_id": F.coalesce(number, "row_id")}
+        return typed.withColumns(given).drop(ORIGIN)
+
+    return reduce(DataFrame.union, map(placed, parts), files.no_rows(accepted.sparkSession, schema))

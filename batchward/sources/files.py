@@ -1,30 +1,36 @@
 """Questions about paths, answered by the file system that Spark itself would use for them."""
 
+import re
+from collections.abc import Iterable
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from batchward import settings
+from batchward.functions.types import quoted
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and ``path`` in the form which that takes."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def _glob(spark: SparkSession, pattern: str):
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return system.globStatus(location) or ()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return [status.getPath().getName() for status in system.listStatus(location)]
@@ -35,6 +41,21 @@ def match_count(spark: SparkSession, pattern: str) -> int:
     return len(_glob(spark, pattern))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob ``pattern``."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
+def any_of(folder: str, tails: Iterable[str]) -> str:
+    """A glob for some paths in ``folder``; with the slash inside the braces, it is not listed."""
+    return folder + "{" + ",".join(f"/{tail}" for tail in tails) + "}"
+
+
+def without_globs(path: str) -> str:
+    """``path`` in the form that Spark's readers take literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimiser knows to be empty, so that joins with it cost nothing."""
     return spark.createDataFrame([], schema).where("false")
@@ -46,22 +67,38 @@ def read_if_present(
     """The rows under a path or glob ``pattern``, in ``schema``; none if nothing matches."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    paths = [status.getPath().toString() for status in _glob(spark, pattern)]
+    paths = matches(spark, pattern)
     if not paths:
         return no_rows(spark, schema)
     with settings.coarse_listing(spark):
-        return spark.read.load(paths, file_format, schema, **options).select(schema.names)
+        rows = spark.read.load(paths, file_format, schema, **options)
+    return rows.select(*map(quoted, schema.names))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it is there already."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.createNewFile(location)
 
 
+def read_bytes(spark: SparkSession, path: str, start: int = 0) -> bytes:
+    """The bytes of a file from ``start`` on."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        stream.seek(start)
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that does not exist yet."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, so that two spellings compare equal."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 

@@ -87,8 +87,9 @@ LANDED_ORDERS = Table(
     optional=("item_count", "payment_method", "shipping_fee", "ship_date", "note"),
 )
 
-# Order columns that are delivered as text, with the types they are meant to have.
-TEXT_COLUMN_TYPES = {"shipping_fee": "decimal(10,2)", "ship_date": "date"}
+# Order columns that are delivered as text, with the types they may get; the first is the usual one.
+PERMITTED_CASTS = {"shipping_fee": ("decimal(10,2)", "double"), "ship_date": ("date",)}
+TEXT_COLUMN_TYPES = {name: types[0] for name, types in PERMITTED_CASTS.items()}
 
 ORDER_BATCHES = Table(
     "order_batches",
@@ -103,6 +104,22 @@ ORDER_BATCHES = Table(
     optional=("output_path",),
 )
 
+DELIVERY_FILES = Table(
+    "delivery_files",
+    {
+        "file_id": "bigint",
+        "batch_id": "bigint",
+        "subfolder": "string",
+        "first_row_id": "bigint",
+        "last_row_id": "bigint",
+        "file_columns": (
+            "array<struct<column_name: string, data_type: string, constant_value: string>>"
+        ),
+    },
+    arrival_order="file_id",
+    optional=("subfolder", "first_row_id", "last_row_id"),
+)
+
 QUALITY_RULES = Table(
     "quality_rules",
     {

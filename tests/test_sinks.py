@@ -8,6 +8,7 @@ from batchward.plans import stores
 from batchward.sinks.batch_table import BatchTable
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
 from batchward.sinks.record_log import RecordLog
+from batchward.sources import files
 from batchward.sources.tables import METRIC_HISTORY
 from tests.support import NOON, files_under, frame, records, rows_of
 
@@ -69,12 +70,24 @@ def test_upserts_replace_whole_rows_and_leave_few_folders_to_read(spark, tmp_pat
     assert (table.load_count(), len(table.superseded_folders())) == (5, 3)
 
 
+def test_a_table_is_found_without_its_expired_folders_and_without_listing(spark, tmp_path):
+    for version, cell in {1024: "a", 1040: "b", 1041: "c"}.items():
+        folder = tmp_path / f"version-{version}" / f"load-{version - 1}-abc"
+        rows_of(spark, CELLS, [(version % 2, cell)]).write.parquet(str(folder))
+    table = KeyedTable(spark, str(tmp_path), latest_wins(["batch_id"]))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(files, "child_names")
+        table.upsert(rows_of(spark, CELLS, [(2, "d")]))
+        assert cells(table.read()) == [(0, "b"), (1, "c"), (2, "d")]
+    assert (table.load_count(), table.superseded_folders()) == (1042, [f"{tmp_path}/version-1041"])
+
+
 def test_a_load_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), latest_wins(["batch_id"]))
     table.upsert(rows_of(spark, CELLS, [(1, "a")]))
     half_written = rows_of(spark, CELLS, [(1, "half")]).write
     half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    half_written.parquet(str(tmp_path / "loads-0-1-abc"))
+    half_written.parquet(str(tmp_path / "version-2" / "load-1-abc"))
     assert cells(table.read()) == [(1, "a")]
 
     table.upsert(rows_of(spark, CELLS, [(2, "b")]), number=1)

@@ -5,14 +5,18 @@ center and scale for every feature, and the correlations between them; the score
 Mahalanobis distance, which also catches a combination that is odd although no single feature is.
 """
 
+from collections.abc import Iterator
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchward.functions.numeric import finite
+from batchward.functions.numeric import clamp, finite
+from batchward.operators.joins import with_group_facts
 from batchward.operators.metrics import Metric, measure
-from batchward.operators.series import last_rows
+from batchward.operators.statistics import estimated_median
 from batchward.workspace import checkpointed
 
 # Each feature with the least change that is worth noticing, even in a feed where it never varied.
@@ -55,35 +59,31 @@ def profile_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def score_batches(
-    profiles: DataFrame, cutoff: Column, max_score: float = 7.0, memory: int = 365
+    profiles: DataFrame,
+    cutoff: Column,
+    max_score: float = 7.0,
+    min_batches: int = MIN_TRAINING_BATCHES,
 ) -> DataFrame:
-    """Learn from each feed's last ``memory`` batches before ``cutoff`` and score the later ones.
+    """Learn from all of each feed's batches before ``cutoff`` and score the later ones.
 
     ``top_feature`` is the feature furthest from normal. It and ``score`` are null for a feed with
-    too few batches to learn from.
+    fewer than ``min_batches`` to learn from.
     """
     profiles = checkpointed(profiles)
     is_earlier = F.col("arrived_at") < cutoff
-    history = profiles.where(is_earlier)
-    models = (
-        last_rows(history, ["feed"], ["arrived_at", "batch_id"], ["features"], memory)
-        .select("feed", "last_rows.features")
-        .where(F.size("features") >= MIN_TRAINING_BATCHES)
-        .mapInPandas(_fitter(np.array([*FEATURE_FLOORS.values()])), _MODEL)
-    )
+    models = _fit(profiles.where(is_earlier), min_batches)
 
     def dot(left: Column, right: Column) -> Column:
         products = F.zip_with(left, right, lambda x, y: x * y)
         return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
 
-    offsets = F.zip_with("features", "center", lambda value, center: value - center)
     z = F.col("z")
     sizes = F.transform(z, lambda x: F.abs(x))
     furthest = F.array_position(sizes, F.array_max(sizes)).cast("int")
     return (
         profiles.where(~is_earlier)
         .join(models, "feed", "left")
-        .withColumn("z", F.zip_with(offsets, "scale", lambda offset, scale: offset / scale))
+        .withColumn("z", _standardized())
         .withColumn("score", F.sqrt(dot(z, F.transform("precision", lambda row: dot(row, z)))))
         .select(
             "batch_id",
@@ -95,22 +95,47 @@ def score_batches(
     )
 
 
-def _fitter(floors: np.ndarray):
-    """The task function. It is a closure, so executors need no copy of this package."""
+def _standardized() -> Column:
+    offsets = F.zip_with("features", "center", lambda value, center: value - center)
+    return F.zip_with(offsets, "scale", lambda offset, scale: offset / scale)
+
+
+def _fit(history: DataFrame, min_batches: int) -> DataFrame:
+    """Three aggregations give each feed's centers, scales and covariances; a task inverts these."""
+    floors = list(FEATURE_FLOORS.values())
+    width, features, count = len(floors), F.col("features"), F.count("*")
 
-    def fit(history: np.ndarray) -> tuple[list, list, list]:
-        count, width = history.shape
-        center = np.median(history, axis=0)
-        scale = np.maximum(_MAD_TO_SIGMA * np.median(np.abs(history - center), axis=0), floors)
-        # Clipping keeps past faults from passing as normal. With few batches, the covariance
-        # leans toward independence, which also keeps it invertible.
-        z = np.clip((history - center) / scale, -3, 3)
-        covariance = (z.T @ z + width * np.eye(width)) / (count + width)
-        return center.tolist(), scale.tolist(), np.linalg.inv(covariance).tolist()
+    def with_figures(batches: DataFrame, name: str, figures: list[Column]) -> DataFrame:
+        by_feed = batches.groupBy("feed").agg(F.array(*figures).alias(name), count.alias("_count"))
+        return with_group_facts(batches, by_feed, "feed", "_count", "batch_id").drop("_count")
+
+    def scale(at: int) -> Column:
+        deviation = estimated_median(F.abs(features[at] - F.col("center")[at]))
+        return F.greatest(_MAD_TO_SIGMA * deviation, F.lit(floors[at]))
+
+    def covariance(row: int, column: int) -> Column:
+        # With few batches it leans toward independence, which also keeps it invertible.
+        products = F.sum(F.col("z")[row] * F.col("z")[column])
+        return (products + width * (row == column)) / (count + width)
+
+    centers = [estimated_median(features[at]) for at in range(width)]
+    centered = with_figures(history, "center", centers)
+    scaled = with_figures(centered, "scale", [scale(at) for at in range(width)])
+    # Clipping keeps past faults from passing as normal.
+    clipped = F.transform(_standardized(), lambda z: clamp(z, F.lit(-3.0), F.lit(3.0)))
+    matrix = F.array(*(covariance(*sorted(cell)) for cell in product(range(width), repeat=2)))
+    return (
+        scaled.withColumn("z", clipped)
+        .groupBy("feed", "center", "scale")
+        .agg(matrix.alias("precision"), count.alias("batches"))
+        .where(F.col("batches") >= min_batches)
+        .drop("batches")
+        .mapInPandas(_inverted, _MODEL)
+    )
 
-    def fit_feeds(chunks):
-        for chunk in chunks:
-            models = [(feed, *fit(np.stack(history))) for feed, history in chunk.to_numpy()]
-            yield pd.DataFrame(models, columns=["feed", "center", "scale", "precision"])
 
-    return fit_feeds
+def _inverted(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    shape = (len(FEATURE_FLOORS),) * 2
+    for models in chunks:
+        inverses = [np.linalg.inv(matrix.reshape(shape)).tolist() for matrix in models["precision"]]
+        yield models.assign(precision=inverses)

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +13,16 @@ from batchward.operators.diagnoses import MIN_AUTO_FIX_CONFIDENCE
 from batchward.operators.routing import SUCCESS
 from batchward.workspace import checkpointed
 
-# Bounds the model's size; rarer traits than these get no weight of their own.
-_MAX_TRAITS = 1 << 15
 # The penalty on the weights is worth this many attempts, so it fades as the history grows.
 _PRIOR_STRENGTH = 10.0
 
 
-def predict_success(history: DataFrame, attempts: DataFrame) -> DataFrame:
+def predict_success(history: DataFrame, attempts: DataFrame, weights: int = 2**16) -> DataFrame:
     """Add to ``attempts`` a ``success_chance`` learned from ``history``; null if that is empty.
 
     Success hinges on whether the repair suits the cause, so each word of the cause is paired with
     the repair type. Equal attempts are merged into one weighted example before the logistic
-    regression starts to iterate.
+    regression starts to iterate. Traits are hashed onto a number of ``weights``, so all count.
     """
     inputs = {"_traits": _traits(), "_confidence": _confidence()}
     label = (F.col("outcome") == SUCCESS).cast("double").alias("label")
@@ -38,7 +36,7 @@ def predict_success(history: DataFrame, attempts: DataFrame) -> DataFrame:
         return attempts.withColumn("success_chance", F.lit(certain).cast("double"))
 
     stages = [
-        CountVectorizer(inputCol="_traits", outputCol="_flags", vocabSize=_MAX_TRAITS),
+        HashingTF(inputCol="_traits", outputCol="_flags", numFeatures=weights),
         VectorAssembler(inputCols=["_flags", "_confidence"], outputCol="features"),
         LogisticRegression(
             weightCol="weight",

@@ -23,11 +23,17 @@ _TRIM_SIGMAS = (2.5, 2.5, 3.0)
 _EVERY_DAY = -1
 
 
-def flag_outside_bounds(points: DataFrame, cutoff: Column, sigmas: float = 3.5) -> DataFrame:
+def flag_outside_bounds(
+    points: DataFrame,
+    cutoff: Column,
+    sigmas: float = 3.5,
+    min_seasonal_points: int = MIN_SEASONAL_POINTS,
+) -> DataFrame:
     """Learn from the finite ``points`` before ``cutoff`` and put bounds on those from then on.
 
     Adds ``lower_bound``, ``expected``, ``upper_bound`` and ``is_anomaly``. The bounds widen with
-    the uncertainty of the fit, so they grow with the distance from the training period.
+    the uncertainty of the fit, so they grow with the distance from the training period. A series
+    with fewer than ``min_seasonal_points`` gets one flat level.
     """
     is_earlier = F.col("measured_at") < cutoff
     placed = points.withColumns(
@@ -39,7 +45,7 @@ def flag_outside_bounds(points: DataFrame, cutoff: Column, sigmas: float = 3.5)
     )
     if "reviewed_anomaly" not in points.columns:
         placed = placed.withColumn("reviewed_anomaly", F.lit(False))
-    models = _fit_robustly(checkpointed(placed.where(is_earlier)))
+    models = _fit_robustly(checkpointed(placed.where(is_earlier)), min_seasonal_points)
 
     model, expected = F.col("model"), _expected()
     from_center = F.try_divide((F.col("_day") - model.mean_day) ** 2, model.day_squares)
@@ -72,7 +78,7 @@ def _reach(expected: Column, sigmas: Column | float) -> Column:
     return F.col("model.noise") * sigmas + F.abs(expected) * (numeric.LIMIT_SLACK - 1)
 
 
-def _fit_robustly(training: DataFrame) -> DataFrame:
+def _fit_robustly(training: DataFrame, min_seasonal_points: int) -> DataFrame:
     """Fit a flat level to everything, then refit without labelled and apparent anomalies."""
     is_labelled = F.col("reviewed_anomaly").eqNullSafe(True)
     models = _fit(training, F.lit(True), F.lit(False))
@@ -81,7 +87,7 @@ def _fit_robustly(training: DataFrame) -> DataFrame:
         stands_out = F.abs(F.col("metric_value") - expected) > _reach(expected, sigmas)
         # Labels are heeded only where they leave most of the series to learn from.
         is_excluded = stands_out | (is_labelled & (F.col("labelled") * 2 < F.col("points")))
-        is_seasonal = F.col("points") - F.col("labelled") >= MIN_SEASONAL_POINTS
+        is_seasonal = F.col("points") - F.col("labelled") >= min_seasonal_points
         models = _fit(_with_model(training, models), ~is_excluded, is_seasonal)
     return models
 

@@ -1,43 +1,60 @@
 """A text classifier that files the model's replies under the cause categories used in labelling.
 
-It is naive Bayes on the words that a reply holds, so training is a matter of counting and needs no
-iteration, and the model's size does not depend on the number of replies.
+It is naive Bayes on the words that a reply holds. The model is a table of word counts that the
+replies are joined with, so training needs no iteration and no word is left out however many occur.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.functions.text import distinct_words
+from batchward.operators.joins import with_group_facts
 from batchward.workspace import checkpointed
 
 
 def predict_causes(labelled: DataFrame, replies: DataFrame) -> DataFrame:
     """Learn ``reviewed_cause`` from the whole ``diagnosis`` text, and apply that to ``replies``.
 
-    Adds ``predicted_cause`` and the confidence in it as ``score``; both are null without any label.
+    Their text is replaced by ``predicted_cause`` and the confidence in it as ``score``; both are
+    null without any label.
     """
-    # Every text also holds the empty word, so that blank replies alone still make a vocabulary.
-    words = F.array_append(distinct_words(F.col("diagnosis")), "").alias("_words")
-    examples = checkpointed(labelled.select("reviewed_cause", words).dropna())
-    if examples.isEmpty():
-        return replies.withColumns(
+    # Every text also holds the empty word, whose counts are thus those of the labels.
+    words = F.array_append(distinct_words(F.col("diagnosis")), "")
+    examples = labelled.select("reviewed_cause", F.explode(words).alias("word")).dropna()
+    counts = checkpointed(examples.groupBy("word", "reviewed_cause").count())
+    texts = F.sum(F.when(F.col("word") == "", F.col("count")))
+    causes = sorted(counts.groupBy("reviewed_cause").agg(texts, F.sum("count")).collect())
+    others = replies.drop("diagnosis")
+    if not causes:
+        return others.withColumns(
             {"predicted_cause": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
         )
 
-    stages = [
-        StringIndexer(inputCol="reviewed_cause", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="_words", outputCol="features"),
-        NaiveBayes(),
-    ]
-    indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages
-    scored = classifier.transform(vectorizer.transform(replies.select("*", words)))
-    return scored.withColumn("_evidence", vector_to_array("rawPrediction")).select(
-        *replies.columns,
-        F.lit(list(indexer.labels))[F.col("prediction").cast("int")].alias("predicted_cause"),
+    numbered = replies.withColumns({"_reply": F.monotonically_increasing_id(), "_words": words})
+    numbered = checkpointed(numbered.drop("diagnosis"))
+    uses = numbered.select("_reply", F.explode("_words").alias("word"))
+    by_cause = F.map_from_entries(F.collect_list(F.struct("reviewed_cause", "count")))
+    model = counts.groupBy("word").agg(by_cause.alias("seen"))
+    vocabulary = model.count()
+    facts = uses.groupBy("word").count().join(model, "word", "left")
+
+    def log_likelihood(cause: str, text_count: int, word_count: int) -> Column:
+        # Decimals add up alike in any order, so equal texts get exactly equal scores.
+        term = F.log1p(F.zeroifnull(F.try_element_at("seen", F.lit(cause)))).cast("decimal(8,6)")
+        smoothing = F.count("seen") * math.log(word_count + vocabulary)
+        return math.log(text_count) + F.sum(term).cast("double") - smoothing
+
+    evidence = (
+        with_group_facts(uses, facts, "word", "count", spread_by="_reply")
+        .groupBy("_reply")
+        .agg(F.array(*(log_likelihood(*cause) for cause in causes)).alias("_evidence"))
+    )
+    best = F.array_position("_evidence", F.array_max("_evidence")).cast("int")
+    return numbered.join(evidence, "_reply").select(
+        *others.columns,
+        F.element_at(F.lit([cause for cause, _, _ in causes]), best).alias("predicted_cause"),
         _confidence(F.col("_evidence"), F.size("_words")).alias("score"),
     )
 

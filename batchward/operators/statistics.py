@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward.functions import numeric
-from batchward.operators.joins import lookup_table
+from batchward.operators.joins import with_batch_facts
 from batchward.operators.metrics import value_counts
 from batchward.operators.series import with_running_totals
 
@@ -33,6 +33,18 @@ def modes(rows: DataFrame, value: Column) -> DataFrame:
     return value_counts(rows, value).groupBy("batch_id").agg(commonest.alias("mode"))
 
 
+def estimated_percentiles(value: Column, percents: Mapping[str, int]) -> list[Column]:
+    """Aggregates: for each of ``percents``, a value whose rank is off by at most 1%."""
+    shares = [percent / 100 for percent in percents.values()]
+    estimates = F.percentile_approx(value, shares, _SKETCH_ACCURACY)
+    return [estimates[place].alias(name) for place, name in enumerate(percents)]
+
+
+def estimated_median(value: Column) -> Column:
+    """Aggregate: a value whose rank is within 1% of the middle."""
+    return F.percentile_approx(value, 0.5, _SKETCH_ACCURACY)
+
+
 def percentiles(
     rows: DataFrame, value: Column, percents: Mapping[str, int], exact: bool = False
 ) -> DataFrame:
@@ -44,9 +56,7 @@ def percentiles(
     values = rows.select("batch_id", value.alias("value")).where(numeric.is_finite(F.col("value")))
     if exact:
         return _exact_percentiles(values, percents)
-    shares = [percent / 100 for percent in percents.values()]
-    estimates = F.percentile_approx("value", shares, _SKETCH_ACCURACY)
-    named = [estimates[place].alias(name) for place, name in enumerate(percents)]
+    named = estimated_percentiles(F.col("value"), percents)
     return values.groupBy("batch_id").agg(F.count("*").alias("value_count"), *named)
 
 
@@ -68,7 +78,7 @@ def _exact_percentiles(values: DataFrame, percents: Mapping[str, int]) -> DataFr
         .where(F.exists(F.array(*ranks.values()), lambda rank: (rank - below).between(1, inside)))
     )
     candidates = (
-        bucketed.join(lookup_table(wanted_buckets), ["batch_id", "bucket"])
+        with_batch_facts(bucketed, wanted_buckets, "inner", also_on=["bucket"])
         .groupBy("batch_id", "bucket", "below", "value_count", "value")
         .agg(F.count("*").alias("copies"))
     )

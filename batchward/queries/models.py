@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from batchward.functions.temporal import instant
 from batchward.learning import batch_anomalies, fix_success
 from batchward.learning.cause_clusters import cluster_causes
-from batchward.learning.metric_bounds import flag_outside_bounds
+from batchward.learning.metric_bounds import MIN_SEASONAL_POINTS, flag_outside_bounds
 from batchward.learning.root_cause import predict_causes
 from batchward.learning.rule_suggestions import suggest_rules
 from batchward.operators.anomalies import POINT_KEY, current_points
@@ -21,11 +21,15 @@ from batchward.sources.tables import (
 
 
 def learned_metric_bounds(
-    spark: SparkSession, data_dir: str, learn_before: str = "2025-06-01"
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: str = "2025-06-01",
+    min_seasonal_points: int = MIN_SEASONAL_POINTS,
 ) -> DataFrame:
     """Learn each series' normal range and weekly pattern, and flag later points outside it."""
     points = current_points(METRIC_HISTORY.read(spark, data_dir))
-    return flag_outside_bounds(points, instant(learn_before)).select(
+    cutoff = instant(learn_before)
+    return flag_outside_bounds(points, cutoff, min_seasonal_points=min_seasonal_points).select(
         *POINT_KEY, "metric_value", "lower_bound", "expected", "upper_bound", "is_anomaly"
     )
 
@@ -38,7 +42,7 @@ def learned_root_cause(
     is_earlier = F.col("received_at") < instant(learn_before)
     labelled = replies.where(is_earlier & F.col("reviewed_cause").isNotNull()).distinct()
     later = replies.where(~is_earlier).select("response_id", "run_id", "diagnosis")
-    return predict_causes(labelled, later).drop("diagnosis").distinct()
+    return predict_causes(labelled, later).distinct()
 
 
 def learned_fix_success(
@@ -59,11 +63,14 @@ def incident_cause_clusters(spark: SparkSession, data_dir: str, clusters: int =
 
 
 def learned_batch_anomalies(
-    spark: SparkSession, data_dir: str, learn_before: str = "2025-06-16"
+    spark: SparkSession,
+    data_dir: str,
+    learn_before: str = "2025-06-16",
+    min_batches: int = batch_anomalies.MIN_TRAINING_BATCHES,
 ) -> DataFrame:
     """Learn each feed's joint pattern of volume, gaps and totals, and score every later batch."""
     profiles = batch_anomalies.profile_batches(*read_orders_and_batches(spark, data_dir))
-    return batch_anomalies.score_batches(profiles, instant(learn_before))
+    return batch_anomalies.score_batches(profiles, instant(learn_before), min_batches=min_batches)
 
 
 def suggested_rules(

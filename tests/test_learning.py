@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from batchward.functions.temporal import instant
+from batchward.learning.batch_anomalies import score_batches
 from batchward.learning.cause_clusters import cluster_causes
 from batchward.learning.fix_success import predict_success
 from batchward.learning.root_cause import predict_causes
@@ -100,6 +102,16 @@ def test_root_causes_ignore_case_and_need_labels(spark):
     assert column(predict_causes(labelled.where("false"), replies), "score") == [None] * 4
 
 
+def test_the_rarest_word_of_a_huge_vocabulary_still_counts(spark):
+    spelt = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("diagnosis")
+    causes = F.explode(F.lit(["duplicates", "outliers"])).alias("reviewed_cause")
+    rare = rows_of(spark, "diagnosis string, cause string", [("x", "duplicates"), ("y", "outliers")])
+    labelled = spark.range(270_000).select(spelt, causes).union(rare)
+    replies = rows_of(spark, "row_id int, diagnosis string", enumerate("xy"))
+    predicted = predict_causes(labelled, replies)
+    assert column(predicted, "predicted_cause") == ["duplicates", "outliers"]
+
+
 def test_success_chances_rank_and_match_the_later_outcomes(spark, larger_sample_dir):
     sql = f"""SELECT outcome, list(success_chance ORDER BY success_chance)
               FROM result JOIN ({history_sql.INCIDENT_STORE_UPSERT})
@@ -164,6 +176,19 @@ def test_unusual_batches_score_high_and_name_their_oddest_feature(spark, tmp_pat
     assert column(scored, "top_feature", "batch_id")[1:] == oddest
 
 
+def test_the_oldest_of_many_batches_influences_the_model(spark):
+    def score(oldest: float) -> float:
+        values = [oldest, *[0.0] * 399, 1.0]
+        profiles = [(n, "web", hours(n), [value] * 9) for n, value in enumerate(values)]
+        schema = "batch_id bigint, feed string, arrived_at timestamp_ntz, features array<double>"
+        cutoff = instant(str(hours(400)))
+        return score_batches(rows_of(spark, schema, profiles), cutoff).first().score
+
+    # In units of the floors, the last batch's offsets sum to 1064 and their squares to 201216.
+    assert score(oldest=0.0) ** 2 == pytest.approx(409 / 9 * 201216)
+    assert score(oldest=1.0) ** 2 == pytest.approx(409 / 9 * (201216 - 1064**2 / 10))
+
+
 def test_models_cope_with_awkward_tables(spark, awkward_dir):
     results = {
         "score": models.learned_root_cause(spark, awkward_dir),

@@ -9,7 +9,6 @@ from batchward.operators.joins import rows_with_ids
 from batchward.operators.summaries import runs_to_diagnose
 from batchward.plans.outputs import Outputs
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
-from batchward.sinks.record_log import RecordLog
 from batchward.streaming.runner import StreamJob, append_once, upserting
 from batchward.workspace import checkpointed
 
@@ -38,21 +37,26 @@ def timeouts(
 
     Either side may come first and arbitrarily late, so a join of the two streams could never
     release its state or report a timeout. Instead the ids and times of both go into one stored
-    time line, and each micro-batch settles again just the runs that it mentions.
+    time line, compacted by run, and each micro-batch reads just the runs that it mentions.
     """
     events = (
         runs_to_diagnose(runs)
         .select("run_id", "started_at")
         .unionByName(replies.select("run_id", "response_id", "received_at"), True)
     )
-    time_line = RecordLog(outputs.spark, outputs.path("run_events"), "event")
+    time_line = KeyedTable(
+        outputs.spark,
+        outputs.path("run_events"),
+        merge=lambda stored: stored.dropDuplicates(events.columns),
+        clustered_by=("run_id", "response_id"),
+    )
     table = KeyedTable(outputs.spark, outputs.path("reply_waits"), latest_wins(["run_id"]))
 
     def settle(piece: DataFrame, epoch: int) -> None:
-        arrived = checkpointed(piece.distinct().select(F.struct(*events.columns).alias("event")))
-        append_once(arrived, time_line, epoch)
-        mentioned = arrived.select("event.run_id").distinct()
-        known = rows_with_ids(time_line.read(arrived.schema).select("event.*"), mentioned, "run_id")
+        arrived = checkpointed(piece)
+        time_line.upsert(arrived, epoch)
+        mentioned = checkpointed(arrived.select("run_id").distinct())
+        known = time_line.read(only=lambda stored: rows_with_ids(stored, mentioned, "run_id"))
         is_reply = F.col("response_id").isNotNull()
         table.upsert(reply_waits(known.where(~is_reply), known.where(is_reply), limit_hours), epoch)
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from batchward.functions.temporal import hour_start
 from batchward.operators import metrics
-from batchward.operators.joins import broadcast_if_small
 from batchward.operators.rules import MAX_ORDER_TOTAL, MIN_SHARE_IN_RANGE, first_broken_rule
 from batchward.plans.outputs import Outputs
 from batchward.plans.quality import QualityJob
+from batchward.sinks.batch_table import batch_folders
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
 from batchward.sinks.record_log import RecordLog
+from batchward.sources import files
 from batchward.streaming.runner import StreamJob, append_once, upserting
 from batchward.streaming.sightings import first_sightings, is_new_key, with_sightings
 
@@ -21,13 +22,18 @@ QUARANTINE = "quarantine"
 def quality_gate(arrivals: DataFrame, orders_path: str, outputs: Outputs) -> StreamJob:
     """Check each batch when its arrival is announced, and publish or hold it whole.
 
-    The orders are listed anew for every micro-batch, as their files land while the job runs.
+    The orders are listed anew for every micro-batch, as their files land while the job runs. If
+    they are partitioned by ``batch_id``, only the announced folders are.
     """
     job = QualityJob(outputs, hold_failed=True)
 
     def check(piece: DataFrame, _epoch: int) -> None:
-        announced = piece.dropDuplicates(["batch_id"])
-        job.check_new(piece.sparkSession.read.parquet(orders_path), announced)
+        spark, pattern = piece.sparkSession, batch_folders(orders_path, piece)
+        if folders := pattern and files.matches(spark, pattern):
+            rows = spark.read.option("basePath", orders_path).parquet(*folders)
+        else:
+            rows = spark.read.parquet(orders_path)
+        job.check_new(rows, piece.dropDuplicates(["batch_id"]))
 
     def result() -> DataFrame:
         destination = F.when(F.col("failed_rules") == 0, CURATED).otherwise(QUARANTINE)
@@ -79,28 +85,43 @@ def batch_metrics(orders: DataFrame, outputs: Outputs) -> StreamJob:
 def hourly_quality(orders: DataFrame, batches_path: str, outputs: Outputs) -> StreamJob:
     """Count rule violations per feed and hour of ``order_date``; late rows update their hour.
 
-    The list of batches is read when the job starts; rows of unlisted batches are left out.
+    The list of batches is read for every micro-batch. Rows of a batch that is not listed yet are
+    kept under its id, and count for their feed as soon as it is.
     """
-    batches = outputs.spark.read.parquet(batches_path)
     total = F.col("order_total")
-    out_of_range = F.count_if(~total.between(0, MAX_ORDER_TOTAL))
-    share_in_range = F.try_divide(F.count(total) - out_of_range, F.count(total))
-    windows = (
-        orders.where(F.col("order_date").isNotNull())
-        .join(broadcast_if_small(batches.select("batch_id", "feed")), "batch_id")
-        .groupBy("feed", hour_start(F.col("order_date")).alias("window_start"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("order_id").isNull()).alias("null_ids"),
-            F.count_if(total.isNull()).alias("null_totals"),
-            out_of_range.alias("out_of_range"),
-            (share_in_range <= MIN_SHARE_IN_RANGE).eqNullSafe(True).alias("is_anomaly"),
-        )
-    )
-    merge = latest_wins(["feed", "window_start"])
-    table = KeyedTable(outputs.spark, outputs.path("hourly_quality"), merge)
-    writer = windows.writeStream.outputMode("update").foreachBatch(upserting(table))
-    return StreamJob("hourly_quality", outputs, writer, table.read)
+    counts = {
+        "row_count": F.count("*"),
+        "null_ids": F.count_if(F.col("order_id").isNull()),
+        "null_totals": F.count_if(total.isNull()),
+        "out_of_range": F.count_if(~total.between(0, MAX_ORDER_TOTAL)),
+    }
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in counts]
+        return parts.groupBy("feed", "batch_id", "window_start").agg(*sums)
+
+    def by_feed(windows: DataFrame) -> DataFrame:
+        feeds = windows.sparkSession.read.parquet(batches_path).select("batch_id", "feed")
+        placed = windows.join(feeds.dropDuplicates(["batch_id"]), "batch_id", "left")
+        return placed.withColumn("batch_id", F.when(F.isnull("feed"), F.col("batch_id")))
+
+    def counted(piece: DataFrame) -> DataFrame:
+        windows = piece.groupBy("batch_id", hour_start(F.col("order_date")).alias("window_start"))
+        return by_feed(windows.agg(*[count.alias(name) for name, count in counts.items()]))
+
+    table = KeyedTable(outputs.spark, outputs.path("hourly_quality"), added_up)
+
+    def result() -> DataFrame:
+        stored, has_feed = table.read(), F.isnotnull("feed")
+        listed_since = by_feed(stored.where(~has_feed).drop("feed"))
+        windows = added_up(stored.unionByName(listed_since).where(has_feed)).drop("batch_id")
+        totals = F.col("row_count") - F.col("null_totals")
+        is_low = F.try_divide(totals - F.col("out_of_range"), totals) <= MIN_SHARE_IN_RANGE
+        return windows.withColumn("is_anomaly", is_low.eqNullSafe(True))
+
+    dated = orders.where(F.col("order_date").isNotNull())
+    writer = dated.writeStream.foreachBatch(upserting(table, counted))
+    return StreamJob("hourly_quality", outputs, writer, result)
 
 
 def deduplicate(orders: DataFrame, outputs: Outputs) -> StreamJob:

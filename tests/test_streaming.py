@@ -2,13 +2,27 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from batchward.plans.outputs import Outputs
 from batchward.queries import streams_sql
 from batchward.sinks.keyed_table import KeyedTable
 from batchward.sinks.record_log import RecordLog
+from batchward.sources.tables import LANDED_ORDERS, ORDER_BATCHES, PAST_RUNS, RUN_DIAGNOSES
 from batchward.streaming.catalog import STREAMS
-from tests.support import assert_same_rows, duckdb_over, land, records, stored
+from tests.awkward_tables import summary
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    batch,
+    column,
+    duckdb_over,
+    frame,
+    land,
+    orders,
+    records,
+    stored,
+)
 
 NEED_ARRIVAL_ORDER = {"quality_gate", "deduplicate", "metric_anomalies"}
 
@@ -19,7 +33,7 @@ CRASHES = [
     ("hourly_quality", KeyedTable, "upsert"),
     ("deduplicate", RecordLog, "append"),
     ("diagnosis_decisions", KeyedTable, "upsert"),
-    ("diagnosis_timeouts", RecordLog, "append"),
+    ("diagnosis_timeouts", KeyedTable, "upsert"),
     ("metric_anomalies", RecordLog, "append"),
     ("incident_episodes", KeyedTable, "upsert"),
 ]
@@ -52,3 +66,71 @@ def test_a_crash_midway_changes_nothing(spark, awkward_dir, tmp_path, name, owne
 
     expected = records(duckdb_over(awkward_dir).sql(getattr(streams_sql, f"STREAM_{name.upper()}")))
     assert_same_rows(result.select(*expected[0]), expected)
+
+
+@pytest.fixture
+def opened_paths(monkeypatch) -> list[str]:
+    """Every path that is handed to Spark's Parquet reader from now on."""
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(
+        DataFrameReader, "parquet", lambda self, *paths: opened.extend(paths) or read(self, *paths)
+    )
+    return opened
+
+
+def job_in(spark, folder, name: str):
+    return STREAMS[name].job(str(folder), str(folder), Outputs(spark, folder / "output"))
+
+
+def test_rows_are_sorted_once_although_a_micro_batch_failed_midway(spark, tmp_path):
+    for batch_id in (1, 2):
+        land(tmp_path, LANDED_ORDERS, orders(batch_id, order_total=[1.0, -1.0]))
+    second = tmp_path / "landed_orders.parquet" / "1.parquet"
+    whole = second.read_bytes()
+    second.write_bytes(bytes(len(whole)))
+    with pytest.raises(StreamingQueryException):
+        job_in(spark, tmp_path, "row_quarantine").drain()
+    second.write_bytes(whole)
+    job = job_in(spark, tmp_path, "row_quarantine")
+    job.drain()
+    assert column(job.result(), "destination") == ["curated", "quarantine"] * 2
+
+
+def test_batches_that_are_listed_after_the_start_are_counted(spark, tmp_path):
+    land(tmp_path, ORDER_BATCHES, [batch(1)])
+    land(tmp_path, LANDED_ORDERS, orders(1, order_id=[1, 2]) + orders(3, order_id=[None] * 4))
+    job = job_in(spark, tmp_path, "hourly_quality")
+    running = job.start("100 milliseconds")
+    running.processAllAvailable()
+    land(tmp_path, ORDER_BATCHES, [batch(2)])
+    later = frame(spark, LANDED_ORDERS, orders(2, order_id=[1, 2, 3]))
+    later.coalesce(1).write.parquet(LANDED_ORDERS.path(tmp_path), mode="append")
+    running.processAllAvailable()
+    running.stop()
+    assert column(job.result(), "row_count", "feed") == [5]
+    land(tmp_path, ORDER_BATCHES, [batch(3)])
+    assert column(job.result(), "row_count", "feed") == [9]
+
+
+def test_the_gate_opens_only_the_folders_of_announced_batches(spark, tmp_path, opened_paths):
+    rows = frame(spark, LANDED_ORDERS, [row for n in range(5) for row in orders(n, order_id=[1])])
+    rows.write.partitionBy("batch_id").parquet(LANDED_ORDERS.path(tmp_path))
+    for batch_id in (2, 3):
+        land(tmp_path, ORDER_BATCHES, [batch(batch_id)])
+        job = job_in(spark, tmp_path, "quality_gate")
+        job.drain()
+    read = [path.rpartition("/")[2] for path in opened_paths if "landed_orders" in path]
+    assert read == ["batch_id=2", "batch_id=3"]
+    assert column(job.outputs.curated.read(), "batch_id") == [2, 3]
+
+
+def test_an_old_stream_opens_no_more_folders_than_a_young_one(spark, tmp_path, opened_paths):
+    land(tmp_path, RUN_DIAGNOSES, [])
+    opened = []
+    for run_id in range(9):
+        run = {"run_id": run_id, "started_at": NOON, "summary_json": summary(failed=1)}
+        land(tmp_path, PAST_RUNS, [run])
+        job_in(spark, tmp_path, "diagnosis_timeouts").drain()
+        opened.append(len(opened_paths) - sum(opened))
+    assert opened[8] == opened[2]
+    assert job_in(spark, tmp_path, "diagnosis_timeouts").result().count() == 9

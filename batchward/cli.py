@@ -1,6 +1,7 @@
 """The command line: run a job on a data folder, follow a landing folder, or handle one delivery."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import pkgutil
@@ -10,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from batchward.operators.routing import SUCCESS
+from batchward.plans.model_calls import CallPolicy
 from batchward.plans.orders_run import OrdersRun, model_replies, stored_replies
 from batchward.plans.outputs import Outputs
 from batchward.plans.quality import QualityJob
@@ -21,6 +23,8 @@ from batchward.streaming.catalog import STREAMS
 
 _JOB_MODULES = (quality, repairs, profiles, runs, history, models, streams)
 _MODEL_HELP = "MODULE:FUNCTION that returns a function from a request to the model's reply"
+# The exit status that sysexits.h reserves for a passing failure.
+_TRY_AGAIN = 75
 _DELIVERY_SCHEMA = (
     "batch_id bigint, feed string, arrived_at timestamp_ntz, input_path string, location string"
 )
@@ -73,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--feed", default="orders", help="the sender, for the row-count history")
     delivery.add_argument("--arrived-at", type=_utc_time, help="ISO time; by default, now")
     delivery.add_argument("--connect", type=pkgutil.resolve_name, help=_MODEL_HELP)
-    delivery.add_argument("--read-through", action="store_true", help="look for damaged pages too")
+    _add_policy_options(delivery)
     return parser
 
 
@@ -101,14 +105,28 @@ def _add_job_options(options: argparse.ArgumentParser, job: Callable) -> None:
             options.add_argument(flag, required=True, help="folder for the tables the job keeps")
         elif parameter.name == "connect":
             options.add_argument(flag, required=True, type=pkgutil.resolve_name, help=_MODEL_HELP)
+        elif parameter.name == "policy":
+            _add_policy_options(options)
         else:
             kind = int if parameter.annotation in (int, int | None) else str
             options.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
+def _add_policy_options(options: argparse.ArgumentParser) -> None:
+    group = options.add_argument_group("model calls", CallPolicy.__doc__)
+    for field in dataclasses.fields(CallPolicy):
+        flag, default = "--" + field.name.replace("_", "-"), field.default
+        group.add_argument(flag, type=field.type, default=default, help=f"default: {default}")
+
+
+def _policy(arguments: argparse.Namespace) -> CallPolicy:
+    return CallPolicy(*(getattr(arguments, field.name) for field in dataclasses.fields(CallPolicy)))
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run a job or report over the tables of a data folder."""
-    options = {p.name: getattr(arguments, p.name) for p in _own_parameters(arguments.job)}
+    names = [parameter.name for parameter in _own_parameters(arguments.job)]
+    options = {n: _policy(arguments) if n == "policy" else getattr(arguments, n) for n in names}
     result = arguments.job(spark, arguments.data, **options)
     if arguments.result:
         result.write.parquet(arguments.result)
@@ -126,20 +144,26 @@ def _follow(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _delivery(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Take one delivery through the whole flow; the exit status is 1 if it raises an alert."""
+    """Take one delivery through the whole flow.
+
+    The exit status is 1 if it raises an alert, and 75 if its files could not be fetched.
+    """
     files.require_apart(spark, arguments.input, arguments.output)
     outputs = Outputs(spark, arguments.output)
     arrived_at = arguments.arrived_at or datetime.now(UTC).replace(tzinfo=None)
     location = files.qualified(spark, arguments.input)
     batch = (arguments.batch_id, arguments.feed, arrived_at, arguments.input, location)
     if arguments.connect:
-        diagnose = model_replies(arguments.connect, outputs)
+        diagnose = model_replies(arguments.connect, outputs, _policy(arguments))
     else:
         diagnose = stored_replies(files.no_rows(spark, BATCH_DIAGNOSES.schema))
 
     batches = spark.createDataFrame([batch], _DELIVERY_SCHEMA)
-    flow = OrdersRun.on_deliveries(batches, diagnose, QualityJob(outputs), arguments.read_through)
+    flow = OrdersRun.on_deliveries(batches, diagnose, QualityJob(outputs))
     flow.run()
     report = flow.report().first()
+    if report is None:
+        print(f"{arguments.input} could not be fetched; nothing was decided, so try again")
+        return _TRY_AGAIN
     print("\n".join(f"{name}: {value}" for name, value in report.asDict().items()))
     return 0 if report.outcome == SUCCESS else 1

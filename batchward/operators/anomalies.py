@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchward.functions.numeric import beyond_sigmas, is_finite
+from batchward.functions.numeric import beyond_sigmas, in_huge_units, is_finite, unless_overflowed
 from batchward.operators.series import with_lookback
 
 SERIES = ("dataset_id", "metric")
@@ -53,9 +53,15 @@ def rolling_anomalies(
         "history_count": F.count(value),
         "history_mean": F.avg(value),
         "history_stddev": F.stddev_pop(value),
+        "_huge_mean": F.avg(in_huge_units(value)),
+        "_huge_stddev": F.stddev_pop(in_huge_units(value)),
         "_previous": F.last(value),
     }
-    count, center, spread, previous = map(F.col, history)
+    count, center, spread, huge_center, huge_spread, previous = map(F.col, history)
+    finite_moments = {
+        "history_mean": unless_overflowed(center, huge_center),
+        "history_stddev": unless_overflowed(spread, huge_spread),
+    }
     is_enough = count >= baseline.min_length
     # The deviation of equal values comes out as exactly 0, but their mean may be a rounding off.
     reported = {
@@ -65,9 +71,10 @@ def rolling_anomalies(
     }
     return (
         with_lookback(points, series, order, baseline.length, history)
+        .withColumns(finite_moments)
         .withColumns(reported)
         .withColumn("is_anomaly", is_enough & beyond_sigmas(value, center, spread, baseline.sigmas))
-        .drop("_previous")
+        .drop("_huge_mean", "_huge_stddev", "_previous")
     )
 
 

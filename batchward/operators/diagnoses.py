@@ -182,3 +182,9 @@ def decide(diagnoses: DataFrame, runs: DataFrame) -> DataFrame:
 def as_decisions(guarded: DataFrame) -> DataFrame:
     """For those who act on them: diagnoses whose ``recommended_action`` is the final action."""
     return guarded.withColumn("recommended_action", F.col("final_action")).drop("final_action")
+
+
+def rollback_decisions(replies: DataFrame) -> DataFrame:
+    """Each batch whose latest reply recommends a rollback; a critical one is left to a person."""
+    latest = latest_diagnoses(replies, "batch_id", DIAGNOSIS_FIELDS)
+    return latest.where((F.col("recommended_action") == ROLLBACK) & (F.col("severity") != CRITICAL))

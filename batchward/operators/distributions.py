@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchward.functions.numeric import finite, is_finite, lower_median, quartile_fences
-from batchward.operators.joins import join_batches, lookup_table, rows_of_batches
+from batchward.operators.joins import join_batches, rows_of_batches, with_batch_facts
 from batchward.operators.metrics import Metric, feed_order, measure
 from batchward.operators.rules import ANOMALY, PASSED
 from batchward.operators.series import with_running_totals
@@ -23,8 +23,7 @@ def quartile_report(rows: DataFrame, column: str, ranges: float = 1.5) -> DataFr
         {"lower_fence": lower, "upper_fence": upper}
     )
     return (
-        rows.where(is_finite(value))
-        .join(lookup_table(fences), "batch_id")
+        with_batch_facts(rows.where(is_finite(value)), fences, "inner")
         .groupBy("batch_id")
         .agg(
             *[F.first(name).alias(name) for name in fences.columns if name != "batch_id"],
@@ -51,7 +50,7 @@ def drift(rows: DataFrame, batches: DataFrame, column: str) -> DataFrame:
     )
     is_later = F.col("batch_id") == F.col("later")
     counts = (
-        values.join(lookup_table(pairs), "batch_id")
+        with_batch_facts(values, pairs, "inner")
         .groupBy("later", "earlier", "value")
         .agg(F.count_if(is_later).alias("n"), F.count_if(~is_later).alias("m"))
     )

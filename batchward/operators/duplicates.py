@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from batchward.functions.cells import differs
 from batchward.functions.text import all_labels
-from batchward.operators.joins import broadcast_if_small, with_group_facts
+from batchward.operators.joins import join_per_batch, with_group_facts
 from batchward.operators.keys import mark_copies
 
 
@@ -38,8 +38,8 @@ def repeated_keys(rows: DataFrame, key: str, compared: Sequence[str]) -> DataFra
 
 def resent_keys(rows: DataFrame, batches: DataFrame, key: str, column: str) -> DataFrame:
     """Each ``key`` delivered in several batches, with ``column`` as first and as last delivered."""
-    arrivals = broadcast_if_small(batches.select("batch_id", "arrived_at"))
-    delivered = rows.where(F.col(key).isNotNull()).join(arrivals, "batch_id")
+    arrivals = batches.select("batch_id", "arrived_at")
+    delivered = join_per_batch(rows.where(F.col(key).isNotNull()), arrivals)
     resent = (
         delivered.groupBy(key)
         .agg(F.count("*").alias("copies"), (F.min("batch_id") < F.max("batch_id")).alias("resent"))

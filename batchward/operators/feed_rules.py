@@ -4,7 +4,8 @@ The rules stay data: they are joined to the rows, so the plan is the same for te
 thousand, and a rule that makes no sense is reported rather than raised.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +13,96 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from batchward.functions.numeric import exceeds, is_finite
-from batchward.operators.joins import lookup_table
+from batchward.functions.types import quoted
+from batchward.operators.anomalies import Baseline, batch_anomalies
+from batchward.operators.joins import with_batch_facts
+from batchward.operators.metrics import Metric, measure, row_count
 from batchward.operators.rules import ANOMALY, FAILED, PASSED
-from batchward.sources.tables import measure_columns
+from batchward.sources.tables import QUALITY_RULES, measure_columns
+from batchward.workspace import checkpointed
 
 ERROR = "Error"
 
 
+@dataclass(frozen=True)
+class FeedRules:
+    """A gate made of each feed's own rules, the rows of ``table``.
+
+    With a ``baseline``, every metric that departs from the feed's recent batches is an anomaly too.
+    """
+
+    table: DataFrame
+    baseline: Baseline | None = None
+
+    def assess(
+        self,
+        rows: DataFrame,
+        batches: DataFrame,
+        analyzers: Iterable[Metric] = (),
+        history: DataFrame | None = None,
+    ) -> DataFrame:
+        """``batches`` with ``row_count``, the ``analyzers`` and a summary of their usable rules.
+
+        ``history`` holds earlier results for other batches, whose metrics then count as well.
+        """
+        metrics = {metric.name: metric for metric in (row_count(), *analyzers)}
+        measured = checkpointed(measure(rows, batches, metrics.values()))
+        findings = self._findings(rows, batches)
+        if self.baseline is not None:
+            findings = findings.unionByName(self._departures(measured, list(metrics), history))
+
+        is_rule, outcome = F.col("is_rule"), F.col("outcome")
+        breach = F.when(outcome != PASSED, F.struct("rule", "outcome", "actual_value"))
+        summary = [
+            Metric("total_rules", F.count_if(is_rule), if_empty=0),
+            Metric("passed_rules", F.count_if(outcome == PASSED), if_empty=0),
+            Metric("failed_rules", F.count_if(outcome == FAILED), if_empty=0),
+            Metric("anomalies_detected", F.count_if(outcome == ANOMALY), if_empty=0),
+            Metric("anomaly_details", F.sort_array(F.collect_list(breach))),
+        ]
+        summarized = measure(findings, measured, summary)
+        return summarized.withColumn("anomaly_details", F.coalesce("anomaly_details", F.array()))
+
+    def failures(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        """The ``failed_rules`` of each of ``batches``; rules that cannot fail are not evaluated."""
+        outcomes = evaluate_feed_rules(rows, batches, self.table.where(F.isnull("threshold")))
+        failed = Metric("failed_rules", F.count_if(F.col("outcome") == FAILED), if_empty=0)
+        return measure(outcomes, batches.select("batch_id"), [failed])
+
+    def fingerprint(self) -> str:
+        """A short name for exactly this set of rules, whatever their order."""
+        each = F.xxhash64(F.to_json(F.struct(*QUALITY_RULES.columns))).cast("decimal(20,0)")
+        return f"{int(self.table.agg(F.sum(each)).first()[0] or 0) % 2**64:016x}"
+
+    def _findings(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        outcomes = evaluate_feed_rules(rows, batches, self.table).where(F.col("outcome") != ERROR)
+        return outcomes.join(self.table, "rule_id").select(
+            "batch_id",
+            F.concat_ws(":", "kind", "column_name", "rule_id").alias("rule"),
+            "outcome",
+            F.concat_ws(" of ", "violations", "checked").alias("actual_value"),
+            F.lit(True).alias("is_rule"),
+        )
+
+    def _departures(
+        self, measured: DataFrame, metrics: Sequence[str], history: DataFrame | None
+    ) -> DataFrame:
+        known = measured.select("batch_id", "feed", "arrived_at", *metrics)
+        if history is not None:
+            known = known.union(history.select(known.columns))
+        return (
+            batch_anomalies(known, metrics, self.baseline)
+            .where("is_anomaly")
+            .select(
+                "batch_id",
+                F.concat(F.lit("metric:"), "metric").alias("rule"),
+                F.lit(ANOMALY).alias("outcome"),
+                F.col("metric_value").cast("string").alias("actual_value"),
+                F.lit(False).alias("is_rule"),
+            )
+        )
+
+
 def evaluate_feed_rules(rows: DataFrame, batches: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per batch and rule of its feed, with ``checked``, ``violations`` and ``outcome``.
 
@@ -69,9 +153,17 @@ def _if_named(column: str, value: Column) -> Column:
     return F.when(F.col("column_name") == column, value)
 
 
+def _cells_beside(rows: DataFrame, columns: Sequence[str], checks: DataFrame) -> DataFrame:
+    """Some ``columns`` of every row as ``cells``, once for each of its batch's ``checks``."""
+    ids = [name for name in ("batch_id", "row_id") if name in rows.columns]
+    cells = rows.select(*ids, F.struct(*map(quoted, columns)).alias("cells"))
+    return with_batch_facts(cells, checks, "inner")
+
+
 def _count_nulls(rows: DataFrame, checks: DataFrame, columns: Sequence[str]) -> DataFrame:
     counted = rows.groupBy("batch_id").agg(
-        F.count("*").alias("checked"), F.array(*map(F.count, columns)).alias("present")
+        F.count("*").alias("checked"),
+        F.array(*(F.count(quoted(name)) for name in columns)).alias("present"),
     )
     present = F.coalesce(*[_if_named(c, F.col("present")[i]) for i, c in enumerate(columns)])
     return checks.join(counted, "batch_id").withColumn("violations", F.col("checked") - present)
@@ -82,8 +174,7 @@ def _count_repeats(rows: DataFrame, checks: DataFrame, columns: Sequence[str]) -
     slots = [_if_named(name, F.col("cells")[name]) for name in columns]
     copies = F.col("copies")
     counted = (
-        rows.select("batch_id", F.struct(*columns).alias("cells"))
-        .join(lookup_table(checks.select("batch_id", "column_name").distinct()), "batch_id")
+        _cells_beside(rows, columns, checks.select("batch_id", "column_name").distinct())
         .where(reduce(lambda a, b: a | b, [slot.isNotNull() for slot in slots]))
         .groupBy("batch_id", "column_name", *slots)
         .agg(F.count("*").alias("copies"))
@@ -99,8 +190,7 @@ def _count_out_of_bounds(rows: DataFrame, checks: DataFrame, columns: Sequence[s
     violates = F.when(F.col("kind") == "min", value < bound).otherwise(exceeds(value, bound))
     bounds = checks.select("batch_id", "rule_id", "kind", "column_name", "bound")
     return (
-        rows.select("batch_id", F.struct(*columns).alias("cells"))
-        .join(lookup_table(bounds), "batch_id")
+        _cells_beside(rows, columns, bounds)
         .groupBy("batch_id", "rule_id")
         .agg(F.count(value).alias("checked"), F.count_if(violates).alias("violations"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchward.functions.text import first_label
-from batchward.operators.metrics import Metric, measure, row_count
+from batchward.functions.types import columns_of
 
 
 def dangling_references(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -27,20 +27,40 @@ def dangling_references(children: DataFrame, parents: DataFrame, key: str) -> Da
     )
 
 
-def compare_copies(originals: DataFrame, copies: DataFrame, batches: DataFrame) -> DataFrame:
-    """Tell for each of ``batches`` whether its ``copies`` are exactly its ``originals``.
+def checksums(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """Each batch's number of ``rows`` and the ``checksum`` of them, both times ``sign``.
 
-    The ``verdict`` is ``intact``, ``rows_missing``, ``rows_added`` or ``altered``. Both sides are
-    reduced to a sum of 64-bit row hashes, which ignores order and needs no shuffle of rows.
+    A checksum is a sum of 64-bit row hashes. So it ignores order, needs no shuffle of rows, and
+    that of a part can be subtracted from that of the whole.
     """
     # A hash skips nulls, so each value is preceded by whether it is one.
-    cells = [part for name in originals.columns for part in (F.col(name).isNull(), F.col(name))]
-    checksum = F.sum(F.xxhash64(*cells).cast("decimal(28,0)"))
-    expected = measure(originals, batches, [row_count("expected_rows"), Metric("_due", checksum)])
-    both = measure(copies, expected, [row_count("stored_rows"), Metric("_found", checksum)])
+    cells = [part for name in columns_of(rows) for part in (F.isnull(name), F.col(name))]
+    checksum = F.sum(F.xxhash64(*cells).cast("decimal(20,0)") * sign)
+    return rows.groupBy("batch_id").agg(
+        (F.count("*") * sign).alias("rows"), checksum.alias("checksum")
+    )
+
+
+def compare_checksums(expected: DataFrame, stored: DataFrame, batches: DataFrame) -> DataFrame:
+    """A ``verdict`` for each of ``batches``, and for every other batch that is ``stored``.
+
+    It is ``intact``, ``rows_missing``, ``rows_added`` or ``altered``, and ``stray`` for the others.
+    ``expected`` may have several ``checksums`` for a batch, which are added up.
+    """
+    due = expected.groupBy("batch_id").agg(
+        F.sum("rows").alias("expected_rows"), F.sum("checksum").alias("_due")
+    )
     verdicts = {
+        "stray": F.isnull("_listed"),
         "rows_missing": F.col("stored_rows") < F.col("expected_rows"),
         "rows_added": F.col("stored_rows") > F.col("expected_rows"),
-        "altered": F.col("_found") != F.col("_due"),
+        "altered": F.zeroifnull("_found") != F.zeroifnull("_due"),
     }
-    return both.withColumn("verdict", first_label(verdicts, "intact")).drop("_due", "_found")
+    return (
+        batches.withColumn("_listed", F.lit(True))
+        .join(due, "batch_id", "left")
+        .join(stored.toDF("batch_id", "stored_rows", "_found"), "batch_id", "full")
+        .fillna(0, ["expected_rows", "stored_rows"])
+        .withColumn("verdict", first_label(verdicts, "intact"))
+        .drop("_listed", "_due", "_found")
+    )

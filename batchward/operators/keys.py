@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward import settings
+from batchward.functions.types import columns_of
 from batchward.operators.joins import fits_broadcast, join_batches, lookup_table, rows_of_batches
-from batchward.workspace import checkpointed, checkpointed_with_total
+from batchward.workspace import checkpointed, checkpointed_with_total, stored
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,6 +27,7 @@ def mark_copies(
     keys: Sequence[Column],
     keep_last: Column | bool = False,
     exempt: Column | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """Compare the rows of each batch on ``keys``, where null equals null.
 
@@ -33,7 +35,8 @@ def mark_copies(
     among them, or the greatest with ``keep_last``. An ``exempt`` row equals no other.
 
     Only keys are shuffled to find the repeated ones. If these are few, they are broadcast and the
-    wide rows stay where they are; otherwise the batches that have repeats are shuffled once.
+    wide rows stay where they are; otherwise the batches that have repeats are shuffled. If the
+    result is ``reused`` by several jobs, these batches are stored, so they are shuffled only once.
     """
     parts = [key.alias(f"part_{place}") for place, key in enumerate(keys)]
     if exempt is not None:
@@ -48,10 +51,10 @@ def mark_copies(
     if fits_broadcast(repeated):
         tallied = keyed.join(F.broadcast(repeated), "_key", "left")
     else:
-        tallied = _tally_in_lanes(keyed, repeated)
+        tallied = _tally_in_lanes(keyed, repeated, reused)
     survivor = F.when(F.lit(keep_last), F.col("_last")).otherwise(F.col("_first"))
     return tallied.select(
-        *rows.columns,
+        *columns_of(rows),
         F.coalesce("copies", F.lit(1)).alias("copies"),
         F.coalesce(survivor, "row_id").alias("kept_row_id"),
     )
@@ -61,7 +64,7 @@ def _copy_tallies() -> dict[str, Column]:
     return {"copies": F.count("*"), "_first": F.min("row_id"), "_last": F.max("row_id")}
 
 
-def _tally_in_lanes(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
+def _tally_in_lanes(keyed: DataFrame, repeated: DataFrame, reused: bool) -> DataFrame:
     """Tally each key in a window, after dealing its batch over lanes of bounded size.
 
     A hot key takes its tallies from ``repeated`` instead, so its rows may go to any lane, and a
@@ -83,9 +86,10 @@ def _tally_in_lanes(keyed: DataFrame, repeated: DataFrame) -> DataFrame:
         .withColumn("_lane", F.pmod(F.xxhash64("_key", "_apart"), F.col("_lanes")))
         .repartition("batch_id", "_lane")
         .withColumns({n: F.coalesce(n, t.over(same_key)) for n, t in _copy_tallies().items()})
+        .select(columns_of(rows))
     )
     in_place = rows_of_batches(rows, sizes.join(lanes, "batch_id", "left_anti"))
-    return in_place.unionByName(shuffled.select(rows.columns))
+    return in_place.unionByName(stored(shuffled, "copies") if reused else shuffled)
 
 
 def is_kept_copy() -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 
 from batchward.functions.temporal import day_of, hours_between
 from batchward.functions.text import strict_cast
-from batchward.operators.joins import broadcast_if_small
+from batchward.operators.joins import join_per_batch
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -95,7 +95,7 @@ def frequent_values(
 
     is_frequent = F.col("estimated_rows") >= F.col("feed_rows") * min_share * 0.75
     return (
-        rows.join(broadcast_if_small(batches.select("batch_id", "feed")), "batch_id")
+        join_per_batch(rows, batches.select("batch_id", "feed"))
         .groupBy("feed")
         .agg(F.count("*").alias("feed_rows"), F.array(*map(top_values, columns)).alias("tops"))
         .select("feed", "feed_rows", F.inline("tops"))
@@ -112,8 +112,7 @@ def delivery_lateness(
     moment, arrival = F.col(column), F.col("arrived_at")
     allowed = F.make_dt_interval(secs=F.lit(max_hours * 3600))
     per_batch = (
-        rows.where(moment.isNotNull())
-        .join(broadcast_if_small(batches.select("batch_id", "feed", "arrived_at")), "batch_id")
+        join_per_batch(rows.where(moment.isNotNull()), batches[["batch_id", "feed", "arrived_at"]])
         .groupBy("feed", "batch_id", "arrived_at", day_of(moment).alias("day"))
         .agg(
             F.count("*").alias("row_count"),

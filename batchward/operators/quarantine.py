@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from batchward.functions.addresses import manifest_address, quarantine_address
 from batchward.functions.temporal import compact_stamp
+from batchward.functions.types import columns_of
 from batchward.operators import routing
-from batchward.operators.joins import join_batches, with_group_facts
+from batchward.operators.joins import join_batches, join_per_batch, with_group_facts
 from batchward.operators.keys import is_kept_copy, mark_copies
 from batchward.operators.metrics import Metric, measure, row_count
 from batchward.operators.rules import ORDER_RULES, IsFresh, IsUnique, Rule, first_broken_rule
@@ -56,16 +57,21 @@ def with_sharing_runs(held: DataFrame) -> DataFrame:
     return counted.fillna({"sharing_runs": 1})
 
 
-def labelled_copy(rows: DataFrame, held: DataFrame) -> DataFrame:
-    """All rows of the ``held`` batches, each with the reason, time and counts of its batch."""
+def labelled(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """``rows`` as they are kept in quarantine: with the reason, time and counts of their batch.
+
+    Rows that have a ``quarantine_reason`` of their own keep it.
+    """
     labels = held.select(
         "batch_id",
         F.col("reason").alias("quarantine_reason"),
-        "quarantine_timestamp",
+        compact_stamp(F.col("arrived_at")).alias("quarantine_timestamp"),
         "failed_rules",
         "anomalies_detected",
     )
-    return join_batches(rows, labels).select(*rows.columns, *labels.columns[1:])
+    lacking = labels.drop("quarantine_reason") if "quarantine_reason" in rows.columns else labels
+    own_columns = columns_of(rows.drop("quarantine_reason"))
+    return join_per_batch(rows, lacking).select(*own_columns, *labels.columns[1:])
 
 
 class Salvage(NamedTuple):
@@ -91,6 +97,7 @@ def salvage(rows: DataFrame, batches: DataFrame, rules: Sequence[Rule] = ORDER_R
         [F.col(unique.column)],
         keep_last=True,
         exempt=reason.isNotNull(),
+        reused=True,
     ).withColumn("quarantine_reason", F.when(is_kept_copy(), reason).otherwise(unique.name))
 
     tallies = [
@@ -113,7 +120,7 @@ def salvage(rows: DataFrame, batches: DataFrame, rules: Sequence[Rule] = ORDER_R
         "quarantine_reason", F.coalesce(reason, F.when(~released, fresh.name))
     )
     return Salvage(
-        decided.where(reason.isNull()).select(rows.columns),
-        decided.where(reason.isNotNull()).select(*rows.columns, reason),
+        decided.where(reason.isNull()).select(columns_of(rows)),
+        decided.where(reason.isNotNull()).select(*columns_of(rows), reason),
         report,
     )

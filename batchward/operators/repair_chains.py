@@ -39,6 +39,8 @@ def apply_chain(rows: DataFrame, steps: Mapping[str, Repair], column: str) -> Da
     """Apply ``steps`` in order; ``changed_by`` names the last one that changed ``column``."""
     rows = rows.withColumn("changed_by", F.lit(None).cast("string"))
     for name, repair in steps.items():
+        if isinstance(repair, Deduplicate):
+            repair = replace(repair, reused=True)
         effect = repair.effect(rows)
         changed_by = F.when(effect.changes(column), name).otherwise(F.col("changed_by"))
         rows = effect.result(rows.columns, {"changed_by": changed_by})

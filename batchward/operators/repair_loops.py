@@ -12,7 +12,7 @@ from pyspark.sql.types import DoubleType
 
 from batchward.functions import cells
 from batchward.functions.numeric import finite, weighted_mean
-from batchward.operators.joins import broadcast_if_small
+from batchward.operators.joins import join_per_batch
 from batchward.operators.keys import is_kept_copy, mark_copies
 from batchward.operators.metrics import value_counts
 from batchward.operators.trimming import trimmed_ranges
@@ -40,7 +40,7 @@ def filter_until_stable(
     budgets = sizes.withColumn("max_passes", F.lit(max_passes))
     ranges = checkpointed(trimmed_ranges(counts, budgets, sigmas))
     kept = (
-        rows.join(broadcast_if_small(ranges), "batch_id")
+        join_per_batch(rows, ranges)
         .where(value.between(F.col("low"), F.col("high")))
         .select(rows.columns)
     )
@@ -73,7 +73,7 @@ def repair_until_clean(
 
     is_outlier = ~absolute.between(F.col("low"), F.col("high"))
     repaired = (
-        unique.join(broadcast_if_small(courses.drop("status", "repairs")), "batch_id")
+        join_per_batch(unique, courses.drop("status", "repairs"))
         .where(cells.is_gap(absolute, data_type) | ~is_outlier)
         .withColumn(column, cells.filled(absolute, data_type, F.col("fill")))
         .select(rows.columns)

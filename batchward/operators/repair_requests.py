@@ -5,8 +5,9 @@ the data does not depend on how many batches or different requests there are.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,19 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from batchward.functions import cells, numeric
 from batchward.functions.addresses import remediated_address
 from batchward.functions.text import first_label, looked_up
+from batchward.functions.types import columns_of, quoted
 from batchward.operators import statistics
-from batchward.operators.joins import lookup_table, rows_of_batches, with_batch_facts
+from batchward.operators.joins import join_batches, with_batch_facts
 from batchward.operators.keys import is_kept_copy, latest_per_key, mark_copies
 from batchward.operators.repairs import OUTLIER_THRESHOLDS, VARIANTS
 from batchward.operators.rules import ORDER_RULES, Rule, assess, blocking
+from batchward.sources import files
 from batchward.sources.tables import measure_columns
 
 OK = "ok"
 UNKNOWN_TYPE = "unknown_type"
+BROKEN = "broken"
+TYPE_CAST = "type_cast"
 
 # The field of a request that chooses among the variants of each repair type.
 _VARIANT_FIELDS = {
@@ -35,15 +40,16 @@ _VARIANT_FIELDS = {
 
 # How a result describes each type of repair: %1$s is the column and %2$s the variant.
 _DETAILS = {
-    "fill_nulls": "Filled nulls in %1$s using %2$s strategy",
-    "remove_negatives": "Applied %2$s to negative values in %1$s",
-    "deduplicate": "Removed duplicates keeping %2$s occurrence",
-    "filter_outliers": "Filtered outliers in %1$s using %2$s method",
+    "fill_nulls": "%1$s: gaps closed (%2$s)",
+    "remove_negatives": "%1$s: no value is below zero any more (%2$s)",
+    "deduplicate": "each key keeps only its %2$s row",
+    "filter_outliers": "%1$s: rows beyond the fences dropped (%2$s)",
+    TYPE_CAST: "%1$s: now stored as %2$s",
 }
 
 # How a result explains each refusal.
 _ERRORS = {
-    UNKNOWN_TYPE: "Unknown fix type specified",
+    UNKNOWN_TYPE: "The request names no repair that is on offer",
     "bad_column": "The columns named do not suit this repair",
     "bad_option": "An option is unknown or out of range",
     "unknown_batch": "The batch is not listed",
@@ -51,15 +57,39 @@ _ERRORS = {
 }
 
 
+class Demand(NamedTuple):
+    """What some accepted requests ask for, so that no work is planned for anything else."""
+
+    variants: set[str]
+    key_columns: set[str]
+    casts: set[tuple[str, str]]
+
+    @classmethod
+    def of(cls, accepted: DataFrame) -> "Demand":
+        """The names were validated, so there are no more than the table and the repairs offer."""
+        fix_type = F.col("fix.fix_type")
+        keys = F.when(fix_type == "deduplicate", F.col("fix.key_columns"))
+        column = F.explode(keys.otherwise(F.array("fix.column_name")))
+        asked = accepted.select(fix_type, "variant", column).distinct().collect()
+        return cls(
+            {variant for _, variant, _ in asked},
+            {name for kind, _, name in asked if kind == "deduplicate"},
+            {(name, variant) for kind, variant, name in asked if kind == TYPE_CAST},
+        )
+
+
 def latest_requests(requests: DataFrame) -> DataFrame:
     """Each batch's newest request. An older one never applies, even if the newest is refused."""
     return latest_per_key(requests, ["batch_id"], ["requested_at", "request_id"])
 
 
-def validate(requests: DataFrame, schema: StructType) -> DataFrame:
+def validate(
+    requests: DataFrame, schema: StructType, casts: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Check each request's ``fix`` against the table's ``schema`` and its batch's ``input_path``.
 
-    The path is null for a batch that is not known.
+    The path is null for a batch that is not known. A type cast is a known repair only if ``casts``
+    lists the types that columns may get, the default first; its variant is the type.
     Adds ``status`` and, where that is ``ok``, the ``variant`` and ``threshold`` with defaults
     filled in, and the ``target_path``. A repair that would overwrite its own input is refused.
     """
@@ -71,6 +101,13 @@ def validate(requests: DataFrame, schema: StructType) -> DataFrame:
         asked = F.coalesce(fix[_VARIANT_FIELDS[name]], F.lit(VARIANTS[name][0]))
         return F.when((fix_type == name) & asked.isin(*VARIANTS[name]), asked)
 
+    def offered_type(column: str) -> Column:
+        asked = F.coalesce(fix["to_type"], F.lit(casts[column][0]))
+        is_meant = (fix_type == TYPE_CAST) & (fix["column_name"] == column)
+        return F.when(is_meant & asked.isin(*casts[column]), asked)
+
+    castable = [name for name in casts or () if name in schema.names]
+    offered = [*map(offered_variant, VARIANTS), *map(offered_type, castable)]
     variant, threshold, target_path = F.col("variant"), F.col("threshold"), F.col("target_path")
     thresholds = [
         F.when(variant == method, F.coalesce(fix["threshold"], F.lit(default)))
@@ -79,8 +116,10 @@ def validate(requests: DataFrame, schema: StructType) -> DataFrame:
     keys_exist = (F.size(keys) > 0) & F.forall(keys, lambda name: name.isin(schema.names))
     column_is_amount = fix["column_name"].isin([amount.name for amount in amounts])
     requirements = {
-        UNKNOWN_TYPE: fix_type.isin(*VARIANTS),
-        "bad_column": F.when(fix_type == "deduplicate", keys_exist).otherwise(column_is_amount),
+        UNKNOWN_TYPE: fix_type.isin(*VARIANTS) | ((fix_type == TYPE_CAST) & F.lit(bool(casts))),
+        "bad_column": F.when(fix_type == "deduplicate", keys_exist)
+        .when(fix_type == TYPE_CAST, fix["column_name"].isin(castable))
+        .otherwise(column_is_amount),
         "bad_option": F.when(variant == "constant", _constant_fits(fix, amounts))
         .when(threshold.isNotNull(), numeric.is_finite(threshold) & (threshold >= 0))
         .otherwise(variant.isNotNull()),
@@ -89,7 +128,7 @@ def validate(requests: DataFrame, schema: StructType) -> DataFrame:
     }
     status = first_label({s: ~met.eqNullSafe(True) for s, met in requirements.items()}, OK)
     return (
-        requests.withColumn("variant", F.coalesce(*map(offered_variant, VARIANTS)))
+        requests.withColumn("variant", F.coalesce(*offered))
         .withColumn("threshold", F.coalesce(*thresholds))
         .withColumn("target_path", remediated_address(F.col("input_path")))
         .withColumn("status", status)
@@ -117,50 +156,51 @@ def _constant_fits(fix: Column, amounts: Sequence[StructField]) -> Column:
     return fits
 
 
-def apply_requests(rows: DataFrame, validated: DataFrame, exact: bool = False) -> DataFrame:
-    """Repair each batch as its one ``validated`` request says; other batches give no rows.
+def apply_requests(
+    rows: DataFrame,
+    validated: DataFrame,
+    exact: bool = False,
+    demand: Demand | None = None,
+    reused: bool = False,
+) -> DataFrame:
+    """Repair each batch as its one cheaply read, ``validated`` request says; others give no rows.
 
     Adds ``request_id``, ``repair`` (a name such as ``fill_nulls_mean``) and ``value_changed``.
-    Medians and quartiles are estimated unless ``exact`` is set.
+    Medians and quartiles are estimated unless ``exact`` is set. Set ``reused`` if several jobs
+    will read the result. Type casts, which change the schema, are not carried out here.
     """
+    accepted = validated.where(F.col("status") == OK)
+    demand = demand or Demand.of(accepted)
     asked = ["fix.fix_type", "fix.column_name", "fix.fill_value", "fix.key_columns"]
     plan = F.struct("request_id", *asked, "variant", "threshold")
-    plans = lookup_table(
-        validated.where(F.col("status") == OK).select("batch_id", plan.alias("_plan"))
-    )
-    by_key = F.col("_plan.fix_type") == "deduplicate"
-    repaired = _repair_values(rows, plans.where(~by_key), exact).unionByName(
-        _drop_copies(rows, plans.where(by_key))
-    )
-    name = F.concat_ws("_", "_plan.fix_type", "_plan.variant")
-    return repaired.select(*rows.columns, "_plan.request_id", name.alias("repair"), "value_changed")
-
-
-def _planned_rows(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    """The rows that ``plans`` apply to, each with its plan. The scan skips all other batches."""
-    return rows_of_batches(rows, plans).join(plans, "batch_id")
-
-
-def _drop_copies(rows: DataFrame, plans: DataFrame) -> DataFrame:
-    key_columns = F.col("_plan.key_columns")
-    # Validated names, so at most the table's columns. Only these are read to compare keys.
-    in_use = sorted(name for (name,) in plans.select(F.explode(key_columns)).distinct().collect())
-    kept = _planned_rows(rows, plans)
-    if in_use:
-        keys = [F.when(F.array_contains(key_columns, name), F.col(name)) for name in in_use]
-        kept = mark_copies(kept, keys, F.col("_plan.variant") == "last").where(is_kept_copy())
-    return kept.select(*rows.columns, "_plan", F.lit(False).alias("value_changed"))
-
-
-def _repair_values(rows: DataFrame, plans: DataFrame, exact: bool) -> DataFrame:
+    plans = accepted.select("batch_id", plan.alias("_plan"))
+    fix_type = F.col("_plan.fix_type")
+    by_value = plans.where(~fix_type.isin("deduplicate", TYPE_CAST))
+    repaired = _repair_values(join_batches(rows, by_value), demand, exact)
+    if demand.key_columns:
+        by_key = join_batches(rows, plans.where(fix_type == "deduplicate"))
+        repaired = repaired.unionByName(_drop_copies(by_key, sorted(demand.key_columns), reused))
+    name = F.concat_ws("_", "_plan.fix_type", "_plan.variant").alias("repair")
+    return repaired.select(*columns_of(rows), "_plan.request_id", name, "value_changed")
+
+
+def _drop_copies(rows: DataFrame, in_use: Sequence[str], reused: bool) -> DataFrame:
+    """Only the columns ``in_use`` by some request are read to compare keys."""
+    keys = [F.when(F.array_contains("_plan.key_columns", n), F.col(quoted(n))) for n in in_use]
+    marked = mark_copies(rows, keys, F.col("_plan.variant") == "last", reused=reused)
+    kept = marked.where(is_kept_copy())
+    return kept.select(*columns_of(rows), F.lit(False).alias("value_changed"))
+
+
+def _repair_values(rows: DataFrame, demand: Demand, exact: bool) -> DataFrame:
     amounts = measure_columns(rows.schema)
     variant, target = F.col("_plan.variant"), F.col("_plan.column_name")
-    choices = [F.when(target == name, F.col(name).cast("double")) for name in amounts]
+    choices = [F.when(target == name, F.col(quoted(name)).cast("double")) for name in amounts]
     value = F.coalesce(*choices, F.lit(None).cast("double"))
     fill = F.when(variant == "constant", F.col("_plan.fill_value")).otherwise(F.col("_fill"))
 
     def repaired(name: str) -> Column:
-        cell, data_type = F.col(name), rows.schema[name].dataType
+        cell, data_type = F.col(quoted(name)), rows.schema[name].dataType
         return (
             F.when(target != name, cell)
             .when(variant == "absolute", cells.made_absolute(cell, data_type))
@@ -180,61 +220,74 @@ def _repair_values(rows: DataFrame, plans: DataFrame, exact: bool) -> DataFrame:
         .otherwise(True)
     )
     new_values = {name: repaired(name) for name in amounts}
-    changes = [cells.differs(F.col(name), new) for name, new in new_values.items()]
+    changes = [cells.differs(F.col(quoted(name)), new) for name, new in new_values.items()]
     changed = reduce(operator.or_, changes, F.lit(False))
-    found = _needed_statistics(rows, plans, numeric.finite(value), exact)
+    found = _needed_statistics(rows, demand, numeric.finite(value), exact)
     return (
-        with_batch_facts(_planned_rows(rows, plans), found)
+        with_batch_facts(rows, found)
         .where(keep)
         .withColumns(new_values | {"value_changed": changed})
-        .select(*rows.columns, "_plan", "value_changed")
+        .select(*columns_of(rows), "value_changed")
     )
 
 
-def _needed_statistics(rows: DataFrame, plans: DataFrame, value: Column, exact: bool) -> DataFrame:
-    """For each batch, only the statistic that its plan needs; ``_fill`` is its central value."""
+def _needed_statistics(planned: DataFrame, demand: Demand, value: Column, exact: bool) -> DataFrame:
+    """For each batch, only the statistics that its plan needs; ``_fill`` is its central value."""
+    variant, quartiles = F.col("_plan.variant"), {"_q1": 25, "_fill": 50, "_q3": 75}
+    by_rank = {"median", "iqr"}
 
-    def rows_for(*variants: str) -> DataFrame:
-        return _planned_rows(rows, plans.where(F.col("_plan.variant").isin(*variants)))
+    def summed(rows: DataFrame) -> DataFrame:
+        ranked = F.when(variant.isin(*by_rank), value)
+        q1, median, q3 = statistics.estimated_percentiles(ranked, quartiles)
+        center = F.coalesce(median, numeric.mean(value)).alias("_fill")
+        return rows.groupBy("batch_id").agg(q1, center, q3, numeric.stddev(value).alias("_stddev"))
 
-    moments = statistics.moments(rows_for("mean", "zscore"), value)
-    modes = statistics.modes(rows_for("mode"), value)
-    quartiles = statistics.percentiles(
-        rows_for("median", "iqr"), value, {"_q1": 25, "_fill": 50, "_q3": 75}, exact
-    )
-    return (
-        moments.withColumnsRenamed({"batch_mean": "_fill", "batch_stddev": "_stddev"})
-        .unionByName(modes.withColumnRenamed("mode", "_fill"), allowMissingColumns=True)
-        .unionByName(quartiles.drop("value_count"), allowMissingColumns=True)
-    )
+    passes = [
+        ({"mean", "zscore"} | (set() if exact else by_rank), summed),
+        (by_rank if exact else set(), lambda r: statistics.percentiles(r, value, quartiles, exact)),
+        ({"mode"}, lambda rows: statistics.modes(rows, value).withColumnRenamed("mode", "_fill")),
+    ]
+    schema = "batch_id bigint, _fill double, _stddev double, _q1 double, _q3 double"
+    found = files.no_rows(planned.sparkSession, schema)
+    for variants, measure in passes:
+        if due := variants & demand.variants:
+            measured = measure(planned.where(variant.isin(*due))).drop("value_count")
+            found = found.unionByName(measured, allowMissingColumns=True)
+    return found
 
 
-def repair_results(validated: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Report on each request, with counts of the rows ``before`` and the rows written ``after``."""
-    rows_before = before.groupBy("batch_id").agg(F.count("*").alias("rows_before"))
+def repair_results(validated: DataFrame, after: DataFrame) -> DataFrame:
+    """Report on each request, from its batch's ``row_count`` and the rows written ``after`` it."""
     rows_after = after.groupBy("batch_id").agg(
         F.count("*").alias("rows_after"), F.count_if("value_changed").alias("values_changed")
     )
+    counted = validated.join(rows_after, "batch_id", "left")
+    return _results(counted.withColumn("error", looked_up(F.col("status"), _ERRORS)))
+
+
+def broken_results(requests: DataFrame) -> DataFrame:
+    """The results of validated ``requests`` whose repair raised the ``error`` given with each."""
+    counts = dict.fromkeys(["rows_after", "values_changed"], F.lit(0).cast("bigint"))
+    failed = {"status": F.lit(BROKEN), "target_path": F.lit(None).cast("string")}
+    return _results(requests.withColumns(counts | failed))
+
+
+def _results(counted: DataFrame) -> DataFrame:
     success = F.col("status") == OK
     fix_type = F.when(F.col("status") == UNKNOWN_TYPE, "unknown").otherwise(F.col("fix.fix_type"))
     details = F.printf(looked_up(fix_type, _DETAILS), "fix.column_name", "variant")
-    return (
-        validated.join(rows_before, "batch_id", "left")
-        .join(rows_after, "batch_id", "left")
-        .fillna(0, ["rows_before", "rows_after", "values_changed"])
-        .select(
-            "batch_id",
-            "request_id",
-            success.alias("success"),
-            "status",
-            fix_type.alias("fix_type"),
-            F.col("target_path").alias("fixed_data_path"),
-            "rows_before",
-            F.when(success, F.col("rows_after")).alias("rows_after"),
-            F.when(success, F.col("values_changed")).alias("values_changed"),
-            F.when(success, details).alias("details"),
-            looked_up(F.col("status"), _ERRORS).alias("error"),
-        )
+    return counted.select(
+        "batch_id",
+        "request_id",
+        success.alias("success"),
+        "status",
+        fix_type.alias("fix_type"),
+        F.col("target_path").alias("fixed_data_path"),
+        F.col("row_count").alias("rows_before"),
+        F.when(success, F.zeroifnull("rows_after")).alias("rows_after"),
+        F.when(success, F.zeroifnull("values_changed")).alias("values_changed"),
+        F.when(success, details).alias("details"),
+        "error",
     )
 
 

@@ -107,24 +107,23 @@ class FillNulls(Repair):
         if self.strategy == "constant":
             fills = {name: F.lit(self.constants[name]) for name in self.columns}
         else:
-            per_column = [self._fill_values(rows, name) for name in self.columns]
-            joined = reduce(lambda a, b: a.join(b, "batch_id", "full"), per_column)
-            rows = with_batch_facts(rows, joined)
+            rows = with_batch_facts(rows, self._fill_values(rows))
             fills = {name: F.col(f"_fill_{name}") for name in self.columns}
         return _rewriting(
             rows,
             {n: cells.filled(F.col(n), rows.schema[n].dataType, fill) for n, fill in fills.items()},
         )
 
-    def _fill_values(self, rows: DataFrame, name: str) -> DataFrame:
-        value = cells.usable(F.col(name), rows.schema[name].dataType)
-        if self.strategy == "mean":
-            found = statistics.moments(rows, value).withColumnRenamed("batch_mean", "mean")
-        elif self.strategy == "median":
-            found = statistics.percentiles(rows, value, {"median": 50})
-        else:
-            found = statistics.modes(rows, value)
-        return found.select("batch_id", F.col(self.strategy).alias(f"_fill_{name}"))
+    def _fill_values(self, rows: DataFrame) -> DataFrame:
+        values = {
+            f"_fill_{name}": cells.usable(F.col(name), rows.schema[name].dataType)
+            for name in self.columns
+        }
+        if self.strategy == "mode":
+            modes = [statistics.modes(rows, v).toDF("batch_id", n) for n, v in values.items()]
+            return reduce(lambda a, b: a.join(b, "batch_id", "full"), modes)
+        center = numeric.mean if self.strategy == "mean" else statistics.estimated_median
+        return rows.groupBy("batch_id").agg(*[center(v).alias(name) for name, v in values.items()])
 
 
 @dataclass(frozen=True)
@@ -155,11 +154,13 @@ class RemoveNegatives(Repair):
 class Deduplicate(Repair):
     """Keep the first or last row, by ``row_id``, of each key in a batch; null equals null.
 
+    Set ``reused`` if several jobs will read the result.
     Notes: ``copies``, the number of rows that the kept one stands for.
     """
 
     key_columns: Sequence[str]
     keep: str = "first"
+    reused: bool = False
 
     def __post_init__(self) -> None:
         _require_variant("deduplicate", self.keep)
@@ -169,7 +170,7 @@ class Deduplicate(Repair):
     def effect(self, rows: DataFrame) -> Effect:
         require_columns(rows, self.key_columns)
         keys = [F.col(name) for name in self.key_columns]
-        marked = mark_copies(rows, keys, keep_last=self.keep == "last")
+        marked = mark_copies(rows, keys, keep_last=self.keep == "last", reused=self.reused)
         return Effect(marked, is_kept_copy(), notes={"copies": F.col("copies")})
 
 

@@ -1,5 +1,7 @@
 """Where each run goes after its check, and the alerts and incident records that follow."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,15 +36,20 @@ def route_runs(runs: DataFrame, replies: DataFrame) -> DataFrame:
     return routed.withColumn("outcome", _outcome(F.col("fix_type").isin(*VARIANTS)))
 
 
-def route_batches(summarized: DataFrame, replies: DataFrame, schema: StructType) -> DataFrame:
+def route_batches(
+    summarized: DataFrame,
+    replies: DataFrame,
+    schema: StructType,
+    casts: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
     """Route batches, given with their summaries, by their latest reply.
 
-    The reply's ``fix`` is validated against ``schema``, that of the batches' rows, as any repair
-    request is. A repair that is refused has the outcome ``FAILED``.
+    The reply's ``fix`` is validated against ``schema``, that of the batches' rows, and the
+    permitted ``casts``. A repair that is refused has the outcome ``FAILED``.
     """
     latest = diagnoses.latest_diagnoses(replies, "batch_id", [*DIAGNOSIS_FIELDS, "fix"])
     gated = summarized.withColumn("gate", summaries.gate(F.col("total_rules").isNotNull()))
-    validated = repair_requests.validate(_route(gated, latest, "batch_id"), schema)
+    validated = repair_requests.validate(_route(gated, latest, "batch_id"), schema, casts)
     return validated.withColumn("outcome", _outcome(F.col("status") == repair_requests.OK))
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward import settings
-from batchward.functions.numeric import lower_median
-from batchward.functions.temporal import day_of, hours_between, period_start
-from batchward.operators.series import with_last_known, with_running_totals
+from batchward.functions.temporal import hours_between, period_start, seconds_between
+from batchward.operators.joins import with_group_facts
+from batchward.operators.series import with_last_known, with_lookback, with_running_totals
 from batchward.operators.summaries import (
     GATE_DIAGNOSE,
     GATE_SUCCESS,
@@ -106,23 +106,35 @@ def silences(runs: DataFrame) -> DataFrame:
     """Stretches in which a data set skipped runs that its usual rhythm called for.
 
     A run that never starts fails no rule and raises no alert. The rhythm is the median gap between
-    days with runs. A silence without a ``next_run_day`` lasts to the end of the log.
+    starts, and a run is missed once it is half a gap overdue. A silence without a ``next_run_at``
+    lasts to the end of the log. ``is_regular`` is false for a data set that runs at random times:
+    a quarter of its gaps are under three quarters of the usual one.
     """
-    days = checkpointed(
-        runs.select("dataset_id", day_of(F.col("started_at")).alias("last_run_day")).distinct()
+    starts = checkpointed(runs.select("dataset_id", "started_at").distinct())
+    previous = {"last_run_at": F.last("started_at")}
+    gaps = with_lookback(starts, ["dataset_id"], ["started_at"], 1, previous)
+    gaps = checkpointed(gaps.withColumnRenamed("started_at", "next_run_at").dropna())
+    quiet_seconds = seconds_between(F.col("last_run_at"), F.col("next_run_at"))
+
+    lengths = gaps.groupBy("dataset_id", quiet_seconds.alias("gap")).count()
+    ranked = with_running_totals(lengths, ["dataset_id"], ["gap"], ["count"])
+    quartile, median = (
+        F.min(F.when(F.col("count_so_far") * parts >= F.col("count_overall"), F.col("gap")))
+        for parts in (4, 2)
     )
-    log_end = F.lit(days.agg(F.max(F.unix_date("last_run_day"))).first()[0]).cast("int")
-    same_dataset = Window.partitionBy("dataset_id")
-    quiet_days = F.coalesce(F.unix_date("next_run_day"), log_end) - F.unix_date("last_run_day")
+    rhythms = ranked.groupBy("dataset_id", "count_overall").agg(
+        median.alias("usual_gap_seconds"), (quartile >= 0.75 * median).alias("is_regular")
+    )
+
+    log_end = F.lit(starts.agg(F.max("started_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    ongoing = starts.groupBy("dataset_id").agg(F.max("started_at").alias("last_run_at"))
+    stretches = ongoing.unionByName(gaps, allowMissingColumns=True)
+    quiet_seconds = seconds_between(F.col("last_run_at"), F.coalesce("next_run_at", log_end))
     return (
-        days.withColumn(
-            "next_run_day", F.lead("last_run_day").over(same_dataset.orderBy("last_run_day"))
-        )
-        .withColumn("gap", F.datediff("next_run_day", "last_run_day"))
-        .withColumn("usual_gap_days", lower_median("gap").over(same_dataset).cast("int"))
-        .withColumn("missed_runs", F.floor(quiet_days / F.col("usual_gap_days")) - 1)
+        with_group_facts(stretches, rhythms, "dataset_id", "count_overall", "last_run_at")
+        .withColumn("missed_runs", F.floor(quiet_seconds / F.col("usual_gap_seconds") - 0.5))
         .where(F.col("missed_runs") > 0)
-        .drop("gap")
+        .drop("count_overall")
     )
 
 

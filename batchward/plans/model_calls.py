@@ -1,40 +1,43 @@
 """Sending diagnosis requests to a language model from many tasks, and keeping the replies."""
 
-import math
+import hashlib
 import time
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from batchward.operators.keys import split_in_order
 from batchward.operators.summaries import REQUEST_FIELDS
 from batchward.sinks.record_log import RecordLog
-from batchward.workspace import checkpointed, checkpointed_with_total
+from batchward.sources import files
+from batchward.sources.stores import arrow_location
+from batchward.workspace import checkpointed
 
 # Takes one request as a dict of its columns and returns the reply's text.
 Model = Callable[[dict], str]
 
-_REPLY_COLUMNS = "received_at timestamp_ntz, diagnosis string"
+_REPLY_COLUMNS = "response_id bigint, received_at timestamp_ntz, diagnosis string"
 
 
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard to press the model.
 
-    At most ``tasks`` times ``threads`` calls are in flight. Replies are stored after each wave of
-    about ``wave_size`` requests, or of more if that would make over ``max_waves``.
+    At most ``tasks`` times ``threads`` calls are in flight. A call gets ``attempts``, with a pause
+    of ``backoff_seconds`` that doubles each time. A task stores every ``chunk_size`` replies.
     """
 
     tasks: int = 8
     threads: int = 4
     attempts: int = 3
     backoff_seconds: float = 1.0
-    wave_size: int = 10_000
-    max_waves: int = 20
+    chunk_size: int = 16
 
 
 DEFAULT_POLICY = CallPolicy()
@@ -49,50 +52,78 @@ def collect_replies(
     """Send every request that has no stored reply, and return each one's reply or ``error``.
 
     ``connect`` is called once in each task. A request that keeps failing stops nothing and is
-    sent again by the next start. A stored reply is never asked for again; calls that were in
-    flight when a task or the job died are, so a model should treat the log's key, ``run_id`` or
-    ``batch_id``, as an idempotency key.
+    sent again by the next start. Tasks write their replies themselves, through Arrow's file
+    systems, and neither a retried task nor a later start asks for a stored one. If a task dies,
+    only its current chunk is sent again; a model can recognise those requests by the log's key.
     """
-    key, failed = replies.key, F.col("error").isNotNull()
-    call = _caller(connect, key, policy.threads, policy.attempts, policy.backoff_seconds)
-    unanswered, count = checkpointed_with_total(replies.missing(requests), F.count("*"))
-    waves = min(math.ceil(count / policy.wave_size), policy.max_waves)
-
-    errors = unanswered.select(key, F.lit("").alias("error")).where("false")
-    for wave in split_in_order(unanswered, key, waves) if waves else []:
-        answered = checkpointed(
-            wave.repartition(policy.tasks, key).mapInPandas(
-                call, f"{key} bigint, {_REPLY_COLUMNS}, error string"
-            )
+    key, folder = replies.key, files.qualified(requests.sparkSession, replies.path)
+    unanswered = replies.missing(requests).repartition(policy.tasks, key).sortWithinPartitions(key)
+    errors = checkpointed(
+        unanswered.mapInArrow(
+            lambda batches: _call(batches, connect(), _ChunkFolder(folder, key), policy),
+            f"{key} bigint, error string",
         )
-        replies.append(answered.where(~failed).withColumn("response_id", F.col(key)).drop("error"))
-        errors = errors.union(answered.where(failed).select(key, "error"))
-    stored = replies.read(f"{key} bigint, response_id bigint, {_REPLY_COLUMNS}")
+    )
+    stored = replies.read(f"{key} bigint, {_REPLY_COLUMNS}")
     return requests.drop(*REQUEST_FIELDS).join(stored, key, "left").join(errors, key, "left")
 
 
-def _caller(
-    connect: Callable[[], Model], key: str, threads: int, attempts: int, backoff_seconds: float
-):
-    """The task function. It is a closure, so executors need no copy of this package."""
-
-    def ask(model: Model, request: dict) -> tuple:
-        for attempt in range(attempts):
-            if attempt:
-                time.sleep(backoff_seconds * 2 ** (attempt - 1))
-            try:
-                reply = model(request)
-            except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
-            else:
-                return request[key], pd.Timestamp.now("UTC").tz_localize(None), reply, None
-        return request[key], pd.NaT, None, error
-
-    def call(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = connect()
-        with ThreadPoolExecutor(threads) as pool:
-            for chunk in chunks:
-                answers = pool.map(lambda request: ask(model, request), chunk.to_dict("records"))
-                yield pd.DataFrame(answers, columns=[key, "received_at", "diagnosis", "error"])
-
-    return call
+class _ChunkFolder:
+    """Files of replies, each named after the requests it answers, so that a retry finds it."""
+
+    def __init__(self, folder: str, key: str) -> None:
+        self.key = key
+        self._system, self._folder = arrow_location(folder)
+        self._system.create_dir(self._folder)
+
+    def unanswered(self, chunk: list[dict]) -> list[dict]:
+        while chunk and self._system.get_file_info(self._file(chunk)).is_file:
+            stored = pq.read_table(self._file(chunk), columns=[self.key], filesystem=self._system)
+            answered = set(stored[self.key].to_pylist())
+            chunk = [request for request in chunk if request[self.key] not in answered]
+        return chunk
+
+    def store(self, chunk: list[dict], replies: list[dict]) -> None:
+        columns = {self.key: pa.int64(), "response_id": pa.int64()}
+        schema = pa.schema(columns | {"received_at": pa.timestamp("us"), "diagnosis": pa.string()})
+        # Readers skip names that begin with a dot, so they never see half a file.
+        hidden = f"{self._folder}/.{uuid.uuid4().hex}"
+        pq.write_table(pa.Table.from_pylist(replies, schema), hidden, filesystem=self._system)
+        self._system.move(hidden, self._file(chunk))
+
+    def _file(self, chunk: list[dict]) -> str:
+        keys = str([request[self.key] for request in chunk]).encode()
+        return f"{self._folder}/chunk-{hashlib.blake2b(keys, digest_size=16).hexdigest()}.parquet"
+
+
+def _call(
+    batches: Iterable[pa.RecordBatch], model: Model, folder: _ChunkFolder, policy: CallPolicy
+) -> Iterator[pa.RecordBatch]:
+    """Ask for and store the replies to one task's requests, and yield the errors."""
+
+    def answer(request: dict) -> dict:
+        ids = dict.fromkeys([folder.key, "response_id"], request[folder.key])
+        return ids | _ask(model, request, policy)
+
+    requests = (request for batch in batches for request in batch.to_pylist())
+    errors = pa.schema({folder.key: pa.int64(), "error": pa.string()})
+    with ThreadPoolExecutor(policy.threads) as pool:
+        while chunk := list(islice(requests, policy.chunk_size)):
+            chunk = folder.unanswered(chunk)
+            answers = list(pool.map(answer, chunk))
+            if replies := [each for each in answers if "error" not in each]:
+                folder.store(chunk, replies)
+            yield pa.RecordBatch.from_pylist([each for each in answers if "error" in each], errors)
+
+
+def _ask(model: Model, request: dict, policy: CallPolicy) -> dict:
+    for attempt in range(policy.attempts):
+        if attempt:
+            time.sleep(policy.backoff_seconds * 2 ** (attempt - 1))
+        try:
+            reply = model(request)
+        except Exception as failure:
+            error = f"{type(failure).__name__}: {failure}"
+        else:
+            return {"received_at": datetime.now(UTC).replace(tzinfo=None), "diagnosis": reply}
+    return {"error": error}

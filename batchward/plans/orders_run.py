@@ -3,27 +3,33 @@
 Every stage handles all due batches at once. It ends by storing one record per batch, and begins by
 skipping the batches that have one; what it writes in between replaces any earlier attempt. So the
 job may stop anywhere and simply be started again.
+
+If a check or a repair raises an error, the batches that cause it are singled out. They end as
+failed, with an alert and no half-written rows, and all the others are finished as usual.
 """
 
 import logging
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from batchward.operators import routing, summaries
+from batchward.isolation import isolate, with_errors
+from batchward.operators import repair_requests, routing, summaries
 from batchward.operators.joins import rows_of_batches
 from batchward.operators.rules import SUMMARY_SCHEMA
+from batchward.plans.intake import receive
 from batchward.plans.model_calls import DEFAULT_POLICY, CallPolicy, Model, collect_replies
 from batchward.plans.outputs import Outputs
 from batchward.plans.quality import QualityJob
 from batchward.plans.quarantine import quarantine_batches
 from batchward.plans.remediation import remediate
-from batchward.sources.deliveries import OK, REQUIRED_ORDER_COLUMNS, read_deliveries
-from batchward.sources.tables import FIX_TYPE, LANDED_ORDERS
+from batchward.sources.deliveries import refusal
+from batchward.sources.parquet_files import UNAVAILABLE
+from batchward.sources.tables import FIX_TYPE
 from batchward.workspace import checkpointed
 
 STAGES = ("check", "route", "repair", "quarantine", "alert", "log")
@@ -31,16 +37,18 @@ STAGES = ("check", "route", "repair", "quarantine", "alert", "log")
 # Takes batches with their summaries, and returns replies in the shape of ``batch_diagnoses``.
 Diagnose = Callable[[DataFrame], DataFrame]
 
-# What the later stages read from a stored route.
+# What the later stages read from a stored route. That of a repair has no outcome.
 _ROUTE_SCHEMA = (
     f"{SUMMARY_SCHEMA}, feed string, arrived_at timestamp_ntz, input_path string, gate string,"
     " response_id bigint, root_cause string, severity string, confidence_score double,"
     f" final_action string, guardrail_applied string, route string, outcome string, fix {FIX_TYPE},"
-    " status string, variant string, threshold double, target_path string"
+    " status string, variant string, threshold double, target_path string, row_count bigint,"
+    " input_error string"
 )
 
 # What alerts and incidents say about their batch.
-_SUBJECT = ["batch_id", "feed"]
+_SUBJECT = ["batch_id", "feed", "error"]
+_PROBING_THREADS = 8
 
 _logger = logging.getLogger(__name__)
 
@@ -67,27 +75,31 @@ def model_replies(
 class OrdersRun:
     """One start of the flow for ``batches``, given their ``rows``.
 
-    ``unreadable`` lists, with an ``input_error``, the batches whose rows could not be read. These
-    are not checked; they end as failed, with an alert.
+    A batch that has an ``input_error`` is not checked; it ends as failed, with an alert.
     """
 
     rows: DataFrame
     batches: DataFrame
     diagnose: Diagnose
     quality: QualityJob
-    unreadable: DataFrame | None = None
+
+    # The types to which a reply may have each column cast.
+    casts: ClassVar[Mapping[str, Sequence[str]] | None] = None
 
     @classmethod
     def on_deliveries(
-        cls, batches: DataFrame, diagnose: Diagnose, quality: QualityJob, read_through: bool = False
+        cls, batches: DataFrame, diagnose: Diagnose, quality: QualityJob
     ) -> "OrdersRun":
-        """The flow for ``batches`` whose rows lie, as delivered, at their ``location``."""
-        schema = StructType.fromDDL(LANDED_ORDERS.schema)
-        rows, report = read_deliveries(batches, schema, REQUIRED_ORDER_COLUMNS, read_through)
-        error = F.concat_ws(": ", "status", F.coalesce("missing_columns", "mistyped_columns"))
-        failed = report.where(F.col("status") != OK)
-        unreadable = failed.select("batch_id", error.alias("input_error"))
-        return cls(rows, batches, diagnose, quality, unreadable)
+        """The flow for ``batches`` whose rows lie, as delivered, at their ``location``.
+
+        Only the unfinished ones are read. One that cannot be fetched waits for the next start.
+        """
+        outputs = quality.outputs
+        rows, report = receive(outputs.incidents.missing(batches, "batch_id"), outputs)
+        verdicts = report.select("batch_id", "status", refusal().alias("input_error"))
+        received = batches.join(verdicts, "batch_id", "left")
+        within_reach = received.where(~F.col("status").eqNullSafe(UNAVAILABLE)).drop("status")
+        return cls(rows, within_reach, diagnose, quality)
 
     @property
     def outputs(self) -> Outputs:
@@ -98,10 +110,12 @@ class OrdersRun:
         """Take every unfinished batch through the ``STAGES`` up to ``stop_after``."""
         if stop_after not in STAGES:
             raise ValueError(f"no stage is called {stop_after!r}; choose from {', '.join(STAGES)}")
-        unfinished = checkpointed(self._unfinished())
+        unfinished = checkpointed(self.outputs.incidents.missing(self.batches, "batch_id"))
         if unfinished.isEmpty():
             _logger.info("every batch is finished already")
             return
+        if "input_error" not in unfinished.columns:
+            unfinished = unfinished.withColumn("input_error", F.lit(None).cast("string"))
         for stage in self._stages(unfinished):
             _logger.info("stage %s is done", stage)
             if stage == stop_after:
@@ -115,8 +129,8 @@ class OrdersRun:
             outputs.quarantine_results.read("batch_id bigint, quarantined_rows bigint"),
             outputs.alerts.read("batch_id bigint, channel string"),
         )
-        routes = self._routes(self.batches)
-        joined = reduce(lambda a, b: a.join(b, "batch_id", "left"), records, routes)
+        outcomes = self._outcomes(self._routes(self.batches))
+        joined = reduce(lambda a, b: a.join(b, "batch_id", "left"), records, outcomes)
         return joined.fillna(0, ["curated_rows", "quarantined_rows"]).select(
             "batch_id",
             "failed_rules",
@@ -132,64 +146,117 @@ class OrdersRun:
         """One row per batch that counts what is really stored for it, to reconcile a restart."""
         outputs = self.outputs
         tables = {
-            "curated_rows": outputs.curated,
-            "quarantined_rows": outputs.quarantined,
-            "summaries": outputs.summaries,
-            "incidents": outputs.incidents,
-            "manifests": outputs.manifests,
-            "repair_results": outputs.repair_results,
-            "alerts": outputs.alerts,
+            "curated_rows": [outputs.curated],
+            "quarantined_rows": [outputs.quarantined],
+            "remediated_rows": outputs.repaired_tables(),
+            "summaries": [outputs.summaries],
+            "incidents": [outputs.incidents],
+            "manifests": [outputs.manifests],
+            "repair_results": [outputs.repair_results],
+            "alerts": [outputs.alerts],
         }
-        stored = [t.read("batch_id bigint").withColumn("kind", F.lit(k)) for k, t in tables.items()]
+        stored = [
+            table.read("batch_id bigint").withColumn("kind", F.lit(kind))
+            for kind in tables
+            for table in tables[kind]
+        ]
         counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in tables]
         counted = reduce(DataFrame.union, stored).groupBy("batch_id").agg(*counts)
-        outcomes = self._routes(self.batches).select("batch_id", "outcome")
+        outcomes = self._outcomes(self._routes(self.batches)).select("batch_id", "route", "outcome")
         return outcomes.join(counted, "batch_id", "left").fillna(0, list(tables))
 
-    def _unfinished(self) -> DataFrame:
-        logged = self.outputs.incidents.read("batch_id bigint")
-        return self.batches.join(logged, "batch_id", "left_anti")
-
     def _routes(self, batches: DataFrame) -> DataFrame:
         return rows_of_batches(self.outputs.routes.read(_ROUTE_SCHEMA), batches)
 
+    def _outcomes(self, routes: DataFrame) -> DataFrame:
+        """``routes`` with any ``error``, and with each repair's outcome as its result states it."""
+        results = self.outputs.repair_results.read(
+            "batch_id bigint, success boolean, error string, failed_after bigint"
+        )
+        success = F.col("success")
+        repaired = F.when(success, routing.SUCCESS).when(~success, routing.FAILED)
+        return routes.join(results, "batch_id", "left").withColumns(
+            {"outcome": F.coalesce(repaired, "outcome"), "error": F.nvl("input_error", "error")}
+        )
+
     def _stages(self, batches: DataFrame) -> Iterator[str]:
         """Carry out the stages one by one, naming each when it is done."""
-        self.quality.check_new(self.rows, self._readable(batches))
+        checked = self._check(self.outputs.routes.missing(batches))
         yield "check"
-        self._route(batches)
+        self._route(checked)
         yield "route"
         routes = self._routes(batches)
         self._repair(routes.where(F.col("route") == routing.REPAIR))
         yield "repair"
         self._quarantine(routes.where(F.col("route") == routing.QUARANTINE))
         yield "quarantine"
-        self.outputs.alerts.append(routing.alerts(routes, _SUBJECT, "arrived_at"))
+        outcomes = self._outcomes(routes)
+        self.outputs.alerts.append(routing.alerts(outcomes, _SUBJECT, "arrived_at"))
         yield "alert"
-        items = routing.incident_items(routes, "batch", "batch_id", "arrived_at", _SUBJECT)
+        items = routing.incident_items(outcomes, "batch", "batch_id", "arrived_at", _SUBJECT)
         self.outputs.incidents.upsert(items)
         yield "log"
 
-    def _readable(self, batches: DataFrame) -> DataFrame:
-        if self.unreadable is None:
+    def _check(self, batches: DataFrame) -> DataFrame:
+        """Check ``batches``, and give an ``input_error`` to those on which that breaks."""
+
+        def readable(some: DataFrame) -> DataFrame:
+            return some.where(F.isnull("input_error")).drop("input_error")
+
+        def blamed(some: DataFrame, errors: Mapping[int, str]) -> DataFrame:
+            marked = with_errors(some, errors)
+            return marked.withColumn("input_error", F.nvl("input_error", "error")).drop("error")
+
+        def scan(some: DataFrame) -> None:
+            rows_of_batches(self.rows, some).write.format("noop").mode("append").save()
+
+        job = replace(self.quality, start_no=self.quality.next_start_no())
+        try:
+            job.check_new(self.rows, readable(batches))
+        except Exception as error:
+            _logger.warning("looking for the batches behind a %s", type(error).__name__)
+        else:
             return batches
-        return batches.join(self.unreadable, "batch_id", "left_anti")
+        # Most faults show as soon as the rows are read, which is far cheaper to try than a check.
+        batches = blamed(batches, isolate(readable(batches), scan, threads=_PROBING_THREADS))
+        # In order of arrival, so that every batch finds the same history as in a single check.
+        errors = isolate(readable(batches), lambda b: job.check_new(self.rows, b), ["arrived_at"])
+        batches = checkpointed(blamed(batches, errors))
+        broken = self.outputs.checks.missing(batches.where(F.isnotnull("input_error")), "batch_id")
+        self.outputs.curated.empty(broken)
+        return batches
 
     def _route(self, batches: DataFrame) -> None:
         """A route is stored before it is acted on, so a reply that comes later cannot change it."""
-        written = self.outputs.summaries.read(SUMMARY_SCHEMA, self._readable(batches))
-        summarized = batches.join(written, "batch_id", "left")
-        routed = routing.route_batches(summarized, self.diagnose(summarized), self.rows.schema)
-        if self.unreadable is not None:
-            routed = routed.join(self.unreadable, "batch_id", "left")
-            routed = routed.withColumn("root_cause", F.coalesce("root_cause", "input_error"))
-        self.outputs.routes.append(routed)
+        sound = batches.where(F.isnull("input_error"))
+        written = self.outputs.summaries.read(SUMMARY_SCHEMA, sound)
+        sizes = self.outputs.checks.read("batch_id bigint, row_count bigint")
+        summarized = batches.join(written, "batch_id", "left").join(sizes, "batch_id", "left")
+        replies = self.diagnose(summarized)
+        routed = routing.route_batches(summarized, replies, self.rows.schema, self.casts)
+        known = {
+            "root_cause": F.nvl("root_cause", "input_error"),
+            "outcome": F.when(F.col("route") != routing.REPAIR, F.col("outcome")),
+        }
+        self.outputs.routes.append(routed.withColumns(known))
 
     def _repair(self, routed: DataFrame) -> None:
-        due = self.outputs.repair_results.missing(routed)
-        if not due.isEmpty():
-            requests = due.withColumnRenamed("response_id", "request_id")
-            self.outputs.repair_results.append(remediate(self.rows, requests, self.outputs).results)
+        results = self.outputs.repair_results
+        due = results.missing(routed).withColumnRenamed("response_id", "request_id")
+        if due.isEmpty():
+            return
+        if errors := isolate(due, lambda some: results.append(self._carry_out(some))):
+            broken = checkpointed(with_errors(due, errors).where(F.isnotnull("error")))
+            self._undo_repairs(broken)
+            results.append(repair_requests.broken_results(broken))
+
+    def _carry_out(self, requests: DataFrame) -> DataFrame:
+        """Repair the batches of validated ``requests``, and return the results to be stored."""
+        return remediate(self.rows, requests, self.outputs).results
+
+    def _undo_repairs(self, broken: DataFrame) -> None:
+        for table in self.outputs.repaired_tables():
+            table.empty(broken)
 
     def _quarantine(self, routed: DataFrame) -> None:
         due = self.outputs.quarantine_results.missing(routed)

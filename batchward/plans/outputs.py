@@ -1,6 +1,9 @@
 """The layout of a job's output folder."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from batchward.operators.incidents import INCIDENT_KEY
 from batchward.sinks.batch_table import BatchTable
@@ -10,9 +13,18 @@ from batchward.sources import files
 from batchward.sources.tables import LANDED_ORDERS
 from batchward.workspace import scratch_folder
 
+# The versions of a batch, other than the raw one, that the curated table may hold.
+RELEASED = "released"
+REPAIRED = "repaired"
+REVISION_SCHEMA = "batch_id bigint, version string"
+
 
 class Outputs:
-    """The tables under one output folder. None exists until something is written to it."""
+    """The tables under one output folder. None exists until something is written to it.
+
+    ``revisions`` names the batches of which a released or repaired version was published on
+    purpose. Later checks leave the stored rows of these alone.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -25,10 +37,13 @@ class Outputs:
         self.manifests = BatchTable(spark, self.path("quarantine_manifests"), "json")
 
         self.checks = KeyedTable(spark, self.path("checked_batches"), latest_wins(["batch_id"]))
+        self.revisions = KeyedTable(spark, self.path("revisions"), latest_wins(["batch_id"]))
+        self.receipts = KeyedTable(spark, self.path("receipts"), latest_wins(["batch_id"]))
         self.batch_replies = RecordLog(spark, self.path("batch_replies"), "batch_id")
         self.routes = RecordLog(spark, self.path("routes"), "batch_id")
         self.repair_results = RecordLog(spark, self.path("repair_results"), "batch_id")
         self.quarantine_results = RecordLog(spark, self.path("quarantine_results"), "batch_id")
+        self.rule_changes = RecordLog(spark, self.path("rule_changes"), "change_id")
         self.alerts = RecordLog(spark, self.path("alerts"), "batch_id", partition_by=("channel",))
         self.incidents = KeyedTable(spark, self.path("incidents"), latest_wins(INCIDENT_KEY))
         self.incident_log = KeyedTable(spark, self.path("incident_log"), latest_wins(INCIDENT_KEY))
@@ -47,3 +62,32 @@ class Outputs:
     def path(self, name: str) -> str:
         """Where the table ``name`` lies."""
         return f"{self.root}/{name}"
+
+    def repaired_tables(self) -> list[BatchTable]:
+        """``remediated``, and the tables inside it for batches with columns of another type."""
+        folder = self.path("remediated/_retyped")
+        names = files.child_names(self.spark, folder)
+        return [self.remediated, *(BatchTable(self.spark, f"{folder}/{name}") for name in names)]
+
+    def store_repaired(
+        self,
+        rows: DataFrame,
+        handled: DataFrame,
+        source: DataFrame,
+        new_types: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Make ``rows`` the one repaired version of the ``handled`` batches, and read them back.
+
+        Rows with columns of ``new_types`` go to a table for just those types, such as
+        ``remediated/_retyped/ship_date-date``, so that the files of every table agree.
+        """
+        table = self.remediated
+        if new_types:
+            table.claim()
+            name = "-".join(re.findall(r"\w+", str(sorted(new_types.items()))))
+            table = BatchTable(self.spark, self.path(f"remediated/_retyped/{name}"))
+        written = table.replace(rows, handled, source)
+        for other in self.repaired_tables():
+            if other.path != table.path:
+                other.empty(handled)
+        return written

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchward.operators.feed_rules import FeedRules
 from batchward.operators.joins import rows_of_batches
 from batchward.operators.metrics import Metric, measure, order_analyzers, row_count
-from batchward.operators.rules import ORDER_RULES, SUMMARY_FIELDS, Rule, assess
+from batchward.operators.quarantine import labelled
+from batchward.operators.rules import FAILED, ORDER_RULES, SUMMARY_FIELDS, Rule, assess, blocking
 from batchward.plans.outputs import Outputs
 from batchward.workspace import checkpointed
 
@@ -32,40 +34,65 @@ class QualityJob:
     """
 
     outputs: Outputs
-    rules: Sequence[Rule] = ORDER_RULES
+    rules: Sequence[Rule] | FeedRules = ORDER_RULES
     analyzers: Callable[[], Iterable[Metric]] = order_analyzers
     hold_failed: bool = False
     start_no: int | None = None
 
     def check(self, rows: DataFrame, batches: DataFrame) -> None:
         """Check ``batches``, replacing whatever an earlier start wrote for them."""
-        checks = self.outputs.checks
-        starts = checks.load_count()
-        history = checks.read().join(batches, "batch_id", "left_anti") if starts else None
-        assessed = checkpointed(assess(rows, batches, self.rules, self.analyzers(), history))
-
-        passes = F.col("failed_rules") == 0
+        start_no = self.next_start_no()
+        assessed = checkpointed(self._assess(rows, batches))
         self.outputs.summaries.put(assessed.select("batch_id", *SUMMARY_FIELDS))
-        published = self.outputs.curated.replace(
-            rows_of_batches(rows, assessed.where(passes)), assessed
-        )
-        if self.hold_failed:
-            failing = rows_of_batches(rows, assessed.where(~passes))
-            self.outputs.quarantined.replace(failing, assessed)
-
+        self.publish(rows, assessed)
+        published = self.outputs.curated.read("batch_id bigint", assessed)
         records = measure(published, assessed, [row_count("curated_rows")])
-        checks.upsert(records.withColumn("start_no", F.lit(self.start_no or starts + 1)))
+        self.outputs.checks.upsert(records.withColumn("start_no", F.lit(start_no)))
 
     def check_new(self, rows: DataFrame, batches: DataFrame) -> None:
         """Check those of ``batches`` that no earlier start completed, reading only their rows."""
-        completed = self.outputs.checks.read("batch_id bigint")
-        new = checkpointed(batches.join(completed, "batch_id", "left_anti"))
+        new = checkpointed(self.outputs.checks.missing(batches, "batch_id"))
         if new.isEmpty():
             _logger.info("no batch is new to %s", self.outputs.root)
         else:
             self.check(rows_of_batches(rows, new), new)
 
+    def publish(self, rows: DataFrame, assessed: DataFrame) -> None:
+        """Store the ``assessed`` batches that fail no rule, and withdraw the others.
+
+        A batch of which a released or repaired version was published stays as it is.
+        """
+        due = self.outputs.revisions.missing(assessed, "batch_id")
+        passes = F.col("failed_rules") == 0
+        self.outputs.curated.write(rows_of_batches(rows, due.where(passes)), due)
+        if self.hold_failed:
+            failed = F.filter("anomaly_details", lambda detail: detail["outcome"] == FAILED)
+            held = due.where(~passes).withColumn("reason", F.array_join(failed["rule"], ","))
+            failing = rows_of_batches(rows, held)
+            self.outputs.quarantined.write(labelled(failing, held), due, source=failing)
+
+    def failures(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        """The ``failed_rules`` of each of ``batches``, without storing anything."""
+        if isinstance(self.rules, FeedRules):
+            return self.rules.failures(rows, batches)
+        return assess(rows, batches, blocking(self.rules)).select("batch_id", "failed_rules")
+
+    def next_start_no(self) -> int:
+        """The number that a check which begins now stores with its records."""
+        return self.start_no or self.outputs.checks.load_count() + 1
+
     def results(self, batches: DataFrame | None = None) -> DataFrame:
         """The stored counts of ``batches``, or of every batch checked so far."""
         records = self.outputs.checks.read(_RESULT_SCHEMA)
         return records if batches is None else records.join(batches, "batch_id", "left_semi")
+
+    def _assess(self, rows: DataFrame, batches: DataFrame) -> DataFrame:
+        def of_same_feeds(records: DataFrame) -> DataFrame:
+            others = records.join(batches, "batch_id", "left_anti")
+            return others.join(batches.select("feed").distinct(), "feed", "left_semi")
+
+        checks = self.outputs.checks
+        history = checks.read(only=of_same_feeds) if checks.load_count() else None
+        if isinstance(self.rules, FeedRules):
+            return self.rules.assess(rows, batches, self.analyzers(), history)
+        return assess(rows, batches, self.rules, self.analyzers(), history)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchward.operators import quarantine
+from batchward.operators import quarantine, routing
 from batchward.operators.joins import rows_of_batches
 from batchward.operators.metrics import measure, row_count
-from batchward.operators.rules import SUMMARY_FIELDS
-from batchward.plans.outputs import Outputs
+from batchward.operators.rules import SUMMARY_FIELDS, assess
+from batchward.plans.outputs import RELEASED, Outputs
 from batchward.workspace import checkpointed
 
 
@@ -15,12 +15,14 @@ def quarantine_batches(rows: DataFrame, routed: DataFrame, outputs: Outputs) ->
     """Copy each batch routed to quarantine, write its manifest, and return one row about it.
 
     Copies and manifests are filed by batch id, so two batches held in the same second cannot
-    overwrite each other, and a rerun replaces a copy instead of adding one.
+    overwrite each other, and a rerun replaces a copy instead of adding one. A batch from which
+    rows have been released is left as it is.
     """
-    held = checkpointed(quarantine.manifests(routed, "arrived_at", F.struct(*SUMMARY_FIELDS)))
-    copied = outputs.quarantined.replace(quarantine.labelled_copy(rows, held), held)
-    stored_path = outputs.quarantined.folder_of_batch().alias("stored_path")
-    outputs.manifests.put(held.select("batch_id", *quarantine.MANIFEST_FIELDS, stored_path))
+    held = checkpointed(_manifests(routed))
+    due = outputs.revisions.missing(held, "batch_id")
+    own_rows = rows_of_batches(rows, due)
+    outputs.quarantined.write(quarantine.labelled(own_rows, due), due, source=own_rows)
+    _put_manifests(due, outputs)
     described = held.select(
         "batch_id",
         "quarantine_timestamp",
@@ -31,13 +33,39 @@ def quarantine_batches(rows: DataFrame, routed: DataFrame, outputs: Outputs) ->
         "failed_rules",
         "anomalies_detected",
     )
+    copied = outputs.quarantined.read("batch_id bigint", held)
     return measure(copied, described, [row_count("quarantined_rows")])
 
 
 def release_batches(rows: DataFrame, batches: DataFrame, outputs: Outputs) -> DataFrame:
-    """Publish the sound rows of failing batches, hold the rest, and return one row per batch."""
-    released, held, report = quarantine.salvage(rows, batches)
-    failing = rows_of_batches(rows, report)
-    outputs.curated.replace(released, report, source=failing)
-    outputs.quarantined.replace(held, report, source=failing)
+    """Publish the sound rows of failing batches, hold the rest, and return one row per batch.
+
+    The release is recorded before the rows leave quarantine. So no later check withdraws them,
+    and they are in at least one table wherever the job stops.
+    """
+    failing = checkpointed(assess(rows, batches).where(F.col("failed_rules") > 0))
+    rows = rows_of_batches(rows, failing)
+    released, held, report = quarantine.salvage(rows, failing)
+    earlier = outputs.manifests.read("batch_id bigint, reason string, severity string", failing)
+    routed = failing.join(earlier.withColumnRenamed("reason", "root_cause"), "batch_id", "left")
+    manifests = checkpointed(
+        _manifests(routed.withColumn("route", F.lit(routing.QUARANTINE))).join(
+            report.select("batch_id", "released_rows", "held_rows"), "batch_id"
+        )
+    )
+
+    revised = report.where("released").select("batch_id", F.lit(RELEASED).alias("version"))
+    outputs.curated.write(released, revised, source=rows)
+    outputs.revisions.upsert(revised)
+    outputs.quarantined.write(quarantine.labelled(held, manifests), report, source=rows)
+    _put_manifests(manifests, outputs, "released_rows", "held_rows")
     return report
+
+
+def _manifests(routed: DataFrame) -> DataFrame:
+    return quarantine.manifests(routed, "arrived_at", F.struct(*SUMMARY_FIELDS))
+
+
+def _put_manifests(held: DataFrame, outputs: Outputs, *more: str) -> None:
+    stored_path = outputs.quarantined.folder_of_batch().alias("stored_path")
+    outputs.manifests.put(held.select("batch_id", *quarantine.MANIFEST_FIELDS, stored_path, *more))

@@ -1,14 +1,27 @@
 """The remediation job: carry out repair requests and report on them."""
 
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from batchward.functions.types import conformed
 from batchward.operators import repair_requests
-from batchward.operators.joins import rows_of_batches
+from batchward.operators.joins import join_per_batch, rows_of_batches
+from batchward.operators.metrics import Metric, measure, row_count
+from batchward.operators.repairs import TypeCast
 from batchward.plans.outputs import Outputs
+from batchward.sources import files
 from batchward.workspace import checkpointed
 
+_CAST_REPORT = (
+    "batch_id bigint, stored_type string, rows_after bigint, values_cast bigint, cast_sum double,"
+    " values_failed bigint"
+)
+
 
 class Remediation(NamedTuple):
     """The repaired ``rows`` as stored, and one row of ``results`` per request."""
@@ -17,16 +30,76 @@ class Remediation(NamedTuple):
     results: DataFrame
 
 
+class _Cast(NamedTuple):
+    column: str
+    requests: DataFrame
+    written: DataFrame
+
+
 def validate_requests(requests: DataFrame, rows: DataFrame, batches: DataFrame) -> DataFrame:
     """Validate ``requests`` against the schema of ``rows`` and the paths in ``batches``."""
     located = requests.join(batches.select("batch_id", "input_path"), "batch_id", "left")
     return repair_requests.validate(located, rows.schema)
 
 
-def remediate(rows: DataFrame, validated: DataFrame, outputs: Outputs) -> Remediation:
-    """Carry out one ``validated`` request per batch; a refused one only gets its result row."""
+def remediate(
+    rows: DataFrame, validated: DataFrame, outputs: Outputs, exact: bool = False
+) -> Remediation:
+    """Carry out one ``validated`` request per batch; a refused one only gets its result row.
+
+    Only the requested batches are read. Medians and quartiles are estimated unless ``exact`` is
+    set. A column that was cast is stored in its new type, but returned in that of ``rows``.
+    """
     validated = checkpointed(validated)
-    accepted = validated.where(validated["status"] == repair_requests.OK)
-    repaired = repair_requests.apply_requests(rows, accepted)
-    written = outputs.remediated.replace(repaired, accepted, source=rows_of_batches(rows, accepted))
-    return Remediation(written, repair_requests.repair_results(validated, rows, written))
+    accepted = validated.where(F.col("status") == repair_requests.OK)
+    in_use = repair_requests.Demand.of(accepted)
+    in_place = accepted.where(F.col("fix.fix_type") != repair_requests.TYPE_CAST)
+    source = rows_of_batches(rows, in_place)
+    repaired = repair_requests.apply_requests(source, in_place, exact, in_use)
+    written = outputs.store_repaired(repaired, in_place, source)
+    for cast in _casts(rows, accepted, in_use, outputs):
+        written = written.union(conformed(cast.written, written.schema))
+    if "row_count" not in validated.columns:
+        validated = measure(rows_of_batches(rows, validated), validated, [row_count()])
+    return Remediation(written, repair_requests.repair_results(validated, written))
+
+
+def cast_batches(rows: DataFrame, validated: DataFrame, outputs: Outputs) -> DataFrame:
+    """Carry out one ``validated`` cast per batch, and report from what was written."""
+
+    def report(cast: _Cast) -> DataFrame:
+        kind = cast.written.schema[cast.column].dataType
+        amount = F.col(cast.column) if isinstance(kind, NumericType) else F.lit(None)
+        metrics = [
+            row_count("rows_after"),
+            Metric("values_cast", F.count(cast.column), if_empty=0),
+            Metric("cast_sum", F.sum(amount).cast("double")),
+            Metric("values_failed", F.count_if("value_changed"), if_empty=0),
+        ]
+        typed = cast.requests.select("batch_id", F.lit(kind.simpleString()).alias("stored_type"))
+        return measure(cast.written, typed, metrics)
+
+    validated = checkpointed(validated)
+    accepted = validated.where(F.col("status") == repair_requests.OK)
+    reports = map(report, _casts(rows, accepted, repair_requests.Demand.of(accepted), outputs))
+    reports = reduce(DataFrame.unionByName, reports, files.no_rows(outputs.spark, _CAST_REPORT))
+    return validated.join(reports, "batch_id", "left").select(
+        "batch_id",
+        "request_id",
+        "status",
+        *reports.columns[1:],
+        F.col("target_path").alias("fixed_data_path"),
+    )
+
+
+def _casts(
+    rows: DataFrame, accepted: DataFrame, in_use: repair_requests.Demand, outputs: Outputs
+) -> Iterator[_Cast]:
+    """One write for each column and type; ``value_changed`` marks the values that were lost."""
+    for column, to_type in sorted(in_use.casts):
+        alike = accepted.where((F.col("fix.column_name") == column) & (F.col("variant") == to_type))
+        source = rows_of_batches(rows, alike)
+        asked = alike.select("batch_id", "request_id", F.col("fix.fix_type").alias("repair"))
+        cast = TypeCast({column: to_type}).apply(join_per_batch(source, asked), annotate=True)
+        cast = cast.withColumnRenamed(f"{column}_failed", "value_changed")
+        yield _Cast(column, alike, outputs.store_repaired(cast, alike, source, {column: to_type}))

@@ -5,10 +5,7 @@ from pyspark.sql import functions as F
 
 from batchward.operators.anomalies import POINT_KEY
 from batchward.operators.incidents import INCIDENT_KEY
-from batchward.operators.joins import join_batches, rows_of_batches
-from batchward.operators.rules import passing_batches
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
-from batchward.workspace import checkpointed
 
 
 def incident_store(spark: SparkSession, path: str) -> KeyedTable:
@@ -16,17 +13,6 @@ def incident_store(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, latest_wins(INCIDENT_KEY, ["write_id"]))
 
 
-def order_store(spark: SparkSession, path: str) -> KeyedTable:
-    """Current orders; the version from the batch that arrived last replaces the whole row."""
-    return KeyedTable(spark, path, latest_wins(["order_id"], ["arrived_at", "batch_id"]))
-
-
-def order_load(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """What ``order_store`` takes from ``batches``: the rows of those that fail no rule."""
-    passing = passing_batches(rows_of_batches(rows, batches), batches)
-    return join_batches(rows, checkpointed(passing.select("batch_id", "arrived_at")))
-
-
 def metric_store(spark: SparkSession, path: str) -> KeyedTable:
     """Metric points; the last published version counts, and the first is kept beside it."""
     return KeyedTable(spark, path, _merge_versions)

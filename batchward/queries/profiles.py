@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from batchward.functions.temporal import instant
 from batchward.operators import distributions, duplicates, integrity, metrics, profiling, statistics
 from batchward.operators.anomalies import batch_anomalies
+from batchward.operators.schema_drift import schema_changes
 from batchward.plans.outputs import Outputs
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
 from batchward.sources.tables import (
+    DELIVERY_FILES,
     LANDED_ORDERS,
+    ORDER_BATCHES,
     REFERENCES,
     TEXT_COLUMN_TYPES,
     read_orders_and_batches,
@@ -91,6 +94,11 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.withColumnRenamed("day", "order_day")
 
 
+def delivery_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a feed adds, drops or retypes from one delivery to the next."""
+    return schema_changes(DELIVERY_FILES.read(spark, data_dir), ORDER_BATCHES.read(spark, data_dir))
+
+
 def duplicate_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that repeat within a batch, and whether their copies agree."""
     orders = LANDED_ORDERS.read(spark, data_dir)

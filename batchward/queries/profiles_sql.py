@@ -174,3 +174,27 @@ DANGLING_REFERENCES = " UNION ALL ".join(
         ("run_diagnoses", "run_id", "past_runs"),
     )
 )
+
+DELIVERY_SCHEMA_DRIFT = """
+WITH types AS (
+    SELECT batch_id, lower(entry.column_name) AS column_name,
+           array_to_string(list_sort(list(DISTINCT entry.data_type)), '|') AS spelling
+    FROM (SELECT batch_id, unnest(file_columns) AS entry FROM delivery_files)
+    WHERE entry.column_name IS NOT NULL AND entry.data_type IS NOT NULL
+    GROUP BY 1, 2
+), pairs AS (
+    SELECT batch_id, feed,
+           lag(batch_id) OVER (PARTITION BY feed ORDER BY arrived_at, batch_id) AS previous_batch_id
+    FROM order_batches
+    WHERE batch_id IN (SELECT batch_id FROM delivery_files WHERE file_columns IS NOT NULL)
+)
+SELECT p.batch_id, n.column_name, feed, previous_batch_id,
+       CASE WHEN was.spelling IS NULL THEN 'added' WHEN is_now.spelling IS NULL THEN 'dropped'
+            ELSE 'retyped' END AS change_kind,
+       was.spelling AS old_type, is_now.spelling AS new_type
+FROM pairs p
+JOIN (SELECT DISTINCT column_name FROM types) n ON previous_batch_id IS NOT NULL
+LEFT JOIN types was ON was.batch_id = previous_batch_id AND was.column_name = n.column_name
+LEFT JOIN types is_now ON is_now.batch_id = p.batch_id AND is_now.column_name = n.column_name
+WHERE was.spelling IS DISTINCT FROM is_now.spelling
+"""

@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchward.functions.temporal import instant
-from batchward.operators import integrity, routing, rules, segments
-from batchward.operators.feed_rules import evaluate_feed_rules
+from batchward.operators import routing, rules, segments
+from batchward.operators.anomalies import DEFAULT_BASELINE
+from batchward.operators.diagnoses import rollback_decisions
+from batchward.operators.feed_rules import FeedRules, evaluate_feed_rules
 from batchward.operators.joins import rows_of_batches
 from batchward.operators.keys import split_in_order
 from batchward.operators.summaries import summary_documents
-from batchward.plans import stores
+from batchward.plans.audit import audit_publication
+from batchward.plans.backfill import apply_rule_change
+from batchward.plans.current_orders import CurrentOrders
+from batchward.plans.healing_run import HealingRun
 from batchward.plans.orders_run import OrdersRun, stored_replies
 from batchward.plans.outputs import Outputs
 from batchward.plans.quality import QualityJob
@@ -22,6 +27,8 @@ from batchward.sources.tables import (
 )
 from batchward.workspace import checkpointed
 
+_ORDER_VERSION = ("batch_id", "row_id", "customer_id", "order_total", "order_date")
+
 
 def orders_quality_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check every batch by the seven rules, store its metrics and summary, and publish it if sound.
@@ -99,17 +106,22 @@ def curated_orders(spark: SparkSession, data_dir: str, output: str | None = None
     return curated.replace(rows_of_batches(orders, passing), batches)
 
 
-def publication_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Verify by checksum that the curated table holds the passing batches, unchanged, and no more.
+def publication_audit(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Verify by checksum that the curated table holds what was published, and no more."""
+    orders, batches = read_orders_and_batches(spark, data_dir)
+    return audit_publication(orders, batches, Outputs(spark, output))
+
+
+def rule_change_backfill(
+    spark: SparkSession, data_dir: str, output: str, rules_dir: str | None = None
+) -> DataFrame:
+    """Check all batches again by each feed's own rules, and publish or withdraw them to match.
 
-    Batches that are new to ``output`` are checked and published first.
+    The new rules are the ``quality_rules`` in ``rules_dir``, by default the data folder.
     """
     orders, batches = read_orders_and_batches(spark, data_dir)
-    job = QualityJob(Outputs.for_input(spark, data_dir, output))
-    job.check_new(orders, batches)
-    checked = job.results(batches).select("batch_id", (F.col("failed_rules") == 0).alias("passed"))
-    due = rows_of_batches(orders, checked.where("passed"))
-    return integrity.compare_copies(due, job.outputs.curated.read(orders.schema), checked)
+    new_rules = FeedRules(QUALITY_RULES.read(spark, rules_dir or data_dir))
+    return apply_rule_change(orders, batches, new_rules, Outputs.for_input(spark, data_dir, output))
 
 
 def curated_orders_upsert(
@@ -117,13 +129,24 @@ def curated_orders_upsert(
 ) -> DataFrame:
     """Merge passing batches, load by load, into a table with the current version of each order."""
     orders, batches = read_orders_and_batches(spark, data_dir)
-    path = Outputs.for_input(spark, data_dir, output).path("current_orders")
-    store = stores.order_store(spark, path)
+    table = CurrentOrders(Outputs.for_input(spark, data_dir, output))
     for load in split_in_order(batches, "arrived_at", loads):
-        store.upsert(stores.order_load(orders, load))
-    return store.read().select(
-        "order_id", "batch_id", "row_id", "customer_id", "order_total", "order_date"
-    )
+        table.load(orders, load)
+    return table.read().select("order_id", *_ORDER_VERSION)
+
+
+def curated_orders_rollback(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Withdraw the batches whose diagnosis says so, and restore the order versions they replaced.
+
+    Passing batches that the table of current orders lacks are loaded first.
+    """
+    orders, batches = read_orders_and_batches(spark, data_dir)
+    table = CurrentOrders(Outputs.for_input(spark, data_dir, output))
+    table.load_new(orders, batches)
+    table.roll_back(orders, rollback_decisions(BATCH_DIAGNOSES.read(spark, data_dir)))
+    return table.effects().select("order_id", "effect", "withdrawn_batch_id", *_ORDER_VERSION)
 
 
 def violating_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,4 +203,17 @@ def orders_run_restart(
     _orders_run(spark, data_dir, output).run()
     flow = _orders_run(spark, data_dir, output)
     flow.run()
-    return flow.inventory()
+    return flow.inventory().drop("route", "remediated_rows")
+
+
+def repair_and_publish_run(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Gate on each feed's own rules and metric anomalies, repair, and publish what was cured."""
+    orders, batches = read_orders_and_batches(spark, data_dir)
+    gate = FeedRules(QUALITY_RULES.read(spark, data_dir), DEFAULT_BASELINE)
+    quality = QualityJob(Outputs.for_input(spark, data_dir, output), gate)
+    replies = BATCH_DIAGNOSES.read(spark, data_dir)
+    flow = HealingRun(orders, batches, stored_replies(replies), quality)
+    flow.run()
+    return flow.report()

@@ -1,6 +1,13 @@
 """The results of ``quality`` stated in DuckDB SQL."""
 
-from batchward.queries.repairs_sql import validated
+from batchward.queries.profiles_sql import BATCH_METRIC_ANOMALIES
+from batchward.queries.repairs_sql import (
+    FINITE_TOTAL,
+    cast_rows,
+    exactly_repaired,
+    validated,
+    validated_casts,
+)
 from batchward.queries.runs_sql import GUARDED_ACTION, parsed_replies, quarantine_addresses
 
 RULE_OUTCOMES = """
@@ -65,7 +72,7 @@ FROM ({_CHECKED})
 """
 
 
-def feed_rule_outcomes(rules: str) -> str:
+def feed_rule_outcomes(rules: str, orders: str = "landed_orders") -> str:
     """The outcome of each rule in the table ``rules`` on every batch of its feed."""
     return f"""
     WITH cells AS (
@@ -73,7 +80,7 @@ def feed_rule_outcomes(rules: str) -> str:
         FROM (
             SELECT batch_id AS batch, COLUMNS(*)::VARCHAR
             FROM (SELECT * REPLACE (if(order_total = 0, 0, order_total) AS order_total)
-                  FROM landed_orders)
+                  FROM {orders})
         ) UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE batch)))
     ), counted AS (
         SELECT batch_id, rule_id, threshold,
@@ -127,19 +134,21 @@ FROM landed_orders
 QUALIFY broken_rules <> ''
 """
 
+_LATEST_REPLIES = f"""
+SELECT * FROM ({parsed_replies("batch_diagnoses")})
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY received_at DESC, response_id DESC) = 1
+"""
+
+_ROUTE = f"""
+CASE WHEN failed_rules + anomalies_detected = 0 THEN 'publish'
+     WHEN {GUARDED_ACTION} = 'AUTO_FIX' THEN 'repair'
+     WHEN {GUARDED_ACTION} = 'QUARANTINE' THEN 'quarantine'
+     ELSE 'alert' END
+"""
+
 _ROUTED = f"""
-WITH latest AS (
-    SELECT * FROM ({parsed_replies("batch_diagnoses")})
-    QUALIFY row_number() OVER (
-        PARTITION BY batch_id ORDER BY received_at DESC, response_id DESC) = 1
-), diagnosed AS (
-    SELECT * FROM ({_CHECKED}) LEFT JOIN latest USING (batch_id)
-)
-SELECT *,
-       CASE WHEN failed_rules + anomalies_detected = 0 THEN 'publish'
-            WHEN {GUARDED_ACTION} = 'AUTO_FIX' THEN 'repair'
-            WHEN {GUARDED_ACTION} = 'QUARANTINE' THEN 'quarantine'
-            ELSE 'alert' END AS route,
+WITH diagnosed AS (SELECT * FROM ({_CHECKED}) LEFT JOIN ({_LATEST_REPLIES}) USING (batch_id))
+SELECT *, {_ROUTE} AS route,
        CASE route WHEN 'publish' THEN 'SUCCESS'
                   WHEN 'repair' THEN if(status = 'ok', 'SUCCESS', 'FAILED')
                   WHEN 'quarantine' THEN 'QUARANTINED'
@@ -199,10 +208,67 @@ FROM counted
 WHERE invalid_rows + duplicate_rows > 0 OR NOT was_fresh
 """
 
-PUBLICATION_AUDIT = f"""
-SELECT batch_id, failed_rules = 0 AS passed, curated_rows AS expected_rows,
-       curated_rows AS stored_rows, 'intact' AS verdict
-FROM ({_CHECKED})
+CURATED_ORDERS_ROLLBACK = f"""
+WITH withdrawn AS (
+    SELECT batch_id FROM ({_LATEST_REPLIES})
+    WHERE recommended_action = 'ROLLBACK' AND severity <> 'critical'
+), remaining AS (
+    SELECT * FROM ({CURATED_ORDERS}) JOIN order_batches USING (batch_id)
+    WHERE batch_id NOT IN (FROM withdrawn)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at DESC, batch_id DESC) = 1
+)
+SELECT order_id,
+       CASE WHEN r.batch_id = s.batch_id THEN 'kept' WHEN r.batch_id IS NULL THEN 'removed'
+            ELSE 'restored' END AS effect,
+       if(effect = 'kept', NULL, s.batch_id) AS withdrawn_batch_id,
+       r.batch_id, r.row_id, r.customer_id, r.order_total, r.order_date
+FROM ({CURATED_ORDERS_UPSERT}) s LEFT JOIN remaining r USING (order_id)
+"""
+
+_UNREPAIRED = "customer_id, order_date, payment_method, shipping_fee, ship_date, note"
+
+REPAIR_AND_PUBLISH_RUN = f"""
+WITH counted AS (
+    SELECT batch_id, input_path, count(*) FILTER (outcome <> 'Error') AS total_rules,
+           count(*) FILTER (outcome = 'Failed') AS failed_rules,
+           count(*) FILTER (outcome = 'Anomaly') + any_value(odd_metrics) AS anomalies_detected
+    FROM order_batches LEFT JOIN ({CONFIGURED_RULE_OUTCOMES}) USING (batch_id)
+    JOIN (SELECT batch_id, count(*) FILTER (is_anomaly) AS odd_metrics
+          FROM ({BATCH_METRIC_ANOMALIES}) GROUP BY 1) USING (batch_id)
+    GROUP BY 1, 2
+), routed AS MATERIALIZED (
+    SELECT *, response_id AS request_id, {_ROUTE} AS route
+    FROM counted LEFT JOIN ({_LATEST_REPLIES}) USING (batch_id)
+), due AS (FROM routed WHERE route = 'repair'
+), requests AS MATERIALIZED ({validated("due")}
+), casts AS MATERIALIZED ({validated_casts("due")}
+), repaired_orders AS MATERIALIZED (
+    SELECT * EXCLUDE (request_id, repair) FROM ({exactly_repaired("FROM requests", _UNREPAIRED)})
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (column_name, old_text, new_text) REPLACE (
+               if(column_name = 'ship_date', new_text, ship_date) AS ship_date,
+               if(column_name = 'ship_date', shipping_fee, new_text) AS shipping_fee)
+    FROM ({cast_rows("FROM casts")})
+), rechecked AS (
+    SELECT batch_id, count(*) FILTER (outcome = 'Failed') AS failed_after
+    FROM (SELECT batch_id, status FROM requests UNION ALL SELECT batch_id, status FROM casts)
+    LEFT JOIN ({feed_rule_outcomes("quality_rules", "repaired_orders")}) USING (batch_id)
+    WHERE status = 'ok' GROUP BY 1
+), decided AS (
+    SELECT batch_id, total_rules, failed_rules, anomalies_detected, route, failed_after,
+           CASE WHEN route = 'publish' OR failed_after = 0 THEN 'SUCCESS'
+                WHEN route = 'repair' THEN 'FAILED'
+                WHEN route = 'quarantine' THEN 'QUARANTINED' ELSE 'ALERTED' END AS outcome,
+           CASE WHEN failed_after = 0 THEN 'repaired' WHEN failed_rules = 0 THEN 'raw'
+                ELSE 'none' END AS published
+    FROM routed LEFT JOIN rechecked USING (batch_id)
+), versions (published, batch_id, row_id, order_total) AS (
+    SELECT 'raw', batch_id, row_id, order_total FROM landed_orders
+    UNION ALL SELECT 'repaired', batch_id, row_id, order_total FROM repaired_orders
+)
+SELECT decided.*, count(row_id) AS curated_rows, coalesce(sum({FINITE_TOTAL}), 0) AS curated_total
+FROM decided LEFT JOIN versions USING (batch_id, published)
+GROUP BY ALL
 """
 
 VIOLATION_SEGMENTS = """

@@ -21,11 +21,12 @@ from batchward.operators.repairs import (
 )
 from batchward.operators.rules import MAX_ORDER_TOTAL
 from batchward.plans.outputs import Outputs
-from batchward.plans.remediation import Remediation, remediate, validate_requests
+from batchward.plans.remediation import Remediation, cast_batches, remediate, validate_requests
 from batchward.sinks.batch_table import BatchTable
 from batchward.sources.tables import (
     FIX_REQUESTS,
     LANDED_ORDERS,
+    PERMITTED_CASTS,
     TEXT_COLUMN_TYPES,
     read_orders_and_batches,
 )
@@ -37,9 +38,10 @@ _SURVIVOR = (*_IDS, "order_id", "customer_id", "order_total", "order_date", "cop
 
 
 def _carry_out(repair: Repair, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    table = Outputs.for_input(spark, data_dir, output).remediated
+    outputs = Outputs.for_input(spark, data_dir, output)
     orders = LANDED_ORDERS.read(spark, data_dir)
-    return table.replace(repair.apply(orders, annotate=True), handled=orders, source=orders)
+    new_types = repair.types if isinstance(repair, TypeCast) else None
+    return outputs.store_repaired(repair.apply(orders, annotate=True), orders, orders, new_types)
 
 
 def _changed_values(columns: tuple[str, ...]) -> Column:
@@ -172,12 +174,24 @@ def remediated_rows(spark: SparkSession, data_dir: str, output: str | None = Non
     return written.select(*_IDS, "order_id", "request_id", "repair", *_AMOUNTS)
 
 
+def type_cast_remediation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Give each batch the type cast last requested for it, and count what did not convert."""
+    outputs = Outputs.for_input(spark, data_dir, output)
+    orders, batches = read_orders_and_batches(spark, data_dir)
+    is_cast = F.col("fix.fix_type") == repair_requests.TYPE_CAST
+    latest = repair_requests.latest_requests(FIX_REQUESTS.read(spark, data_dir).where(is_cast))
+    due = repair_requests.validate(latest.join(batches, "batch_id"), orders.schema, PERMITTED_CASTS)
+    return cast_batches(orders, due, outputs)
+
+
 def remediation_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each batch before and after its requested repair, to see whether that cures it."""
     orders, batches = read_orders_and_batches(spark, data_dir)
     due = _due_requests(data_dir, orders, batches)
     accepted = checkpointed(due.where(F.col("status") == repair_requests.OK))
-    repaired = repair_requests.apply_requests(orders, accepted, exact=True)
+    repaired = repair_requests.apply_requests(orders, accepted, exact=True, reused=True)
     return repair_requests.recheck(rows_of_batches(orders, accepted), repaired, accepted).select(
         "batch_id",
         "request_id",
@@ -191,10 +205,10 @@ def remediation_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_chain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean every batch in four steps: deduplicate, fix signs, fill gaps, drop outliers."""
-    table = Outputs.for_input(spark, data_dir, output).remediated
+    outputs = Outputs.for_input(spark, data_dir, output)
     orders = LANDED_ORDERS.read(spark, data_dir)
     cleaned = repair_chains.apply_chain(orders, repair_chains.STANDARD_CHAIN, "order_total")
-    written = table.replace(cleaned, handled=orders, source=orders)
+    written = outputs.store_repaired(cleaned, handled=orders, source=orders)
     return written.select(*_IDS, "order_id", "order_total", "changed_by")
 
 
@@ -215,7 +229,7 @@ def repair_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_until_clean(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repair each batch's first fault, again and again, until it is clean or nothing helps."""
-    table = Outputs.for_input(spark, data_dir, output).remediated
+    outputs = Outputs.for_input(spark, data_dir, output)
     orders = LANDED_ORDERS.read(spark, data_dir)
     rows, report = repair_loops.repair_until_clean(
         orders, key="order_id", column="order_total", ceiling=MAX_ORDER_TOTAL
@@ -227,7 +241,7 @@ def repair_until_clean(spark: SparkSession, data_dir: str, output: str | None =
         F.array_join("repairs", ",").alias("repairs"),
     )
     total = Metric("total_after", F.sum(finite(F.col("order_total"))), if_empty=0)
-    written = table.replace(rows, handled=report, source=orders)
+    written = outputs.store_repaired(rows, handled=report, source=orders)
     return metrics.measure(written, described, [metrics.row_count("rows_after"), total])
 
 
@@ -235,7 +249,7 @@ def filter_outliers_until_stable(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Repeat the z-score filter until it drops nothing, so that no outlier hides behind another."""
-    table = Outputs.for_input(spark, data_dir, output).remediated
+    outputs = Outputs.for_input(spark, data_dir, output)
     orders = LANDED_ORDERS.read(spark, data_dir)
     rows, report = repair_loops.filter_until_stable(orders, "order_total")
     kept = [
@@ -246,5 +260,5 @@ def filter_outliers_until_stable(
         Metric("final_max", F.max("order_total")),
     ]
     described = report.withColumnRenamed("passes", "rounds")
-    written = table.replace(rows, handled=orders, source=orders)
+    written = outputs.store_repaired(rows, handled=orders, source=orders)
     return metrics.measure(written, described, kept)

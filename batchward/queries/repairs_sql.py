@@ -165,48 +165,102 @@ SELECT * FROM ({validated("fix_requests JOIN order_batches USING (batch_id)")})
 QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY requested_at DESC, request_id DESC) = 1
 """
 
-# With exact medians and quartiles.
-EXACTLY_REMEDIATED_ROWS = f"""
-WITH planned AS (
-    SELECT o.*, request_id, repair, variant, threshold, fix,
-           if(fix.column_name = 'item_count', item_count, order_total) AS x,
-           if(isfinite(x), x, NULL) AS finite_x,
-           list_transform(fix.key_columns, lambda name: to_json(o) ->> name) AS key
-    FROM landed_orders o JOIN ({DUE_REQUESTS}) USING (batch_id)
+
+def exactly_repaired(requests: str, more_columns: str) -> str:
+    """The rows after their batch's validated request, with exact medians and quartiles."""
+    return f"""
+    WITH planned AS (
+        SELECT o.*, request_id, repair, variant, threshold, fix,
+               if(fix.column_name = 'item_count', item_count, order_total) AS x,
+               if(isfinite(x), x, NULL) AS finite_x,
+               list_transform(fix.key_columns, lambda name: to_json(o) ->> name) AS key
+        FROM landed_orders o JOIN ({requests}) USING (batch_id)
+        WHERE status = 'ok'
+    ), figures AS (
+        SELECT batch_id, if(min(x) = max(x), min(x), avg(x)) AS mean,
+               if(min(x) = max(x), 0, stddev_pop(x)) AS spread,
+               list(x ORDER BY x)[(count(*) + 3) // 4] AS q1,
+               list(x ORDER BY x)[(count(*) + 1) // 2] AS median,
+               list(x ORDER BY x)[(3 * count(*) + 3) // 4] AS q3
+        FROM planned WHERE isfinite(x) GROUP BY 1
+    ), repaired AS (
+        SELECT *,
+               CASE WHEN variant = 'absolute' THEN abs(x)
+                    WHEN variant = 'zero' AND x < 0 THEN 0
+                    WHEN x IS NULL OR isnan(x) THEN coalesce(CASE variant
+                        WHEN 'mean' THEN mean WHEN 'median' THEN median WHEN 'mode' THEN commonest
+                        WHEN 'constant' THEN fix.fill_value END, x)
+                    ELSE x END AS new_x
+        FROM planned
+        LEFT JOIN figures USING (batch_id)
+        LEFT JOIN ({_modes("commonest", "finite_x", "planned")}) USING (batch_id)
+        WINDOW same_key AS (PARTITION BY batch_id, key)
+        QUALIFY CASE variant
+            WHEN 'first' THEN row_id = min(row_id) OVER same_key
+            WHEN 'last' THEN row_id = max(row_id) OVER same_key
+            WHEN 'remove' THEN x >= 0
+            WHEN 'iqr'
+                THEN finite_x BETWEEN q1 - threshold * (q3 - q1) AND q3 + threshold * (q3 - q1)
+            WHEN 'zscore' THEN abs(finite_x - mean) <= threshold * spread * (1 + 1e-9)
+            ELSE true END
+    )
+    SELECT row_id, batch_id, order_id, request_id, repair,
+           if(fix.column_name = 'order_total', new_x, order_total) AS order_total,
+           if(fix.column_name = 'item_count', try_cast(trunc(new_x) AS INTEGER), item_count)
+               AS item_count,
+           {more_columns}
+    FROM repaired
+    """
+
+
+EXACTLY_REMEDIATED_ROWS = exactly_repaired(DUE_REQUESTS, "order_date")
+
+
+def validated_casts(table: str) -> str:
+    """Rows whose ``fix`` is a type cast, with the ``new_type`` and the status added."""
+    return f"""
+    SELECT *, coalesce(fix.to_type, if(fix.column_name = 'ship_date', 'date', 'decimal(10,2)'))
+                  AS new_type,
+           CASE WHEN (fix.column_name IN ('shipping_fee', 'ship_date')) IS NOT TRUE
+                    THEN 'bad_column'
+                WHEN NOT if(fix.column_name = 'ship_date', new_type = 'date',
+                            new_type IN ('decimal(10,2)', 'double')) THEN 'bad_option'
+                WHEN NOT contains(input_path, '/raw/') THEN 'same_path'
+                ELSE 'ok' END AS status
+    FROM {table} WHERE fix.fix_type = 'type_cast'
+    """
+
+
+def cast_rows(requests: str) -> str:
+    """The rows under validated casts, each with the ``old_text`` and its ``new_text``."""
+    return rf"""
+    SELECT o.*, fix.column_name,
+           if(fix.column_name = 'ship_date', o.ship_date, o.shipping_fee) AS old_text,
+           CASE WHEN new_type = 'date' THEN c.ship_date::VARCHAR
+                WHEN new_type <> 'double' THEN c.shipping_fee::VARCHAR
+                WHEN regexp_full_match(old_text, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+                     AND isfinite(try_cast(old_text AS DOUBLE))
+                    THEN try_cast(old_text AS DOUBLE)::VARCHAR END AS new_text
+    FROM landed_orders o JOIN ({TYPE_CAST}) c USING (row_id, batch_id)
+    JOIN ({requests}) USING (batch_id)
     WHERE status = 'ok'
-), figures AS (
-    SELECT batch_id, if(min(x) = max(x), min(x), avg(x)) AS mean,
-           if(min(x) = max(x), 0, stddev_pop(x)) AS spread,
-           list(x ORDER BY x)[(count(*) + 3) // 4] AS q1,
-           list(x ORDER BY x)[(count(*) + 1) // 2] AS median,
-           list(x ORDER BY x)[(3 * count(*) + 3) // 4] AS q3
-    FROM planned WHERE isfinite(x) GROUP BY 1
-), repaired AS (
-    SELECT *,
-           CASE WHEN variant = 'absolute' THEN abs(x)
-                WHEN variant = 'zero' AND x < 0 THEN 0
-                WHEN x IS NULL OR isnan(x) THEN coalesce(CASE variant
-                    WHEN 'mean' THEN mean WHEN 'median' THEN median WHEN 'mode' THEN commonest
-                    WHEN 'constant' THEN fix.fill_value END, x)
-                ELSE x END AS new_x
-    FROM planned
-    LEFT JOIN figures USING (batch_id)
-    LEFT JOIN ({_modes("commonest", "finite_x", "planned")}) USING (batch_id)
-    WINDOW same_key AS (PARTITION BY batch_id, key)
-    QUALIFY CASE variant
-        WHEN 'first' THEN row_id = min(row_id) OVER same_key
-        WHEN 'last' THEN row_id = max(row_id) OVER same_key
-        WHEN 'remove' THEN x >= 0
-        WHEN 'iqr' THEN finite_x BETWEEN q1 - threshold * (q3 - q1) AND q3 + threshold * (q3 - q1)
-        WHEN 'zscore' THEN abs(finite_x - mean) <= threshold * spread * (1 + 1e-9)
-        ELSE true END
-)
-SELECT row_id, batch_id, order_id, request_id, repair,
-       if(fix.column_name = 'order_total', new_x, order_total) AS order_total,
-       if(fix.column_name = 'item_count', try_cast(trunc(new_x) AS INTEGER), item_count)
-           AS item_count,
-       order_date
-FROM repaired
+    """
+
+
+_DUE_CASTS = f"""
+{validated_casts("fix_requests JOIN order_batches USING (batch_id)")}
+QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY requested_at DESC, request_id DESC) = 1
+"""
+
+TYPE_CAST_REMEDIATION = f"""
+SELECT batch_id, request_id, status, if(status = 'ok', new_type, NULL) AS stored_type,
+       if(status = 'ok', count(row_id), NULL) AS rows_after,
+       if(status = 'ok', count(new_text), NULL) AS values_cast,
+       sum(try_cast(new_text AS DOUBLE)) AS cast_sum,
+       if(status = 'ok', count(old_text) - count(new_text), NULL) AS values_failed,
+       if(status = 'ok', replace(input_path, '/raw/', '/remediated/'), NULL) AS fixed_data_path
+FROM ({_DUE_CASTS}) LEFT JOIN ({cast_rows(_DUE_CASTS)}) USING (batch_id)
+GROUP BY batch_id, request_id, status, new_type, input_path
 """
 
 

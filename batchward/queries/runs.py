@@ -15,7 +15,7 @@ from batchward.operators import (
 )
 from batchward.operators.diagnoses import DIAGNOSIS_FIELDS
 from batchward.operators.rules import SUMMARY_COUNTS
-from batchward.plans.model_calls import Model, collect_replies
+from batchward.plans.model_calls import DEFAULT_POLICY, CallPolicy, Model, collect_replies
 from batchward.plans.outputs import Outputs
 from batchward.sinks.record_log import RecordLog
 from batchward.sources.tables import PAST_RUNS, read_replies, read_runs
@@ -37,12 +37,16 @@ def diagnosis_requests(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def diagnosis_model_replies(
-    spark: SparkSession, data_dir: str, connect: Callable[[], Model], output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    connect: Callable[[], Model],
+    output: str | None = None,
+    policy: CallPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Ask a language model about each failing run that has no reply yet, and store the replies."""
     path = Outputs.for_input(spark, data_dir, output).path("model_replies")
     requests = summaries.diagnosis_requests(read_runs(spark, data_dir))
-    return collect_replies(requests, connect, RecordLog(spark, path, "run_id"))
+    return collect_replies(requests, connect, RecordLog(spark, path, "run_id"), policy)
 
 
 def diagnosis_parse(spark: SparkSession, data_dir: str) -> DataFrame:

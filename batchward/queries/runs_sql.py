@@ -291,17 +291,18 @@ GROUP BY dataset_id, stretch
 """
 
 MISSED_RUNS = """
-WITH days AS (SELECT DISTINCT dataset_id, started_at::DATE AS day FROM past_runs), gaps AS (
-    SELECT d.dataset_id, d.day AS last_run_day, min(later.day) AS next_run_day
-    FROM days d LEFT JOIN days later ON later.dataset_id = d.dataset_id AND later.day > d.day
-    GROUP BY 1, 2
+WITH gaps AS (
+    SELECT dataset_id, started_at AS last_run_at,
+           lead(started_at) OVER (PARTITION BY dataset_id ORDER BY started_at) AS next_run_at,
+           (epoch_us(coalesce(next_run_at, max(started_at) OVER ())) - epoch_us(started_at)) / 1e6
+               AS quiet
+    FROM (SELECT DISTINCT dataset_id, started_at FROM past_runs)
 ), rhythms AS (
-    SELECT dataset_id, quantile_disc(next_run_day - last_run_day, 0.5)::INTEGER AS usual_gap_days
-    FROM gaps GROUP BY 1
+    SELECT dataset_id, list(quiet ORDER BY quiet)[(count(*) + 1) // 2] AS usual_gap_seconds,
+           list(quiet ORDER BY quiet)[(count(*) + 3) // 4] >= 0.75 * usual_gap_seconds AS is_regular
+    FROM gaps WHERE next_run_at IS NOT NULL GROUP BY 1
 )
-SELECT *,
-       (coalesce(next_run_day, max(last_run_day) OVER ()) - last_run_day) // usual_gap_days - 1
-           AS missed_runs
+SELECT * EXCLUDE quiet, floor(quiet / usual_gap_seconds - 0.5)::BIGINT AS missed_runs
 FROM gaps JOIN rhythms USING (dataset_id)
-QUALIFY missed_runs > 0
+WHERE missed_runs > 0
 """

@@ -354,8 +354,25 @@ def metric_history(random: Random) -> list[dict]:
     return rows + rows[::11]
 
 
+def delivery_files() -> list[dict]:
+    schemas = [
+        [("id", "bigint"), ("total", "double")],
+        [("Total", "double"), ("ID", "bigint"), ("id", "bigint")],
+        [("id", "int"), ("RÉGION", "string"), (None, "int"), ("untyped", None)],
+        None,
+        [],
+        [("id", "string"), ("a.b", "date"), ("", "date")],
+        None,
+    ]
+    return [
+        {"file_id": file_id, "batch_id": file_id * 2 // 3, "file_columns": columns}
+        for file_id, schema in zip(range(60), cycle(schemas))
+        for columns in [schema and [{"column_name": n, "data_type": t} for n, t in schema]]
+    ]
+
+
 def write_all(folder: Path, seed: int = 1) -> None:
-    """Store all nine tables in ``folder``, with their rows in no useful order."""
+    """Store all ten tables in ``folder``, with their rows in no useful order."""
     random = Random(seed)
     runs = past_runs(random)
     writes = incident_writes(random)
@@ -370,6 +387,7 @@ def write_all(folder: Path, seed: int = 1) -> None:
         (tables.RUN_DIAGNOSES, run_diagnoses(random, runs)),
         (tables.INCIDENT_WRITES, writes),
         (tables.METRIC_HISTORY, metric_history(random)),
+        (tables.DELIVERY_FILES, delivery_files()),
     ]
     for table, rows in contents:
         write_table(folder, table, random.sample(rows, len(rows)))

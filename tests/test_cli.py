@@ -26,6 +26,11 @@ def connect():
     return model
 
 
+def connect_echo():
+    """A model, made up for the test, that repeats the prompt."""
+    return lambda request: request["prompt"]
+
+
 def test_the_help_and_the_readme_name_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(["run", "--help"])
@@ -41,6 +46,13 @@ def test_run_passes_options_and_stores_the_result(awkward_dir, tmp_path):
     assert any(pq.read_table(result)["corrected"].to_pylist())
 
 
+def test_run_passes_the_call_policy(awkward_dir, tmp_path):
+    command = f"run diagnosis_model_replies --data {awkward_dir} --output {tmp_path}"
+    options = f"--connect {__name__}:connect_echo --tasks 1 --chunk-size 1000"
+    assert cli.main(f"{command} {options}".split()) == 0
+    assert len(list((tmp_path / "model_replies").iterdir())) == 1
+
+
 def test_a_scheduled_start_with_nothing_due_writes_nothing(awkward_dir, tmp_path):
     command = f"run orders_quality_update --data {awkward_dir} --output {tmp_path}"
     assert cli.main([*command.split(), "--before", "2025-01-01", "--start-no", "4"]) == 0

@@ -1,17 +1,31 @@
-"""Reading delivered files, when some deliveries are missing, damaged or oddly named."""
+"""Reading delivered files, when they differ in schema or are missing, damaged or oddly named."""
+
+from datetime import UTC, date, datetime
+from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from batchward import settings
+from batchward.functions.types import wider
+from batchward.plans.intake import publish_deliveries
+from batchward.plans.orders_run import OrdersRun, stored_replies
+from batchward.plans.outputs import Outputs
+from batchward.plans.quality import QualityJob
 from batchward.sources.deliveries import REQUIRED_ORDER_COLUMNS, read_deliveries, scan_report
-from batchward.sources.tables import LANDED_ORDERS
-from tests.support import column, grouped, orders, records, rows_of
+from batchward.sources.tables import BATCH_DIAGNOSES, LANDED_ORDERS, ORDER_BATCHES
+from tests.awkward_tables import reply
+from tests.support import NOON, batch, column, frame, grouped, orders, records, rows_of
 
 SOUND = pa.Table.from_pylist(orders(5, order_id=[1, 2, 3])).drop_columns("batch_id")
 BARE = SOUND.select(REQUIRED_ORDER_COLUMNS)
-AS_TEXT = BARE.set_column(2, "order_total", BARE["order_total"].cast(pa.string()))
+
+
+def changed(table: pa.Table, columns: dict) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns, strict=True)) | columns)
 
 
 def with_damaged_pages(table: pa.Table) -> bytes:
@@ -20,6 +34,35 @@ def with_damaged_pages(table: pa.Table) -> bytes:
     return b"PAR1" + b"\xff" * 100 + sink.getvalue().to_pybytes()[104:]
 
 
+def deliver(root: Path, contents: dict) -> None:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        if isinstance(content, bytes):
+            (root / name).write_bytes(content)
+        else:
+            pq.write_table(content, root / name)
+
+
+def located(spark, locations: dict[int, object]):
+    places = [(batch_id, str(location)) for batch_id, location in locations.items()]
+    listed = frame(spark, ORDER_BATCHES, map(batch, locations))
+    return listed.join(rows_of(spark, "batch_id bigint, location string", places), "batch_id")
+
+
+OTHER_TYPES = {
+    "order_id": pa.array([1, 2, 3], pa.int32()),
+    "order_total": pa.array([Decimal("1.50")] * 3),
+    "order_date": pa.array([NOON.replace(tzinfo=UTC)] * 3),
+    "item_count": pa.array([2**40, None, 1]),
+    "Currency": ["EUR"] * 3,
+}
+AS_TEXT = {
+    "order_id": ["4", "5.0", None],
+    "order_total": ["2.5", "-1e3", None],
+    "order_date": ["2025-06-10 12:00:00", "2025-06-10T14:00:00+02:00", "2025-06-10T12:00:00Z"],
+    "item_count": [1.0, 2.0, 3.0],
+}
+
 # The bytes stand for damaged files and are made up for the test.
 FILES = {
     "plain/a.parquet": SOUND,
@@ -27,12 +70,15 @@ FILES = {
     "dépôt 100% [a+b]/a.parquet": SOUND,
     "unnumbered/b.parquet": BARE[2:],
     "unnumbered/a.parquet": BARE[:2],
+    "mixed/a.parquet": changed(BARE, OTHER_TYPES),
+    "mixed/day=1/late/b.parquet": changed(BARE, AS_TEXT).rename_columns({"order_id": "ORDER_ID"}),
     "single.parquet": SOUND,
     "one file lacks/a.parquet": SOUND,
     "one file lacks/b.parquet": SOUND.drop_columns(["order_date", "order_id"]),
-    "mistyped/a.parquet": AS_TEXT,
+    "mistyped/a.parquet": changed(BARE, {"order_id": [1, 2, 2.5], "order_total": ["1", "ten", ""]}),
     "damaged/a.parquet": SOUND,
     "damaged/b.parquet": b"PAR1 cut off",
+    "no bytes/a.parquet": b"",
     "sound footer.parquet": with_damaged_pages(SOUND),
     "only markers/_SUCCESS": b"",
 }
@@ -42,10 +88,12 @@ EXPECTED = {
     "plain/": ("ok", None, None, 3),
     "dépôt 100% [a+b]": ("ok", None, None, 3),
     "unnumbered": ("ok", None, None, 3),
+    "mixed": ("ok", None, None, 6),
     "single.parquet": ("ok", None, None, 3),
     "one file lacks": ("bad_schema", "order_id,order_date", None, 0),
-    "mistyped": ("bad_schema", None, "order_total", 0),
+    "mistyped": ("bad_schema", None, "order_id,order_total", 0),
     "damaged": ("unreadable", None, None, 0),
+    "no bytes": ("unreadable", None, None, 0),
     "sound footer.parquet": ("unreadable", None, None, 0),
     "only markers": ("missing_path", None, None, 0),
     "absent": ("missing_path", None, None, 0),
@@ -57,16 +105,9 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def deliveries(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("deliveries")
-    for name, content in FILES.items():
-        (root / name).parent.mkdir(exist_ok=True)
-        if isinstance(content, bytes):
-            (root / name).write_bytes(content)
-        else:
-            pq.write_table(content, root / name)
-    locations = enumerate(f"{root}/{name}" for name in EXPECTED)
-    listed = rows_of(spark, "batch_id bigint, location string", locations)
-    schema = StructType.fromDDL(LANDED_ORDERS.schema)
-    return read_deliveries(listed, schema, REQUIRED_ORDER_COLUMNS, read_through=True)
+    deliver(root, FILES)
+    listed = located(spark, dict(enumerate(f"{root}/{name}" for name in EXPECTED)))
+    return read_deliveries(listed, StructType.fromDDL(LANDED_ORDERS.schema), REQUIRED_ORDER_COLUMNS)
 
 
 def test_a_bad_delivery_is_reported_and_stops_no_other(deliveries):
@@ -80,3 +121,77 @@ def test_rows_keep_their_ids_or_are_numbered_in_file_order(deliveries):
     assert column(by_batch[0], "row_id") == [5000, 5001, 5002]
     assert column(by_batch[2], "order_id") == [1, 2, 3]
     assert len(set(column(by_batch[2], "row_id"))) == 3
+
+
+def test_values_survive_whatever_type_carried_them(spark, deliveries):
+    with settings.overridden(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+        mixed = records(deliveries.rows.where("batch_id = 3"))
+    assert column(mixed, "order_id") == [1, 2, 3, 4, 5, None]
+    assert column(mixed, "order_total") == [1.5, 1.5, 1.5, 2.5, -1000.0, None]
+    assert column(mixed, "order_date") == [NOON] * 6
+    assert column(mixed, "item_count") == [2**40, None, 1, 1, 2, 3]
+    assert column(mixed, "currency") == ["EUR"] * 3 + [None] * 3
+    assert "day" not in mixed[0]
+
+
+@pytest.mark.parametrize(
+    "types",
+    [
+        "smallint bigint bigint",
+        "int float double",
+        "bigint double string",
+        "bigint decimal(10,2) decimal(21,2)",
+        "decimal(38,0) decimal(10,2) string",
+        "date timestamp timestamp_ntz",
+        "boolean int string",
+    ],
+)
+def test_the_wider_type_holds_both(spark, types):
+    first, second, expected = map(DataType.fromDDL, types.split())
+    assert wider(first, second) == wider(second, first) == expected
+
+
+def test_a_store_that_is_out_of_reach_closes_no_batch(spark, tmp_path):
+    deliver(tmp_path, {"raw/a.parquet": SOUND})
+    no_replies = stored_replies(frame(spark, BATCH_DIAGNOSES, []))
+    job = QualityJob(Outputs(spark, tmp_path / "output"))
+    batches = located(spark, {1: tmp_path / "raw", 2: "viewfs://late-mount/raw"})
+
+    def outcomes_of_a_start() -> list[str]:
+        flow = OrdersRun.on_deliveries(batches, no_replies, job)
+        flow.run()
+        return column(flow.report(), "outcome", "batch_id")
+
+    assert outcomes_of_a_start() == ["SUCCESS"]
+    assert column(job.outputs.receipts.read(), "status", "batch_id") == ["ok", "unavailable"]
+    # Only Spark's own file system knows this mount.
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.late-mount.link./raw", (tmp_path / "raw").as_uri())
+    assert outcomes_of_a_start() == ["SUCCESS", "SUCCESS"]
+
+
+def test_unforeseen_columns_reach_every_table(spark, tmp_path):
+    extra = changed(SOUND, {"exporter.version": [4, 4, 4], "order_total": [None, 2.0, 3.0]})
+    deliver(tmp_path, {"1": extra, "2": extra[:2], "3": changed(extra, {"order_id": [7, 7, 7]})})
+    advice = {"response_id": 1, "batch_id": 2, "received_at": NOON}
+    advice["diagnosis"] = reply(type="fill_nulls", column="order_total")
+    OrdersRun.on_deliveries(
+        located(spark, {n: tmp_path / str(n) for n in (1, 2, 3)}),
+        stored_replies(frame(spark, BATCH_DIAGNOSES, [advice])),
+        QualityJob(Outputs(spark, tmp_path / "output")),
+    ).run()
+    for table, rows in {"curated": 5, "remediated": 2, "quarantine": 3}.items():
+        assert column(pq.read_table(tmp_path / "output" / table), "exporter.version") == [4] * rows
+
+
+def test_a_later_delivery_may_widen_a_column_of_the_curated_table(spark, tmp_path):
+    first = {"store": pa.array([7] * 3, pa.int16()), "since": [date(2025, 1, 1)] * 3}
+    second = {"store": ["north"] * 3, "since": [NOON] * 3, "gift": [True] * 3, "row_id": [1, 2, 3]}
+    deliver(tmp_path, {"1": changed(SOUND, first), "2": changed(SOUND, second)})
+    job = QualityJob(Outputs(spark, tmp_path / "output"))
+    for batch_id in (1, 2):
+        publish_deliveries(located(spark, {batch_id: tmp_path / str(batch_id)}), job)
+    curated = records(spark.read.parquet(job.outputs.curated.path, mergeSchema=True))
+    assert column(curated, "store") == ["north"] * 3 + ["7"] * 3
+    assert column(curated, "since") == [NOON] * 3 + [datetime(2025, 1, 1)] * 3
+    assert column(curated, "gift") == [True] * 3 + [None] * 3

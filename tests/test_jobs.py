@@ -7,13 +7,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from batchward.plans.orders_run import OrdersRun, stored_replies
 from batchward.plans.outputs import Outputs
+from batchward.plans.quality import QualityJob
 from batchward.queries import history, history_sql, quality, quality_sql, repairs, runs, runs_sql
 from batchward.sinks.batch_table import BatchTable
 from batchward.sinks.keyed_table import KeyedTable
 from batchward.sinks.record_log import RecordLog
-from batchward.sources.tables import LANDED_ORDERS, ORDER_BATCHES, MissingColumnsError
+from batchward.sources.tables import (
+    BATCH_DIAGNOSES,
+    LANDED_ORDERS,
+    ORDER_BATCHES,
+    MissingColumnsError,
+)
+from tests.awkward_tables import reply
 from tests.support import (
+    NOON,
     as_arrow,
     assert_same_rows,
     batch,
@@ -22,12 +31,13 @@ from tests.support import (
     files_under,
     frame,
     orders,
+    records,
     write_table,
 )
 
 
-class Crash(Exception):
-    pass
+class Crash(BaseException):
+    """The end of the process, which a job cannot catch as it catches errors."""
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +55,7 @@ def battered_output(spark, awkward_dir, tmp_path_factory) -> Path:
 
         return write_then_crash
 
-    writes = {"replace": BatchTable, "put": BatchTable, "append": RecordLog, "upsert": KeyedTable}
+    writes = {"write": BatchTable, "put": BatchTable, "append": RecordLog, "upsert": KeyedTable}
     with pytest.MonkeyPatch.context() as patch:
         for name, owner in writes.items():
             patch.setattr(owner, name, crashing(getattr(owner, name)))
@@ -65,6 +75,48 @@ def test_crashes_lose_and_double_nothing_and_further_starts_write_nothing(
     assert files_under(battered_output) == before
 
 
+def test_errors_fail_only_their_own_batches(spark, tmp_path, monkeypatch):
+    # Batch 1 cannot be read, batch 2 not be published, and the repair of batch 3 not be written.
+    # Were the first two in the row-count history, batch 6 would be an anomaly.
+    sizes = {0: 10, 1: 90, 2: 90, 3: 2, 4: 2, 6: 3}
+    rows = [row for n, size in sizes.items() for row in orders(n, order_total=[None] * size)]
+    rows = frame(spark, LANDED_ORDERS, rows + orders(5, order_total=[-1.0])).checkpoint()
+    unreadable = F.when(F.col("batch_id") == 1, F.raise_error("unreadable"))
+    rows = rows.withColumn("order_total", unreadable.otherwise(F.col("order_total")))
+    advice = {"received_at": NOON, "diagnosis": reply(type="fill_nulls", column="order_total")}
+    replies = [advice | {"response_id": n, "batch_id": n} for n in (3, 4)]
+    outputs, write = Outputs(spark, tmp_path), BatchTable.write
+
+    def write_then_fail(table, content, handled, source=None):
+        write(table, content, handled, source)
+        doomed = {outputs.curated.path: 2, outputs.remediated.path: 3}.get(table.path)
+        if doomed in column(handled, "batch_id", "batch_id"):
+            raise OSError("disk trouble")
+
+    monkeypatch.setattr(BatchTable, "write", write_then_fail)
+    batches = frame(spark, ORDER_BATCHES, map(batch, range(7)))
+    diagnose = stored_replies(frame(spark, BATCH_DIAGNOSES, replies))
+    flow = OrdersRun(rows, batches, diagnose, QualityJob(outputs))
+    flow.run(stop_after="repair")
+    monkeypatch.undo()
+    flow.run()
+
+    expected = {
+        "route": ["publish", "alert", "alert", "repair", "repair", "quarantine", "publish"],
+        "outcome": ["SUCCESS", *["FAILED"] * 3, "SUCCESS", "QUARANTINED", "SUCCESS"],
+        "curated_rows": [10, 0, 0, 2, 2, 0, 3],
+        "remediated_rows": [0, 0, 0, 0, 2, 0, 0],
+        "quarantined_rows": [0, 0, 0, 0, 0, 1, 0],
+        "alerts": [0, 1, 1, 1, 0, 1, 0],
+        "incidents": [1] * 7,
+    }
+    stored = records(flow.inventory())
+    assert {name: column(stored, name, "batch_id") for name in expected} == expected
+    alerts = pq.read_table(tmp_path / "alerts")
+    assert column(alerts, "alert_kind", "batch_id")[:3] == ["job_failure"] * 2 + ["repair_failure"]
+    assert column(alerts, "error", "batch_id")[1:] == ["OSError: disk trouble"] * 2 + [None]
+
+
 def test_a_quarantined_batch_has_a_labelled_copy_and_a_json_manifest(battered_output):
     def document(table: str) -> dict:
         (file,) = (battered_output / table / "batch_id=7").glob("*.json")
@@ -107,11 +159,12 @@ def test_the_audit_notices_tampering(spark, tmp_path):
     quality.orders_quality_job(spark, str(tmp_path), outputs.root)
 
     swapped = rows[2] | {"order_id": None, "customer_id": rows[2]["order_id"]}
-    tampered = frame(spark, LANDED_ORDERS, [swapped, *rows[3:5], *rows[6:], rows[7]])
+    stray = rows[0] | {"batch_id": 99}
+    tampered = frame(spark, LANDED_ORDERS, [swapped, *rows[3:5], *rows[6:], rows[7], stray])
     outputs.curated.replace(tampered, handled=tampered)
     audit = quality.publication_audit(spark, str(tmp_path), outputs.root)
     verdicts = column(audit, "verdict", "batch_id")
-    assert verdicts == ["intact", "altered", "rows_missing", "rows_added"]
+    assert verdicts == ["intact", "altered", "rows_missing", "rows_added", "stray"]
 
 
 def test_a_release_stores_every_row_once_however_often_it_runs(spark, awkward_dir, tmp_path):

@@ -4,11 +4,15 @@ import uuid
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pytest
+
+from batchward.plans import model_calls
 from batchward.plans.model_calls import CallPolicy, collect_replies
 from batchward.sinks.record_log import RecordLog
 from tests.support import column, records, rows_of
 
-POLICY = CallPolicy(tasks=2, attempts=2, backoff_seconds=0, wave_size=3)
+POLICY = CallPolicy(tasks=2, attempts=2, backoff_seconds=0, chunk_size=2)
 RUN_IDS = [1, 2, 3, 4, 2**53 + 1]
 
 
@@ -41,3 +45,32 @@ def test_only_unanswered_requests_are_sent_again(spark, tmp_path):
         assert column(later, "diagnosis", "run_id") == list("ABCDE")
     sent = Counter(int(call.stem) for call in calls.iterdir())
     assert sent == dict(zip(RUN_IDS, [1, 2, 3, 1, 1], strict=True))
+
+
+def test_a_killed_job_repeats_only_the_chunk_it_was_at(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    requests = spark.range(200).selectExpr("id AS run_id", "'a' AS prompt")
+    log, policy = RecordLog(spark, str(tmp_path / "replies"), "run_id"), CallPolicy(tasks=1)
+    model = logging_model(calls, failures={})()
+
+    def dying_model(request: dict) -> str:
+        if request["run_id"] == 183:
+            raise SystemExit("killed")
+        return model(request)
+
+    with pytest.raises(Exception, match="killed"):
+        collect_replies(requests, lambda: dying_model, log, policy)
+    replies = collect_replies(requests, lambda: model, log, policy)
+    assert column(replies, "diagnosis", "run_id") == ["A"] * 200
+    sent = Counter(int(call.stem) for call in calls.iterdir())
+    assert {run_id for run_id in sent if sent[run_id] > 1} <= set(range(176, 192))
+
+
+def test_a_retried_task_skips_what_its_first_attempt_stored(tmp_path):
+    requests = [pa.record_batch({"run_id": RUN_IDS, "prompt": list("abcde")})]
+    folder = model_calls._ChunkFolder(str(tmp_path / "replies"), "run_id")
+    for _ in range(3):
+        list(model_calls._call(requests, logging_model(tmp_path, {3: 2})(), folder, POLICY))
+    sent = Counter(int(call.stem) for call in tmp_path.glob("*.*"))
+    assert sent == dict(zip(RUN_IDS, [1, 1, 3, 1, 1], strict=True))

@@ -140,6 +140,7 @@ def test_results_describe_a_repair_or_explain_its_refusal(spark, tmp_path):
     batches = frame(spark, ORDER_BATCHES, [batch(1), batch(2)])
     validated = validate_requests(frame(spark, FIX_REQUESTS, asked), rows, batches)
     results = records(remediate(rows, validated, Outputs(spark, tmp_path)).results)
-    described = "Filled nulls in order_total using mean strategy"
+    described = "order_total: gaps closed (mean)"
+    refused = "The request names no repair that is on offer"
     assert column(results, "details", "batch_id") == [described, None]
-    assert column(results, "error", "batch_id") == [None, "Unknown fix type specified"]
+    assert column(results, "error", "batch_id") == [None, refused]

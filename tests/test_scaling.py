@@ -13,11 +13,27 @@ from batchward.operators import joins, series
 from batchward.operators.diagnosis_reports import reply_waits
 from batchward.operators.keys import mark_copies
 from batchward.operators.repairs import Deduplicate, FillNulls, FilterOutliers
-from batchward.queries import quality, runs
+from batchward.queries import quality, repairs, runs
 from batchward.sinks.batch_table import BatchTable
-from batchward.sources.tables import LANDED_ORDERS, PAST_RUNS, RUN_DIAGNOSES
+from batchward.sources.tables import (
+    FIX_REQUESTS,
+    LANDED_ORDERS,
+    ORDER_BATCHES,
+    PAST_RUNS,
+    RUN_DIAGNOSES,
+)
 from tests.awkward_tables import summary
-from tests.support import LARGE_INPUT_LIMITS, NOON, files_under, land, rows_of, write_table
+from tests.support import (
+    LARGE_INPUT_LIMITS,
+    NOON,
+    batch,
+    files_under,
+    frame,
+    land,
+    orders,
+    rows_of,
+    write_table,
+)
 
 ROWS = 24_000
 
@@ -69,6 +85,29 @@ def test_a_hot_key_is_joined_in_many_tasks(skewed):
     assert largest_task_share(workspace.checkpointed(joined)) < 1 / 3
 
 
+def test_a_hot_batch_meets_facts_too_large_to_broadcast_in_many_tasks(skewed):
+    joined = joins.with_batch_facts(skewed, skewed.groupBy("batch_id").count())
+    assert largest_task_share(workspace.checkpointed(joined)) < 1 / 3
+
+
+def test_reused_copies_are_not_shuffled_again(skewed, plan_of):
+    assert "Window" in plan_of(mark_copies(skewed, [F.col("key")]))
+    assert "Window" not in plan_of(mark_copies(skewed, [F.col("key")], reused=True))
+
+
+def test_repairing_one_batch_reads_no_other(spark, tmp_path):
+    rows = frame(spark, LANDED_ORDERS, orders(1, order_total=[1.0, None]))
+    rows.write.partitionBy("batch_id").parquet(LANDED_ORDERS.path(tmp_path))
+    other = Path(LANDED_ORDERS.path(tmp_path), "batch_id=2")
+    other.mkdir()
+    (other / "a.parquet").write_bytes(b"made up so that any read of it fails")
+    fix = {"fix_type": "fill_nulls", "column_name": "order_total"}
+    write_table(tmp_path, FIX_REQUESTS, [{"request_id": 1, "batch_id": 1, "fix": fix}])
+    write_table(tmp_path, ORDER_BATCHES, [batch(1), batch(2)])
+    result = repairs.remediation_job(spark, str(tmp_path)).first()
+    assert (result.rows_before, result.rows_after, result.values_changed) == (2, 2, 1)
+
+
 def test_a_long_series_is_walked_in_many_tasks(skewed):
     totals = series.with_running_totals(skewed, ["key"], ["row_id"], ["id"])
     assert largest_task_share(workspace.checkpointed(totals)) < 1 / 3

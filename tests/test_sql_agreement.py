@@ -44,6 +44,9 @@ SIZE_DEPENDENT = (
     "known_fix_lookup",
     "failure_warning_signs",
     "metric_history_anomalies",
+    "repair_chain",
+    "missed_runs",
+    "delivery_schema_drift",
 )
 
 CASES = [

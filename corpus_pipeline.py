@@ -13,8 +13,8 @@ from batchward.llm.language_id import fit_tagger, keep_languages
 from batchward.llm.near_dedup import NearDuplicates
 from batchward.llm.queries import END_ID, MIXTURE, SEQUENCE_TOKENS
 from batchward.llm.sequence_packing import pack_sequences
-from batchward.llm.tables import stored
 from batchward.llm.tokenizing import TextEncoder
+from batchward.workspace import stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1 @@
 """Operators that turn a table of documents into training data for language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with each job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchward.llm.tables import stored, with_facts
+from batchward.llm.tables import with_facts
+from batchward.workspace import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from batchward.llm.bloom import BloomFilter
 from batchward.llm.documents import doc_id, whole_text
-from batchward.llm.tables import stored, with_facts
+from batchward.llm.tables import with_facts
+from batchward.workspace import stored
 
 
 def identity() -> Column:

@@ -35,11 +35,11 @@ def _verdicts(docs: DataFrame) -> DataFrame:
     prints = numbered(prints, "fingerprints")
     digest = F.col("digest")
     suspects, singles = BloomFilter.of_repeats(prints, digest).split(prints, digest)
-    judged = with_verdicts(suspects, "digest", (-F.col("length")).alias("shortness"))
+    decided = with_verdicts(suspects, "digest", (-F.col("length")).alias("shortness"))
     passed = singles.withColumns(
         {"keep_id": F.col("identity.doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
     )
-    return judged.unionByName(passed)
+    return decided.unionByName(passed)
 
 
 def _digest(text: Column) -> Column:

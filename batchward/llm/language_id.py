@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.llm.documents import doc_id, whole_text
-from batchward.llm.tables import stored, with_facts
+from batchward.llm.tables import with_facts
 from batchward.llm.vectors import offsets_of, run_starts, run_sums, text_slices
 from batchward.llm.word_tagger import WordTagger, lettered_words
+from batchward.workspace import stored
 
 UNDETERMINED = "und"
 

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.llm.documents import doc_id, whole_text, word_count
-from batchward.llm.tables import numbered, stored, with_facts, with_prefix_sums
+from batchward.llm.tables import numbered, with_facts, with_prefix_sums
+from batchward.workspace import stored
 
 
 @dataclass(frozen=True)

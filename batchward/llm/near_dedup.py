@@ -32,8 +32,9 @@ from batchward.llm.bags import SIGNATURE_TYPE, Bags
 from batchward.llm.components import connected_components
 from batchward.llm.copies import identity, kept_documents, split_by_ids, with_verdicts
 from batchward.llm.documents import doc_id, whole_text
-from batchward.llm.tables import numbered, stored, with_facts
+from batchward.llm.tables import numbered, with_facts
 from batchward.llm.vectors import byte_strings, run_starts, text_slices
+from batchward.workspace import stored
 
 _SIGNED = "bag binary, weight bigint, signature binary"
 _VERIFIED = "pivot bigint, tile bigint, node bigint, root bigint, with_pivot boolean"

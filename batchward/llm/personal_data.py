@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from batchward.llm.arrays import filter_by_reach, let, located_matches
 from batchward.llm.documents import doc_id, whole_text
-from batchward.llm.tables import numbered, stored, with_facts
+from batchward.llm.tables import numbered, with_facts
 from batchward.operators.joins import fits_broadcast
+from batchward.workspace import stored
 
 DISCOVERED = "identifier"
 

@@ -2,7 +2,7 @@
 
 Each rule calls a document good or bad, or abstains. No labels are needed: expectation-maximisation
 estimates from the rules' agreement how often each is right about good and about bad documents
-(Dawid and Skene, 1979; Ratner et al., "Data Programming", 2016). A document is then judged by its
+(Dawid and Skene, 1979; Ratner et al., "Data Programming", 2016). A document is then rated by its
 posterior probability of being good, so one unreliable objection does not sink it.
 
 Spark counts how often each combination of votes occurs in the whole corpus. The estimate needs
@@ -20,8 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchward.llm.tables import stored
 from batchward.llm.text_statistics import text_statistics
+from batchward.workspace import stored
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
@@ -121,7 +121,7 @@ class LabelModel:
         )
 
 
-def judge_quality(
+def weigh_quality(
     docs: DataFrame, rules: Sequence[VotingRule] = RULES, threshold: float = 0.5
 ) -> tuple[DataFrame, LabelModel]:
     """Each row's text statistics, ``votes``, ``quality`` and ``passed``; and the fitted model."""
@@ -134,5 +134,5 @@ def judge_quality(
     combinations = tally["votes"].combine_chunks().flatten().to_numpy().reshape(-1, len(rules))
     model = LabelModel.fit(combinations, tally["count"].to_numpy())
     quality = F.when(has_words, F.round(model.posterior_column(F.col("votes")), 6)).otherwise(0.0)
-    judged = voted.withColumn("quality", quality)
-    return judged.withColumn("passed", F.col("quality") >= threshold), model
+    decided = voted.withColumn("quality", quality)
+    return decided.withColumn("passed", F.col("quality") >= threshold), model

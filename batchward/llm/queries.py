@@ -11,7 +11,7 @@ from batchward.llm.license_scan import ranked, scan_licenses
 from batchward.llm.mixing import Mixture
 from batchward.llm.near_dedup import NearDuplicates
 from batchward.llm.personal_data import SEED_KINDS, PersonalDataFinder
-from batchward.llm.quality_votes import judge_quality
+from batchward.llm.quality_votes import weigh_quality
 from batchward.llm.sequence_packing import pack_sequences
 from batchward.llm.sharding import assign_shards
 from batchward.llm.token_matrices import MatrixPacker
@@ -113,9 +113,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents of 50 words or more, at most half repeated, that the rules' vote passes."""
-    judged, _ = judge_quality(DOCUMENTS.read(spark, data_dir))
+    decided, _ = weigh_quality(DOCUMENTS.read(spark, data_dir))
     failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
-    return judged.select(
+    return decided.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         failed.alias("base_failed"),
         (~failed & F.col("passed")).alias("kept"),

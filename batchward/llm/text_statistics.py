@@ -1,4 +1,4 @@
-"""The counts by which the quality of a text is judged, computed exactly and where the text lies."""
+"""The counts by which the quality of a text is rated, computed exactly and where the text lies."""
 
 from collections.abc import Iterable, Iterator
 

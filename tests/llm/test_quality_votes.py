@@ -9,7 +9,7 @@ import pytest
 
 from batchward.llm import queries
 from batchward.llm.documents import DOCUMENTS
-from batchward.llm.quality_votes import BAD, GOOD, LabelModel, judge_quality
+from batchward.llm.quality_votes import BAD, GOOD, LabelModel, weigh_quality
 from batchward.llm.text_statistics import text_statistics
 from tests.llm.corpus import ODD_TEXTS, of_texts, words_of
 from tests.support import column, records, stored
@@ -56,8 +56,8 @@ def test_accuracies_are_recovered_without_labels():
 
 
 def test_texts_without_words_have_no_quality(spark):
-    judged, _ = judge_quality(of_texts(spark, [None, "", " \n", "word"]))
-    assert column(judged, "passed", "doc_id") == [False, False, False, True]
+    decided, _ = weigh_quality(of_texts(spark, [None, "", " \n", "word"]))
+    assert column(decided, "passed", "doc_id") == [False, False, False, True]
 
 
 def test_verdicts_match_labels_that_were_never_seen(spark, samples):
@@ -66,6 +66,6 @@ def test_verdicts_match_labels_that_were_never_seen(spark, samples):
     truth = {row["doc_id"]: row["quality"] == 1 for row in labels}
     rows = records(queries.quality_filter(spark, str(data_dir)))
     assert not any(row["kept"] for row in rows if row["base_failed"])
-    judged = [row for row in rows if row["doc_id"] in truth and not row["base_failed"]]
-    assert sum(not row["kept"] for row in judged) > 10
-    assert np.mean([row["kept"] == truth[row["doc_id"]] for row in judged]) >= 0.99
+    decided = [row for row in rows if row["doc_id"] in truth and not row["base_failed"]]
+    assert sum(not row["kept"] for row in decided) > 10
+    assert np.mean([row["kept"] == truth[row["doc_id"]] for row in decided]) >= 0.99

@@ -41,7 +41,7 @@ class Evolution:
     the ``epochs`` an island has ``births`` children and then passes on its ``elite`` best.
     """
 
-    pool_pieces: int = 4096
+    pool_pieces: int = 16384
     islands: int = 3
     population: int = 6
     epochs: int = 3

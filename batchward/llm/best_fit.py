@@ -21,7 +21,7 @@ class CapacityTree:
         self._set_leaf(room, room)
 
     def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove the bin with the least room that holds ``length``; return that room and the bin."""
+        """Remove the bin with the least room that holds ``length``; return room and bin."""
         most, node = self._most, 1
         if most[node] < length:
             return None

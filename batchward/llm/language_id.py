@@ -50,10 +50,11 @@ def fit_tagger(
     place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     early = place <= F.lit(2.0 * sample_documents / max(counts.count(), 1))
     start = F.pmod("draw", F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
+    passage = F.substring("text", start, sample_chars).alias("text")
     sample = (
         with_facts(rows, counts, "lang", spread_by="draw")
         .where(early)
-        .select(place.alias("place"), "lang", F.substring("text", start, sample_chars).alias("text"))
+        .select(place.alias("place"), "lang", passage)
         .orderBy("place", "lang", "text")
         .limit(sample_documents)
         .toArrow()

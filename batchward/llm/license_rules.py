@@ -43,7 +43,7 @@ FAMILY_NAMES = _rules(
 _LICENSE_TEXTS = _rules(
     0.98,
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    ("mit", "substantial", "be included in all copies or substantial portions of the software"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("isc", "modify", f"{_USE_COPY} and (?:or )?distribute this software for any purpose with or"),
     ("hpnd", "supporting", "and this permission notice appear in supporting documentation"),
@@ -196,7 +196,7 @@ _VERSIONED_NAMES = _rules(
     ("cdla-sharing", "sharing", f"(?:cdla|community data {_L} agreement) sharing"),
     ("ogl-uk-3.0", "government", f"open government {_L} {_V}3(?: 0)?"),
     ("etalab-2.0", "ouverte", f"licence ouverte (?:open licence )?{_V}2 0"),
-    ("dl-de-by-2.0", "datenlizenz", f"datenlizenz deutschland (?:– )?namensnennung (?:– )?{_V}2 0"),
+    ("dl-de-by-2.0", "datenlizenz", f"datenlizenz deutschland[ –]+namensnennung[ –]+{_V}2 0"),
 )
 
 # Names of a licence or a family, without a version.
@@ -276,7 +276,7 @@ _STATEMENTS = _rules(
     ("proprietary", "prohibited", f"unauthori[sz]ed (?:copying|use) {_SOME_WORDS}prohibited"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "agreement", f"end user {_L} agreement"),
-    ("non-commercial", "commercial", "for (?:personal (?:and )?)?non commercial (?:use|purposes) only"),
+    ("non-commercial", "commercial", "for (?:personal )?non commercial (?:use|purposes) only"),
     ("no-training", "train", "may not be used to train (?:ai|artificial intelligence|machine)"),
     ("public-domain", "domain", "(?:released|placed|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", "domain", "this (?:work|file|code|software) is in the public domain"),

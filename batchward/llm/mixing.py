@@ -70,9 +70,10 @@ class Mixture:
 
     def _ordered(self, docs: DataFrame) -> DataFrame:
         """Each row's size, the words ``before`` it in its source, and that source's budget."""
-        size = word_count(whole_text()).alias("size")
-        sized = numbered(docs.select(doc_id(), _source(F.col("source")), self._key(), size), "sizes")
-        summed = with_prefix_sums(sized, ["source"], ["key", "size", "row"], F.col("size"), "before")
+        source, size = _source(F.col("source")), word_count(whole_text()).alias("size")
+        sized = numbered(docs.select(doc_id(), source, self._key(), size), "sizes")
+        order = ["key", "size", "row"]
+        summed = with_prefix_sums(sized, ["source"], order, F.col("size"), "before")
         return with_facts(summed, self._budgets(sized), "source")
 
     def _budgets(self, sized: DataFrame) -> DataFrame:

@@ -122,9 +122,8 @@ class NearDuplicates:
         bucket = F.explode(F.slice("buckets", 1, useful)).alias("bucket")
         entries = stored(by_node.select("node", "weight", "centrality", bucket), "buckets")
 
-        pivots = entries.groupBy("bucket").agg(
-            F.max(F.struct("centrality", "node"))["node"].alias("pivot"), F.count("*").alias("count")
-        )
+        most_central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
+        pivots = entries.groupBy("bucket").agg(most_central, F.count("*").alias("count"))
         pivots = pivots.where(F.col("count") > 1).select("bucket", "pivot")
         cells = with_facts(entries, pivots, "bucket", "node").where(F.isnotnull("pivot"))
         return stored(cells.select("pivot", "node", "weight").distinct(), "cells")
@@ -156,7 +155,8 @@ class NearDuplicates:
         return dealt.withColumn(name, F.pmod(F.xxhash64("node"), F.col(f"{name}s")))
 
     def _part_counts(self, members: DataFrame, name: str) -> DataFrame:
-        return members.groupBy("pivot").agg(F.ceil(F.sum("weight") / self.block_shingles).alias(name))
+        parts = F.ceil(F.sum("weight") / self.block_shingles)
+        return members.groupBy("pivot").agg(parts.alias(name))
 
     def _across_blocks(self, loose: DataFrame, divided: DataFrame) -> DataFrame:
         """Tiles that bring each group of a cell's ``loose`` members to each of its blocks."""

@@ -127,7 +127,7 @@ class PersonalDataFinder:
         return scanned.join(discovered, "row", "left").select("doc_id", ordered.alias("spans"))
 
     def _graph(self, mentions: DataFrame, docs: DataFrame) -> DataFrame:
-        """The edges from each specific ``pattern``, with its count of ``fillers``, to a ``value``."""
+        """Edges from each specific ``pattern``, with its count of ``fillers``, to a ``value``."""
         uses = mentions.select("value", F.inline("patterns"))
         edges = stored(uses.groupBy("pattern", "phrase", "value").count(), "edges")
         patterns = edges.groupBy("pattern", "phrase").agg(

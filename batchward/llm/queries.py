@@ -112,7 +112,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
 
 
 def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents of 50 words or more, at most half repeated, that the rules' vote passes."""
+    """Keep documents of 50 words or more, at most half repeated, that the rules' vote passes."""
     decided, _ = weigh_quality(DOCUMENTS.read(spark, data_dir))
     failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
     return decided.select(

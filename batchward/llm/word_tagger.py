@@ -50,8 +50,9 @@ class WordTagger:
     def fit(cls, texts: pa.Array, labels: list[str], steps: int, seed: int) -> "WordTagger":
         """Maximise the conditional likelihood of spliced chains in ``steps`` of AdaGrad."""
         words = lettered_words(texts)
-        languages, truth = np.unique(np.array(labels, object)[words.counts > 0], return_inverse=True)
-        truth = np.repeat(truth, words.counts[words.counts > 0])
+        has_words = words.counts > 0
+        languages, truth = np.unique(np.array(labels, object)[has_words], return_inverse=True)
+        truth = np.repeat(truth, words.counts[has_words])
         by_language = [words.ids[truth == label] for label in range(len(languages))]
         tagger = cls(
             languages.tolist(),
@@ -83,7 +84,8 @@ class WordTagger:
         Words are framed by spaces, so an n-gram that holds a space is a prefix or a suffix.
         """
         space, nothing = (pa.scalar(text, vocabulary.type) for text in (" ", ""))
-        content, lengths = utf8_bytes(pc.binary_join_element_wise(space, vocabulary, space, nothing))
+        framed = pc.binary_join_element_wise(space, vocabulary, space, nothing)
+        content, lengths = utf8_bytes(framed)
         bytes_before = ranges(0, lengths)
         grams = np.empty((_LONGEST_GRAM, len(content)), np.uint32)
         grams[0] = content

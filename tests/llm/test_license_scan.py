@@ -58,10 +58,11 @@ def test_every_rule_names_a_keyword_of_its_pattern():
     assert [rule for rule in RULES if not re.search(rf"\b{rule.keyword}\b", rule.pattern)] == []
 
 
-TANGLED = [Rule(p, p[0], p, 0.9 - n / 10) for n, p in enumerate(["b c", "a b", "c a b a", "a( a)+"])]
+FRAGMENTS = [*NOTICES, "cc by", "2.0"]
+TANGLED = [Rule(p, p[0], p, 1 - n / 10) for n, p in enumerate(["b c", "a b", "c a b a", "a( a)+"])]
 
 
-@pytest.mark.parametrize(("rules", "parts"), [(RULES, [*NOTICES, "cc by", "2.0"]), (TANGLED, "abc")])
+@pytest.mark.parametrize(("rules", "parts"), [(RULES, FRAGMENTS), (TANGLED, "abc")])
 def test_detections_equal_those_of_a_plain_scan(spark, rules, parts):
     draw = random.Random(0)
     texts = [*ODD_TEXTS, *(" ".join(draw.choices(parts, k=12)) for _ in range(100))]

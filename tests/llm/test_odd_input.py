@@ -24,7 +24,9 @@ ONE_ROW_EACH = [
 ]
 QUERIES = [*ONE_ROW_EACH, queries.token_matrices, queries.sequence_packing]
 STAGES = [stage for _, stage in corpus_pipeline.STAGES]
-CLASHING = "row key word bits size document identity kept score found count digest words node".split()
+CLASHING = (
+    "row key word bits size document identity kept score found count digest words node"
+).split()
 
 ROWS = [
     *[(place, text, "en", "web") for place, text in enumerate(ODD_TEXTS)],

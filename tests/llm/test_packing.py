@@ -67,7 +67,7 @@ def test_the_tree_finds_the_same_fits_as_a_search_of_all_bins(capacity):
 
 
 @pytest.mark.parametrize("pad_id", [PAD, 70_000])
-def test_documents_come_back_whole_from_the_matrices(spark, tmp_path, encoder, expected_ids, pad_id):
+def test_matrices_give_back_whole_documents(spark, tmp_path, encoder, expected_ids, pad_id):
     folder = tmp_path / "tokens"
     MatrixPacker(CAPACITY, END, pad_id).write(of_texts(spark, TEXTS), encoder, str(folder))
     sequences = pq.read_table(folder)

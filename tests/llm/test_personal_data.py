@@ -71,7 +71,7 @@ def test_the_query_digests_the_seeds_and_invents_nothing_from_random_contexts(sp
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in seeds)
         assert row["spans"] == listed
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_SEARCHES] == list(map(listed.count, PLAIN_SEARCHES))
+        assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PLAIN_SEARCHES)
 
 
 def two_step_corpus() -> list[str]:
@@ -103,6 +103,7 @@ def test_common_words_and_copies_of_one_seed_make_no_pattern(spark):
 
 
 def test_given_seeds_start_a_kind_of_their_own(spark):
-    known = rows_of(spark, "value string, kind string", [(f"P-0000{n}", "patient") for n in range(4)])
+    numbers = [(f"P-0000{n}", "patient") for n in range(4)]
+    known = rows_of(spark, "value string, kind string", numbers)
     found = discoveries(spark, [f"patient P-0000{n}" for n in range(6)], known)
     assert found == {f"P-0000{n}": "patient" for n in range(6)}

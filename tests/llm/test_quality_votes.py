@@ -34,7 +34,8 @@ def plain_counts(text: str | None) -> dict[str, int]:
 
 def test_statistics_equal_plain_counts(spark, sample_dir):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a", *column(stored(DOCUMENTS, sample_dir), "text", "doc_id")]
+    texts = [*ODD_TEXTS, "a b c", "a b c", "a a a a"]
+    texts += column(stored(DOCUMENTS, sample_dir), "text", "doc_id")
     texts += ["".join(draw.choices("ab#é  \n\r", k=40)) for _ in range(300)]
     for row in records(text_statistics(of_texts(spark, texts))):
         expected = plain_counts(texts[row["doc_id"]])

@@ -14,8 +14,8 @@ from tests.support import column, grouped, records
 
 def uneven_texts() -> list[str]:
     """Texts whose bytes say little about their tokens, and groups of copies."""
-    draw = random.Random(0)
-    texts = [f"{n} " + draw.choice(["a ", "bé" * 9 + " "]) * draw.randint(1, 40) for n in range(3000)]
+    draw, words = random.Random(0), ["a ", "bé" * 9 + " "]
+    texts = [f"{n} " + draw.choice(words) * draw.randint(1, 40) for n in range(3000)]
     return texts + texts[:20] * 5
 
 
@@ -26,7 +26,8 @@ def imbalance(shards: dict, amount) -> float:
 
 def test_a_group_goes_where_the_room_points_its_way():
     room = np.array([[5.0, 1.0, 1.0], [4.0, 4.0, 1.0], [0.5, 9.0, 9.0]])
-    assert place_by_dot_product(np.array([[1.0, 2.0, 0.0], [2.0, 0.0, 0.0]]), room).tolist() == [1, 0]
+    demands = np.array([[1.0, 2.0, 0.0], [2.0, 0.0, 0.0]])
+    assert place_by_dot_product(demands, room).tolist() == [1, 0]
 
 
 @pytest.mark.usefixtures("either_plan")

@@ -105,7 +105,7 @@ def test_root_causes_ignore_case_and_need_labels(spark):
 def test_the_rarest_word_of_a_huge_vocabulary_still_counts(spark):
     spelt = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("diagnosis")
     causes = F.explode(F.lit(["duplicates", "outliers"])).alias("reviewed_cause")
-    rare = rows_of(spark, "diagnosis string, cause string", [("x", "duplicates"), ("y", "outliers")])
+    rare = rows_of(spark, "text string, cause string", [("x", "duplicates"), ("y", "outliers")])
     labelled = spark.range(270_000).select(spelt, causes).union(rare)
     replies = rows_of(spark, "row_id int, diagnosis string", enumerate("xy"))
     predicted = predict_causes(labelled, replies)

@@ -155,7 +155,7 @@ class NearDuplicates:
         return dealt.withColumn(name, F.pmod(F.xxhash64("node"), F.col(f"{name}s")))
 
     def _part_counts(self, members: DataFrame, name: str) -> DataFrame:
-        parts = F.ceil(F.sum("weight") / self.block_shingles)
+        parts = F.least(F.ceil(F.sum("weight") / self.block_shingles), F.count("*"))
         return members.groupBy("pivot").agg(parts.alias(name))
 
     def _across_blocks(self, loose: DataFrame, divided: DataFrame) -> DataFrame:

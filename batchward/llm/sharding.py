@@ -27,6 +27,8 @@ _PLACEMENT = "digest binary, shard int"
 _HEAVY_FRACTION = 1 / 32
 # For each shard, this many of the last groups serve to level the bytes.
 _LEVELLING_GROUPS = 4
+# A lane with fewer groups than this for each shard could not fill the shards evenly.
+_FEWEST_GROUPS_PER_SHARD = 32
 
 
 def assign_shards(docs: DataFrame, shards: int, lane_groups: int = 4096) -> DataFrame:
@@ -120,7 +122,8 @@ def _place_groups(measured: DataFrame, shards: int, lane_groups: int) -> DataFra
         chosen = place_by_dot_product(demands, shares[order] * demands.sum(axis=0))
         return _placement(lane, order[chosen])
 
-    lane = F.pmod(F.xxhash64("digest"), F.lit(count // lane_groups + 1))
+    lane_count = count // max(lane_groups, _FEWEST_GROUPS_PER_SHARD * shards) + 1
+    lane = F.pmod(F.xxhash64("digest"), F.lit(lane_count))
     lanes = groups.where(~is_heavy).withColumn("lane", lane).groupBy("lane")
     placed_first = measured.sparkSession.createDataFrame(heavy)
     return lanes.applyInArrow(place_lane, _PLACEMENT).union(placed_first)

@@ -8,6 +8,7 @@ its words, and k-means groups the distinct wordings by direction, never comparin
 """
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from batchward.functions.temporal import day_of
 from batchward.functions.text import distinct_words
 from batchward.operators.joins import lookup_table, with_group_facts
-from batchward.workspace import checkpointed
+from batchward.workspace import checkpointed, checkpointed_with_total
 
 # Circumstances are hashed into this many dimensions, however many data sets and days there are.
 _DIMENSIONS = 512
@@ -23,16 +24,24 @@ _TREATMENT_DIMENSIONS = 64
 # A word counts half when it has been seen in this many circumstances; rare words are mostly noise.
 _HALF_WEIGHT_SIGHTINGS = 30
 _RESTARTS = 3
+# An axis with less than this share of the strongest one's variance separates no faults.
+_WEAKEST_AXIS = 0.25
 
 
-def cluster_causes(incidents: DataFrame, clusters: int) -> DataFrame:
+def cluster_causes(
+    incidents: DataFrame, clusters: int | None = None, max_clusters: int = 32
+) -> DataFrame:
     """Add to each incident with a ``cause`` its ``cluster_id`` and ``cluster_label``.
 
     The label is the cluster's most frequent wording; ids count from 1, the largest cluster first.
+    Unless the number of ``clusters`` is given, it is estimated, up to ``max_clusters``.
     """
     caused = checkpointed(incidents.where(F.col("cause").isNotNull()))
     wordings = checkpointed(_embed_wordings(caused))
-    clusters = min(clusters, wordings.select("features").distinct().count())
+    distinct = wordings.select("features").distinct().count()
+    if clusters is None:
+        clusters = _natural_count(wordings, max_clusters) if distinct > 2 else distinct
+    clusters = min(clusters, distinct)
     if clusters < 2:
         assigned = wordings.withColumn("prediction", F.lit(0))
     else:
@@ -54,15 +63,44 @@ def cluster_causes(incidents: DataFrame, clusters: int) -> DataFrame:
     return labelled.select(*incidents.columns, "cluster_id", "cluster_label")
 
 
-def _circumstances() -> Column:
-    """The dimensions that an incident counts in: its treatment first, then its data set and day."""
-    treatment = F.pmod(F.hash("action_taken", "fix_type", "outcome"), _TREATMENT_DIMENSIONS)
-    others = _DIMENSIONS - _TREATMENT_DIMENSIONS
-    setting = [
-        F.when(value.isNotNull(), _TREATMENT_DIMENSIONS + F.pmod(F.hash(value), others))
-        for value in (F.col("dataset_id"), day_of(F.col("incident_at")))
-    ]
-    return F.array_compact(F.array(treatment, *setting))
+def _natural_count(wordings: DataFrame, most: int) -> int:
+    """The wordings of k faults spread along k - 1 strong axes.
+
+    With few incidents, noise adds some. That splits a fault, which misleads less than a merger.
+    """
+    variances = PCA(k=most - 1, inputCol="features").fit(wordings).explainedVariance.toArray()
+    return int((variances >= _WEAKEST_AXIS * variances[0]).sum()) + 1
+
+
+def _sightings(caused: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Per ``cause`` and ``slot``, the circumstances ``seen`` and their ``amount``; and its mean.
+
+    A circumstance is scaled by its own frequency before it is hashed, with a random sign, into a
+    slot. Such a projection keeps lengths and angles, however many data sets share the slots.
+    """
+    setting = [F.col("dataset_id"), day_of(F.col("incident_at")).cast("string")]
+    hashed = [F.when(value.isNotNull(), F.xxhash64(value)) for value in setting]
+    circumstances = F.array(F.xxhash64("action_taken", "fix_type", "outcome"), *hashed)
+    pairs, overall = checkpointed_with_total(
+        caused.select("cause", F.posexplode(circumstances).alias("kind", "circumstance"))
+        .dropna()
+        .groupBy("cause", "kind", "circumstance")
+        .agg(F.count("*").alias("seen")),
+        F.sum("seen"),
+    )
+    totals = pairs.groupBy("circumstance").agg(F.sum("seen").alias("total"))
+    own, others = F.col("circumstance"), _DIMENSIONS - _TREATMENT_DIMENSIONS
+    of_treatment = F.when(F.col("kind") == 0, F.pmod(own, _TREATMENT_DIMENSIONS))
+    slot = of_treatment.otherwise(_TREATMENT_DIMENSIONS + F.pmod(own, others)).cast("int")
+    amount = F.signum(own) * F.col("seen") * F.sqrt(overall / F.col("total"))
+    sightings = checkpointed(
+        with_group_facts(pairs, totals, "circumstance", "total", spread_by="cause")
+        .groupBy("cause", slot.alias("slot"))
+        .agg(F.sum("seen").alias("seen"), F.sum(amount).alias("amount"))
+    )
+    # One number per dimension.
+    amounts = dict(sightings.groupBy("slot").agg(F.sum("amount")).collect())
+    return sightings, [amounts.get(slot, 0) / (overall or 1) for slot in range(_DIMENSIONS)]
 
 
 def _length(vector: Column) -> Column:
@@ -76,14 +114,9 @@ def _scaled(vector: Column, factor: Column) -> Column:
 
 def _embed_wordings(caused: DataFrame) -> DataFrame:
     """Each distinct ``cause`` with its number of ``incidents`` and unit-length ``features``."""
-    sightings = checkpointed(
-        caused.select("cause", F.explode(_circumstances()).alias("slot"))
-        .groupBy("cause", "slot")
-        .agg(F.count("*").alias("seen"))
-    )
     word = F.explode_outer(distinct_words(F.col("cause"))).alias("word")
     uses = caused.groupBy("cause").agg(F.count("*").alias("incidents")).select("*", word)
-    words = _word_profiles(sightings).join(
+    words = _word_profiles(*_sightings(caused)).join(
         uses.groupBy("word").agg(F.count("*").alias("wordings")), "word"
     )
     nothing = F.array_repeat(F.lit(0.0), _DIMENSIONS)
@@ -100,28 +133,22 @@ def _embed_wordings(caused: DataFrame) -> DataFrame:
     )
 
 
-def _word_profiles(sightings: DataFrame) -> DataFrame:
+def _word_profiles(sightings: DataFrame, mean_amounts: list[float]) -> DataFrame:
     """Each word's ``profile``: how its circumstances depart from the usual, in chi-square scale."""
-    # One number per dimension.
-    totals = dict(sightings.groupBy("slot").agg(F.sum("seen")).collect())
-    overall = sum(totals.values()) or 1
-    usual = F.from_json(
-        F.lit(str([totals.get(slot, 0) / overall for slot in range(_DIMENSIONS)])), "array<double>"
-    )
+    usual = F.from_json(F.lit(str(mean_amounts)), "array<double>")
 
-    def departure(share: Column, slot: Column) -> Column:
-        surplus = F.coalesce(F.try_element_at("by_slot", slot), F.lit(0)) - share * F.col("seen")
-        scale = F.sqrt(share) * (F.col("seen") + _HALF_WEIGHT_SIGHTINGS)
-        return F.when(share > 0, surplus / scale).otherwise(0.0)
+    def departure(mean: Column, slot: Column) -> Column:
+        surplus = F.zeroifnull(F.try_element_at("by_slot", slot)) - mean * F.col("seen")
+        return surplus / (F.col("seen") + _HALF_WEIGHT_SIGHTINGS)
 
     weight = _length(F.slice("departures", 1, _TREATMENT_DIMENSIONS))
     return (
-        sightings.select("slot", "seen", F.explode(distinct_words(F.col("cause"))).alias("word"))
+        sightings.withColumn("word", F.explode(distinct_words(F.col("cause"))))
         .groupBy("word", "slot")
-        .agg(F.sum("seen").alias("seen"))
+        .agg(F.sum("seen").alias("seen"), F.sum("amount").alias("amount"))
         .groupBy("word")
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "seen"))).alias("by_slot"),
+            F.map_from_entries(F.collect_list(F.struct("slot", "amount"))).alias("by_slot"),
             F.sum("seen").alias("seen"),
         )
         .select("word", F.transform(usual, departure).alias("departures"))

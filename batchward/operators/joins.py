@@ -31,10 +31,14 @@ def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure cheaply read ``rows``, texts included, against the broadcast limit."""
-    size = F.lit(_size_in_bytes(F.struct(*columns_of(rows)), rows.schema))
-    measured = rows.agg(F.sum(size)).first()[0] or 0
-    return measured <= settings.max_broadcast_bytes(rows.sparkSession)
+    """Measure cheaply read ``rows``, texts included, against the broadcast limit.
+
+    The count stops as soon as the rows are too many to fit even if all of them are tiny.
+    """
+    limit = settings.max_broadcast_bytes(rows.sparkSession)
+    size = F.lit(_size_in_bytes(F.struct(*columns_of(rows)), rows.schema)).alias("size")
+    sizes = rows.select(size).coalesce(1).limit(limit // _SLOT_BYTES + 1)
+    return (sizes.agg(F.sum("size")).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -255,8 +255,7 @@ class OrdersRun:
         return remediate(self.rows, requests, self.outputs).results
 
     def _undo_repairs(self, broken: DataFrame) -> None:
-        for table in self.outputs.repaired_tables():
-            table.empty(broken)
+        self.outputs.discard_repairs(broken)
 
     def _quarantine(self, routed: DataFrame) -> None:
         due = self.outputs.quarantine_results.missing(routed)

@@ -87,7 +87,11 @@ class Outputs:
             name = "-".join(re.findall(r"\w+", str(sorted(new_types.items()))))
             table = BatchTable(self.spark, self.path(f"remediated/_retyped/{name}"))
         written = table.replace(rows, handled, source)
-        for other in self.repaired_tables():
-            if other.path != table.path:
-                other.empty(handled)
+        self.discard_repairs(handled, apart_from=table)
         return written
+
+    def discard_repairs(self, batches: DataFrame, apart_from: BatchTable | None = None) -> None:
+        """Leave no repaired version of ``batches``, ``apart_from`` that in one table."""
+        for table in self.repaired_tables():
+            if table != apart_from:
+                table.empty(batches)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from batchward.functions.types import conformed
+from batchward.isolation import isolate, with_errors
 from batchward.operators import repair_requests
 from batchward.operators.joins import join_per_batch, rows_of_batches
 from batchward.operators.metrics import Metric, measure, row_count
@@ -47,6 +48,7 @@ def remediate(
 ) -> Remediation:
     """Carry out one ``validated`` request per batch; a refused one only gets its result row.
 
+    So does one whose rows cannot be written, with the status ``broken``.
     Only the requested batches are read. Medians and quartiles are estimated unless ``exact`` is
     set. A column that was cast is stored in its new type, but returned in that of ``rows``.
     """
@@ -56,12 +58,27 @@ def remediate(
     in_place = accepted.where(F.col("fix.fix_type") != repair_requests.TYPE_CAST)
     source = rows_of_batches(rows, in_place)
     repaired = repair_requests.apply_requests(source, in_place, exact, in_use)
-    written = outputs.store_repaired(repaired, in_place, source)
+
+    def store(some: DataFrame) -> None:
+        own_rows = repaired if some is in_place else rows_of_batches(repaired, some)
+        outputs.remediated.write(own_rows, some, source)
+
+    outputs.remediated.require_usable()
+    errors = isolate(in_place, store)
+    if errors:
+        outputs.remediated.empty(in_place.where(F.col("batch_id").isin(*errors)))
+    outputs.discard_repairs(in_place, apart_from=outputs.remediated)
+    written = outputs.remediated.read(repaired.schema, in_place)
     for cast in _casts(rows, accepted, in_use, outputs):
         written = written.union(conformed(cast.written, written.schema))
     if "row_count" not in validated.columns:
         validated = measure(rows_of_batches(rows, validated), validated, [row_count()])
-    return Remediation(written, repair_requests.repair_results(validated, written))
+    results = repair_requests.repair_results(validated, written)
+    if errors:
+        is_broken = F.col("batch_id").isin(*errors)
+        broken = repair_requests.broken_results(with_errors(validated.where(is_broken), errors))
+        results = results.where(~is_broken).union(broken)
+    return Remediation(written, results)
 
 
 def cast_batches(rows: DataFrame, validated: DataFrame, outputs: Outputs) -> DataFrame:

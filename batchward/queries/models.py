@@ -55,7 +55,9 @@ def learned_fix_success(
     return scored.select(*INCIDENT_KEY, "fix_type", "success_chance")
 
 
-def incident_cause_clusters(spark: SparkSession, data_dir: str, clusters: int = 7) -> DataFrame:
+def incident_cause_clusters(
+    spark: SparkSession, data_dir: str, clusters: int | None = None
+) -> DataFrame:
     """Group incidents whose differently worded root causes mean the same fault."""
     incidents = current_incidents(INCIDENT_WRITES.read(spark, data_dir))
     clustered = cluster_causes(incidents.drop("root_cause"), clusters)

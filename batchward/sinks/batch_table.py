@@ -22,6 +22,7 @@ _CONCURRENT_WRITES = 16
 _FILES_PER_TASK = 4
 # Up to here a write takes less time than creating its files does.
 _FEW_ROWS = 500_000
+_FEW_BYTES = 4 * 1024 * 1024
 _MAX_OPEN_FILES = 16
 
 
@@ -59,7 +60,7 @@ class BatchTable:
         self._write(arranged)
         if earlier_files is not None:
             # A partition overwrite only sees batches with rows; the others still have their files.
-            self._write_nothing(self._files_of(earlier_files).intersect(earlier_files))
+            self._write_nothing(self._files_of(handled).intersect(earlier_files))
 
     def replace(
         self, rows: DataFrame, handled: DataFrame, source: DataFrame | None = None
@@ -108,14 +109,16 @@ class BatchTable:
         """Where the rows of a ``batch_id`` lie."""
         return F.concat(F.lit(f"{self.path}/batch_id="), F.col("batch_id").cast("string"))
 
-    def claim(self) -> bool:
-        """Mark a new folder as a batch table, refuse a foreign one, and tell if it was new."""
-        if files.exists(self.spark, f"{self.path}/{_MARKER}"):
-            return False
-        if files.match_count(self.spark, f"{self.path}/*"):
+    def require_usable(self) -> None:
+        """Refuse a folder that holds something other than a batch table."""
+        is_marked = files.exists(self.spark, f"{self.path}/{_MARKER}")
+        if not is_marked and files.match_count(self.spark, f"{self.path}/*"):
             raise ValueError(f"{self.path} holds other files; refusing to write batches there")
-        files.touch(self.spark, f"{self.path}/{_MARKER}")
-        return True
+
+    def claim(self) -> bool:
+        """Mark a usable folder as a batch table, and tell if it was none before."""
+        self.require_usable()
+        return files.touch(self.spark, f"{self.path}/{_MARKER}")
 
     def _load(self, folders: str, schema: StructType | str) -> DataFrame:
         return files.read_if_present(
@@ -153,7 +156,6 @@ class BatchTable:
 
     def _files_of(self, batches: DataFrame) -> DataFrame | None:
         """The ``batch_id`` and ``file`` of every file with rows of ``batches``, if there is any."""
-        batches = checkpointed(batches.select("batch_id").distinct())
         folders = batch_folders(self.path, batches) or self.path
         if not files.match_count(self.spark, folders):
             return None
@@ -203,6 +205,8 @@ def _arranged_by_batch(rows: DataFrame, source: DataFrame) -> _Layout:
     A task writes one file for each batch it holds. Deliveries usually lie together already; a
     pass over the batch column of ``source`` shows whether these do.
     """
+    if files.estimated_bytes(source) <= _FEW_BYTES:
+        return _spread_over_cores(rows)
     shape = (
         source.groupBy(F.spark_partition_id().alias("task"), "batch_id")
         .count()

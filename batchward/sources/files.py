@@ -75,10 +75,15 @@ def read_if_present(
     return rows.select(*map(quoted, schema.names))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and the folders above it, unless it is there already."""
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which takes no job. For a filtered scan it is the files' size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and the folders above it; false if it is there already."""
     system, location = locate(spark, path)
-    system.createNewFile(location)
+    return system.createNewFile(location)
 
 
 def read_bytes(spark: SparkSession, path: str, start: int = 0) -> bytes:

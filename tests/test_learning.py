@@ -131,7 +131,8 @@ def test_success_chances_from_a_one_sided_history(spark, outcomes, chance):
     assert column(predict_success(history, attempt), "success_chance", "write_id") == [chance]
 
 
-def test_wordings_of_one_fault_cluster_together_without_sharing_a_word(spark):
+@pytest.mark.parametrize("clusters", [3, None])
+def test_wordings_of_one_fault_cluster_together_without_sharing_a_word(spark, clusters):
     faults = {
         "fill_nulls": ["blank amounts", "missing totals"],
         "deduplicate": ["rows sent twice", "replayed export"],
@@ -150,7 +151,8 @@ def test_wordings_of_one_fault_cluster_together_without_sharing_a_word(spark):
         for fix_type, wordings in faults.items()
         for place in range(200)
     ]
-    clustered = records(cluster_causes(current_incidents(frame(spark, INCIDENT_WRITES, writes)), 3))
+    incidents = current_incidents(frame(spark, INCIDENT_WRITES, writes))
+    clustered = records(cluster_causes(incidents, clusters))
     pairs = Counter((row["incident_id"], row["cluster_id"]) for row in clustered)
     assert sorted(cluster for _, cluster in pairs) == [1, 2, 3]
     assert set(pairs.values()) == {200}

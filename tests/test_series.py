@@ -11,7 +11,20 @@ from pyspark.sql import functions as F
 from batchward import settings
 from batchward.operators import series, statistics
 from batchward.operators.clean_baseline import clean_baseline_anomalies
-from tests.support import INF, NAN, assert_same_rows, column, grouped, is_finite, records, rows_of
+from batchward.queries.history import metric_anomalies_clean_baseline
+from batchward.sources.tables import METRIC_HISTORY
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    column,
+    grouped,
+    hours,
+    is_finite,
+    records,
+    rows_of,
+    write_table,
+)
 
 pytestmark = pytest.mark.usefixtures("either_plan")
 
@@ -107,3 +120,14 @@ def test_clean_baseline(spark):
     # Small Arrow batches make a slice continue from one batch into the next.
     with settings.overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert_same_rows(clean_baseline_anomalies(points, ["name"], ["place"]), expected)
+
+
+def test_the_clean_baseline_query_walks_the_last_finite_version_of_each_point(spark, tmp_path):
+    published = [(0, 1.0), (1, 2.0), (2, NAN), (3, 3.0), (4, 2.0), (5, 2.5), (4, 50.0)]
+    key = {"dataset_id": 1, "metric": "mean"}
+    points = [key | {"measured_at": hours(at), "metric_value": x} for at, x in published]
+    write_table(tmp_path, METRIC_HISTORY, [p | {"point_id": n} for n, p in enumerate(points)])
+    current = [points[n] for n in (0, 1, 3, 6, 5)]
+    verdicts = walked([point["metric_value"] for point in current])
+    expected = [point | verdict for point, verdict in zip(current, verdicts, strict=True)]
+    assert_same_rows(metric_anomalies_clean_baseline(spark, str(tmp_path)), expected)

@@ -1,9 +1,11 @@
 """The stages in a row, and what their plans may contain."""
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from batchward.llm import queries
+from batchward.llm.__main__ import main
 from batchward.llm.documents import DOCUMENTS
 from tests.llm.corpus import documents, prose
 from tests.support import grouped, records
@@ -34,3 +36,10 @@ def test_every_stage_leaves_its_mark(spark, tmp_path):
 def test_native_operators_start_no_python_worker(spark, sample_dir, monkeypatch, query):
     monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-python")
     assert records(query(spark, sample_dir))
+
+
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("name", ["license_scan", "token_matrices"])
+def test_the_command_line_stores_a_result(sample_dir, tmp_path, name):
+    main([name, "--data", sample_dir, "--result", str(tmp_path / "result")])
+    assert pq.read_table(tmp_path / "result").num_rows > 100

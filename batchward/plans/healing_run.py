@@ -8,7 +8,6 @@ from batchward.functions.text import first_label
 from batchward.functions.types import columns_of
 from batchward.operators.joins import rows_of_batches
 from batchward.operators.metrics import Metric, measure, row_count
-from batchward.operators.repair_requests import OK
 from batchward.plans.orders_run import OrdersRun
 from batchward.plans.outputs import REPAIRED
 from batchward.plans.remediation import remediate
@@ -40,9 +39,9 @@ class HealingRun(OrdersRun):
 
     def _carry_out(self, requests: DataFrame) -> DataFrame:
         repaired, results = remediate(self.rows, requests, self.outputs, exact=True)
-        repaired = repaired.select(columns_of(self.rows))
-        accepted = requests.where(F.col("status") == OK).select("batch_id", "feed", "arrived_at")
-        failures = self.quality.failures(repaired, accepted)
+        repaired, results = repaired.select(columns_of(self.rows)), checkpointed(results)
+        written = requests.join(results.where("success"), "batch_id", "left_semi")
+        failures = self.quality.failures(repaired, written.select("batch_id", "feed", "arrived_at"))
         failures = checkpointed(failures.withColumnRenamed("failed_rules", "failed_after"))
 
         is_cured = F.col("failed_after").eqNullSafe(0)

@@ -7,7 +7,7 @@ from batchward.operators import quarantine, routing
 from batchward.operators.joins import rows_of_batches
 from batchward.operators.metrics import measure, row_count
 from batchward.operators.rules import SUMMARY_FIELDS, assess
-from batchward.plans.outputs import RELEASED, Outputs
+from batchward.plans.outputs import RELEASED, REPAIRED, REVISION_SCHEMA, Outputs
 from batchward.workspace import checkpointed
 
 
@@ -41,8 +41,10 @@ def release_batches(rows: DataFrame, batches: DataFrame, outputs: Outputs) -> Da
     """Publish the sound rows of failing batches, hold the rest, and return one row per batch.
 
     The release is recorded before the rows leave quarantine. So no later check withdraws them,
-    and they are in at least one table wherever the job stops.
+    and they are in at least one table wherever the job stops. Cured batches are left out.
     """
+    cured = outputs.revisions.read(REVISION_SCHEMA).where(F.col("version") == REPAIRED)
+    batches = batches.join(cured, "batch_id", "left_anti")
     failing = checkpointed(assess(rows, batches).where(F.col("failed_rules") > 0))
     rows = rows_of_batches(rows, failing)
     released, held, report = quarantine.salvage(rows, failing)

@@ -8,6 +8,7 @@ import pytest
 from batchward.plans.current_orders import CurrentOrders
 from batchward.plans.outputs import Outputs
 from batchward.queries import quality, repairs
+from batchward.sinks.batch_table import BatchTable
 from batchward.sinks.keyed_table import KeyedTable
 from batchward.sources.tables import (
     BATCH_DIAGNOSES,
@@ -67,26 +68,33 @@ def test_released_rows_outlast_later_checks_and_the_audit_only_reads(spark, tmp_
 
 def test_a_repairable_batch_is_cured_and_a_switch_to_cents_is_noticed(spark, tmp_path):
     usual = [10.0, 20.0, 30.0]
-    totals = [usual, usual, usual, [1000.0, 2000.0, 3000.0], *[[10.0, None, 30.0]] * 2]
+    totals = [usual, usual, usual, [1000.0, 2000.0, 3000.0], *[[10.0, None, 30.0]] * 3]
     rows = [row for n, own in enumerate(totals) for row in orders(n, order_total=own)]
     limits = [rule(n, "max", "order_total", 1e6) for n in range(9)]
-    # Made-up replies: one cures the gap, the other does not.
-    advice = {4: {"type": "fill_nulls", "column": "order_total"}}
+    # Made-up replies: one cures the gap, one does not, and the last one's repair cannot be written.
+    advice = dict.fromkeys([4, 6], {"type": "fill_nulls", "column": "order_total"})
     advice[5] = {"type": "type_cast", "column": "ship_date"}
     replies = [
         {"response_id": n, "batch_id": n, "received_at": NOON, "diagnosis": reply(**fix)}
         for n, fix in advice.items()
     ]
     write_table(tmp_path, LANDED_ORDERS, rows)
-    write_table(tmp_path, ORDER_BATCHES, map(batch, range(6)))
+    write_table(tmp_path, ORDER_BATCHES, map(batch, range(7)))
     write_table(tmp_path, QUALITY_RULES, [*limits, rule(9, "complete", "order_total")])
     write_table(tmp_path, BATCH_DIAGNOSES, replies)
     where = spark, str(tmp_path), str(tmp_path / "output")
 
-    report = records(quality.repair_and_publish_run(*where))
-    assert column(report, "outcome", "batch_id")[2:] == ["SUCCESS", "ALERTED", "SUCCESS", "FAILED"]
-    assert column(report, "published", "batch_id")[2:] == ["raw", "raw", "repaired", "none"]
-    assert column(report, "curated_total", "batch_id")[2:] == [60.0, 6000.0, 60.0, 0.0]
+    def write(table, content, handled, source=None, real=BatchTable.write):
+        if table.path.endswith("remediated") and 6 in column(handled, "batch_id", "batch_id"):
+            raise OSError("disk trouble")
+        real(table, content, handled, source)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchTable, "write", write)
+        report = records(quality.repair_and_publish_run(*where))
+    assert column(report, "outcome", "batch_id")[3:] == ["ALERTED", "SUCCESS", "FAILED", "FAILED"]
+    assert column(report, "published", "batch_id")[3:] == ["raw", "repaired", "none", "none"]
+    assert column(report, "curated_total", "batch_id")[3:] == [6000.0, 60.0, 0.0, 0.0]
     (summary,) = (tmp_path / "output" / "quality_results" / "batch_id=3").glob("*.json")
     assert "metric:total_mean" in summary.read_text()
 

@@ -124,14 +124,22 @@ def with_group_facts(
 ) -> DataFrame:
     """Left-join ``rows`` with one row of ``facts`` per ``key``, however uneven the keys are.
 
-    ``facts`` tells in ``group_rows`` how many rows each key has. If it is too large to broadcast,
-    the rows of a large group are dealt over several lanes by their ``spread_by`` value, and only
-    that group's facts are repeated in each lane.
+    The facts are computed once, and broadcast if they fit; else see ``join_in_lanes``.
     """
     facts = checkpointed(facts)
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, "left")
+    return join_in_lanes(rows, facts, key, group_rows, spread_by)
 
+
+def join_in_lanes(
+    rows: DataFrame, facts: DataFrame, key: str, group_rows: str, spread_by: str
+) -> DataFrame:
+    """Left-join ``rows`` by a shuffle with one cheaply read row of ``facts`` per ``key``.
+
+    ``facts`` tells in ``group_rows`` how many rows each key has. The rows of a large group are
+    dealt over several lanes by their ``spread_by`` value, and only its facts are repeated in each.
+    """
     spark = rows.sparkSession
     lanes = F.least(
         F.ceil(F.col(group_rows) / settings.hot_group_rows(spark)),

@@ -66,7 +66,7 @@ class BatchTable:
         self, rows: DataFrame, handled: DataFrame, source: DataFrame | None = None
     ) -> DataFrame:
         """``write`` the ``rows``, and return the ``handled`` batches as they are now stored."""
-        if self.schema() is None:
+        if not self._is_marked():
             self.write(rows, handled, source)
             return self.read(rows.schema)
         handled = checkpointed(handled.select("batch_id").distinct())
@@ -75,7 +75,7 @@ class BatchTable:
 
     def empty(self, batches: DataFrame) -> None:
         """Leave no rows in ``batches``."""
-        if self.schema() is not None and (filled := self._files_of(batches)) is not None:
+        if self._is_marked() and (filled := self._files_of(batches)) is not None:
             self._write_nothing(filled)
 
     def put(self, documents: DataFrame) -> None:
@@ -111,8 +111,7 @@ class BatchTable:
 
     def require_usable(self) -> None:
         """Refuse a folder that holds something other than a batch table."""
-        is_marked = files.exists(self.spark, f"{self.path}/{_MARKER}")
-        if not is_marked and files.match_count(self.spark, f"{self.path}/*"):
+        if not self._is_marked() and files.match_count(self.spark, f"{self.path}/*"):
             raise ValueError(f"{self.path} holds other files; refusing to write batches there")
 
     def claim(self) -> bool:
@@ -120,6 +119,9 @@ class BatchTable:
         self.require_usable()
         return files.touch(self.spark, f"{self.path}/{_MARKER}")
 
+    def _is_marked(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{_MARKER}")
+
     def _load(self, folders: str, schema: StructType | str) -> DataFrame:
         return files.read_if_present(
             self.spark, folders, self.file_format, schema, basePath=self.path

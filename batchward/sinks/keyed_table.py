@@ -116,6 +116,8 @@ class KeyedTable:
                 break
             current.append(newest)
             known, open_bits = newest.version, (newest.version - known).bit_length() - 1
+        if not current and files.match_count(self.spark, f"{self.path}/loads-*"):
+            raise ValueError(f"{self.path} has the layout of batchward 0.1; use a new folder")
         return current
 
 

@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept. All
-but the last return rows with the columns they were given. The modules of ``batchward.llm`` say how
-each operator treats nulls, empty and very long texts, ties and repeated rows.
+but the last return rows with the columns they were given, whatever these are called. Texts of any
+length are processed whole, ids may be null or repeated, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,28 +20,42 @@ from batchward.workspace import stored
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without letters, and those that no language learned from ``docs`` dominates.
 
-    If no row has both a language and a text to learn from, nothing is identified and nothing stays.
+    Null and empty texts go, and so does a tie between languages. Repeated rows share one fate. A
+    null ``lang`` only keeps a row out of training; with nothing to learn from, nothing stays.
     """
     return keep_languages(docs, fit_tagger(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the texts that differ only in whitespace; of equals, the smallest id."""
+    """Keep the longest of the texts that differ only in whitespace; of equals, the smallest id.
+
+    Null, empty and blank texts are one group. A null id ranks last, and a repeated row stays once.
+    """
     return drop_exact_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each class of near copies."""
+    """Keep the document with the smallest id in each class of near copies.
+
+    Null, empty and blank texts are one class. A null id ranks last, and a repeated row stays once.
+    """
     return NearDuplicates().drop(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents until every source has exactly its budget of words."""
+    """Repeat and drop documents until every source has exactly its budget of words.
+
+    At most one text per source is cut short. Texts without words go, null is a source of its own,
+    and repeated rows each count. Rows with the same id are taken shortest first.
+    """
     return MIXTURE.apply(docs)
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece in a sequence; ``row`` tells apart the repeats of one document."""
+    """Place every piece in a sequence; ``row`` tells apart the repeats of one document.
+
+    A null or empty text is the end id alone. Ties between packings are settled by a fixed seed.
+    """
     return pack_sequences(docs, TextEncoder.from_file(), SEQUENCE_TOKENS, END_ID)
 
 

@@ -28,6 +28,7 @@ CLASHING = (
     "row key word bits size document identity kept score found count digest words node"
 ).split()
 
+LONG_ID = -(2**63)
 ROWS = [
     *[(place, text, "en", "web") for place, text in enumerate(ODD_TEXTS)],
     *[(20, prose(1, 60), "en", "web")] * 3,
@@ -35,7 +36,7 @@ ROWS = [
     (None, prose(3, 60, "de"), "de", "books"),
     (None, prose(4, 60, "de"), "de", None),
     (None, None, None, None),
-    (-(2**63), prose(5, 60_000), "en", ""),
+    (LONG_ID, prose(5, 60_000), "en", ""),
     (2**63 - 1, "y" * 300_000, None, "web"),
     (30, "7 " * 30_000 + "a@b" + ".c" * 30_000 + " cc by" * 10_000, None, "web"),
 ]
@@ -72,6 +73,29 @@ def test_every_row_gets_one_result(results, query):
     assert Counter(row["doc_id"] for row in found) == Counter(row[0] for row in ROWS)
 
 
+@pytest.mark.parametrize(
+    ("query", "doc_id", "expected"),
+    [
+        (queries.language_id, 0, {"lang_pred": "und", "score": 0}),
+        (queries.language_id, LONG_ID, {"lang_pred": "en"}),
+        (queries.personal_data, 0, {"n_email": 0, "spans": ""}),
+        (queries.personal_data, 30, {"n_card": 0, "spans": "email:60000:120003"}),
+        (queries.exact_dedup, 0, {"keep_id": 2, "group_size": 4}),
+        (queries.near_dedup, 2, {"class_id": 0, "class_size": 4}),
+        (queries.source_mix, 0, {"size": 0, "taken": 0}),
+        (queries.source_mix, LONG_ID, {"size": 60_000, "source_size": 60_000}),
+        (queries.license_scan, 0, {"n_words": 0, "first_word": None, "labels": "", "score": 0}),
+        (queries.license_scan, 30, {"n_base": 10_000, "first_word": 60_002, "last_word": 80_000}),
+        (queries.balanced_shards, 0, {"size": 1, "text_crc32": 0}),
+        (queries.quality_filter, 0, {"n_words": 0, "kept": False}),
+        (queries.quality_filter, 30, {"n_words": 50_001, "n_repeat_words": 50_000}),
+    ],
+)
+def test_results_for_null_and_very_long_texts(results, query, doc_id, expected):
+    (row,) = (row for row in results[query, "odd"].result() if row["doc_id"] == doc_id)
+    assert {name: row[name] for name in expected} == expected
+
+
 def test_every_row_is_packed(results):
     pieces = results[queries.sequence_packing, "odd"].result()
     sequences = results[queries.token_matrices, "odd"].result()
@@ -79,6 +103,7 @@ def test_every_row_is_packed(results):
     for parts in (pieces, segments):
         first_parts = Counter(part["doc_id"] for part in parts if part["piece"] == 0)
         assert first_parts == Counter(row[0] for row in ROWS)
+    assert sum(piece["length"] for piece in pieces) == sum(row["n_tokens"] for row in sequences)
 
 
 @pytest.mark.parametrize("stage", STAGES[:-1])

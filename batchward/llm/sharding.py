@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.llm.documents import doc_id, whole_text, word_count
-from batchward.llm.tables import numbered, with_facts, with_prefix_sums
+from batchward.llm.tables import numbered, with_prefix_sums
+from batchward.operators.joins import join_in_lanes
 from batchward.workspace import stored
 
 _DIMENSIONS = ("bytes", "tokens", "rows")
-_PLACEMENT = "digest binary, shard int"
+_PLACEMENT = "digest binary, copies bigint, shard int"
 # A group is heavy above this fraction of a shard, so a shard has at most 3 * 32 heavy groups.
 _HEAVY_FRACTION = 1 / 32
 # For each shard, this many of the last groups serve to level the bytes.
@@ -38,7 +39,8 @@ def assign_shards(docs: DataFrame, shards: int, lane_groups: int = 4096) -> Data
     ``lane_groups`` groups at a time. Only ``doc_id`` and ``text`` are looked at.
     """
     measured = numbered(_measured(docs), "measures")
-    placed = with_facts(measured, _place_groups(measured, shards, lane_groups), "digest")
+    placement = _place_groups(measured, shards, lane_groups)
+    placed = join_in_lanes(measured, placement, "digest", "copies", spread_by="row")
     slotted = with_prefix_sums(placed, ["shard"], ["digest", "doc_id", "row"], F.lit(1), "slot")
     return slotted.select("doc_id", "size", "tokens", "text_crc32", "shard", "slot")
 
@@ -50,7 +52,7 @@ def write_shards(docs: DataFrame, folder: str, shards: int, lane_groups: int = 4
     """
     placement = _place_groups(_measured(docs), shards, lane_groups)
     keyed = docs.drop("shard").select(F.struct("*").alias("document"), doc_id(), _digest())
-    placed = with_facts(keyed, placement, "digest", spread_by="doc_id")
+    placed = join_in_lanes(keyed, placement, "digest", "copies", spread_by="doc_id")
     placed.select("document.*", "shard").write.partitionBy("shard").parquet(folder)
 
 
@@ -94,7 +96,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def _place_groups(measured: DataFrame, shards: int, lane_groups: int) -> DataFrame:
-    """The ``shard`` of every ``digest``."""
+    """The ``shard`` of every ``digest``, beside its number of ``copies``."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
     groups = measured.groupBy("digest").agg(
@@ -103,7 +105,7 @@ def _place_groups(measured: DataFrame, shards: int, lane_groups: int) -> DataFra
     groups = stored(groups, "groups")
     count, *totals = groups.agg(F.count("*"), *map(F.sum, _DIMENSIONS)).first()
     # Demands are measured in shards, so an empty shard has room for 1 in every dimension.
-    groups = groups.withColumns(
+    groups = groups.withColumn("copies", F.col("rows")).withColumns(
         {d: F.col(d) * shards / (total or 1) for d, total in zip(_DIMENSIONS, totals, strict=True)}
     )
     is_heavy = F.greatest(*_DIMENSIONS) > _HEAVY_FRACTION
@@ -126,7 +128,7 @@ def _place_groups(measured: DataFrame, shards: int, lane_groups: int) -> DataFra
     lane = F.pmod(F.xxhash64("digest"), F.lit(lane_count))
     lanes = groups.where(~is_heavy).withColumn("lane", lane).groupBy("lane")
     placed_first = measured.sparkSession.createDataFrame(heavy)
-    return lanes.applyInArrow(place_lane, _PLACEMENT).union(placed_first)
+    return stored(lanes.applyInArrow(place_lane, _PLACEMENT).union(placed_first), "placement")
 
 
 def _demands(groups: pa.Table) -> np.ndarray:
@@ -134,4 +136,4 @@ def _demands(groups: pa.Table) -> np.ndarray:
 
 
 def _placement(groups: pa.Table, shards: np.ndarray) -> pa.Table:
-    return pa.table({"digest": groups["digest"], "shard": shards})
+    return pa.table({"digest": groups["digest"], "copies": groups["copies"], "shard": shards})

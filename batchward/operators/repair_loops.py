@@ -100,7 +100,7 @@ def _plan_courses(counts: DataFrame, ceiling: float, max_passes: int) -> DataFra
         )
     )
     remaining = (
-        numbers.join(broadcast_if_small(trimmed), "batch_id")
+        join_per_batch(numbers, trimmed)
         .where(value.between(F.col("low"), F.col("high")))
         .groupBy("batch_id")
         .agg(weighted_mean(value, F.col("copies")).alias("mean"), F.max(value).alias("greatest"))

@@ -7,9 +7,9 @@ folder, replacing only the batches it handled, and reports from what it wrote.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchward.functions.numeric import finite
+from batchward.functions.numeric import finite, mean, stddev
 from batchward.operators import metrics, repair_chains, repair_loops, repair_requests
-from batchward.operators.joins import rows_of_batches
+from batchward.operators.joins import rows_of_batches, with_batch_facts
 from batchward.operators.metrics import Metric
 from batchward.operators.repairs import (
     Deduplicate,
@@ -252,13 +252,16 @@ def filter_outliers_until_stable(
     outputs = Outputs.for_input(spark, data_dir, output)
     orders = LANDED_ORDERS.read(spark, data_dir)
     rows, report = repair_loops.filter_until_stable(orders, "order_total")
+    # Offsets from the mean keep the deviation accurate where it is tiny beside the totals.
+    half_offset = F.col("order_total") / 2 - F.col("_center") / 2
     kept = [
         metrics.row_count("rows_after"),
         metrics.mean("final_mean", "order_total"),
-        metrics.stddev("final_stddev", "order_total"),
+        Metric("final_stddev", 2 * stddev(half_offset)),
         Metric("final_min", F.min("order_total")),
         Metric("final_max", F.max("order_total")),
     ]
     described = report.withColumnRenamed("passes", "rounds")
     written = outputs.store_repaired(rows, handled=orders, source=orders)
-    return metrics.measure(written, described, kept)
+    centers = written.groupBy("batch_id").agg(mean(F.col("order_total")).alias("_center"))
+    return metrics.measure(with_batch_facts(written, centers), described, kept)

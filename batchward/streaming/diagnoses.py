@@ -9,7 +9,7 @@ from batchward.operators.joins import rows_with_ids
 from batchward.operators.summaries import runs_to_diagnose
 from batchward.plans.outputs import Outputs
 from batchward.sinks.keyed_table import KeyedTable, latest_wins
-from batchward.streaming.runner import StreamJob, append_once, upserting
+from batchward.streaming.runner import StreamJob, upserting
 from batchward.workspace import checkpointed
 
 

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from batchward.llm.documents import doc_id, whole_text
 from batchward.llm.tables import with_facts
-from batchward.llm.vectors import offsets_of, run_starts, run_sums, text_slices
+from batchward.llm.vectors import (
+    offsets_of,
+    prefer_small_batches,
+    run_starts,
+    run_sums,
+    text_slices,
+)
 from batchward.llm.word_tagger import WordTagger, lettered_words
 from batchward.workspace import stored
 
@@ -68,6 +74,7 @@ def identify_languages(docs: DataFrame, tagger: WordTagger) -> DataFrame:
     A segment is a run of words in one ``lang``. Its ``first_word`` and ``n_words`` count the words
     that have a letter.
     """
+    prefer_small_batches(docs.sparkSession)
     return docs.select(doc_id(), _prediction(tagger).alias("found")).select("doc_id", "found.*")
 
 
@@ -78,6 +85,7 @@ def keep_languages(
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, unchanged, with at least ``min_score`` for one of ``languages`` (default: any)."""
+    prefer_small_batches(docs.sparkSession)
     wanted = tagger.languages if languages is None else list(languages)
     found = _prediction(tagger)
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
@@ -86,9 +94,8 @@ def keep_languages(
 def _prediction(tagger: WordTagger) -> Column:
     @F.arrow_udf(_PREDICTION)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = text_slices([pa.record_batch({"text": texts})])
-            yield pa.concat_arrays([_predicted(tagger, part["text"]) for part in parts])
+        for part in text_slices(pa.record_batch({"text": texts}) for texts in batches):
+            yield _predicted(tagger, part["text"])
 
     return predict(whole_text())
 

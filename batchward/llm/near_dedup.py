@@ -33,7 +33,13 @@ from batchward.llm.components import connected_components
 from batchward.llm.copies import identity, kept_documents, split_by_ids, with_verdicts
 from batchward.llm.documents import doc_id, whole_text
 from batchward.llm.tables import numbered, with_facts
-from batchward.llm.vectors import byte_strings, run_starts, text_slices
+from batchward.llm.vectors import (
+    byte_strings,
+    prefer_small_batches,
+    release_memory,
+    run_starts,
+    text_slices,
+)
 from batchward.workspace import stored
 
 _SIGNED = "bag binary, weight bigint, signature binary"
@@ -99,6 +105,7 @@ class NearDuplicates:
                     }
                 )
 
+        prefer_small_batches(texts.sparkSession)
         keyed = texts.select(identity(), "text")
         schema = StructType([keyed.schema["identity"], *StructType.fromDDL(_SIGNED)])
         return keyed.mapInArrow(sign, schema)
@@ -186,8 +193,13 @@ class NearDuplicates:
         width = settings.shuffle_partitions(tiles.sparkSession)
         lotted = filled.join(texts, "node").repartition(width, "lot").groupBy("lot")
         words, threshold = self.shingle_words, self.threshold
-        verified = lotted.applyInArrow(lambda lot: _verify(lot, words, threshold), _VERIFIED)
-        return stored(verified, "verified")
+
+        def verify(lot: pa.Table) -> pa.Table:
+            verified = _verify(lot, words, threshold)
+            release_memory()
+            return verified
+
+        return stored(lotted.applyInArrow(verify, _VERIFIED), "verified")
 
 
 def _verify(lot: pa.Table, shingle_words: int, threshold: float) -> pa.Table:

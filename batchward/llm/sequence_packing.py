@@ -24,7 +24,7 @@ from batchward import settings
 from batchward.llm.documents import doc_id, whole_text
 from batchward.llm.grouping_genetics import Island
 from batchward.llm.tokenizing import Pieces, TextEncoder
-from batchward.llm.vectors import text_slices
+from batchward.llm.vectors import prefer_small_batches, text_slices
 from batchward.workspace import stored
 
 _PIECES = "doc_id bigint, row bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -132,6 +132,7 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable:
 
 
 def _pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     own_encoder = encoder.for_tasks(docs.sparkSession)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from batchward.llm.documents import doc_id, whole_text
-from batchward.llm.vectors import Parts, run_sums, text_slices
+from batchward.llm.vectors import Parts, prefer_small_batches, run_sums, text_slices
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -44,6 +44,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             ordered = {name: counts[name].astype(np.int64) for name in COUNTS}
             yield pa.record_batch({"doc_id": part["doc_id"], **ordered})
 
+    prefer_small_batches(docs.sparkSession)
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", *COUNTS))
     return docs.select(doc_id(), whole_text()).mapInArrow(measure, schema)
 

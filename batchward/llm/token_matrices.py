@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from batchward.llm.best_fit import best_fit_decreasing
 from batchward.llm.documents import doc_id, whole_text
 from batchward.llm.tokenizing import Pieces, TextEncoder
-from batchward.llm.vectors import byte_strings, offsets_of, text_slices, utf8_bytes
+from batchward.llm.vectors import (
+    byte_strings,
+    offsets_of,
+    prefer_small_batches,
+    text_slices,
+    utf8_bytes,
+)
 
 _SEQUENCES = (
     "n_tokens int, input_ids binary, position_ids binary, cu_seqlens array<int>,"
@@ -53,6 +59,7 @@ class MatrixPacker:
         segment. ``cu_seqlens`` has the segments' cumulative lengths from 0, and ``segments`` tells
         of each its ``doc_id``, ``piece`` and ``start`` within the document.
         """
+        prefer_small_batches(docs.sparkSession)
         own_encoder = encoder.for_tasks(docs.sparkSession)
         sequences = docs.select(doc_id(), whole_text()).mapInArrow(
             lambda batches: map(self._sequences, self._windows(batches, own_encoder())), _SEQUENCES

@@ -19,8 +19,8 @@ from batchward.llm.vectors import byte_strings, offsets_of, ranges, run_sums, ut
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _CACHE = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
-_CACHED_WORDS = 2_000_000
-_CACHED_BYTES = 96 * 1024 * 1024
+_CACHED_WORDS = 600_000
+_CACHED_BYTES = 32 * 1024 * 1024
 _WORDS_PER_CALL = 256
 
 

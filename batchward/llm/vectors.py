@@ -7,9 +7,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays take some tens of bytes for each byte of text, so tasks work on little at a time.
-_SLICE_BYTES = 2 * 1024 * 1024
+_SLICE_BYTES = 1024 * 1024
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": _SLICE_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+}
 
 # The constants of the SplitMix64 generator: its increment and its two multipliers.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -17,13 +22,32 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have texts read and sent to Python a few at a time, unless the session has chosen sizes.
+
+    Spark's defaults suit narrow rows; with texts a batch takes tens of megabytes, several times
+    over. The options change no result. They stay set, as plans run after the operators return.
+    """
+    for option, size in _SMALL_BATCHES.items():
+        if spark.conf.get(option, None) is None:
+            spark.conf.set(option, size)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in non-empty runs of a few megabytes of whole, non-null ``text``."""
+    """The rows of ``batches`` in non-empty runs of about a megabyte of whole, non-null ``text``."""
+    # On NumPy's allocator, Arrow reuses what that has freed, and both can give it back.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         starts = run_starts(offsets_of(sizes)[:-1] // _SLICE_BYTES)
         for start, end in pairwise([*starts, len(sizes)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, as a Python worker idles on after its task."""
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -53,7 +53,7 @@ class NearDuplicates:
     """Links texts whose shingles of ``shingle_words`` have a similarity of ``threshold`` or more.
 
     Candidates share ``min_bands`` of ``bands`` bands of ``band_rows`` values. With the defaults a
-    pair of similarity 0.8 is missed about once in 60,000 times, and one of 0.85 once in 30 million;
+    pair of similarity 0.8 is missed about once in 57,000 times, and one of 0.85 once in 46 million;
     a lower threshold needs more or shorter bands. A block has about ``block_shingles`` shingles.
     """
 

@@ -78,3 +78,28 @@ def filter_by_reach(spans: Column, keep: Callable[[Column, Column, Column], Colu
         spans,
         lambda ordered: let(running(ordered["end"], F.greatest), lambda ends: sweep(ordered, ends)),
     )
+
+
+def replace_spans(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with a ``mark`` for each of one or more ``spans``, which are sorted by ``start``.
+
+    Positions are code points. Spans that overlap are replaced together, by the first one's mark.
+    """
+
+    def rewrite(chars: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            copied = F.transform(F.sequence(start, end - 1), lambda at: chars[at])
+            return F.when(start < end, F.array_join(copied, "")).otherwise("")
+
+        def through(span: Column, at: Column) -> Column:
+            done = F.coalesce(F.get(reach, at - 1), F.lit(0))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mark(span)))
+
+        tail = between(F.array_max(reach), F.size(chars))
+        return F.concat(F.array_join(F.transform(spans, through), ""), tail)
+
+    # ``substring`` would walk the text from its beginning for every span.
+    return let(
+        F.split(text, ""),
+        lambda chars: let(running(spans["end"], F.greatest), lambda ends: rewrite(chars, ends)),
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from batchward.sources.tables import Table
 
@@ -25,6 +26,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def with_text(document: Column, columns: StructType, text: Column) -> Column:
+    """The struct ``document`` with another ``text``, and its length if ``n_chars`` is a column."""
+    document = document.withField("text", text)
+    if "n_chars" not in columns.names:
+        return document
+    return document.withField("n_chars", F.length(text).cast(columns["n_chars"].dataType))
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters other than ``WHITESPACE``."""
     return F.regexp_count(text, F.lit(r"\S+")).cast("long")

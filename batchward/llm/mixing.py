@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchward.llm.documents import doc_id, whole_text, word_count
+from batchward.llm.documents import doc_id, whole_text, with_text, word_count
 from batchward.llm.tables import numbered, with_facts, with_prefix_sums
 from batchward.workspace import stored
 
@@ -140,10 +140,6 @@ def _cut_documents(at_cut: DataFrame) -> DataFrame:
     summed = with_prefix_sums(sized, ["source"], ["size", "row"], F.col("size"), "before")
     words = _part_within(F.col("words_left"))
     first_words = F.regexp_substr(text, F.format_string(r"^(?:\s*+\S++){%d}+", words))
-    shortened = F.col("document").withField("text", first_words)
-    columns = at_cut.schema["document"].dataType
-    if "n_chars" in columns.names:
-        length = F.length(first_words).cast(columns["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", length)
+    shortened = with_text(F.col("document"), at_cut.schema["document"].dataType, first_words)
     document = F.when(words < F.col("size"), shortened).otherwise(F.col("document"))
     return summed.where(words > 0).select(document.alias("document")).select("document.*")

@@ -17,8 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchward.llm.arrays import filter_by_reach, let, located_matches
-from batchward.llm.documents import doc_id, whole_text
+from batchward.llm.arrays import filter_by_reach, let, located_matches, replace_spans
+from batchward.llm.bloom import BloomFilter
+from batchward.llm.copies import identity
+from batchward.llm.documents import doc_id, whole_text, with_text
 from batchward.llm.tables import numbered, with_facts
 from batchward.operators.joins import fits_broadcast
 from batchward.workspace import stored
@@ -109,7 +111,30 @@ class PersonalDataFinder:
         discovered one has the kind ``identifier``, and ``resembles`` names the kind whose contexts
         it shares. ``seeds`` may list further known identifiers, as ``value`` and ``kind``.
         """
-        scanned = numbered(docs.select(doc_id(), _mentions().alias("mentions")), "mentions")
+        return self._spans(docs, doc_id(), seeds).withColumnRenamed("key", "doc_id")
+
+    def redact(self, docs: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
+        """Every row of ``docs``, with a mark such as ``<email>`` for each span that ``find`` finds.
+
+        Overlapping spans share one mark. A changed text gets a new ``n_chars``, if there is such a
+        column; all else, null texts included, stays as it is. A Bloom filter of the ids concerned
+        lets the other documents pass without a shuffle.
+        """
+        found = self._spans(docs, identity(), seeds).where(F.size("spans") > 0)
+        found = stored(found.dropDuplicates(["key"]), "spans")
+        suspects, clean = BloomFilter.of_members(found, F.col("key.doc_id")).split(docs, doc_id())
+        task = F.spark_partition_id().alias("task")
+        packed = suspects.select(identity().alias("key"), F.struct("*").alias("document"), task)
+        joined = with_facts(packed, found, "key", spread_by="task", computed=True)
+
+        document, spans = F.col("document"), F.col("spans")
+        text = replace_spans(document["text"], spans, lambda s: F.format_string("<%s>", s["kind"]))
+        result = F.when(spans.isNull(), document).otherwise(with_text(document, docs.schema, text))
+        return clean.union(joined.select(F.inline(F.array(result))))
+
+    def _spans(self, docs: DataFrame, key: Column, seeds: DataFrame | None) -> DataFrame:
+        """For each row, its ``key`` and its ``spans``."""
+        scanned = numbered(docs.select(key.alias("key"), _mentions().alias("mentions")), "mentions")
         mentions = scanned.select("row", F.inline("mentions"))
         known = mentions.where(F.col("kind") != DISCOVERED).select("value", "kind")
         if seeds is not None:
@@ -124,7 +149,7 @@ class PersonalDataFinder:
         discovered = hits.groupBy("row").agg(F.collect_list(span).alias("discovered"))
         spans = F.concat(_seed_spans(F.col("mentions")), F.coalesce("discovered", F.array()))
         ordered = F.transform(F.sort_array(spans), lambda each: each.dropFields("rank"))
-        return scanned.join(discovered, "row", "left").select("doc_id", ordered.alias("spans"))
+        return scanned.join(discovered, "row", "left").select("key", ordered.alias("spans"))
 
     def _graph(self, mentions: DataFrame, docs: DataFrame) -> DataFrame:
         """Edges from each specific ``pattern``, with its count of ``fillers``, to a ``value``."""

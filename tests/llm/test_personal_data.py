@@ -107,3 +107,22 @@ def test_given_seeds_start_a_kind_of_their_own(spark):
     known = rows_of(spark, "value string, kind string", numbers)
     found = discoveries(spark, [f"patient P-0000{n}" for n in range(6)], known)
     assert found == {f"P-0000{n}": "patient" for n in range(6)}
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_redaction_replaces_every_span_and_nothing_else(spark):
+    expected = {
+        "😀 a@b.example, 𝒳 192.0.2.1\n": "😀 <email>, 𝒳 <ip>\n",
+        "4111111111111111@b.example": "<email>",
+        "+1 202 555 0100x@b.example!": "<phone>!",
+        "192.0.2.1+1 202 555 0100": "<ip><phone>",
+        "Much later, zx81-4477 left.": "Much later, <identifier> left.",
+        "part number AB-00000": "part number AB-00000",
+        **{text: text for text in ODD_TEXTS},
+    }
+    docs = of_texts(spark, [*expected, *two_step_corpus()])
+    redacted = records(PersonalDataFinder(steps=2).redact(docs.union(docs.where("doc_id = 0"))))
+    first, *texts = column(redacted, "text", "doc_id")
+    assert texts[: len(expected)] == list(expected.values()) and first == texts[0]
+    assert len(texts) == docs.count() and not any("@" in (text or "") for text in texts)
+    assert all(row["n_chars"] == len(row["text"] or "") for row in redacted)

@@ -12,9 +12,9 @@ from batchward.llm.mixing import Mixture
 from batchward.llm.near_dedup import NearDuplicates
 from batchward.llm.personal_data import SEED_KINDS, PersonalDataFinder
 from batchward.llm.quality_votes import weigh_quality
-from batchward.llm.sequence_packing import pack_sequences
+from batchward.llm.sequence_packing import ids_checksum, pack_sequences
 from batchward.llm.sharding import assign_shards
-from batchward.llm.token_matrices import MatrixPacker
+from batchward.llm.token_matrices import MatrixPacker, assemble_sequences
 from batchward.llm.tokenizing import TextEncoder
 from batchward.workspace import scratch_folder
 
@@ -51,6 +51,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with marks such as ``<email>`` in place of their personal data."""
+    return PersonalDataFinder().redact(DOCUMENTS.read(spark, data_dir))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with its text apart from whitespace."""
     marked = mark_exact_copies(DOCUMENTS.read(spark, data_dir))
@@ -125,5 +130,14 @@ def quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The place of every piece of every document in as few training sequences as can be found."""
-    encoder = TextEncoder.from_file(tokenizer)
-    return pack_sequences(DOCUMENTS.read(spark, data_dir), encoder, SEQUENCE_TOKENS, END_ID)
+    docs, encoder = DOCUMENTS.read(spark, data_dir), TextEncoder.from_file(tokenizer)
+    return pack_sequences(docs, encoder, SEQUENCE_TOKENS, END_ID, content=ids_checksum())
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None
+) -> DataFrame:
+    """The sequences of ``sequence_packing`` as padded rows of token ids, ready for a loader."""
+    docs, encoder = DOCUMENTS.read(spark, data_dir), TextEncoder.from_file(tokenizer)
+    pieces = pack_sequences(docs, encoder, SEQUENCE_TOKENS, END_ID)
+    return assemble_sequences(pieces, SEQUENCE_TOKENS, PAD_ID)

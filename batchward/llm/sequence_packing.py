@@ -4,30 +4,29 @@ A document is its token ids followed by an end id. Only one that exceeds a seque
 full pieces after a shorter first one. A full piece is a sequence already. The short pieces are
 hashed into pools of bounded size, and every pool is evolved on several islands. Each island is a
 Spark group, and each migration a shuffle that sends an island's elite to its neighbour. Only
-lengths and packings travel; the texts are read once.
+lengths and packings migrate. The texts are read once, and full pieces are never shuffled.
 
 A null or empty text is the end id alone. Rows with null or repeated ids are each packed, and
 ``row`` tells them apart. Random choices are seeded, so a repeated task gives the same packing,
 ties included. Only ``doc_id`` and ``text`` are looked at, and no rows give no pieces.
 """
 
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchward import settings
 from batchward.llm.documents import doc_id, whole_text
 from batchward.llm.grouping_genetics import Island
 from batchward.llm.tokenizing import Pieces, TextEncoder
-from batchward.llm.vectors import prefer_small_batches, text_slices
+from batchward.llm.vectors import byte_strings, offsets_of, prefer_small_batches, text_slices
 from batchward.workspace import stored
 
-_PIECES = "doc_id bigint, row bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
+_PIECES = "doc_id bigint, row bigint, piece int, start bigint, length bigint, ids binary"
 _POPULATIONS = (
     "pool bigint, island int, origin int, lengths array<int>, packings array<array<int>>, bins int"
 )
@@ -56,36 +55,51 @@ def pack_sequences(
     capacity: int,
     end_id: int,
     evolution: Evolution = Evolution(),
+    content: Column | str = "ids",
 ) -> DataFrame:
     """One row per piece, with the ``sequence_id`` and ``offset`` at which it is placed.
 
-    A piece is described by ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before
-    it), ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit integers) and ``row``.
+    A piece has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it),
+    ``length``, ``row`` and its ``ids``, as little-endian unsigned 32-bit integers. ``content`` may
+    name an expression over the ids to keep in their place, such as a checksum; they are then never
+    stored. ``token_matrices.assemble_sequences`` turns the pieces into training rows.
     """
     pieces = _pieces(docs, encoder, capacity, end_id)
-    pieces = stored(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
+    described = ["doc_id", "piece", "start", "length", content]
+    columns = [*pieces.select(described).columns, "sequence_id", "offset", "row"]
+    piece_id = F.monotonically_increasing_id().alias("piece_id")
+    pieces = stored(pieces.select(*described, "row", piece_id), "pieces")
+
     short = pieces.where(F.col("length") < capacity)
-    pool = F.pmod(F.xxhash64("piece_id"), F.lit(short.count() // evolution.pool_pieces + 1))
-    short = short.withColumn("pool", pool)
+    places = stored(_places(short, capacity, evolution), "places")
+    # The places grow with the corpus, and compress so well that Spark would underrate them.
+    shared = short.join(places.hint("merge"), "piece_id")
+    full = pieces.where(F.col("length") == capacity)
+    alone = full.withColumns({"sequence_id": F.col("piece_id"), "offset": F.lit(0)})
+    return shared.unionByName(alone).select(columns)
+
+
+def ids_checksum() -> Column:
+    """As the ``content`` of pieces: ``ids_crc32``, the unsigned CRC-32 of their ids."""
+    return F.crc32("ids").alias("ids_crc32")
 
-    pools = short.groupBy("pool").agg(F.sort_array(F.collect_list("length")).alias("lengths"))
+
+def _places(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``piece_id``, found from the lengths alone."""
+    pool = F.pmod(F.xxhash64("piece_id"), F.lit(short.count() // evolution.pool_pieces + 1))
+    member = F.sort_array(F.collect_list(F.struct("length", "piece_id"))).alias("member")
+    members = short.groupBy(pool.alias("pool")).agg(member)
+    pools = members.select("pool", F.col("member.length").alias("lengths"))
     bins = _best_packings(pools, capacity, evolution)
-    member = F.struct("length", *(name for name in pieces.columns if name != "length"))
-    members = short.groupBy("pool").agg(F.sort_array(F.collect_list(member)).alias("member"))
     binned = members.join(bins, "pool").select("pool", F.inline(F.arrays_zip("member", "packing")))
 
     # A sequence is named after its first piece, which needs no agreement between the pools.
     so_far = Window.partitionBy("pool", "packing").orderBy("member.piece_id")
-    shared = binned.select(
-        "member.*",
+    return binned.select(
+        "member.piece_id",
         F.min("member.piece_id").over(so_far).alias("sequence_id"),
         (F.sum("member.length").over(so_far) - F.col("member.length")).alias("offset"),
     )
-    full = pieces.where(F.col("length") == capacity)
-    alone = full.withColumns({"sequence_id": F.col("piece_id"), "offset": F.lit(0)})
-    return shared.unionByName(alone).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "row"
-    )
 
 
 def _best_packings(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
@@ -145,7 +159,7 @@ def _pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -
                     "piece": pieces.number,
                     "start": pieces.start,
                     "length": pieces.length,
-                    "ids_crc32": np.fromiter(map(zlib.crc32, pieces.id_arrays()), np.int64),
+                    "ids": byte_strings(pieces.ids, offsets_of(pieces.length)).cast(pa.binary()),
                 }
             )
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchward.llm.best_fit import best_fit_decreasing
@@ -49,8 +49,7 @@ class MatrixPacker:
     window_tokens: int = 4_000_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.capacity <= np.iinfo(_POSITION_TYPE).max + 1:
-            raise ValueError("capacity must be from 1 to 65536")
+        _require_countable(self.capacity)
 
     def pack(self, docs: DataFrame, encoder: TextEncoder) -> DataFrame:
         """One row per sequence, with its ``sequence_id`` and its ``n_tokens`` without padding.
@@ -124,6 +123,39 @@ class MatrixPacker:
         )
 
 
+def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """Join the ``pieces`` of ``pack_sequences`` into rows like those of ``MatrixPacker.pack``.
+
+    Ids take four bytes. Only pieces that share a sequence are shuffled, and a sequence has at most
+    ``capacity`` of them.
+    """
+
+    def matrix_row(parts: Column, filler: np.ndarray) -> Column:
+        joined = F.aggregate(parts, F.lit(b""), lambda row, part: F.concat(row, part))
+        return F.rpad(joined, capacity * filler.nbytes, F.lit(filler.tobytes()))
+
+    _require_countable(capacity)
+    segment = F.struct("doc_id", "piece", "start").alias("segment")
+    end = (F.col("offset") + F.col("length")).cast("int").alias("end")
+    part = F.struct(end, F.col("length").cast("int").alias("length"), "ids", segment)
+    is_full = F.col("length") == capacity
+    alone = pieces.where(is_full).select("sequence_id", F.array(part).alias("parts"))
+    shared = pieces.where(~is_full).groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)))
+
+    counting = F.lit(np.arange(capacity, dtype=_POSITION_TYPE).tobytes())
+    positions = F.transform(
+        "parts.length", lambda length: F.substring(counting, 1, length * _POSITION_TYPE.itemsize)
+    )
+    return alone.union(shared).select(
+        "sequence_id",
+        F.array_max("parts.end").alias("n_tokens"),
+        matrix_row(F.col("parts.ids"), np.array(pad_id, "<u4")).alias("input_ids"),
+        matrix_row(positions, np.array(0, _POSITION_TYPE)).alias("position_ids"),
+        F.array_prepend("parts.end", 0).alias("cu_seqlens"),
+        F.col("parts.segment").alias("segments"),
+    )
+
+
 def as_matrices(sequences: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """One or more stored sequences as a training batch: ids, positions and cumulative lengths.
 
@@ -139,6 +171,11 @@ def as_matrices(sequences: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return ids.reshape(rows, -1), positions.reshape(rows, -1), bounds
 
 
+def _require_countable(capacity: int) -> None:
+    if not 0 < capacity <= np.iinfo(_POSITION_TYPE).max + 1:
+        raise ValueError("capacity must be from 1 to 65536")
+
+
 def _unpacked(packed: pa.Array, count: int) -> np.ndarray:
     """The ``count`` ids in some byte strings, whichever width they have."""
     content = utf8_bytes(packed)[0]

@@ -178,7 +178,3 @@ class Pieces:
         end = (counts % capacity + 1)[owner] + number * capacity
         start = np.maximum(end - capacity, 0)
         return cls(ids, owner, number.astype(np.int32), start, end - start)
-
-    def id_arrays(self) -> list[np.ndarray]:
-        """The ids of each piece."""
-        return np.split(self.ids, np.cumsum(self.length)[:-1])

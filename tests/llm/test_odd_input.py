@@ -15,6 +15,7 @@ from tests.support import records
 ONE_ROW_EACH = [
     queries.language_id,
     queries.personal_data,
+    queries.redacted_documents,
     queries.exact_dedup,
     queries.near_dedup,
     queries.source_mix,
@@ -22,7 +23,8 @@ ONE_ROW_EACH = [
     queries.balanced_shards,
     queries.quality_filter,
 ]
-QUERIES = [*ONE_ROW_EACH, queries.token_matrices, queries.sequence_packing]
+PACKERS = [queries.token_matrices, queries.training_sequences]
+QUERIES = [*ONE_ROW_EACH, *PACKERS, queries.sequence_packing]
 STAGES = [stage for _, stage in corpus_pipeline.STAGES]
 CLASHING = (
     "row key word bits size document identity kept score found count digest words node"
@@ -80,6 +82,8 @@ def test_every_row_gets_one_result(results, query):
         (queries.language_id, LONG_ID, {"lang_pred": "en"}),
         (queries.personal_data, 0, {"n_email": 0, "spans": ""}),
         (queries.personal_data, 30, {"n_card": 0, "spans": "email:60000:120003"}),
+        (queries.redacted_documents, 0, {"text": None, "key": "key"}),
+        (queries.redacted_documents, 30, {"n_chars": 120_007, "document": "document"}),
         (queries.exact_dedup, 0, {"keep_id": 2, "group_size": 4}),
         (queries.near_dedup, 2, {"class_id": 0, "class_size": 4}),
         (queries.source_mix, 0, {"size": 0, "taken": 0}),
@@ -96,9 +100,10 @@ def test_results_for_null_and_very_long_texts(results, query, doc_id, expected):
     assert {name: row[name] for name in expected} == expected
 
 
-def test_every_row_is_packed(results):
+@pytest.mark.parametrize("packer", PACKERS)
+def test_every_row_is_packed(results, packer):
     pieces = results[queries.sequence_packing, "odd"].result()
-    sequences = results[queries.token_matrices, "odd"].result()
+    sequences = results[packer, "odd"].result()
     segments = [segment for sequence in sequences for segment in sequence["segments"]]
     for parts in (pieces, segments):
         first_parts = Counter(part["doc_id"] for part in parts if part["piece"] == 0)

@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from batchward.llm import tokenizing
 from batchward.llm.best_fit import best_fit_decreasing
 from batchward.llm.grouping_genetics import Island
-from batchward.llm.sequence_packing import Evolution, pack_sequences
-from batchward.llm.token_matrices import MatrixPacker, as_matrices
+from batchward.llm.sequence_packing import Evolution, ids_checksum, pack_sequences
+from batchward.llm.token_matrices import MatrixPacker, as_matrices, assemble_sequences
 from batchward.llm.tokenizing import DEFAULT_FILE, TextEncoder
 from tests.llm.corpus import ODD_TEXTS, of_texts, prose
 from tests.support import column, grouped, records
@@ -70,7 +70,16 @@ def test_the_tree_finds_the_same_fits_as_a_search_of_all_bins(capacity):
 def test_matrices_give_back_whole_documents(spark, tmp_path, encoder, expected_ids, pad_id):
     folder = tmp_path / "tokens"
     MatrixPacker(CAPACITY, END, pad_id).write(of_texts(spark, TEXTS), encoder, str(folder))
-    sequences = pq.read_table(folder)
+    assert_whole_documents(pq.read_table(folder), expected_ids, pad_id)
+
+
+def test_evolved_sequences_give_back_whole_documents(spark, encoder, expected_ids):
+    pieces = pack_sequences(of_texts(spark, TEXTS), encoder, CAPACITY, END)
+    sequences = assemble_sequences(pieces, CAPACITY, 70_000)
+    assert_whole_documents(sequences.toArrow(), expected_ids, 70_000)
+
+
+def assert_whole_documents(sequences: pa.Table, expected_ids: list[list[int]], pad_id: int) -> None:
     ids, positions, bounds = as_matrices(sequences)
     assert ids.shape == positions.shape == (len(set(sequences["sequence_id"])), CAPACITY)
 
@@ -97,7 +106,7 @@ def test_pieces_tile_their_documents_and_their_sequences(spark, encoder, expecte
         assert column(by_document[doc_id], "start", "piece") == [0, *accumulate(lengths)][:-1]
         for piece in by_document[doc_id]:
             own = np.array(ids[piece["start"] :][: piece["length"]], "<u4")
-            assert piece["ids_crc32"] == zlib.crc32(own)
+            assert piece["ids"] == own.tobytes()
     sequences = grouped(pieces, "sequence_id")
     for sequence in sequences.values():
         *offsets, end = 0, *accumulate(column(sequence, "length", "offset"))
@@ -105,6 +114,13 @@ def test_pieces_tile_their_documents_and_their_sequences(spark, encoder, expecte
     assert len(sequences) <= 1.02 * sum(map(len, expected_ids)) / CAPACITY
 
 
+def test_the_manifest_has_the_checksum_of_every_piece(spark, encoder, expected_ids):
+    manifest = pack_sequences(of_texts(spark, TEXTS), encoder, 1024, END, content=ids_checksum())
+    assert manifest.columns[:7] == "doc_id piece start length ids_crc32 sequence_id offset".split()
+    checksums = [zlib.crc32(np.array(ids, "<u4")) for ids in expected_ids]
+    assert column(manifest, "ids_crc32", "doc_id") == checksums
+
+
 def test_evolution_beats_best_fit_where_bins_need_triples(spark, encoder):
     draw = random.Random(0)
     pairs = [(draw.randint(38, 49), draw.randint(25, 26)) for _ in range(40)]

@@ -12,7 +12,7 @@ from batchward.llm.exact_dedup import drop_exact_copies
 from batchward.llm.language_id import fit_tagger, keep_languages
 from batchward.llm.near_dedup import NearDuplicates
 from batchward.llm.queries import END_ID, MIXTURE, SEQUENCE_TOKENS
-from batchward.llm.sequence_packing import pack_sequences
+from batchward.llm.sequence_packing import ids_checksum, pack_sequences
 from batchward.llm.tokenizing import TextEncoder
 from batchward.workspace import stored
 
@@ -56,7 +56,8 @@ def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null or empty text is the end id alone. Ties between packings are settled by a fixed seed.
     """
-    return pack_sequences(docs, TextEncoder.from_file(), SEQUENCE_TOKENS, END_ID)
+    encoder = TextEncoder.from_file()
+    return pack_sequences(docs, encoder, SEQUENCE_TOKENS, END_ID, content=ids_checksum())
 
 
 STAGES = [

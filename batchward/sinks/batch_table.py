@@ -51,11 +51,11 @@ class BatchTable:
         A handled batch without ``rows`` becomes empty. Other batches are left alone, unless a
         column must get a wider type to hold the new values: those that have it are then converted.
         If ``rows`` are costly, name the ``source`` they derive from: its layout is then examined
-        in their place.
+        in their place. Neither is examined if ``handled`` tells in ``row_count`` that they are few.
         """
         is_new = self.claim()
         fitted = conformed(rows, self._make_room_for(rows.schema))
-        arranged = _arranged_by_batch(fitted, rows if source is None else source)
+        arranged = _arranged_by_batch(fitted, rows if source is None else source, handled)
         earlier_files = None if is_new else self._files_of(handled)
         self._write(arranged)
         if earlier_files is not None:
@@ -201,13 +201,21 @@ def _spread_over_cores(rows: DataFrame) -> _Layout:
     return _Layout(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "batch_id"))
 
 
-def _arranged_by_batch(rows: DataFrame, source: DataFrame) -> _Layout:
+def _known_to_be_few(batches: DataFrame) -> bool:
+    """Whether all ``batches`` have a ``row_count``, and these add up to a small write."""
+    if "row_count" not in batches.columns:
+        return False
+    counts = F.coalesce("row_count", F.lit(_FEW_ROWS + 1))
+    return (batches.coalesce(1).agg(F.sum(counts)).first()[0] or 0) <= _FEW_ROWS
+
+
+def _arranged_by_batch(rows: DataFrame, source: DataFrame, batches: DataFrame) -> _Layout:
     """Lay rows out for a partitioned write, shuffling a large input only if it needs it.
 
     A task writes one file for each batch it holds. Deliveries usually lie together already; a
     pass over the batch column of ``source`` shows whether these do.
     """
-    if files.estimated_bytes(source) <= _FEW_BYTES:
+    if files.estimated_bytes(source) <= _FEW_BYTES or _known_to_be_few(batches):
         return _spread_over_cores(rows)
     shape = (
         source.groupBy(F.spark_partition_id().alias("task"), "batch_id")

@@ -3,6 +3,7 @@
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchward.plans import stores
 from batchward.sinks.batch_table import BatchTable
@@ -104,3 +105,19 @@ def test_the_order_of_loads_and_a_replay_do_not_matter(spark, tmp_path):
             store.upsert(stores.metric_load(frame(spark, METRIC_HISTORY, [version])))
         winner = {"point_id": 2, "metric_value": None, "first_point_id": 1, "first_value": 5.0}
         assert records(store.read()) == [key | winner]
+
+
+@pytest.mark.parametrize(("row_count", "passes"), [(3, 1), (None, 2), (10**9, 2)])
+def test_batches_known_to_be_small_are_written_in_one_pass(spark, tmp_path, row_count, passes):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def batch_of(_row_id):
+        reads.add(1)
+        return 1
+
+    # The planner takes these three rows for a million.
+    rows = spark.range(1_000_000).where("id < 3").withColumn("batch_id", batch_of("id"))
+    table = BatchTable(spark, str(tmp_path))
+    table.write(rows, rows_of(spark, "batch_id bigint, row_count bigint", [(1, row_count)]))
+    assert (table.read().count(), reads.value) == (3, 3 * passes)

@@ -50,6 +50,16 @@ def test_replies_are_normalised(spark):
     assert [tuple(row) for row in parsed.collect()] == list(READINGS.values())
 
 
+def test_repeated_keys_are_accepted_also_where_the_replies_are_read_twice(spark):
+    twice = '{"severity": "low", "severity": "high"}'
+    too_deep = '{"a": 1, "a": ' + "[" * 2000 + "]" * 2000 + "}"
+    texts = [twice, twice.replace('"high"', "'high'"), twice.replace("}", ', "a": NaN}'), too_deep]
+    replies = rows_of(spark, "row_id int, diagnosis string", enumerate(texts))
+    parsed = diagnoses.parse_replies(replies).select("row_id", "severity")
+    read_twice = parsed.select("row_id").join(parsed, "row_id")
+    assert column(read_twice, "severity", "row_id") == ["high", "medium", "medium", "medium"]
+
+
 def test_a_reply_parses_exactly_when_python_calls_it_json(spark):
     whole = '{"a": [1, -2.5e3, true, null], "b": {"c": "d\\n\\u00e9 }"}, "e": 0}'
     texts = [

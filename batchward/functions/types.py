@@ -13,6 +13,7 @@ _DOUBLE_DIGITS = 15
 _FLOATING = (T.FloatType, T.DoubleType)
 _MOMENT = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _NESTED = (T.ArrayType, T.MapType, T.StructType)
+_PLAIN_INTEGER = r"\A-?[0-9]{1,18}\z"
 _ENDS_IN_ZONE = r":\d\d(\.\d*)? ?(Z|UTC|[+-]\d\d(:?\d\d)?) *$"
 
 
@@ -66,12 +67,15 @@ def converted(value: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.to_json(value) if isinstance(source, _NESTED) else value.cast(target)
     if isinstance(source, T.StringType):
         if isinstance(target, T.IntegralType):
-            return converted(value.try_cast("decimal(38,18)"), T.DecimalType(38, 18), target)
+            # Most texts are plain digits, which need no slow decimal arithmetic.
+            exact = converted(value.try_cast("decimal(38,18)"), T.DecimalType(38, 18), target)
+            return F.when(value.rlike(_PLAIN_INTEGER), value.try_cast(target)).otherwise(exact)
         if isinstance(target, T.TimestampNTZType):
             zoned = F.when(value.rlike(_ENDS_IN_ZONE), utc_time(value.try_cast("timestamp")))
             return zoned.otherwise(value.try_cast(target))
         return value.try_cast(target)
-    if isinstance(source, T.FractionalType) and isinstance(target, T.IntegralType):
+    has_fraction = isinstance(source, _FLOATING) or getattr(source, "scale", 0) > 0
+    if has_fraction and isinstance(target, T.IntegralType):
         return F.when(value % 1 == 0, value.try_cast(target))
     if any(isinstance(source, k) and isinstance(target, k) for k in (T.NumericType, _MOMENT)):
         return value.try_cast(target)

@@ -17,6 +17,9 @@ from batchward.functions.types import columns_of
 from batchward.workspace import checkpointed, checkpointed_with_total
 
 _SLOT_BYTES = 8
+# Grids whose cells hold 2^2, 2^6, ... whole numbers; the coarsest has four cells in all.
+_GRID_BITS = range(2, 64, 4)
+_CELLS_PER_RANGE = 4
 
 
 def _size_in_bytes(value: Column, data_type: DataType) -> Column | int:
@@ -85,6 +88,33 @@ def with_batch_facts(
     return join_per_batch(rows, checkpointed(facts), how, also_on).select(*columns_of(rows), *added)
 
 
+def join_ranges(rows: DataFrame, ranges: DataFrame, column: str, low: str, high: str) -> DataFrame:
+    """Join each row with those ``ranges`` of its batch that hold its integer ``column``.
+
+    A range reaches from ``low`` to ``high``, both included, and is empty if either is null. Each
+    is entered in the finest grid in which it touches only a few cells. A row looks up its one cell
+    in each grid, so it meets only ranges close to it, however many and uneven its batch's are.
+    """
+
+    def cell(name: str, bits: Column) -> Column:
+        return F.call_function("shiftright", F.col(name).cast("bigint"), bits)
+
+    def fits(bits: Column) -> Column:
+        return F.when(cell(high, bits) - cell(low, bits) < _CELLS_PER_RANGE, bits)
+
+    grid = F.col("_grid")
+    entries = checkpointed(
+        ranges.where(F.col(low) <= F.col(high))
+        .withColumn("_grid", F.coalesce(*(fits(F.lit(bits)) for bits in _GRID_BITS)))
+        .withColumn("_cell", F.explode(F.sequence(cell(low, grid), cell(high, grid))))
+    )
+    in_use = sorted(bits for (bits,) in entries.select(grid).distinct().collect())
+    placed = rows.withColumn("_grid", F.explode(F.lit(in_use).cast("array<int>")))
+    placed = placed.withColumn("_cell", cell(column, grid))
+    near = join_per_batch(placed, entries, also_on=["_grid", "_cell"])
+    return near.where(F.col(column).between(F.col(low), F.col(high))).drop("_grid", "_cell")
+
+
 def short_id_list(wanted: DataFrame, column: str) -> str | None:
     """The integers in ``column`` joined by commas, or None if there are too many to list."""
     most = settings.max_filter_ids(wanted.sparkSession)

@@ -1,5 +1,6 @@
 """Size limits, read from the Spark configuration. They change plans, never results."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -11,6 +12,8 @@ HOT_GROUP_ROWS = "spark.batchward.hotGroupRows"
 MAX_VALUES_IN_MEMORY = "spark.batchward.maxValuesInMemory"
 
 _LANES_PER_TASK = 4
+_TASKS_PER_CORE = 4
+_FILE_OPENING_BYTES = 256 * 1024
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -71,3 +74,13 @@ def coarse_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list many folders with one task per core instead of one per folder."""
     cores = spark.sparkContext.defaultParallelism
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def packed_scans(spark: SparkSession, scans: int) -> AbstractContextManager[None]:
+    """Within the block, a task takes many small files, and ``scans`` share the cores among them."""
+    tasks = spark.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    packing = {
+        "spark.sql.files.openCostInBytes": _FILE_OPENING_BYTES,
+        "spark.sql.files.minPartitionNum": math.ceil(tasks / scans),
+    }
+    return overridden(spark, packing)

@@ -4,16 +4,18 @@ Every file is read in its own schema, subfolders included. Names match ignoring
 in lower case. Columns that nobody foresaw are kept, each in a type that holds all its values.
 """
 
+import logging
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, LongType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, LongType, StructField, StructType
 
 from batchward.functions.text import all_labels, first_label
-from batchward.functions.types import common_schema, conformed, converted, quoted
+from batchward.functions.types import common_schema, converted
 from batchward.isolation import isolate, with_errors
 from batchward.operators.joins import rows_of_batches
 from batchward.sources import files
@@ -23,8 +25,10 @@ from batchward.sources.parquet_files import (
     UNAVAILABLE,
     UNREADABLE,
     has_column,
-    read_as_stored,
     read_footers,
+    read_side_by_side,
+    slot,
+    stored_schemas,
 )
 from batchward.workspace import checkpointed
 
@@ -37,6 +41,8 @@ REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_total", "order_date"
 _ROW_IDS_PER_FILE = 1 << 36
 _CONTENTS = "batch_id bigint, rows_read bigint, misfits array<string>, decoded bigint"
 
+_logger = logging.getLogger(__name__)
+
 
 class Deliveries(NamedTuple):
     """The ``rows`` of the sound deliveries, each with its ``batch_id``, and a ``report`` on all."""
@@ -45,11 +51,26 @@ class Deliveries(NamedTuple):
     report: DataFrame
 
 
+class _Columns(NamedTuple):
+    """The ``schema`` that holds all delivered values, and each column's types by their slot."""
+
+    schema: StructType
+    slots: Mapping[str, Mapping[str, DataType]]
+
+    def conversions(self, wanted: StructField) -> list[tuple[Column, Column]]:
+        """Each slot of a column, as delivered and in the ``wanted`` type."""
+        return [
+            (F.col(name), converted(F.col(name), kind, wanted.dataType))
+            for name, kind in self.slots.get(wanted.name.lower(), {}).items()
+        ]
+
+
 def read_deliveries(listed: DataFrame, declared: StructType, required: Sequence[str]) -> Deliveries:
     """Read the ``location``, a folder or a single file, of each ``batch_id`` listed.
 
-    Every file is decoded once here, so that damage cannot stop a later job. The report has the
-    ``rows_read`` and a ``status``:
+    Every file is decoded once here, so that damage cannot stop a later job. Files of differing
+    types, or many small ones, are not opened again: the rows come from a compact copy. The report
+    has the ``rows_read`` and a ``status``:
 
     - ``missing_path`` if there is no data file, ``unreadable`` if one is damaged or not Parquet;
     - ``unavailable`` if one could not be fetched, which may pass;
@@ -66,21 +87,32 @@ def read_deliveries(listed: DataFrame, declared: StructType, required: Sequence[
     sound = findings.where(F.coalesce("fault", "missing_columns").isNull()).select("batch_id")
     declared = StructType([column for column in declared if column.name != "batch_id"])
 
-    parts: list[DataFrame] = []
     contents = [files.no_rows(listed.sparkSession, _CONTENTS)]
 
-    def decode(batches: DataFrame) -> None:
-        parts[:] = _parts(rows_of_batches(footers, batches))
-        if parts:
-            contents.append(checkpointed(_contents(parts, _widened(declared, parts))))
+    def read(batches: DataFrame, reused: bool) -> tuple[DataFrame | None, _Columns]:
+        chosen = rows_of_batches(footers, batches)
+        return _slotted_rows(chosen, reused), _delivered_columns(chosen, declared)
+
+    def decode(batches: DataFrame, reused: bool = False) -> tuple[DataFrame | None, _Columns]:
+        rows, columns = read(batches, reused)
+        if rows is not None:
+            contents.append(checkpointed(_contents(rows, columns, declared)))
+        return rows, columns
 
-    errors = isolate(sound, decode)
+    try:
+        decoded, errors = decode(sound, reused=True), {}
+    except Exception as error:
+        # The search writes no copy, so a delivery is not blamed for a failure to store one.
+        _logger.warning("looking for damaged deliveries after %s", type(error).__name__)
+        decoded, errors = None, isolate(sound, decode)
     findings = findings.join(reduce(DataFrame.union, contents), "batch_id", "left")
     report = checkpointed(_report(listed.join(findings, "batch_id"), footers, errors, required))
     accepted = report.where(F.col("status") == OK)
-    if errors or not report.where(F.isnotnull("mistyped_columns")).isEmpty():
-        parts = _parts(rows_of_batches(footers, accepted))
-    return Deliveries(_united(parts, declared, accepted), report.drop("misfits"))
+    rows, columns = decoded or read(accepted, reused=True)
+    if decoded and not report.where(F.isnotnull("mistyped_columns")).isEmpty():
+        rows = rows_of_batches(rows, accepted)
+        columns = _delivered_columns(rows_of_batches(footers, accepted), declared)
+    return Deliveries(_united(rows, columns, declared, accepted), report.drop("misfits"))
 
 
 def scan_report(deliveries: Deliveries, date_column: str) -> DataFrame:
@@ -104,25 +136,37 @@ def _footer_findings(footers: DataFrame, required: Sequence[str]) -> DataFrame:
     )
 
 
-def _parts(footers: DataFrame) -> list[DataFrame]:
-    """The rows of sound files as stored, but with their names in lower case."""
+def _slotted_rows(footers: DataFrame, reused: bool) -> DataFrame | None:
+    """The values of sound files as stored, with ``batch_id`` and the ``number`` a row may need."""
     same_batch = Window.partitionBy("batch_id")
     is_numbered = F.bool_and(has_column("row_id")).over(same_batch)
     earlier_files = F.row_number().over(same_batch.orderBy("file")) - 1
     first_row_id = F.when(~is_numbered, earlier_files * _ROW_IDS_PER_FILE)
-    return [
-        part.toDF(*map(str.lower, part.columns)).withColumnRenamed("batch_id", "delivered_batch_id")
-        for part in read_as_stored(footers.withColumn("first_row_id", first_row_id))
-    ]
-
-
-def _delivered_schema(declared: StructType, parts: Sequence[DataFrame]) -> StructType:
-    return common_schema([declared, *(part.drop(ORIGIN).schema for part in parts)])
-
-
-def _widened(declared: StructType, parts: Sequence[DataFrame]) -> StructType:
+    rows = read_side_by_side(footers.withColumn("first_row_id", first_row_id), reused)
+    if rows is None:
+        return None
+    origin = F.col(ORIGIN)
+    given = {"batch_id": origin["batch_id"], "number": origin["first_row_id"] + origin["row_index"]}
+    return rows.withColumns(given).drop(ORIGIN)
+
+
+def _delivered_columns(footers: DataFrame, declared: StructType) -> _Columns:
+    """The ``declared`` columns and those of sound files, with their names in lower case."""
+    schemas, slots = [declared], {}
+    for stored in stored_schemas(footers):
+        named = {column.name.lower(): column for column in stored}
+        spare = "delivered_batch_id"
+        while spare in named:
+            spare = f"delivered_{spare}"
+        named = {spare if name == "batch_id" else name: column for name, column in named.items()}
+        schemas.append(StructType([StructField(name, c.dataType) for name, c in named.items()]))
+        for name, column in named.items():
+            slots.setdefault(name, {})[slot(column)] = column.dataType
+    return _Columns(common_schema(schemas), slots)
+
+
+def _widened(declared: StructType, delivered: StructType) -> StructType:
     """``declared``, with 64 bits for the whole numbers that some file holds in a larger type."""
-    delivered = _delivered_schema(declared, parts)
 
     def outgrown(column: StructField) -> bool:
         kind = column.dataType
@@ -131,31 +175,17 @@ def _widened(declared: StructType, parts: Sequence[DataFrame]) -> StructType:
     return StructType([StructField(c.name, LongType()) if outgrown(c) else c for c in declared])
 
 
-def _contents(parts: Sequence[DataFrame], wanted: StructType) -> DataFrame:
+def _contents(rows: DataFrame, columns: _Columns, declared: StructType) -> DataFrame:
     """Decode every column, count each batch's rows, and name the columns that do not convert."""
 
-    def misfit(part: DataFrame, column: StructField) -> Column:
-        if column.name not in part.columns:
-            return F.lit(False)
-        value, source = F.col(quoted(column.name)), part.schema[column.name].dataType
-        return value.isNotNull() & converted(value, source, column.dataType).isNull()
-
-    def inspected(part: DataFrame) -> DataFrame:
-        return part.select(
-            f"{ORIGIN}.batch_id",
-            F.xxhash64(*(F.isnull(quoted(name)) for name in part.columns)).alias("decoded"),
-            F.struct(*(misfit(part, column).alias(column.name) for column in wanted)).alias("bad"),
-        )
+    def misfit(column: StructField) -> Column:
+        lost = [old.isNotNull() & new.isNull() for old, new in columns.conversions(column)]
+        return F.when(F.bool_or(reduce(operator.or_, lost, F.lit(False))), column.name)
 
-    names = [F.when(F.bool_or(F.col("bad")[name]), name) for name in wanted.names]
-    return (
-        reduce(DataFrame.union, map(inspected, parts))
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("rows_read"),
-            F.array_compact(F.array(*names)).alias("misfits"),
-            F.max("decoded").alias("decoded"),
-        )
+    return rows.groupBy("batch_id").agg(
+        F.count("*").alias("rows_read"),
+        F.array_compact(F.array(*map(misfit, _widened(declared, columns.schema)))).alias("misfits"),
+        F.max(F.xxhash64(*map(F.isnull, rows.columns))).alias("decoded"),
     )
 
 
@@ -198,18 +228,21 @@ def _fetch(footers: DataFrame) -> None:
             raise
 
 
-def _united(parts: Sequence[DataFrame], declared: StructType, accepted: DataFrame) -> DataFrame:
+def _united(
+    rows: DataFrame | None, columns: _Columns, declared: StructType, accepted: DataFrame
+) -> DataFrame:
     # At most the declared names.
     misfits = {name for (name,) in accepted.select(F.explode("misfits")).distinct().collect()}
-    fitting = {c.name: c for c in _widened(declared, parts) if c.name not in misfits}
-    delivered = [fitting.get(c.name, c) for c in _delivered_schema(declared, parts)]
-    schema = StructType([StructField("batch_id", LongType()), *delivered])
-
-    def placed(part: DataFrame) -> DataFrame:
-        origin = F.col(ORIGIN)
-        typed = conformed(part, StructType([*schema, part.schema[ORIGIN]]))
-        number = (origin["first_row_id"] + origin["row_index"]).cast(schema["row_id"].dataType)
-        given = {"batch_id": origin["batch_id"], "row_id": F.coalesce(number, "row_id")}
-        return typed.withColumns(given).drop(ORIGIN)
-
-    return reduce(DataFrame.union, map(placed, parts), files.no_rows(accepted.sparkSession, schema))
+    fitting = {c.name: c for c in _widened(declared, columns.schema) if c.name not in misfits}
+    delivered = [fitting.get(c.name, c) for c in columns.schema]
+    if rows is None:
+        schema = StructType([StructField("batch_id", LongType()), *delivered])
+        return files.no_rows(accepted.sparkSession, schema)
+
+    def value_of(column: StructField) -> Column:
+        given = F.col("number") if column.name == "row_id" else F.lit(None)
+        # A row comes from one file, so it fills at most one of a column's slots.
+        values = [new for _, new in columns.conversions(column)]
+        return F.coalesce(given.cast(column.dataType), *values).alias(column.name)
+
+    return rows.select("batch_id", *map(value_of, delivered))

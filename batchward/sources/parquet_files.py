@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import chain, groupby
+from functools import reduce
+from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -18,10 +20,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import NullType, StructField, StructType
 
 from batchward import settings
+from batchward.functions.types import quoted
 from batchward.operators.joins import lookup_table
 from batchward.sources import files
 from batchward.sources.stores import ArrowStore, SparkStore
-from batchward.workspace import checkpointed
+from batchward.workspace import checkpointed, stored
 
 MISSING_PATH = "missing_path"
 UNREADABLE = "unreadable"
@@ -37,6 +40,14 @@ _FOOTER_ROWS = pa.schema(
 _ACCESS_ERRORS = (OSError, pa.ArrowException, Py4JJavaError, PySparkException)
 _SECOND_LOOK_THREADS = 16
 _USUAL_FOOTER_BYTES = 64 * 1024
+# Opening more files than this, if they are this small on average, takes longer than reading them.
+_FEW_FILES = 1000
+_SMALL_FILE_BYTES = 1024 * 1024
+_COPY_OPTIONS = {
+    # Files of moderate size let later scans be dealt evenly into tasks of moderate size.
+    "spark.sql.files.maxRecordsPerFile": 100_000,
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 # The types in which Spark reads unsigned integers.
 _SIGNED = {
     pa.uint8(): pa.int16(),
@@ -79,28 +90,46 @@ def read_as_stored(footers: DataFrame) -> list[DataFrame]:
 
     Files that agree on the columns they have in common are read together, as one of the tables.
     """
-    spark, scans = footers.sparkSession, []
-    with settings.coarse_listing(spark):
-        for columns, paths in _compatible_groups(footers):
-            reader = spark.read.schema(StructType(list(columns.values())))
-            scans.append(reader.parquet(*map(files.without_globs, paths)))
-    # Addresses are decoded and matched once per file, so that a row only looks its file up.
-    encoded = [address for scan in scans for address in scan.inputFiles()]
-    spellings = {"_address": encoded, "file": list(map(unquote, encoded))}
-    spellings = pa.table(spellings, schema=pa.schema(dict.fromkeys(spellings, pa.string())))
-    spellings = spark.createDataFrame(spellings).select(*map(_comparable, spellings.column_names))
-    facts = F.struct(*footers.drop("location", "file", "schema", "fault").columns).alias(ORIGIN)
-    owners = footers.select(_comparable("file"), facts).join(spellings, "file")
-    owners = lookup_table(owners.drop("file"))
+    scans = _scans(footers)
+    owners = _owners(footers, [address for scan in scans for address in scan.inputFiles()])
+    return [_with_origin(scan.select("*", *_place(scan)), owners) for scan in scans]
 
-    def with_origin(scan: DataFrame) -> DataFrame:
-        place = scan.metadataColumn("_metadata")
-        placed = scan.withColumns({"_address": place["file_path"], "_index": place["row_index"]})
-        owned = placed.withColumn("_address", _comparable("_address")).join(owners, "_address")
-        origin = F.col(ORIGIN).withField("row_index", F.col("_index"))
-        return owned.withColumn(ORIGIN, origin).drop("_address", "_index")
 
-    return list(map(with_origin, scans))
+def read_side_by_side(footers: DataFrame, reused: bool = False) -> DataFrame | None:
+    """The rows of the sound files in ``footers`` as one table, each with its ``ORIGIN``, if any.
+
+    No value is converted: a column has a ``slot`` for each type in which some file holds it.
+    If the table is to be ``reused``, files that differ in their types, or are many and small, are
+    read now, once, into a compact copy in the shared folder.
+    """
+    spark, scans = footers.sparkSession, _scans(footers)
+    if not scans:
+        return None
+    slots = {slot(column): column.dataType for scan in scans for column in scan.schema}
+    nulls = {name: F.lit(None).cast(kind).alias(name) for name, kind in slots.items()}
+
+    def slotted(scan: DataFrame) -> DataFrame:
+        own = {slot(c): F.col(quoted(c.name)).alias(slot(c)) for c in scan.schema}
+        return scan.select(*(nulls | own).values(), *_place(scan))
+
+    addresses = [address for scan in scans for address in scan.inputFiles()]
+    rows = _with_origin(reduce(DataFrame.union, map(slotted, scans)), _owners(footers, addresses))
+    if not reused or _is_cheap_to_scan(scans, len(addresses)):
+        return rows
+    with settings.packed_scans(spark, len(scans)), settings.overridden(spark, _COPY_OPTIONS):
+        return stored(rows, "compacted")
+
+
+def slot(column: StructField) -> str:
+    """The name under which ``read_side_by_side`` has the values of a column in one type."""
+    described = f"{column.name.lower()} {column.dataType.simpleString()}"
+    return f"slot_{hashlib.sha256(described.encode()).hexdigest()[:16]}"
+
+
+def stored_schemas(footers: DataFrame) -> list[StructType]:
+    """The schemas in which the sound files in ``footers`` are read."""
+    distinct = [(schema, []) for (schema,) in footers.select("schema").distinct().collect()]
+    return [schema for schema, _ in _compatible_groups(distinct)]
 
 
 def has_column(name: str) -> Column:
@@ -111,14 +140,27 @@ def has_column(name: str) -> Column:
 
 def _comparable(name: str) -> Column:
     """An address without its scheme, which Spark spells out and a list of paths may not."""
-    return F.btrim(F.substring_index(name, ":/", -1), F.lit("/")).alias(name)
+    return F.ltrim(F.substring_index(name, ":/", -1), F.lit("/")).alias(name)
+
+
+def _scans(footers: DataFrame) -> list[DataFrame]:
+    """A scan for each group of files that agree on their common columns; no file is in two."""
+    spark = footers.sparkSession
+    once = footers.groupBy("schema", _comparable("file").alias("same"))
+    alike = once.agg(F.min("file").alias("file")).groupBy("schema").agg(F.collect_list("file"))
+    with settings.coarse_listing(spark):
+        return [
+            spark.read.schema(schema).parquet(*map(files.without_globs, paths))
+            for schema, paths in _compatible_groups(alike.collect())
+        ]
 
 
-def _compatible_groups(footers: DataFrame) -> list[tuple[dict[str, StructField], list[str]]]:
-    """The arguments for Spark's readers, which name every file once."""
-    once = footers.groupBy("schema", _comparable("file").alias("same")).agg(F.min("file"))
+def _compatible_groups(
+    paths_by_schema: Iterable[tuple[str, list[str]]],
+) -> list[tuple[StructType, list[str]]]:
+    """The arguments for Spark's readers, from the paths that have each JSON schema."""
     groups = []
-    for schema, alike in groupby(sorted(once.drop("same").collect()), key=lambda row: row[0]):
+    for schema, alike in sorted(paths_by_schema):
         fields = StructType.fromJson(json.loads(schema))
         own = {f.name.lower(): f for f in fields if not isinstance(f.dataType, NullType)}
         for columns, paths in groups:
@@ -127,8 +169,36 @@ def _compatible_groups(footers: DataFrame) -> list[tuple[dict[str, StructField],
         else:
             groups.append((columns := {}, paths := []))
         columns.update(own)
-        paths.extend(path for _, path in alike)
-    return groups
+        paths.extend(sorted(alike))
+    return [(StructType(list(columns.values())), paths) for columns, paths in groups]
+
+
+def _is_cheap_to_scan(scans: Sequence[DataFrame], file_count: int) -> bool:
+    return len(scans) == 1 and (
+        file_count <= _FEW_FILES or files.estimated_bytes(scans[0]) > file_count * _SMALL_FILE_BYTES
+    )
+
+
+def _owners(footers: DataFrame, addresses: list[str]) -> DataFrame:
+    """Addresses are decoded and matched once per file, so that a row only looks its file up."""
+    spark = footers.sparkSession
+    spellings = {"_address": addresses, "file": list(map(unquote, addresses))}
+    spellings = pa.table(spellings, schema=pa.schema(dict.fromkeys(spellings, pa.string())))
+    spellings = spark.createDataFrame(spellings).select(*map(_comparable, spellings.column_names))
+    facts = F.struct(*footers.drop("location", "file", "schema", "fault").columns).alias(ORIGIN)
+    owners = footers.select(_comparable("file"), facts).join(spellings, "file")
+    return lookup_table(owners.drop("file"))
+
+
+def _place(scan: DataFrame) -> list[Column]:
+    place = scan.metadataColumn("_metadata")
+    return [place["file_path"].alias("_address"), place["row_index"].alias("_index")]
+
+
+def _with_origin(placed: DataFrame, owners: DataFrame) -> DataFrame:
+    owned = placed.withColumn("_address", _comparable("_address")).join(owners, "_address")
+    origin = F.col(ORIGIN).withField("row_index", F.col("_index"))
+    return owned.withColumn(ORIGIN, origin).drop("_address", "_index")
 
 
 def _for_each_row(expand: Callable[[dict], list[dict]]) -> Callable:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.types import DataType, StructType
 
 from batchward import settings
-from batchward.functions.types import wider
+from batchward.functions.types import converted, wider
 from batchward.plans.intake import publish_deliveries
 from batchward.plans.orders_run import OrdersRun, stored_replies
 from batchward.plans.outputs import Outputs
@@ -151,6 +151,21 @@ def test_the_wider_type_holds_both(spark, types):
     assert wider(first, second) == wider(second, first) == expected
 
 
+@pytest.mark.parametrize(
+    ("source", "expected"),
+    [
+        ("string", {"007": 7, "-0": 0, " +5 ": 5, "5.0": 5, "1e3": 1000, "2.5": None, "": None}),
+        ("string", {str(2**63 - 1): 2**63 - 1, str(2**63): None, "9" * 18: 10**18 - 1}),
+        ("decimal(20,0)", {Decimal(-(2**63)): -(2**63), Decimal(2**63): None}),
+        ("decimal(10,2)", {Decimal("3.00"): 3, Decimal("3.50"): None}),
+    ],
+)
+def test_only_whole_numbers_that_fit_become_integers(spark, source, expected):
+    rows = rows_of(spark, f"value {source}", [(value,) for value in expected])
+    whole = converted(rows["value"], DataType.fromDDL(source), DataType.fromDDL("bigint"))
+    assert dict(rows.select("value", whole).collect()) == expected
+
+
 def test_a_store_that_is_out_of_reach_closes_no_batch(spark, tmp_path):
     deliver(tmp_path, {"raw/a.parquet": SOUND})
     no_replies = stored_replies(frame(spark, BATCH_DIAGNOSES, []))
@@ -195,3 +210,40 @@ def test_a_later_delivery_may_widen_a_column_of_the_curated_table(spark, tmp_pat
     assert column(curated, "store") == ["north"] * 3 + ["7"] * 3
     assert column(curated, "since") == [NOON] * 3 + [datetime(2025, 1, 1)] * 3
     assert column(curated, "gift") == [True] * 3 + [None] * 3
+
+
+def read_orders(spark, locations: dict[int, object]):
+    declared = StructType.fromDDL(LANDED_ORDERS.schema)
+    return read_deliveries(located(spark, locations), declared, REQUIRED_ORDER_COLUMNS)
+
+
+def test_files_of_differing_types_are_not_opened_again(spark, tmp_path, either_plan):
+    codes = [pa.array([7] * 3, pa.int16()), [1.5] * 3, ["north"] * 3, [[1, None]] * 3]
+    deliver(tmp_path, {f"1/{n}": changed(BARE, {"code": code}) for n, code in enumerate(codes)})
+    rows = read_orders(spark, {1: tmp_path / "1"}).rows
+    assert not [file for file in rows.inputFiles() if str(tmp_path) in file]
+    assert column(rows, "code") == ["7"] * 3 + ["1.5"] * 3 + ["north"] * 3 + ["[1,null]"] * 3
+
+
+def test_many_small_files_are_compacted_but_a_few_are_read_in_place(spark, tmp_path):
+    deliver(tmp_path, {f"many/{n}": BARE for n in range(1001)} | {"few/a": BARE, "few/b": BARE})
+    many, few = (read_orders(spark, {1: tmp_path / name}).rows for name in ("many", "few"))
+    assert many.count() == 3003 and len(many.inputFiles()) < 1001
+    assert sorted(Path(file).name for file in few.inputFiles()) == ["a", "b"]
+
+
+def test_a_refused_delivery_adds_no_row_column_or_type(spark, tmp_path):
+    refused = {"order_id": ["1", "two", "3"], "code": ["x"] * 3, "gift": [True] * 3}
+    deliver(tmp_path, {"1": changed(SOUND, {"code": [7, 8, 9]}), "2": changed(SOUND, refused)})
+    rows = read_orders(spark, {n: tmp_path / str(n) for n in (1, 2)}).rows
+    assert column(rows, "code") == [7, 8, 9] and "gift" not in rows.columns
+
+
+def test_no_delivery_is_blamed_for_a_copy_that_cannot_be_stored(spark, tmp_path, monkeypatch):
+    def full_disk(*_):
+        raise OSError("no space left")
+
+    deliver(tmp_path, {"a": BARE, "b": changed(BARE, AS_TEXT)})
+    monkeypatch.setattr("batchward.sources.parquet_files.stored", full_disk)
+    with pytest.raises(OSError, match="no space left"):
+        read_orders(spark, {1: tmp_path})

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on a cluster: narrow scans, spread-out hot keys, shared checkpoints."""
 
 from collections import Counter
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -90,6 +91,30 @@ def test_a_hot_batch_meets_facts_too_large_to_broadcast_in_many_tasks(skewed):
     assert largest_task_share(workspace.checkpointed(joined)) < 1 / 3
 
 
+def test_ranges_are_joined_exactly_whatever_their_width(spark, either_plan):
+    least, most = -(2**63), 2**63 - 1
+    ends = [least, -(2**40), -17, -1, 0, 3, 4, 15, 16, 255, 256, 10**12, most, None]
+    points = list(product((1, 2), ends))
+    spans = [*product([1], ends, ends), (1, 3, 4), (3, least, most)]
+    rows = rows_of(spark, "batch_id bigint, row_id bigint", points)
+    ranges = rows_of(spark, "batch_id bigint, low bigint, high bigint", spans)
+    joined = joins.join_ranges(rows, ranges, "row_id", "low", "high")
+    assert Counter(map(tuple, joined.collect())) == Counter(
+        (batch_id, at, low, high)
+        for (batch_id, at), (owner, low, high) in product(points, spans)
+        if batch_id == owner and None not in (at, low, high) and low <= at <= high
+    )
+    assert joins.join_ranges(rows, ranges.limit(0), "row_id", "low", "high").isEmpty()
+
+
+def test_a_row_is_not_compared_with_every_range_of_its_batch(skewed, monkeypatch):
+    firsts = skewed.where(F.col("id") % 100 == 0)
+    ranges = firsts.selectExpr("batch_id", "id AS low", "if(id = 0, 1e15, id + 99)::bigint AS high")
+    # Without the final comparison, the join gives every pair that it looks at.
+    monkeypatch.setattr(type(F.col("id")), "between", lambda *_: F.lit(True))
+    assert ROWS <= joins.join_ranges(skewed, ranges, "row_id", "low", "high").count() < 4 * ROWS
+
+
 def test_reused_copies_are_not_shuffled_again(skewed, plan_of):
     assert "Window" in plan_of(mark_copies(skewed, [F.col("key")]))
     assert "Window" not in plan_of(mark_copies(skewed, [F.col("key")], reused=True))

@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from batchward import settings
 from batchward.functions.temporal import day_of, hours_between
 from batchward.functions.text import strict_cast
 from batchward.operators.joins import join_per_batch
+from batchward.workspace import checkpointed
+
+# A task may get this many times its share of rows before they are worth a shuffle.
+_TOLERATED_SHARES = 2
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,7 +22,25 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     All columns go through one scan and one large shuffle. Each data type has a slot of its own
     there, so no value is turned into text and long texts are compared whole.
+
+    A task holds every distinct value it meets, so the rows are counted first. A large input is
+    profiled at once, by as many tasks as keep each one's share of the cells the same.
     """
+    spark = rows.sparkSession
+    share = math.ceil(settings.cells_per_task(spark) / len(columns))
+    tasks = math.ceil(rows.count() / share)
+    if tasks <= 1:
+        return _profile(rows, columns)
+    with settings.at_least_tasks(spark, tasks):
+        # A scan cannot be cut within a row group, nor a table that was computed beforehand.
+        sizes = rows.groupBy(F.spark_partition_id()).count()
+        if sizes.agg(F.max("count")).first()[0] > _TOLERATED_SHARES * share:
+            spread = ["row_id"] if "row_id" in rows.columns else columns
+            rows = rows.repartition(tasks, "batch_id", *spread)
+        return checkpointed(_profile(rows, columns))
+
+
+def _profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     types = {name: rows.schema[name].dataType for name in columns}
     slots = {t: f"slot_{i}" for i, t in enumerate(dict.fromkeys([StringType(), *types.values()]))}
 

@@ -10,6 +10,7 @@ MAX_BROADCAST_BYTES = "spark.batchward.maxBroadcastBytes"
 MAX_FILTER_IDS = "spark.batchward.maxFilterIds"
 HOT_GROUP_ROWS = "spark.batchward.hotGroupRows"
 MAX_VALUES_IN_MEMORY = "spark.batchward.maxValuesInMemory"
+CELLS_PER_TASK = "spark.batchward.cellsPerTask"
 
 _LANES_PER_TASK = 4
 _TASKS_PER_CORE = 4
@@ -36,6 +37,11 @@ def max_values_in_memory(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_VALUES_IN_MEMORY, "1000000"))
 
 
+def cells_per_task(spark: SparkSession) -> int:
+    """About how many cells, rows times columns, one task of a column profile counts."""
+    return int(spark.conf.get(CELLS_PER_TASK, "4000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle, which is also the most ways that a large group is split."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -84,3 +90,15 @@ def packed_scans(spark: SparkSession, scans: int) -> AbstractContextManager[None
         "spark.sql.files.minPartitionNum": math.ceil(tasks / scans),
     }
     return overridden(spark, packing)
+
+
+def at_least_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Within the block, split file scans and shuffles at least ``tasks`` ways."""
+    cores = spark.sparkContext.defaultParallelism
+    widths = {
+        "spark.sql.files.minPartitionNum": max(tasks, cores),
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
+        # Merging goes by compressed bytes, which say little about the size of a hash table.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return overridden(spark, widths)

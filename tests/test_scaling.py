@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchward import settings, workspace
-from batchward.operators import joins, series
+from batchward.operators import joins, profiling, series
 from batchward.operators.diagnosis_reports import reply_waits
 from batchward.operators.keys import mark_copies
 from batchward.operators.repairs import Deduplicate, FillNulls, FilterOutliers
@@ -115,6 +115,23 @@ def test_a_row_is_not_compared_with_every_range_of_its_batch(skewed, monkeypatch
     assert ROWS <= joins.join_ranges(skewed, ranges, "row_id", "low", "high").count() < 4 * ROWS
 
 
+def test_a_larger_profile_gets_more_tasks_instead_of_larger_ones(spark):
+    context, group = spark.sparkContext, "profile"
+    rows = spark.range(ROWS, numPartitions=1).selectExpr("1 AS batch_id", "id", "'café' AS note")
+    context.setLocalProperty("spark.jobGroup.id", group)
+    with settings.overridden(spark, {"spark.batchward.cellsPerTask": 2 * ROWS // 40}):
+        profile = sorted(map(tuple, profiling.column_profile(rows, ["id", "note"]).collect()))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert profile == [(1, "id", ROWS, 0, 1, ROWS, ROWS, None), (1, "note", ROWS, 0, 1, 1, 0, 4)]
+
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    widths = [[tracker.getStageInfo(s).numTasks for s in sorted(job.stageIds)] for job in jobs]
+    # The one input task only deals the rows out; values are counted before and after a shuffle.
+    assert [1, 40, 40] in [stages[:3] for stages in widths]
+    assert settings.shuffle_partitions(spark) == 8
+
+
 def test_reused_copies_are_not_shuffled_again(skewed, plan_of):
     assert "Window" in plan_of(mark_copies(skewed, [F.col("key")]))
     assert "Window" not in plan_of(mark_copies(skewed, [F.col("key")], reused=True))
